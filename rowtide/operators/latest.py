@@ -1,0 +1,47 @@
+"""Picking one row, or the first few, from each group."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowtide.functions.sql import struct
+
+
+def _extreme_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], aggregate: str) -> DataFrame:
+    columns = rows.columns
+    ranked = [*order, *(column for column in columns if column not in key and column not in order)]
+    picked = rows.groupBy(*key).agg(F.expr(f"{aggregate}({struct(ranked)}) AS _picked"))
+    return picked.selectExpr(*(column if column in key else f"_picked.{column}" for column in columns))
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's greatest row by the `order` columns, with nulls lowest and the other columns breaking ties.
+
+    It is an aggregate, so every task reduces a key to one row before the shuffle, however hot the key is.
+    """
+    return _extreme_per_key(rows, key, order, "max")
+
+
+def earliest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's least row; otherwise like `latest_per_key`."""
+    return _extreme_per_key(rows, key, order, "min")
+
+
+def top_per_group(rows: DataFrame, group: Sequence[str], order: str, count: int, rank: str) -> DataFrame:
+    """The first `count` rows of each group by the SQL `order`, numbered from 1 in the column `rank`.
+
+    Spark applies such a limit in every task before the shuffle, but only up to a configured size. Beyond it a whole
+    group would meet in one task, so larger limits are refused.
+    """
+    setting = "spark.sql.optimizer.windowGroupLimitThreshold"
+    if count > int(rows.sparkSession.conf.get(setting)):
+        raise ValueError(f"Raise {setting} to at least {count}")
+    position = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order})"
+    return rows.selectExpr("*", f"{position} AS {rank}").where(f"{rank} <= {count}")
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of `frames`, with columns matched by name."""
+    return reduce(DataFrame.unionByName, frames)
