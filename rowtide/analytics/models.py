@@ -154,7 +154,7 @@ def peer_groups(conformed: DataFrame, groups: int = 5, min_claims: int = 5) -> D
         .where(f"total_claims >= {min_claims}")
         .sortWithinPartitions("provider_npi")
     )
-    if profiles.isEmpty():
+    if len(profiles.drop("provider_npi").distinct().take(2)) < 2:
         return profiles.selectExpr("*", "0 AS peer_group")
     assembler = VectorAssembler(inputCols=["volume", "mean_log_billed", "denied_share"], outputCol="unscaled")
     unscaled = assembler.transform(profiles.selectExpr("*", "ln(total_claims) AS volume"))

@@ -1,71 +1,87 @@
-"""Typed values from payload fields held as variants.
+"""Typed values from the fields of a payload.
 
 A value of the wrong shape, or too large for its type, is *unreadable* and decodes to null; nothing here raises. The
-encoding is always declared by the caller and never guessed: "1200" is both an amount and valid base64.
+*form* of a payload, `plain` or `wire`, is always declared by the caller and never guessed: "1200" is both an amount
+and valid base64.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from rowtide.functions.sql import matches
+from rowtide.functions.sql import let, matches
 from rowtide.functions.times import from_epoch_days, from_epoch_micros
-from rowtide.model import AMOUNT, DATE, STRING, TIMESTAMP
-
-Decoder = Callable[[str, str], str]
+from rowtide.model import AMOUNT, DATE, INTEGER, STRING, TIMESTAMP, VARIANT
 
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIME = r"T\d{2}:\d{2}:\d{2}\.\d{6}"
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d{1,4})?"
+_BASE64 = r"[A-Za-z0-9+/]+={0,2}"
 
 
-def is_given(variant: str) -> str:
-    """Whether a field is present and not JSON null."""
-    return f"({variant} IS NOT NULL AND NOT is_variant_null({variant}))"
+class Decoding(NamedTuple):
+    """How to read one type: what the JSON parser should produce, and the typed value for that raw one.
 
+    Text is several times cheaper to work with than a variant, which is used only where the JSON type or the exact
+    digits of a number matter.
+    """
 
-def as_text(variant: str) -> str:
-    """The content of a JSON string, or the JSON text of any other value except null."""
-    return f"try_cast({variant} AS string)"
+    raw_type: str
+    decode: Callable[[str], str]
 
 
-def as_integer(variant: str) -> str:
-    """A JSON integer; null for fractions and for digits in a string."""
-    return f"CASE WHEN schema_of_variant({variant}) = 'BIGINT' THEN try_cast({variant} AS bigint) END"
+Form = Callable[[str], Decoding]
 
 
-def plain(variant: str, data_type: str) -> str:
-    """Decode the plain form: ISO dates and timestamps, and amounts as JSON numbers or strings holding one.
+def plain(data_type: str) -> Decoding:
+    """The plain form: ISO dates and timestamps, and amounts as JSON numbers or strings that hold one.
 
-    Halves are rounded away from zero. Other types, such as arrays and structs, follow Spark's variant casts.
+    Halves go away from zero. Other types, such as booleans, arrays and structs, follow Spark's variant casts.
     """
-    text = as_text(variant)
     if data_type == STRING:
-        return f"CASE WHEN NOT contains(schema_of_variant({variant}), '<') THEN {text} END"
-    shape = _NUMBER if data_type.startswith("decimal") else {DATE: _DAY, TIMESTAMP: _DAY + _TIME}.get(data_type)
-    if shape is None:
-        return f"try_cast({variant} AS {data_type})"
-    return f"CASE WHEN {matches(text, shape)} THEN try_cast({text} AS {data_type}) END"
+        return Decoding(STRING, lambda text: text)
+    if data_type == DATE:
+        return Decoding(STRING, lambda text: _shaped(text, _DAY, DATE))
+    if data_type == TIMESTAMP:
+        return Decoding(STRING, lambda text: _shaped(text, _DAY + _TIME, TIMESTAMP))
+    if data_type == INTEGER:
+        return Decoding(VARIANT, _integer)
+    if data_type.startswith("decimal"):
+        return Decoding(VARIANT, lambda value: _decimal(value, data_type))
+    return Decoding(VARIANT, lambda value: f"try_cast({value} AS {data_type})")
 
 
-def wire(variant: str, data_type: str) -> str:
-    """Decode the capture connector's form: epoch days, epoch microseconds and base64 cents."""
+def wire(data_type: str) -> Decoding:
+    """The capture connector's form: epoch days, epoch microseconds and base64 cents."""
     if data_type == DATE:
-        return from_epoch_days(as_integer(variant))
+        return Decoding(VARIANT, lambda value: let("_days", _integer(value), from_epoch_days("_days")))
     if data_type == TIMESTAMP:
-        return from_epoch_micros(as_integer(variant))
+        return Decoding(VARIANT, lambda value: let("_micros", _integer(value), from_epoch_micros("_micros")))
     if data_type == AMOUNT:
-        return _wire_amount(variant)
-    return plain(variant, data_type)
+        return Decoding(VARIANT, _base64_cents)
+    return plain(data_type)
+
+
+def _shaped(text: str, shape: str, data_type: str) -> str:
+    return f"IF({matches(text, shape)}, try_cast({text} AS {data_type}), NULL)"
+
+
+def _integer(value: str) -> str:
+    return f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS bigint), NULL)"
+
+
+def _decimal(value: str, data_type: str) -> str:
+    from_text = _shaped(f"string({value})", _NUMBER, data_type)
+    return f"IF(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), {from_text}, try_cast({value} AS {data_type}))"
 
 
-def _wire_amount(variant: str) -> str:
+def _base64_cents(value: str) -> str:
     """Cents as a big-endian two's-complement integer in base64.
 
     Eighteen decimal digits fit in 15 hexadecimal ones, so everything before the last 15 must repeat the sign.
     """
-    text = as_text(variant)
-    digits = f"hex(try_to_binary({text}, 'base64'))"
-    is_base64 = f"length({text}) % 4 = 0 AND {matches(text, '[A-Za-z0-9+/]+={0,2}')}"
-    sign_extended = f"right(concat(repeat(IF({digits} >= '8', 'F', '0'), 16), {digits}), 16)"
+    text = f"IF(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
+    digits = f"IF(length(_text) % 4 = 0 AND {matches('_text', _BASE64)}, hex(try_to_binary(_text, 'base64')), NULL)"
+    sign_extended = "right(concat(repeat(IF(_hex >= '8', 'F', '0'), 16), _hex), 16)"
     cents = f"try_cast(conv({sign_extended}, 16, -10) AS decimal(20,0))"
-    return f"""CASE WHEN {matches(digits, "(?:0*|F*).{0,15}")} AND schema_of_variant({variant}) = 'STRING'
-        AND {is_base64} THEN try_cast({cents} * 0.01 AS {AMOUNT}) END"""
+    amount = f"IF({matches('_hex', '(?:0*|F*).{0,15}')}, try_cast({cents} * 0.01 AS {AMOUNT}), NULL)"
+    return let("_hex", let("_text", text, digits), amount)

@@ -1,12 +1,14 @@
 """Reading, writing and editing payloads: source rows held as JSON objects in text."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
-from rowtide.functions.sql import is_in, literal, matches, quoted
+from rowtide.functions.sql import is_in, let, literal, matches, quoted
 
 PARSE_ERROR = "_parse_error"
 
+_BLANKS = " \t\r\n"
+_ASCII_ESCAPE = r"\\u00[2-7]"
 _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 _PLAIN_FORM = "'ignoreNullFields', 'false', 'timestampNTZFormat', " + literal("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
@@ -18,13 +20,17 @@ def utf8_text(raw: str) -> str:
 
 def is_tombstone(raw: str) -> str:
     """Whether a message value is null, empty or the JSON literal `null`."""
-    json_null = matches(f"string({raw})", r"[ \t\r\n]*null[ \t\r\n]*")
+    json_null = matches(f"string({raw})", f"[{_BLANKS}]*null[{_BLANKS}]*")
     return f"({raw} IS NULL OR length({raw}) = 0 OR (substring({raw}, 1, 1) <> binary('{{') AND {json_null}))"
 
 
+def _less_last_byte(text: str) -> str:
+    return f"string(substring(binary({text}), 1, octet_length({text}) - 1))"
+
+
 def _is_flat(text: str) -> str:
     """Whether the only closing brace of `text` is its last character, which rules out nested objects."""
-    return f"octet_length(substring_index({text}, '}}', 1)) + 1 = octet_length({text})"
+    return f"(endswith({text}, '}}') AND NOT contains({_less_last_byte(text)}, '}}'))"
 
 
 def _has_no_tail(text: str) -> str:
@@ -43,12 +49,12 @@ def parse_value(text: str) -> str:
     return f"CASE WHEN {_has_no_tail(text)} THEN try_parse_json({text}) END"
 
 
-def parse_fields(text: str, names: Iterable[str]) -> str:
-    """A struct with one variant per named top-level field, plus `PARSE_ERROR`. Other fields are skipped.
+def parse_fields(text: str, types: Mapping[str, str]) -> str:
+    """A struct of the named top-level fields, each as a string or a variant, plus `PARSE_ERROR`. Others are skipped.
 
     If `text` is not exactly one JSON object, the struct is null or its `PARSE_ERROR` is set.
     """
-    schema = ", ".join([*(f"{quoted(name)} variant" for name in dict.fromkeys(names)), f"{PARSE_ERROR} string"])
+    schema = ", ".join([*(f"{quoted(name)} {kind}" for name, kind in types.items()), f"{PARSE_ERROR} string"])
     whole = f"CASE WHEN {_is_flat(text)} OR {_has_no_tail(text)} THEN {text} END"
     return f"from_json({whole}, {literal(schema)}, map({_STRICT}, 'columnNameOfCorruptRecord', '{PARSE_ERROR}'))"
 
@@ -58,16 +64,29 @@ def all_fields(payload: str) -> str:
     return f"from_json({payload}, 'map<string, variant>', map({_STRICT}))"
 
 
+def unless_nested(text: str, payload: str, name: str) -> str:
+    """`text`, parsed from the field `name` of `payload`, unless that field is an array or an object.
+
+    Their text cannot be told from a string that begins with a bracket, so in that rare case the payload is consulted.
+    """
+    is_string = f"schema_of_variant({all_fields(payload)}[{literal(name)}]) = 'STRING'"
+    return f"IF(startswith({text}, '[') OR startswith({text}, '{{'), IF({is_string}, {text}, NULL), {text})"
+
+
+def field_names(payload: str) -> str:
+    """The names of the top-level fields of `payload`, null ones included."""
+    return f"json_object_keys({payload})"
+
+
 def field_count(payload: str) -> str:
     """The number of top-level fields of `payload`, null ones included."""
-    return f"array_size(json_object_keys({payload}))"
+    return f"array_size({field_names(payload)})"
 
 
 def json_type(variant: str) -> str:
     """'string', 'number', 'boolean', 'array', 'object' or 'null'."""
-    return f"""CASE substring_index(schema_of_variant({variant}), '<', 1)
-        WHEN 'STRING' THEN 'string' WHEN 'VOID' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean'
-        WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END"""
+    names = "map('STR', 'string', 'VOI', 'null', 'BOO', 'boolean', 'ARR', 'array', 'OBJ', 'object')"
+    return f"coalesce({names}[left(schema_of_variant({variant}), 3)], 'number')"
 
 
 def to_payload(values: Mapping[str, str]) -> str:
@@ -76,24 +95,22 @@ def to_payload(values: Mapping[str, str]) -> str:
     return f"to_json(named_struct({pairs}), map({_PLAIN_FORM}))"
 
 
-def _without_fields(payload: str, names: list[str]) -> str:
-    """`payload` less the named top-level fields.
+def set_fields(payload: str, values: Mapping[str, str]) -> str:
+    """The JSON object `payload` with the named fields added or replaced, and every other field kept.
 
-    In a flat object a quoted name between a comma and a colon can only be a top-level field, so simple values are
-    cut from the text and all else keeps its bytes. Where a name may survive that (nested objects, first position,
-    escaped spellings), the object is parsed and written again, which takes several times as long.
+    A flat object is edited as text, which is quick and leaves all else byte for byte: there a quoted name before a
+    colon can only be a top-level field. Where a name may survive that (nested objects, array values, escaped
+    spellings), the object is parsed and written again.
     """
-    name = '"(?:' + "|".join(map(re.escape, names)) + ')"'
-    simple_field = rf',\s*{name}\s*:\s*(?:"[^"\\]*"|[\w.+-]+)'
-    name_or_ascii_escape = rf"{name}|\\u00[2-7]|\\/"
-    cut = f"IF({_is_flat(payload)}, regexp_replace({payload}, {literal(simple_field)}, ''), {payload})"
-    rewritten = f"to_json(map_filter({all_fields(payload)}, (name, value) -> NOT {is_in('name', names)}))"
-    return f"IF({cut} RLIKE {literal(name_or_ascii_escape)}, coalesce({rewritten}, {cut}), {cut})"
-
-
-def set_fields(payload: str, values: Mapping[str, str]) -> str:
-    """`payload` with the named fields added or replaced and every other field kept, declared or not."""
-    blanks = literal(" \t\r\n")
-    kept = f"btrim({_without_fields(payload, list(values))}, {blanks})"
-    opening = f"btrim(left({kept}, length({kept}) - 1), {blanks})"
-    return f"concat({opening}, IF({opening} = '{{', '', ','), substring({to_payload(values)}, 2))"
+    others = f"to_json(map_filter({all_fields(payload)}, (_name, _value) -> NOT {is_in('_name', values)}))"
+    # An object that names a nested field twice cannot be parsed; its text is kept rather than lost.
+    whole = f"coalesce({others}, btrim({payload}, {literal(_BLANKS)}))"
+    opening = let("_whole", whole, f"IF(_whole = '{{}}', '{{', concat({_less_last_byte('_whole')}, ','))")
+    if all(re.fullmatch(r"\w+", name, re.ASCII) for name in values):
+        cut = f"""IF({_is_flat(payload)} AND contains({payload}, ':'), concat({_less_last_byte(payload)}, ','), NULL)"""
+        for name in values:
+            simple_field = rf'"{name}"(?<!\\"{name}")\s*:\s*(?:"[^"\\]*"|[\w.+-]+)\s*,'
+            cut = f"regexp_replace({cut}, {literal(simple_field)}, '')"
+        survives = [*(f"""contains(_cut, '"{name}"')""" for name in values), f"_cut RLIKE {literal(_ASCII_ESCAPE)}"]
+        opening = let("_cut", cut, f"IF(_cut IS NULL OR {' OR '.join(survives)}, {opening}, _cut)")
+    return f"concat({opening}, substring({to_payload(values)}, 2))"

@@ -22,6 +22,11 @@ def literal(value: str | int | date | datetime) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def let(name: str, value: str, result: str) -> str:
+    """`result`, in which `name` stands for `value`. Unlike a repeated expression, `value` is computed only once."""
+    return f"transform(array({value}), {name} -> {result})[0]"
+
+
 def is_in(value: str, options: Iterable[str]) -> str:
     """Whether `value` is one of the constant `options`."""
     return f"{value} IN ({', '.join(map(literal, options))})"

@@ -10,6 +10,8 @@ DATE = "date"
 TIMESTAMP = "timestamp_ntz"
 AMOUNT = "decimal(18,2)"
 WHOLE_AMOUNT = "decimal(38,0)"
+INTEGER = "bigint"
+VARIANT = "variant"
 
 STAGING_LAYER = "CDC_STAGING"
 CONFORMED_LAYER = "CONFORMED"
@@ -18,9 +20,6 @@ ANALYTICS_LAYER = "ANALYTICS"
 # Operation codes of the capture connector and the names under which they are stored.
 OP_NAMES = {"c": "INSERT", "u": "UPDATE", "d": "DELETE", "r": "SNAPSHOT"}
 
-# Fields that capture adds to a source row when it publishes it.
-METADATA_FIELDS = ("__op", "__source_ts_ms", "__deleted", "pipeline")
-
 
 @dataclass(frozen=True)
 class Field:
@@ -37,6 +36,13 @@ class Field:
 CREATED_AT = Field("created_at", TIMESTAMP, defaults_to_now=True)
 UPDATED_AT = Field("updated_at", TIMESTAMP, defaults_to_now=True)
 
+# The fields that capture adds to a source row when it publishes it.
+OP_CODE = Field("__op")
+SOURCE_MILLIS = Field("__source_ts_ms", INTEGER)
+DELETED_MARK = Field("__deleted")
+TAG = Field("pipeline")
+METADATA_FIELDS = (OP_CODE, SOURCE_MILLIS, DELETED_MARK, TAG)
+
 
 def names(fields: Iterable[Field]) -> list[str]:
     """The column names of `fields`."""
@@ -145,6 +151,10 @@ class Feed:
     def topics(self) -> list[str]:
         return [self.topic(spec) for spec in self.tables]
 
+    @property
+    def keys(self) -> list[Field]:
+        return [spec.key_field for spec in self.tables]
+
     def only(self, *tables: TableSpec) -> Feed:
         """The same feed narrowed to `tables`."""
         return replace(self, tables=tables)

@@ -15,13 +15,14 @@ from rowtide.functions.payloads import set_fields, to_payload
 from rowtide.functions.routing import partition_of
 from rowtide.functions.sql import choose, is_in, literal, quoted
 from rowtide.functions.times import epoch_millis, from_epoch_millis
-from rowtide.model import FEED, OP_NAMES, Feed, Field, TableSpec, names
-from rowtide.operators.latest import latest_per_key
-from rowtide.operators.payloads import PARSED, is_unreadable, typed_columns, with_parsed
+from rowtide.model import DELETED_MARK, FEED, OP_CODE, OP_NAMES, SOURCE_MILLIS, STRING, TAG, Feed, Field, TableSpec, names
+from rowtide.operators.latest import latest_per_key, union_all
+from rowtide.operators.payloads import PARSED, typed_columns, unreadable_text, with_parsed
 from rowtide.operators.records import row_key
 from rowtide.sources.tables import ENVELOPE_SCHEMA, LOG_SCHEMA
 
 PUBLISHED_SCHEMA = f"{LOG_SCHEMA}, log_pos bigint, id string"
+TOPIC_LAYOUT = {"schema": PUBLISHED_SCHEMA, "partition_by": ("topic", "partition_no")}
 QUARANTINE_SCHEMA = f"{ENVELOPE_SCHEMA}, reason string"
 
 
@@ -34,6 +35,11 @@ def included(envelopes: DataFrame, feed: Feed = FEED) -> DataFrame:
     return envelopes.where(" OR ".join(tests))
 
 
+def since(envelopes: DataFrame, moment: datetime) -> DataFrame:
+    """The envelopes with a source time at or after `moment`. The others are skipped at the scan."""
+    return envelopes.where(f"source_info.ts_ms >= {epoch_millis(moment)}")
+
+
 def _unwrapped(envelopes: DataFrame, feed: Feed, fields: Sequence[Field]) -> DataFrame:
     images = included(envelopes, feed).selectExpr(
         "*",
@@ -41,8 +47,8 @@ def _unwrapped(envelopes: DataFrame, feed: Feed, fields: Sequence[Field]) -> Dat
         f"{from_epoch_millis('source_info.ts_ms')} AS source_ts",
         "IF(op = 'd', before_row, after_row) AS image",
     )
-    parsed = with_parsed(images, "image", [*(spec.key for spec in feed.tables), *names(fields)])
-    return parsed.selectExpr("*", f"{row_key(feed)} AS id", *typed_columns(fields, wire))
+    parsed = with_parsed(images, "image", [*feed.keys, *fields], wire)
+    return parsed.selectExpr("*", f"{row_key(feed)} AS id", *typed_columns(fields))
 
 
 def row_changes(envelopes: DataFrame, feed: Feed = FEED, fields: Sequence[Field] = ()) -> DataFrame:
@@ -50,6 +56,21 @@ def row_changes(envelopes: DataFrame, feed: Feed = FEED, fields: Sequence[Field]
     return _unwrapped(envelopes.where(is_in("op", OP_NAMES)), feed, fields).where("id IS NOT NULL")
 
 
+def plain_row_changes(envelopes: DataFrame, feed: Feed = FEED) -> DataFrame:
+    """The row changes with the dates, timestamps and amounts of their `image` rewritten from wire to plain form.
+
+    That is the form that the consumer reads. A value that is unreadable on the wire becomes null.
+    """
+
+    def rewritten(spec: TableSpec) -> DataFrame:
+        encoded = [field for field in spec.fields if field.type != STRING]
+        image = set_fields("image", {name: quoted(name) for name in names(encoded)})
+        changes = row_changes(envelopes, feed.only(spec), encoded)
+        return changes.selectExpr("log_pos", "op", "source_info", "table_name", "id", f"{image} AS image")
+
+    return union_all(map(rewritten, feed.tables))
+
+
 def unusable_envelopes(envelopes: DataFrame, feed: Feed = FEED) -> DataFrame:
     """The envelopes of included tables that are no row change, once each, with the `reason`."""
     reason = f"""CASE
@@ -63,7 +84,7 @@ def unusable_envelopes(envelopes: DataFrame, feed: Feed = FEED) -> DataFrame:
 
 def typed_row_changes(envelopes: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per row change of a table, with all its columns decoded and the unreadable ones counted."""
-    unreadable = " + ".join(f"int({is_unreadable(field)})" for field in spec.fields)
+    unreadable = " + ".join(f"int({unreadable_text(field)} IS NOT NULL)" for field in spec.fields)
     changes = row_changes(envelopes, FEED.only(spec), spec.fields)
     return changes.selectExpr(
         "log_pos", "op", "source_ts", *names(spec.fields), f"{unreadable} AS unreadable_fields"
@@ -97,10 +118,10 @@ def to_records(changes: DataFrame, published_at: datetime, feed: Feed = FEED) ->
     a tombstone. Offsets derive from `log_pos`, so they keep the source's order and are the same on every run.
     """
     metadata = {
-        "__op": "op",
-        "__source_ts_ms": "source_info.ts_ms",
-        "__deleted": "string(op = 'd')",
-        "pipeline": literal(feed.tag),
+        OP_CODE.name: "op",
+        SOURCE_MILLIS.name: "source_info.ts_ms",
+        DELETED_MARK.name: "string(op = 'd')",
+        TAG.name: literal(feed.tag),
     }
     key = choose("table_name", {spec.name: to_payload({spec.key: "id"}) for spec in feed.tables})
     topic = choose("table_name", {spec.name: literal(feed.topic(spec)) for spec in feed.tables})
@@ -120,9 +141,9 @@ def to_records(changes: DataFrame, published_at: datetime, feed: Feed = FEED) ->
 def catch_up(snapshot: DataFrame, envelopes: DataFrame, spec: TableSpec, started_at: datetime) -> DataFrame:
     """Bring a snapshot up to date from the changes made since it began; `log_pos` names the deciding change.
 
-    Older changes are already in the snapshot, and are skipped at the scan. A key's highest log position decides.
+    Older changes are already in the snapshot. A key's highest log position decides.
     """
-    recent = envelopes.where(f"source_info.ts_ms >= {epoch_millis(started_at)}")
+    recent = since(envelopes, started_at)
     changes = row_changes(recent, FEED.only(spec), spec.fields).selectExpr(*names(spec.fields), "log_pos", "op")
     newest = latest_per_key(snapshot.unionByName(changes, allowMissingColumns=True), [spec.key], ["log_pos"])
     return newest.where("op IS DISTINCT FROM 'd'").drop("op")

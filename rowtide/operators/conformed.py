@@ -10,10 +10,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.decoding import as_text
-from rowtide.functions.sql import differing, literal, struct
+from rowtide.functions.sql import differing, literal, quoted, struct
 from rowtide.model import AMOUNT, CLAIMS, STANDARD, WHOLE_AMOUNT, Field, Rules, TableSpec, names
-from rowtide.operators.payloads import is_unreadable, raw, with_fields
+from rowtide.operators.payloads import unreadable_text, with_fields
 from rowtide.operators.staging import newest_typed
 
 DYNAMIC_COLUMNS = (
@@ -52,7 +51,7 @@ def conformed_source(staging: DataFrame, spec: TableSpec) -> DataFrame:
 
     The struct `unreadable` keeps the text of every value that had to become null; see `unreadable_values`.
     """
-    texts = [f"IF({is_unreadable(field)}, {as_text(raw(field))}, NULL) AS {field.name}" for field in spec.business]
+    texts = [f"{unreadable_text(field)} AS {field.name}" for field in spec.business]
     newest = newest_typed(staging, spec, spec.business, f"{struct(texts)} AS unreadable")
     return newest.withColumnRenamed("captured_at", "source_ts")
 
@@ -167,11 +166,21 @@ def resync_actions(export: DataFrame, conformed: DataFrame, spec: TableSpec) ->
 def apply_resync(
     conformed: DataFrame, actions: DataFrame, spec: TableSpec, exported_at: datetime, run_time: datetime
 ) -> DataFrame:
-    """The conformed table after `resync_actions`. No row is removed."""
-    repairs = actions.selectExpr(
-        "*", "IF(action = 'delete', 'DELETE', 'SNAPSHOT') AS cdc_op", f"{literal(exported_at)} AS source_ts"
+    """The conformed table after `resync_actions`. No row is removed, and columns that the export lacks are kept."""
+    repaired = {
+        **{name: f"repair.{name}" for name in names(spec.business)},
+        "cdc_op": "IF(repair.action = 'delete', 'DELETE', 'SNAPSHOT')",
+        "source_ts": literal(exported_at),
+        "ingested_at": literal(run_time),
+        "_deleted": "repair.action = 'delete'",
+    }
+    joined = conformed.join(actions.selectExpr(spec.key, f"struct(* EXCEPT ({spec.key})) AS repair"), spec.key, "full")
+    return joined.selectExpr(
+        *(
+            f"IF(repair IS NULL, {name}, {repaired[name]}) AS {name}" if name in repaired else quoted(name)
+            for name in conformed.columns
+        )
     )
-    return merge_conformed(conformed, repairs, spec, run_time)
 
 
 def deleted_claims(conformed: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Schema drift: finding what the source added or changed, and promoting it to typed columns."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.payloads import all_fields, json_type
+from rowtide.functions.payloads import all_fields, field_names, json_type
 from rowtide.functions.sql import choose, is_in, literal
 from rowtide.model import FEED, METADATA_FIELDS, Feed, Field, TableSpec, names
-from rowtide.operators.payloads import PARSED, raw, typed, with_parsed
+from rowtide.operators.payloads import PARSED, typed, unreadable_text, with_parsed
 from rowtide.operators.records import ARRIVAL_ORDER, decode_changes
 from rowtide.operators.staging import newest_typed
 
@@ -32,7 +33,7 @@ def field_inventory(records: DataFrame, feed: Feed = FEED) -> DataFrame:
     declared = choose("table_name", {spec.name: is_in("field_name", names(spec.fields)) for spec in feed.tables})
     return (
         shapes.selectExpr("* EXCEPT (shape)", "inline(shape) AS (field_name, json_type)")
-        .where(f"NOT {is_in('field_name', METADATA_FIELDS)}")
+        .where(f"NOT {is_in('field_name', names(METADATA_FIELDS))}")
         .groupBy("table_name", "field_name", "json_type")
         .agg(
             F.expr("sum(changes) AS changes"),
@@ -47,16 +48,18 @@ def field_inventory(records: DataFrame, feed: Feed = FEED) -> DataFrame:
 def readability(staging: DataFrame, spec: TableSpec) -> DataFrame:
     """For each declared column, how many staged values are absent, JSON null, unreadable and readable.
 
-    Delete markers are left out, as they may hold only the key. Each task sends one row of counters.
+    Delete markers are left out, as they may hold only the key. Rows are counted per pattern of states first.
     """
-    parsed = with_parsed(staging.where("cdc_op IS DISTINCT FROM 'DELETE'"), "data", names(spec.fields))
+    parsed = with_parsed(staging.where("cdc_op IS DISTINCT FROM 'DELETE'"), "data", spec.fields)
     states = [
-        f"""CASE WHEN {raw(field)} IS NULL THEN 0 WHEN is_variant_null({raw(field)}) THEN 1
-            WHEN {typed(field)} IS NULL THEN 2 ELSE 3 END"""
+        f"""CASE WHEN {typed(field)} IS NOT NULL THEN 'readable'
+            WHEN {unreadable_text(field)} IS NOT NULL THEN 'unreadable'
+            WHEN array_contains(given, {literal(field.name)}) THEN 'json_null' ELSE 'absent' END"""
         for field in spec.fields
     ]
     patterns = (
         parsed.where(f"{PARSED} IS NOT NULL")
+        .selectExpr("id", PARSED, f"{field_names('data')} AS given")
         .groupBy(F.expr(f"array({', '.join(states)}) AS states"))
         .agg(F.expr("count(*) AS staged_rows"), F.expr("min(id) AS first_id"))
         .selectExpr("posexplode(states) AS (position, state)", "staged_rows", "first_id")
@@ -68,12 +71,19 @@ def readability(staging: DataFrame, spec: TableSpec) -> DataFrame:
         .groupBy(F.expr(f"{literal(spec.name)} AS table_name"), F.expr(column_name))
         .agg(
             F.expr("coalesce(sum(staged_rows), 0) AS rows_checked"),
-            *(F.expr(f"sum(IF(state = {code}, staged_rows, 0)) AS {state}") for code, state in enumerate(_STATES)),
-            F.expr(f"min(first_id) FILTER (WHERE state = {_STATES.index('unreadable')}) AS first_bad_id"),
+            *(F.expr(f"sum(IF(state = '{state}', staged_rows, 0)) AS {state}") for state in _STATES),
+            F.expr("min(first_id) FILTER (WHERE state = 'unreadable') AS first_bad_id"),
         )
     )
 
 
+def with_promoted(spec: TableSpec, conformed: DataFrame) -> TableSpec:
+    """`spec` with the columns that were promoted in `conformed` among its business columns, so merges maintain them."""
+    known = {spec.key, *names(spec.business), *_RESERVED}
+    promoted = [Field(name, data_type) for name, data_type in conformed.dtypes if name not in known]
+    return replace(spec, business=(*spec.business, *promoted))
+
+
 def promote(conformed: DataFrame, staging: DataFrame, spec: TableSpec, fields: Sequence[Field]) -> DataFrame:
     """Widen a conformed table by `fields`, read from each key's newest staging row. No history is replayed.
 

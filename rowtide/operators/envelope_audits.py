@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.decoding import wire
+from rowtide.functions.payloads import field_names
 from rowtide.functions.sql import labels, literal
-from rowtide.model import FEED, UPDATED_AT, Feed, TableSpec, names
+from rowtide.model import FEED, UPDATED_AT, Feed, TableSpec
 from rowtide.operators.capture import row_changes
 from rowtide.operators.latest import union_all
-from rowtide.operators.payloads import PARSED, raw, typed, with_parsed
+from rowtide.operators.payloads import typed, with_parsed
 from rowtide.operators.sequence import in_sequence, previous
 
 
@@ -22,30 +23,21 @@ def field_changes(envelopes: DataFrame, feed: Feed = FEED) -> DataFrame:
 
 
 def _table_field_changes(updates: DataFrame, spec: TableSpec) -> DataFrame:
-    images = with_parsed(row_changes(updates, FEED.only(spec), spec.business), "before_row", names(spec.business), "old")
-    pairs = ", ".join(
-        f"struct({literal(field.name)} AS column_name, {literal(field.type)} AS column_type, "
-        f"{raw(field, 'old')} AS old_raw, {raw(field, PARSED)} AS new_raw)"
+    images = with_parsed(row_changes(updates, FEED.only(spec), spec.business), "before_row", spec.business, wire, "old")
+    differences = ", ".join(
+        f"""IF({typed(field, "old")} <=> {field.name}, NULL, struct({literal(field.name)} AS column_name,
+            string({typed(field, "old")}) AS old_value, string({field.name}) AS new_value))"""
         for field in spec.business
     )
-
-    def as_text(variant: str) -> str:
-        types = dict.fromkeys(field.type for field in spec.business)
-        return f"CASE column_type {' '.join(f'WHEN {literal(t)} THEN string({wire(variant, t)})' for t in types)} END"
-
+    in_both = " AND ".join(
+        f"(change.{value} IS NOT NULL OR array_contains({field_names(image)}, change.column_name))"
+        for value, image in (("old_value", "before_row"), ("new_value", "after_row"))
+    )
+    changed = f"inline(filter(array({differences}), change -> change IS NOT NULL AND {in_both}))"
     return (
-        images.selectExpr("log_pos", "table_name", "id", "source_ts", f"inline(array({pairs}))")
-        .where("old_raw IS NOT NULL AND new_raw IS NOT NULL")
-        .selectExpr(
-            "log_pos",
-            "column_name",
-            "table_name",
-            "id",
-            "source_ts",
-            f"{as_text('old_raw')} AS old_value",
-            f"{as_text('new_raw')} AS new_value",
-        )
-        .where("NOT old_value <=> new_value")
+        images.where("old IS NOT NULL")
+        .selectExpr("log_pos", "table_name", "id", "source_ts", changed)
+        .select("log_pos", "column_name", "table_name", "id", "source_ts", "old_value", "new_value")
     )
 
 
@@ -75,12 +67,12 @@ def chain_breaks(envelopes: DataFrame, feed: Feed = FEED) -> DataFrame:
 
     The source touches `updated_at` on every write, so a mismatch in it proves that a change in between was lost.
     """
-    images = with_parsed(row_changes(envelopes, feed, [UPDATED_AT]), "before_row", [UPDATED_AT.name], "old")
+    images = with_parsed(row_changes(envelopes, feed, [UPDATED_AT]), "before_row", [UPDATED_AT], wire, "old")
     links = images.selectExpr(
         "log_pos",
         "table_name",
         "id",
-        f"IF(op IN ('u', 'd'), {typed(UPDATED_AT, wire, 'old')}, NULL) AS found_updated_at",
+        f"IF(op IN ('u', 'd'), {typed(UPDATED_AT, 'old')}, NULL) AS found_updated_at",
         "IF(op = 'd', NULL, updated_at) AS left_updated_at",
     )
     chained = in_sequence(links, ["table_name", "id"], ["log_pos"], prior=previous("struct(log_pos, left_updated_at)"))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.operators.latest import union_all
 from rowtide.operators.skew import Salting, lookup
-from rowtide.sources.scratch import written
+from rowtide.sources.scratch import cached, checkpointed, written
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -53,27 +54,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:
     """Weighted PageRank after exactly `steps` steps: `node`, `weight_in`, `weight_out` and `score`.
 
-    `edges` has one row per `source` and `target`, with a `weight`. A node without outgoing edges shares its score
-    among all nodes, so that scores always sum to 1.
+    `edges` has one row per `source` and `target`, with a `weight`. Whatever a step does not pass along edges is
+    shared evenly among all nodes, so that scores always sum to 1. A final score is thus a sum over those even
+    shares, each having travelled for a different number of steps. One walk, starting from 1 on every node, gives all
+    of them up to a factor, so no step has to wait for a total over the whole graph.
     """
     edges = written(edges)
-    ends = edges.selectExpr("inline(array(struct(source AS node, 0L AS w_in, weight AS w_out), struct(target AS node, weight AS w_in, 0L AS w_out)))")
-    degrees = written(
-        ends.union(nodes.selectExpr("node", "0L", "0L"))
-        .groupBy("node")
-        .agg(F.expr("sum(w_in) AS weight_in"), F.expr("sum(w_out) AS weight_out"))
-    )
-    node_count = degrees.count()
+    ends = [
+        nodes.selectExpr("node", "0L AS weight_in", "0L AS weight_out"),
+        edges.selectExpr("source AS node", "0L AS weight_in", "weight AS weight_out"),
+        edges.selectExpr("target AS node", "weight AS weight_in", "0L AS weight_out"),
+    ]
+    weights = [F.expr("sum(weight_in) AS weight_in"), F.expr("sum(weight_out) AS weight_out")]
+    degrees = written(union_all(ends).groupBy("node").agg(*weights))
+
     salting = Salting(edges, "source")
-    scores = degrees.selectExpr("*", f"{1 / max(node_count, 1)!r}D AS score")
-    for _ in range(steps if node_count else 0):
-        stranded = scores.where("weight_out = 0").agg(F.expr("coalesce(sum(score), 0)")).first()[0]
-        offers = scores.where("weight_out > 0").selectExpr("node AS source", f"{damping}D * score / weight_out AS offer")
-        passed = salting.join(edges, offers, "target", "inner").selectExpr("target AS node", "0L", "0L", "weight * offer")
-        scores = written(
-            degrees.selectExpr("*", f"{(1 - damping + damping * stranded) / node_count!r}D AS score")
-            .union(passed)
-            .groupBy("node")
-            .agg(*(F.expr(f"sum({column}) AS {column}") for column in ("weight_in", "weight_out", "score")))
-        )
-    return scores
+    outflows = salting.repeat(degrees.selectExpr("node AS source", "weight_out"))
+    shares = salting.spread(edges, "target").join(outflows, salting.columns)
+    shares = shares.selectExpr(*salting.columns, "target", f"{damping}D * weight / weight_out AS share")
+    walk = [degrees.selectExpr("node", "1D AS mass")]
+    # The edges are shuffled once and stay in place; each step moves only the nodes' masses.
+    with cached(shares.repartition(*salting.columns)) as placed:
+        for _ in range(steps):
+            carried = placed.join(salting.repeat(walk[-1].withColumnRenamed("node", "source")), salting.columns)
+            arrived = carried.groupBy(F.expr("target AS node")).agg(F.expr("sum(share * mass) AS mass"))
+            walk.append(checkpointed(arrived))
+
+    travelled = union_all(masses.selectExpr("*", f"{step} AS step") for step, masses in enumerate(walk))
+    totals = dict(travelled.groupBy("step").sum("mass").take(steps + 1))
+    factors = ", ".join(f"{share!r}D" for share in _even_shares(totals, steps))
+    scores = travelled.selectExpr("node", f"mass * array({factors})[step] AS score")
+    return degrees.unionByName(scores, allowMissingColumns=True).groupBy("node").agg(*weights, F.expr("sum(score) AS score"))
+
+
+def _even_shares(totals: dict[int, float], steps: int) -> list[float]:
+    """What each node receives evenly in each step, latest first, given the walk's total mass after each step."""
+    shares: list[float] = []
+    for _ in range(steps + 1):
+        on_edges = sum(share * totals.get(age, 0.0) for age, share in enumerate(shares, start=1))
+        shares.insert(0, (1 - on_edges) / totals.get(0, 1.0))
+    return shares

@@ -1,7 +1,7 @@
-"""Claims over time, from the change log: versions, past states and net changes.
+"""Rows over time, from the change log: versions, past states and net changes.
 
-A claim's changes are ordered by source time, then offset and partition. Changes without a source time have no place
-in that order and are left out.
+A row's changes are ordered by source time, then offset and partition. Changes without a source time have no place in
+that order and are left out.
 """
 
 from datetime import datetime
@@ -10,35 +10,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.sql import literal, struct
-from rowtide.model import CLAIMS, FEED, names
-from rowtide.operators.records import SOURCE_ORDER, claim_timeline, decode_changes
+from rowtide.model import CLAIMS, FEED, TableSpec, names
+from rowtide.operators.records import SOURCE_ORDER, decode_changes, table_changes
 from rowtide.operators.sequence import following, in_sequence, previous, total_before
 from rowtide.operators.staging import typed_winners
 
-BUSINESS = names(CLAIMS.business)
 
-
-def _states(records: DataFrame) -> DataFrame:
+def _states(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Each change with the `state` that it leaves: the business columns, or null after a delete."""
-    state = f"IF(cdc_op = 'DELETE', NULL, {struct(BUSINESS)}) AS state"
-    return claim_timeline(records, *BUSINESS).selectExpr("id AS claim_id", *SOURCE_ORDER, state)
+    changes = table_changes(records, spec, spec.business).where("source_ts IS NOT NULL")
+    state = f"IF(cdc_op = 'DELETE', NULL, {struct(names(spec.business))}) AS state"
+    return changes.selectExpr(f"id AS {spec.key}", *SOURCE_ORDER, state)
 
 
-def claim_versions(records: DataFrame) -> DataFrame:
-    """One row per version of a claim, valid from the change that opened it until the next version or delete.
+def versions(records: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per version of a source row, valid from the change that opened it until the next version or delete.
 
     A change that leaves the state as it was opens nothing, which also disposes of redelivered copies.
     """
-    compared = in_sequence(_states(records), ["claim_id"], SOURCE_ORDER, prior=previous("state"))
+    compared = in_sequence(_states(records, spec), [spec.key], SOURCE_ORDER, prior=previous("state"))
     turning_points = in_sequence(
         compared.where("NOT state <=> prior").drop("prior"),
-        ["claim_id"],
+        [spec.key],
         SOURCE_ORDER,
         earlier_versions=total_before("int(state IS NOT NULL)"),
         ending=following("struct(source_ts, state IS NULL AS deleted)"),
     )
     return turning_points.where("state IS NOT NULL").selectExpr(
-        "claim_id",
+        spec.key,
         "earlier_versions + 1 AS version_no",
         "source_ts AS valid_from",
         "ending.source_ts AS valid_to",
@@ -62,7 +61,7 @@ def claims_at(staging: DataFrame, records: DataFrame, moment: datetime) -> DataF
 
 def net_changes(records: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """One INSERT, UPDATE or DELETE per claim whose state just before `end` differs from that just before `start`."""
-    changes = _states(records).where(f"source_ts < {literal(end)}").distinct()
+    changes = _states(records, CLAIMS).where(f"source_ts < {literal(end)}").distinct()
     last_state = f"max_by(state, {struct(SOURCE_ORDER)})"
     ends = changes.groupBy("claim_id").agg(
         F.expr(f"{last_state} FILTER (WHERE source_ts < {literal(start)}) AS old"),

@@ -5,12 +5,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.sql import choose, literal, struct
+from rowtide.functions.payloads import utf8_text
+from rowtide.functions.sql import choose, is_in, literal, struct
 from rowtide.functions.times import interval_number, millis_between
 from rowtide.model import FEED, Feed, TableSpec
 from rowtide.operators.latest import earliest_per_key, union_all
+from rowtide.operators.payloads import with_parsed
 from rowtide.operators.quantiles import percentile, ranked_values
-from rowtide.operators.records import ARRIVAL_ORDER, POSITION, SOURCE_ORDER, classify, decode_changes
+from rowtide.operators.records import ARRIVAL_ORDER, POSITION, SOURCE_ORDER, classify, decode_changes, row_key
 from rowtide.operators.sequence import following, in_sequence, max_before, previous, total_before
 
 # How long after the source commit a change should have reached each stage.
@@ -42,8 +44,8 @@ def batch_counts(records: DataFrame, batch_size: int, feed: Feed = FEED) -> Data
 def offset_gaps(records: DataFrame) -> DataFrame:
     """Per topic partition: redeliveries, gaps in the offsets, and where a consumer should resume.
 
-    Offsets are folded into 64-bit masks before the shuffle. A gap can end only at the start of a run of offsets, so
-    just the runs are put in order.
+    Offsets are folded into masks of 64 bits before the shuffle. Gaps are then the runs of zeros inside a mask, and
+    the spaces between neighbouring masks.
     """
     blocks = records.groupBy("topic", "partition_no", F.expr("offset_no & -64 AS base")).agg(
         F.expr("bit_or(shiftleft(1L, int(offset_no & 63))) AS mask"), F.expr("count(*) AS deliveries")
@@ -74,6 +76,47 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
+def keying_faults(records: DataFrame, feed: Feed = FEED) -> DataFrame:
+    """The ids whose changes lack a message key, carry another row's, or lie in more than one partition.
+
+    Offsets order a row's changes only within one partition, and compaction goes by the message key alone.
+    """
+    changes = decode_changes(records, feed).selectExpr(
+        "table_name", "id", *ARRIVAL_ORDER, "msg_key IS NULL AS unkeyed", f"{utf8_text('msg_key')} AS key_text"
+    )
+    return (
+        with_parsed(changes.distinct(), "key_text", feed.keys)
+        .groupBy("table_name", "id")
+        .agg(
+            F.expr("count(*) AS changes"),
+            F.expr("count_if(unkeyed) AS without_key"),
+            F.expr(f"count_if(NOT unkeyed AND NOT id <=> {row_key(feed)}) AS wrong_key"),
+            F.expr("count(DISTINCT partition_no) AS partitions"),
+        )
+        .where("without_key > 0 OR wrong_key > 0 OR partitions > 1")
+    )
+
+
+def unpaired_deletes(records: DataFrame, feed: Feed = FEED) -> DataFrame:
+    """Deletes that no tombstone follows, and tombstones that follow no delete, within a partition and message key.
+
+    A 'missing_tombstone' keeps a deleted row in a compacted topic for ever. An 'orphan_tombstone' is the only trace
+    of a delete that the consumer never saw.
+    """
+    keyed = records.where(f"msg_key IS NOT NULL AND {is_in('topic', feed.topics)}")
+    role = "IF(kind = 'change' AND cdc_op = 'DELETE', 'delete', kind)"
+    roles = classify(keyed, feed).selectExpr(*POSITION, "msg_key", "broker_ts", f"{role} AS role").distinct()
+    finding = """CASE
+        WHEN role = 'delete' AND NOT next_role <=> 'tombstone' THEN 'missing_tombstone'
+        WHEN role = 'tombstone' AND NOT prior_role <=> 'delete' THEN 'orphan_tombstone' END"""
+    by_key = ["topic", "partition_no", "msg_key"]
+    return (
+        in_sequence(roles, by_key, ["offset_no"], prior_role=previous("role"), next_role=following("role"))
+        .selectExpr(*POSITION, f"{finding} AS finding", f"{utf8_text('msg_key')} AS msg_key", "broker_ts")
+        .where("finding IS NOT NULL")
+    )
+
+
 def late_changes(records: DataFrame, feed: Feed = FEED) -> DataFrame:
     """Changes that arrived after a newer change of their row.
 

@@ -5,11 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.decoding import as_text
 from rowtide.functions.payloads import field_count, is_tombstone, json_type, parse_value, set_fields, utf8_text
 from rowtide.functions.routing import staging_name, topic_table
 from rowtide.functions.sql import choose
-from rowtide.model import FEED, Feed
+from rowtide.model import FEED, VARIANT, Feed, Field
 from rowtide.operators.latest import latest_per_key
 from rowtide.operators.payloads import with_parsed
 from rowtide.operators.records import POSITION, decode_changes, row_key
@@ -56,8 +55,8 @@ def recovered(letters: DataFrame, feed: Feed = FEED) -> DataFrame:
         f"{utf8_text('msg_key')} AS key_text",
         f"{utf8_text('msg_value')} AS text",
     ).where("table_name IS NOT NULL")
-    wrapper = with_parsed(routed, "text", ["schema", "payload"], "wrapper")
-    parts = with_parsed(wrapper, "key_text", [spec.key for spec in feed.tables], "message_key").selectExpr(
+    wrapper = with_parsed(routed, "text", [Field("schema", VARIANT), Field("payload", VARIANT)], alias="wrapper")
+    parts = with_parsed(wrapper, "key_text", feed.keys, alias="message_key").selectExpr(
         "*", f"{parse_value('text')} AS whole", f"{row_key(feed, 'message_key')} AS message_id"
     )
     repair = f"""CASE
@@ -65,7 +64,7 @@ def recovered(letters: DataFrame, feed: Feed = FEED) -> DataFrame:
         WHEN wrapper.payload IS NOT NULL THEN IF(wrapper.schema IS NOT NULL, 'unwrap', NULL)
         WHEN message_id IS NOT NULL THEN 'key_from_message' END"""
     with_key = choose("table_name", {spec.name: set_fields("text", {spec.key: "message_id"}) for spec in feed.tables})
-    value = choose("repair", {"unquote": as_text("whole"), "unwrap": "to_json(wrapper.payload)", "key_from_message": with_key})
+    value = choose("repair", {"unquote": "string(whole)", "unwrap": "to_json(wrapper.payload)", "key_from_message": with_key})
     attempts = parts.selectExpr("*", f"{repair} AS repair").selectExpr(
         "msg_key", f"binary({value}) AS msg_value", *POSITION, "broker_ts", "repair"
     )

@@ -3,47 +3,48 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rowtide.functions.decoding import Decoder, is_given, plain
-from rowtide.functions.payloads import PARSE_ERROR, parse_fields
+from rowtide.functions.decoding import Form, plain
+from rowtide.functions.payloads import PARSE_ERROR, parse_fields, unless_nested
 from rowtide.functions.sql import quoted
-from rowtide.model import Field
+from rowtide.model import STRING, Field
 
 PARSED = "parsed"
 
 
-def with_parsed(rows: DataFrame, payload: str, names: Iterable[str], alias: str = PARSED) -> DataFrame:
-    """Add the struct `alias`, with one variant per named field of `payload`; null unless that is a JSON object.
+def with_parsed(
+    rows: DataFrame, payload: str, fields: Iterable[Field], form: Form = plain, alias: str = PARSED
+) -> DataFrame:
+    """Add the struct `alias` with the typed `fields` of the column `payload`; null unless that is a JSON object.
 
-    An absent field is null, and a JSON null is a variant null. The parse sits in a one-row generator because the
-    optimizer would copy a plain projection into every filter on its result, and parse each payload several times.
+    A field that is absent, JSON null or unreadable is null. All the work sits in a one-row generator, because the
+    optimizer would copy a plain projection into every filter on its result and parse each payload several times.
     """
-    parsed = rows.selectExpr("*", f"explode(array({parse_fields(payload, names)})) AS {alias}")
-    return parsed.withColumn(alias, F.expr(f"IF({alias}.{PARSE_ERROR} IS NULL, {alias}, NULL)"))
-
-
-def raw(field: Field, alias: str = PARSED) -> str:
-    """The variant that `with_parsed` found for `field`."""
+    decodings = {field.name: (field.type, form(field.type)) for field in fields}
+    values = []
+    for name, (data_type, decoding) in decodings.items():
+        value = decoding.decode(f"_raw.{quoted(name)}")
+        values.append(f"{unless_nested(value, payload, name) if data_type == STRING else value} AS {quoted(name)}")
+    raw_fields = parse_fields(payload, {name: decoding.raw_type for name, (_, decoding) in decodings.items()})
+    decoded = f"IF(_raw IS NOT NULL AND _raw.{PARSE_ERROR} IS NULL, struct({', '.join(values)}, _raw AS _raw), NULL)"
+    return rows.selectExpr("*", f"explode(transform(array({raw_fields}), _raw -> {decoded})) AS {alias}")
+
+
+def typed(field: Field, alias: str = PARSED) -> str:
+    """The value that `with_parsed` found for `field`."""
     return f"{alias}.{quoted(field.name)}"
 
 
-def typed(field: Field, decode: Decoder = plain, alias: str = PARSED) -> str:
-    """The value of `field` in its declared type; null if it is absent, null or unreadable."""
-    return decode(raw(field, alias), field.type)
-
-
-def typed_columns(fields: Iterable[Field], decode: Decoder = plain, alias: str = PARSED) -> list[str]:
+def typed_columns(fields: Iterable[Field], alias: str = PARSED) -> list[str]:
     """`typed` for each field, under the field's name."""
-    return [f"{typed(field, decode, alias)} AS {quoted(field.name)}" for field in fields]
+    return [f"{typed(field, alias)} AS {quoted(field.name)}" for field in fields]
 
 
-def is_unreadable(field: Field) -> str:
-    """Whether the payload has a value for `field` although its typed column is null."""
-    return f"({quoted(field.name)} IS NULL AND {is_given(raw(field))})"
+def unreadable_text(field: Field, alias: str = PARSED) -> str:
+    """The text of the payload's value for `field` if it has one that could not be read, and else null."""
+    return f"IF({typed(field, alias)} IS NULL, string({alias}._raw.{quoted(field.name)}), NULL)"
 
 
-def with_fields(rows: DataFrame, payload: str, fields: Sequence[Field], decode: Decoder = plain) -> DataFrame:
-    """Add a typed column for each of `fields`, read from `payload`."""
-    parsed = with_parsed(rows, payload, [field.name for field in fields])
-    return parsed.selectExpr(f"* EXCEPT ({PARSED})", *typed_columns(fields, decode))
+def with_fields(rows: DataFrame, payload: str, fields: Sequence[Field], form: Form = plain) -> DataFrame:
+    """Add a typed column for each of `fields`, read from the column `payload`."""
+    return with_parsed(rows, payload, fields, form).selectExpr(f"* EXCEPT ({PARSED})", *typed_columns(fields))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from rowtide.functions.measures import money_total
 from rowtide.functions.sql import differing, literal, struct
 from rowtide.functions.times import month_start
-from rowtide.model import FEED, Feed, TableSpec, names
+from rowtide.model import CLAIMS, FEED, Feed, TableSpec, names
 from rowtide.operators.conformed import DYNAMIC_COLUMNS, live
-from rowtide.operators.records import decode_changes
+from rowtide.operators.records import ARRIVAL_ORDER, SOURCE_ORDER, decode_changes, table_changes
 from rowtide.operators.staging import typed_winners
 
 
@@ -80,3 +80,32 @@ def sibling_findings(conformed: DataFrame, dynamic: DataFrame) -> DataFrame:
         )
         .where("finding IS NOT NULL")
     )
+
+
+def rule_differences(records: DataFrame, feed: Feed = FEED) -> DataFrame:
+    """The claims for which the last arrival and the newest change leave a different row.
+
+    A merge in arrival order shows them as 'wrongly_live', 'wrongly_deleted' or in an 'outdated' version. Status and
+    payment are null on a side where the claim is deleted.
+    """
+    columns = names(CLAIMS.business)
+    state = f"IF(cdc_op = 'DELETE', NULL, {struct(columns)})"
+    effect = "CASE WHEN newest IS NULL THEN 'wrongly_live' WHEN kept IS NULL THEN 'wrongly_deleted' ELSE 'outdated' END"
+    return (
+        table_changes(records, CLAIMS, CLAIMS.business, feed)
+        .groupBy("id")
+        .agg(
+            F.expr(f"max_by({state}, {struct(SOURCE_ORDER)}) AS newest"),
+            F.expr(f"max_by({state}, {struct(ARRIVAL_ORDER)}) AS kept"),
+        )
+        .where("NOT newest <=> kept")
+        .selectExpr(
+            "id AS claim_id",
+            f"{effect} AS effect",
+            f"{differing('newest', 'kept', columns)} AS differing_columns",
+            "kept.claim_status AS legacy_status",
+            "newest.claim_status AS standard_status",
+            "kept.paid_amount AS legacy_paid",
+            "newest.paid_amount AS standard_paid",
+        )
+    )

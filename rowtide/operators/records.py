@@ -11,14 +11,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rowtide.functions.decoding import as_integer, as_text, plain
 from rowtide.functions.payloads import is_tombstone, parse_value, utf8_text
 from rowtide.functions.routing import op_name, staging_name, topic_table
 from rowtide.functions.sql import choose, is_in, literal
 from rowtide.functions.times import from_epoch_millis
-from rowtide.model import CLAIMS, FEED, STRING, Feed, Field, TableSpec, names
+from rowtide.model import CLAIMS, DELETED_MARK, FEED, OP_CODE, SOURCE_MILLIS, Feed, Field, TableSpec, names
 from rowtide.operators.latest import latest_per_key
-from rowtide.operators.payloads import PARSED, raw, typed_columns, with_parsed
+from rowtide.operators.payloads import PARSED, typed, typed_columns, with_parsed
 
 POSITION = ("topic", "partition_no", "offset_no")
 ARRIVAL_ORDER = ("offset_no", "partition_no")
@@ -31,18 +30,19 @@ DEAD_LETTER_SCHEMA = (
 
 
 def row_key(feed: Feed, alias: str = PARSED) -> str:
-    """The key field of the row's `table_name` as text, from a struct made by `with_parsed`."""
-    return plain(choose("table_name", {spec.name: raw(spec.key_field, alias) for spec in feed.tables}), STRING)
+    """The key field of the row's `table_name`, from a struct that `with_parsed` made with the feed's `keys`."""
+    return choose("table_name", {spec.name: typed(spec.key_field, alias) for spec in feed.tables})
 
 
 def _decoded(records: DataFrame, feed: Feed, fields: Sequence[Field]) -> DataFrame:
-    wanted = [*(spec.key for spec in feed.tables), "__op", "__deleted", "__source_ts_ms", *names(fields)]
-    routed = records.selectExpr("*", f"{topic_table('topic', feed)} AS table_name", f"{utf8_text('msg_value')} AS payload")
-    return with_parsed(routed, "payload", wanted).selectExpr(
+    routed = records.selectExpr(
+        "*", f"{topic_table('topic', feed)} AS table_name", f"{utf8_text('msg_value')} AS payload"
+    )
+    return with_parsed(routed, "payload", [*feed.keys, OP_CODE, DELETED_MARK, SOURCE_MILLIS, *fields]).selectExpr(
         "*",
         f"{row_key(feed)} AS id",
-        f"{op_name(as_text(f'{PARSED}.__op'), as_text(f'{PARSED}.__deleted'))} AS cdc_op",
-        f"{from_epoch_millis(as_integer(f'{PARSED}.__source_ts_ms'))} AS source_ts",
+        f"{op_name(typed(OP_CODE), typed(DELETED_MARK))} AS cdc_op",
+        f"{from_epoch_millis(typed(SOURCE_MILLIS))} AS source_ts",
         *typed_columns(fields),
     )
 

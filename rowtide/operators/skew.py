@@ -72,18 +72,25 @@ class Salting:
         hot = find_hot_keys(rows, rows.count() if row_count is None else row_count, key)
         self._key = key
         self._salts = None if hot is None else hot.table.selectExpr("_hot_key", "size(_cuts) + 1 AS _salts")
+        self.columns = [key] if hot is None else [key, "_salt"]
 
     def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
+        if self._salts is None:
+            return rows
         joined = rows.join(self._salts, F.expr(f"{self._key} <=> _hot_key"), "left")
-        return joined.selectExpr("*", f"{salt} AS _salt").drop("_hot_key", "_salts")
+        return joined.selectExpr("* EXCEPT (_hot_key, _salts)", f"{salt} AS _salt")
+
+    def spread(self, many: DataFrame, by: str) -> DataFrame:
+        """The many-row side, ready to be joined on `columns`. `by` names columns that vary within a key."""
+        return self._salted(many, f"int(pmod(xxhash64({by}), coalesce(_salts, 1)))")
+
+    def repeat(self, one: DataFrame) -> DataFrame:
+        """The one-row side, ready to be joined on `columns`."""
+        return self._salted(one, "explode(sequence(0, coalesce(_salts, 1) - 1))")
 
     def join(self, many: DataFrame, one: DataFrame, spread_by: str, how: str = "left") -> DataFrame:
-        """Join `many` to `one` ("left" or "inner"). `spread_by` names columns that vary within a key of `many`."""
-        if self._salts is None:
-            return many.join(one, self._key, how)
-        spread = self._salted(many, f"int(pmod(xxhash64({spread_by}), coalesce(_salts, 1)))")
-        repeated = self._salted(one, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-        return spread.join(repeated, [self._key, "_salt"], how).drop("_salt")
+        """Join `many` to `one`; `how` is "left" or "inner"."""
+        return self.spread(many, spread_by).join(self.repeat(one), self.columns, how).drop("_salt")
 
 
 def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: str, how: str = "left") -> DataFrame:

@@ -9,17 +9,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.decoding import is_given
+from rowtide.functions.payloads import field_names
 from rowtide.functions.sql import is_in, literal
 from rowtide.model import FEED, Feed, Field, TableSpec, names
 from rowtide.operators.latest import earliest_per_key
-from rowtide.operators.payloads import PARSED, is_unreadable, raw, typed_columns, with_parsed
+from rowtide.operators.payloads import PARSED, typed_columns, unreadable_text, with_parsed
 
 
 def _violation(field: Field) -> str:
-    tests = [f"WHEN {is_unreadable(field)} THEN 'bad_value'"]
+    tests = [f"WHEN {unreadable_text(field)} IS NOT NULL THEN 'bad_value'"]
     if field.required:
-        tests.append(f"WHEN NOT {is_given(raw(field))} THEN 'not_null'")
+        tests.append(f"WHEN {field.name} IS NULL THEN 'not_null'")
     if field.max_length is not None:
         tests.append(f"WHEN length({field.name}) > {field.max_length} THEN 'too_long'")
     return f"struct({literal(field.name)} AS column_name, CASE {' '.join(tests)} END AS violation)"
@@ -34,14 +34,15 @@ def _with_default(field: Field, run_time: datetime) -> str:
     default = run_time if field.defaults_to_now else field.default
     if default is None:
         return field.name
-    return f"IF({raw(field)} IS NULL, CAST({literal(default)} AS {field.type}), {field.name}) AS {field.name}"
+    given = f"array_contains(given, {literal(field.name)})"
+    return f"IF({given}, {field.name}, CAST({literal(default)} AS {field.type})) AS {field.name}"
 
 
 def check_inserts(inserts: DataFrame, spec: TableSpec, run_time: datetime) -> DataFrame:
     """The inserts for one table, with its typed columns after defaults and an array of `violations`."""
-    parsed = with_parsed(inserts.where(f"table_name = {literal(spec.name)}"), "row_json", names(spec.fields))
+    parsed = with_parsed(inserts.where(f"table_name = {literal(spec.name)}"), "row_json", spec.fields)
     by_column = f"filter(array({', '.join(map(_violation, spec.fields))}), found -> found.violation IS NOT NULL)"
-    return parsed.selectExpr("*", *typed_columns(spec.fields)).selectExpr(
+    return parsed.selectExpr("*", *typed_columns(spec.fields), f"{field_names('row_json')} AS given").selectExpr(
         *inserts.columns,
         *(_with_default(field, run_time) for field in spec.fields),
         f"IF({PARSED} IS NULL, {_whole_row_violation('not_object')}, {by_column}) AS violations",

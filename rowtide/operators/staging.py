@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.payloads import set_fields
 from rowtide.functions.sql import literal
 from rowtide.functions.times import as_utc
-from rowtide.model import Field, TableSpec, names
+from rowtide.model import OP_CODE, Field, TableSpec, names
 from rowtide.operators.latest import latest_per_key
 from rowtide.operators.payloads import typed_columns, with_fields, with_parsed
 from rowtide.operators.records import ARRIVAL_ORDER, SOURCE_ORDER
@@ -32,7 +32,7 @@ REMOVED = "cdc_op <=> 'DELETE' AND offset_no IS NOT NULL"
 def stamped_payload(now: datetime) -> str:
     """A change's payload with its operation spelled out and the processing time added as ISO-8601 UTC text."""
     consumed_at = as_utc(now).isoformat(timespec="microseconds")
-    return set_fields("payload", {"__op": "cdc_op", "__consumed_at": literal(consumed_at)})
+    return set_fields("payload", {OP_CODE.name: "cdc_op", "__consumed_at": literal(consumed_at)})
 
 
 def _as_staged(changes: DataFrame, now: datetime, captured_at: str = "source_ts") -> DataFrame:
@@ -106,7 +106,7 @@ def newest_typed(staging: DataFrame, spec: TableSpec, fields: Sequence[Field], *
     `extras` are more columns, which can see the typed fields and the raw ones.
     """
     wanted = [spec.key_field, *fields]
-    typed = with_parsed(staging, "data", names(wanted)).selectExpr(
+    typed = with_parsed(staging, "data", wanted).selectExpr(
         "* EXCEPT (updated_at)", "updated_at AS _staged_at", *typed_columns(wanted)
     )
     order = ["captured_at", "_staged_at", "data", "cdc_op"]

@@ -1,21 +1,22 @@
 """Capture: publishing snapshots and envelopes to topics, and reading envelopes directly."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.concurrency import concurrently
 from rowtide.functions.payloads import field_count
 from rowtide.functions.times import utc_now
-from rowtide.model import CLAIMS, FEED, UPDATED_AT, Feed, Field
+from rowtide.model import CLAIMS, FEED, METADATA_FIELDS, UPDATED_AT, Feed
 from rowtide.operators import capture, envelope_audits
 from rowtide.operators.latest import union_all
 from rowtide.operators.payloads import with_fields
 from rowtide.plans.common import DRAIN, EXPORTED_AT, StreamOptions, save
 from rowtide.sources.scratch import new_folder
-from rowtide.sources.streams import stream_files
+from rowtide.sources.streams import send_to_kafka, stream_files
 from rowtide.sources.tables import ENVELOPE_SCHEMA, read_sources, read_table, table_path
-from rowtide.streaming.relay import CapturePublisher, topic_files
+from rowtide.streaming.relay import CapturePublisher
 
 
 def _as_consumed(published: DataFrame) -> DataFrame:
@@ -23,8 +24,7 @@ def _as_consumed(published: DataFrame) -> DataFrame:
     texts = published.selectExpr(
         "* EXCEPT (msg_key, msg_value)", "string(msg_key) AS msg_key", "string(msg_value) AS msg_value"
     )
-    fields = [Field("__op"), Field("__source_ts_ms", "bigint"), Field("__deleted"), UPDATED_AT]
-    return with_fields(texts, "msg_value", fields).selectExpr(
+    return with_fields(texts, "msg_value", [*METADATA_FIELDS, UPDATED_AT]).selectExpr(
         "*",
         "msg_value IS NULL AS is_tombstone",
         "__op AS op",
@@ -41,22 +41,38 @@ def snapshot_publish(
     output: str | None = None,
     started_at: datetime = EXPORTED_AT,
     feed: Feed = FEED,
+    sink: str | None = None,
 ) -> DataFrame:
-    """Start capture: publish every row of the source tables to its topic. A rerun replaces the snapshot."""
+    """Start capture: publish every row of the source tables to its topic. A rerun replaces the stored snapshot.
+
+    With a `sink` such as `kafka://host:port`, the records are also sent to that broker.
+    """
     exports = read_sources(spark, data_dir, feed)
     changes = union_all(capture.snapshot_changes(rows, spec, started_at) for spec, rows in exports.items())
-    topics = topic_files(spark, f"{output or new_folder(spark)}/snapshot_topics")
-    topics.replace(capture.to_records(changes, utc_now(), feed))
-    return _as_consumed(topics.read()).selectExpr(
+    published = save(capture.to_records(changes, utc_now(), feed), output, "snapshot_topics", **capture.TOPIC_LAYOUT)
+    if sink:
+        send_to_kafka(published, sink)
+    return _as_consumed(published).selectExpr(
         "topic", "id", "partition_no", "msg_key", "msg_value", "op", "source_ts_ms", "field_count", "row_updated_at"
     )
 
 
 def capture_publish_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = FEED, stream: StreamOptions = DRAIN
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    feed: Feed = FEED,
+    plain_form: bool = False,
+    sink: str | None = None,
+    stream: StreamOptions = DRAIN,
 ) -> DataFrame:
-    """Stream envelopes of the included tables to their topics: flattened, tagged, and with a tombstone per delete."""
-    publisher = CapturePublisher(spark, output or new_folder(spark), feed)
+    """Stream envelopes of the included tables to their topics: flattened, tagged, and with a tombstone per delete.
+
+    `plain_form` decodes wire values on the way. With a `sink` such as `kafka://host:port`, the records are also sent
+    to that broker.
+    """
+    forward = partial(send_to_kafka, sink=sink, kafka=dict(stream.kafka)) if sink else None
+    publisher = CapturePublisher(spark, output or new_folder(spark), feed, plain_form, forward)
     source = stream.source or table_path(data_dir, "change_envelopes")
     stream.run(publisher, stream_files(spark, source, ENVELOPE_SCHEMA, stream.batch_size))
     return _as_consumed(publisher.topics.read()).selectExpr(

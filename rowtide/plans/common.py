@@ -6,12 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.model import CLAIMS, FEED, Feed
+from rowtide.model import CLAIMS, FEED, Feed, Rules
 from rowtide.sources.scratch import new_folder
 from rowtide.sources.store import StoredTable
 from rowtide.sources.streams import stream_log
-from rowtide.sources.tables import table_path
-from rowtide.streaming.job import StreamJob
+from rowtide.sources.tables import read_table, table_path
+from rowtide.streaming.ingest import StagingIngest
+from rowtide.streaming.job import StreamJob, is_stream_output
 
 # A fixed run time keeps a batch job's output reproducible. The command line passes the current time instead.
 RUN_TIME = datetime(2025, 3, 1)
@@ -22,12 +23,24 @@ EXPORTED_AT = datetime(2025, 2, 10)
 CLAIM_CLUSTERING = (*CLAIMS.cluster_by, CLAIMS.key)
 
 
-def output_table(spark: SparkSession, output: str | None, name: str, **layout: Sequence[str]) -> StoredTable:
-    """The table `name` in the folder `output`, or in a new folder."""
+def output_table(spark: SparkSession, output: str | None, name: str, **layout) -> StoredTable:
+    """The table `name` in the folder `output`, or in a new folder. `layout` goes to `StoredTable`."""
+    if output and is_stream_output(spark, output):
+        raise ValueError(f"A stream maintains the tables in {output}, and must be their only writer")
     return StoredTable(spark, f"{output or new_folder(spark)}/{name}", **layout)
 
 
-def save(rows: DataFrame, output: str | None, name: str, **layout: Sequence[str]) -> DataFrame:
+def staged_claims(spark: SparkSession, data_dir: str, staging: str | None, rules: Rules) -> DataFrame:
+    """The claims staged by a running ingest stream whose output is `staging`, or else those in `data_dir`."""
+    if staging is None:
+        return read_table(spark, data_dir, "staging_claims")
+    table = StagingIngest(spark, staging, rules=rules).tables[CLAIMS]
+    if not table.exists():
+        raise FileNotFoundError(f"No staged claims in {staging}")
+    return table.read()
+
+
+def save(rows: DataFrame, output: str | None, name: str, **layout) -> DataFrame:
     """Replace the table `name` with `rows` and read it back. Until the write is complete, readers see the old table."""
     table = output_table(rows.sparkSession, output, name, **layout)
     table.replace(rows)
@@ -45,6 +58,7 @@ class StreamOptions:
         progress: The folder for Spark's record of progress; by default inside the output.
         follow: Keep running, instead of draining what has arrived and stopping.
         interval: The time between batches when following; by default the job's own.
+        kafka: More options for Spark's Kafka connector as pairs of name and value, such as those for authentication.
     """
 
     source: str | None = None
@@ -53,6 +67,7 @@ class StreamOptions:
     progress: str | None = None
     follow: bool = False
     interval: str | None = None
+    kafka: Sequence[tuple[str, str]] = ()
 
     def run(self, job: StreamJob, stream: DataFrame) -> None:
         """Run `job` on `stream` until the input is drained, or when following until the query is stopped."""
@@ -64,7 +79,7 @@ class StreamOptions:
     def consume_log(self, job: StreamJob, data_dir: str, feed: Feed = FEED) -> None:
         """Run `job` on the message log."""
         source = self.source or table_path(data_dir, "topic_records")
-        self.run(job, stream_log(job.spark, source, self.topics, self.batch_size, feed))
+        self.run(job, stream_log(job.spark, source, self.topics, self.batch_size, feed, dict(self.kafka)))
 
 
 DRAIN = StreamOptions()

@@ -11,7 +11,7 @@ from rowtide.model import AMOUNT, CLAIMS, LEGACY, MEMBERS, PROVIDERS, STANDARD,
 from rowtide.operators import conformed, drift
 from rowtide.operators.records import newest_changes
 from rowtide.operators.staging import current_rows
-from rowtide.plans.common import CLAIM_CLUSTERING, DRAIN, EXPORTED_AT, RUN_TIME, StreamOptions, output_table, save
+from rowtide.plans.common import CLAIM_CLUSTERING, DRAIN, EXPORTED_AT, RUN_TIME, StreamOptions, output_table, save, staged_claims
 from rowtide.sources.scratch import checkpointed, new_folder
 from rowtide.sources.store import StoredTable
 from rowtide.sources.tables import conformed_schema, read_table
@@ -34,21 +34,21 @@ def conformed_claims_merge(
     output: str | None = None,
     run_time: datetime = RUN_TIME,
     rules: Rules = STANDARD,
-    staging: DataFrame | None = None,
+    staging: str | None = None,
 ) -> DataFrame:
     """Merge each claim's newest staging row into the conformed table, with auditable soft deletes.
 
-    The target is `conformed_claims` in `output`, and `staging` defaults to `staging_claims`. Values that could not be
-    read are listed in the table `unreadable_values`.
+    The target is `conformed_claims` in `output`. `staging` is the output of an ingest stream, and defaults to the table
+    in `data_dir`. Values that could not be read are listed in the table `unreadable_values`.
     """
     output = output or new_folder(spark)
     table, target = _claims_target(spark, data_dir, output)
-    staging = read_table(spark, data_dir, "staging_claims") if staging is None else staging
-    source = checkpointed(conformed.conformed_source(staging, CLAIMS))
+    spec = drift.with_promoted(CLAIMS, target)
+    source = checkpointed(conformed.conformed_source(staged_claims(spark, data_dir, staging, rules), spec))
     _, unreadable = concurrently(
         spark,
-        lambda: table.replace(conformed.merge_conformed(target, source, CLAIMS, run_time, rules)),
-        lambda: save(conformed.unreadable_values(source, CLAIMS), output, "unreadable_values").count(),
+        lambda: table.replace(conformed.merge_conformed(target, source, spec, run_time, rules)),
+        lambda: save(conformed.unreadable_values(source, spec), output, "unreadable_values").count(),
     )
     log.info("%d staged values could not be read; see %s/unreadable_values", unreadable, output)
     return table.read()
@@ -63,7 +63,7 @@ def conformed_claims_merge_as_written(
 
 def _build(spark: SparkSession, data_dir: str, output: str | None, spec: TableSpec, run_time: datetime) -> DataFrame:
     """Create the conformed table from staging if it is absent, then merge the log's changes that are not older."""
-    table = StoredTable(spark, f"{output or new_folder(spark)}/conformed_{spec.name}", conformed_schema(spec))
+    table = output_table(spark, output, f"conformed_{spec.name}", schema=conformed_schema(spec))
     staging = read_table(spark, data_dir, f"staging_{spec.name}")
     staged = conformed.source_by_id(current_rows(staging), spec)
     table.seed(conformed.merge_conformed(table.read(), staged, spec, run_time))
@@ -88,10 +88,10 @@ def conformed_providers_build(
 
 
 def claims_dynamic_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = STANDARD
+    spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = STANDARD, staging: str | None = None
 ) -> DataFrame:
     """Rebuild the dynamic claims table in full: the newest typed row per claim, with its delete flag."""
-    dynamic = conformed.dynamic_claims(read_table(spark, data_dir, "staging_claims"), rules=rules)
+    dynamic = conformed.dynamic_claims(staged_claims(spark, data_dir, staging, rules), rules=rules)
     return save(dynamic, output, "claims_dynamic")
 
 

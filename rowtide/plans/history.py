@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.analytics import adjudication
+from rowtide.model import CLAIMS, MEMBERS, PROVIDERS
 from rowtide.operators import conformed, history
 from rowtide.plans.common import save
 from rowtide.sources.tables import read_table
@@ -12,7 +13,17 @@ from rowtide.sources.tables import read_table
 
 def claim_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every version of every claim with its validity interval. Updates that only touch a row open none."""
-    return save(history.claim_versions(read_table(spark, data_dir, "topic_records")), output, "claim_versions")
+    return save(history.versions(read_table(spark, data_dir, "topic_records"), CLAIMS), output, "claim_versions")
+
+
+def member_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write every version of every member, so that eligibility can be checked against the plan held at the time."""
+    return save(history.versions(read_table(spark, data_dir, "topic_records"), MEMBERS), output, "member_versions")
+
+
+def provider_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write every version of every provider, which dates each move into and out of the network."""
+    return save(history.versions(read_table(spark, data_dir, "topic_records"), PROVIDERS), output, "provider_versions")
 
 
 def claims_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 11, 1)) -> DataFrame:

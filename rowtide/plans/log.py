@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from rowtide.functions.payloads import field_count
 from rowtide.operators import log_upkeep
 from rowtide.operators.records import DEAD_LETTER_SCHEMA, POSITION, classify, dead_letters, decode_changes
-from rowtide.plans.common import DRAIN, RUN_TIME, StreamOptions, save
+from rowtide.plans.common import DRAIN, RUN_TIME, StreamOptions, output_table, save
 from rowtide.sources.scratch import checkpointed, new_folder
-from rowtide.sources.store import StoredTable
 from rowtide.sources.tables import read_table
 from rowtide.streaming.relay import LogArchiver
 
@@ -25,7 +24,7 @@ def change_log_normalize(
 
 def dead_letter_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the records that cannot be landed to a dead-letter table, with their reason and original bytes, once each."""
-    table = StoredTable(spark, f"{output or new_folder(spark)}/dead_letters", DEAD_LETTER_SCHEMA)
+    table = output_table(spark, output, "dead_letters", schema=DEAD_LETTER_SCHEMA)
     letters = dead_letters(classify(read_table(spark, data_dir, "topic_records")))
     table.append(letters.join(table.read(), list(POSITION), "left_anti"))
     return table.read().selectExpr(*POSITION, "table_name", "reason", "length(msg_value) AS value_bytes", "broker_ts")

@@ -36,6 +36,21 @@ def conformed_dynamic_divergence(spark: SparkSession, data_dir: str) -> DataFram
     return reconcile.sibling_findings(read_table(spark, data_dir, "conformed_claims"), dynamic)
 
 
+def merge_rules_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims that the legacy rules get wrong, and so the differences to expect from moving to the standard ones."""
+    return reconcile.rule_differences(read_table(spark, data_dir, "topic_records"))
+
+
+def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows whose records are keyed or partitioned in a way that breaks ordering by offset, or compaction."""
+    return log_audits.keying_faults(read_table(spark, data_dir, "topic_records"))
+
+
+def tombstone_pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deletes without their tombstone, which compaction never purges, and tombstones whose delete was lost."""
+    return log_audits.unpaired_deletes(read_table(spark, data_dir, "topic_records"))
+
+
 def batch_record_counts(spark: SparkSession, data_dir: str, batch_size: int = 500) -> DataFrame:
     """Account for a consumer's batches: the changes, tombstones and broken records of each topic in each."""
     return log_audits.batch_counts(read_table(spark, data_dir, "topic_records"), batch_size)

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.concurrency import concurrently
 from rowtide.functions.routing import staging_name
 from rowtide.functions.sql import literal
-from rowtide.model import FEED, STANDARD, UPDATED_AT, Feed, Rules, TableSpec
+from rowtide.model import FEED, LEGACY, STANDARD, UPDATED_AT, Feed, Rules, TableSpec
 from rowtide.operators import drift
 from rowtide.operators.latest import union_all
 from rowtide.operators.payloads import with_fields
 from rowtide.operators.records import changes_for, classify, dead_letters
-from rowtide.operators.staging import merge_by_arrival
+from rowtide.operators.staging import merge_by_arrival, merge_by_source_time
 from rowtide.plans.common import DRAIN, RUN_TIME, StreamOptions, save
 from rowtide.sources.scratch import cached, new_folder
 from rowtide.sources.tables import read_staging, read_table
@@ -47,23 +47,34 @@ def staging_ingest_stream(
     return _overview({spec: table.read() for spec, table in ingest.tables.items()})
 
 
-def staging_ingest_hard_delete(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
-) -> DataFrame:
-    """Apply the log to staging under the legacy rules: last arrival wins, deletes remove, the capture time is kept."""
+def _merge_log(spark: SparkSession, data_dir: str, output: str | None, run_time: datetime, rules: Rules) -> DataFrame:
     output = output or new_folder(spark)
     staging = read_staging(spark, data_dir)
+    merge = merge_by_arrival if rules.by_arrival else merge_by_source_time
     with cached(classify(read_table(spark, data_dir, "topic_records"))) as records:
 
-        def merge(spec: TableSpec) -> DataFrame:
-            merged = merge_by_arrival(staging[spec], changes_for(records, spec), run_time)
-            return save(merged, output, f"staging_{spec.name}")
+        def write(spec: TableSpec) -> DataFrame:
+            return save(merge(staging[spec], changes_for(records, spec), run_time), output, f"staging_{spec.name}")
 
         quarantine = partial(save, dead_letters(records), output, "dead_letters")
-        _, *tables = concurrently(spark, quarantine, *(partial(merge, spec) for spec in staging))
+        _, *tables = concurrently(spark, quarantine, *(partial(write, spec) for spec in staging))
     return _overview(dict(zip(staging, tables))).drop("data")
 
 
+def staging_merge_soft(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Backfill staging from an archived log in one batch, with the result that the consumer stream would reach."""
+    return _merge_log(spark, data_dir, output, run_time, STANDARD)
+
+
+def staging_ingest_hard_delete(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Apply the log to staging under the legacy rules: last arrival wins, deletes remove, the capture time is kept."""
+    return _merge_log(spark, data_dir, output, run_time, LEGACY)
+
+
 def unreadable_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each declared column, how many staged values are missing or would turn into nulls when conformed."""
     return union_all(drift.readability(staging, spec) for spec, staging in read_staging(spark, data_dir).items())

@@ -1,20 +1,22 @@
 """The warehouse as a whole, and its daily claim report."""
 
 import uuid
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.concurrency import concurrently
+from rowtide.functions.times import utc_now
 from rowtide.model import ANALYTICS_LAYER, CLAIMS, CONFORMED_LAYER, FEED, LEGACY, STAGING_LAYER, STANDARD, Feed, Rules
-from rowtide.operators import summary
+from rowtide.operators import capture, summary
 from rowtide.operators.conformed import dynamic_claims, live, report_fields
 from rowtide.operators.latest import union_all
 from rowtide.operators.records import changes_for, classify, dead_letters, newest_changes, table_changes
-from rowtide.plans.common import CLAIM_CLUSTERING, DRAIN, StreamOptions, output_table, save
+from rowtide.plans.common import CLAIM_CLUSTERING, DRAIN, EXPORTED_AT, StreamOptions, output_table, save, staged_claims
 from rowtide.sources import catalog
 from rowtide.sources.scratch import checkpointed, new_folder
-from rowtide.sources.tables import read_staging, read_table
+from rowtide.sources.tables import read_sources, read_staging, read_table
 from rowtide.streaming.claims import WarehouseStream
 
 REPORT = "DAILY_CLAIM_SUMMARY"
@@ -55,13 +57,18 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def daily_claim_summary(
-    spark: SparkSession, data_dir: str, output: str | None = None, view: str = REPORT, rules: Rules = STANDARD
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    view: str = REPORT,
+    rules: Rules = STANDARD,
+    staging: str | None = None,
 ) -> DataFrame:
     """The daily report from staging: claims, billed and paid totals and denial rate per date, type and status.
 
     It is stored, and published in the catalog as `view`. Rows come newest service date first.
     """
-    claims = live(dynamic_claims(read_table(spark, data_dir, "staging_claims"), summary.SUMMARY_COLUMNS, rules))
+    claims = live(dynamic_claims(staged_claims(spark, data_dir, staging, rules), summary.SUMMARY_COLUMNS, rules))
     table = output_table(spark, output, "daily_claim_summary")
     table.replace(summary.summarize(claims, rules=rules))
     catalog.publish_view(spark, view, summary.ordered_query(catalog.as_relation(table)))
@@ -105,6 +112,23 @@ def end_to_end_stream(
     return warehouse.report()
 
 
+def cold_start_summary(
+    spark: SparkSession, data_dir: str, output: str | None = None, started_at: datetime = EXPORTED_AT
+) -> DataFrame:
+    """Build a warehouse from nothing but the source, and return its daily report.
+
+    The exported tables are published as a snapshot, and the envelopes since `started_at` as changes in plain form.
+    Those records then go through staging, both claims tables and the report.
+    """
+    output = output or new_folder(spark)
+    envelopes = capture.since(read_table(spark, data_dir, "change_envelopes"), started_at)
+    changes = [capture.snapshot_changes(rows, spec, started_at) for spec, rows in read_sources(spark, data_dir).items()]
+    records = union_all(capture.to_records(part, utc_now()) for part in [*changes, capture.plain_row_changes(envelopes)])
+    warehouse = WarehouseStream(spark, output)
+    warehouse.apply(save(records, output, "topics", **capture.TOPIC_LAYOUT).drop("log_pos", "id"), version=1)
+    return warehouse.report()
+
+
 def summary_incremental_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the report's totals for the conformed table, then update them by the difference that the log makes.
 

@@ -25,8 +25,8 @@ class Folder:
         """The subfolders matching `pattern` that a Spark job finished writing."""
         return [marker.getParent().getName() for marker in self._glob(f"{pattern}/_SUCCESS")]
 
-    def size(self, name: str) -> int:
-        """The bytes stored under `name`."""
+    def size(self, name: str = ".") -> int:
+        """The bytes stored under `name`, by default in the whole folder."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
     def touch(self, name: str) -> None:

@@ -74,6 +74,12 @@ def from_kafka_layout(records: DataFrame) -> DataFrame:
     )
 
 
+def send_to_kafka(records: DataFrame, sink: str, kafka: Mapping[str, str] | None = None) -> None:
+    """Produce log records to `kafka://host:port`. Delivery is at least once; a resent change merges harmlessly."""
+    options = {"kafka.bootstrap.servers": sink.removeprefix(KAFKA_SCHEME), **(kafka or {})}
+    to_kafka_layout(records).write.format("kafka").options(**options).save()
+
+
 def to_kafka_layout(records: DataFrame) -> DataFrame:
     """Arrange log records for `write.format("kafka")`.
 

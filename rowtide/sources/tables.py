@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.model import CLAIMS, FEED, Feed, TableSpec, ddl
+from rowtide.sources.folders import Folder
 
 LOG_SCHEMA = "msg_key binary, msg_value binary, topic string, partition_no int, offset_no bigint, broker_ts timestamp_ntz"
 ENVELOPE_SCHEMA = (
@@ -13,6 +14,12 @@ ENVELOPE_SCHEMA = (
 )
 STAGING_SCHEMA = "id string, data string, cdc_op string, captured_at timestamp_ntz, updated_at timestamp_ntz"
 
+# JSON compresses so well that a file too small for Spark to split can hold seconds of parsing. Such a table is spread
+# over the idle cores. Larger ones come in enough splits, and are never shuffled for this.
+_WITH_PAYLOADS = (LOG_SCHEMA, ENVELOPE_SCHEMA, STAGING_SCHEMA)
+_SPREAD_UP_TO_BYTES = 16 * 1024 * 1024
+_PAYLOAD_BYTES_PER_TASK = 256 * 1024
+
 
 def conformed_schema(spec: TableSpec) -> str:
     """The typed, soft-deleting table for `spec`."""
@@ -36,20 +43,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table `name`, one of `SCHEMAS`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """The input table `name`, with the given schema or the one in `SCHEMAS`."""
+    path, schema = table_path(data_dir, name), schema or SCHEMAS[name]
+    rows = spark.read.schema(schema).parquet(path)
+    if schema in _WITH_PAYLOADS and (size := Folder(spark, path).size()) <= _SPREAD_UP_TO_BYTES:
+        tasks = min(size // _PAYLOAD_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks) if tasks > 2 else rows
+    return rows
 
 
 def read_sources(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> dict[TableSpec, DataFrame]:
     """The export of each source table of the feed."""
-    return {spec: spark.read.schema(ddl(spec.fields)).parquet(table_path(data_dir, spec.name)) for spec in feed.tables}
+    return {spec: read_table(spark, data_dir, spec.name, ddl(spec.fields)) for spec in feed.tables}
 
 
 def read_staging(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> dict[TableSpec, DataFrame]:
     """The staging table of each source table of the feed."""
-    reader = spark.read.schema(STAGING_SCHEMA)
-    return {spec: reader.parquet(table_path(data_dir, f"staging_{spec.name}")) for spec in feed.tables}
+    return {spec: read_table(spark, data_dir, f"staging_{spec.name}", STAGING_SCHEMA) for spec in feed.tables}
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -57,25 +68,26 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
+def key_ranges(key: str, bounds: Sequence[str]) -> list[str]:
+    """SQL predicates that split a table at rising `bounds` of its key. The outer two are open, so no row is missed."""
+    constants = ["'" + bound.replace("'", "''") + "'" for bound in bounds]
+    lower = ["1 = 1", *(f"{key} >= {constant}" for constant in constants)]
+    upper = [*(f"{key} < {constant}" for constant in constants), "1 = 1"]
+    return [f"{low} AND {high}" for low, high in zip(lower, upper)]
+
+
 def read_database_table(
     spark: SparkSession,
     url: str,
     spec: TableSpec,
-    key_bounds: Sequence[str] = (),
+    key_bounds: Sequence[str],
     properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read a source table over JDBC, with one task for each key range between the `key_bounds`.
-
-    The bounds must rise in the database's own collation. The first and last range are open, so every row is read
-    once wherever the bounds lie.
-    """
-    bounds = ["'" + bound.replace("'", "''") + "'" for bound in key_bounds]
-    lower = ["1 = 1", *(f"{spec.key} >= {bound}" for bound in bounds)]
-    upper = [*(f"{spec.key} < {bound}" for bound in bounds), "1 = 1"]
+    """Read a source table over JDBC for a snapshot, with one task per key range; see `key_ranges`."""
     rows = spark.read.jdbc(
         url,
         f"{spec.schema}.{spec.name}",
-        predicates=[f"{low} AND {high}" for low, high in zip(lower, upper)],
+        predicates=key_ranges(spec.key, key_bounds),
         properties={"preferTimestampNTZ": "true", "fetchsize": "10000", **(properties or {})},
     )
     return rows.selectExpr(*(f"CAST({field.name} AS {field.type}) AS {field.name}" for field in spec.fields))

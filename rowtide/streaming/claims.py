@@ -12,7 +12,7 @@ from rowtide.model import CLAIMS, FEED, STANDARD, Feed, Rules, TableSpec, ddl, n
 from rowtide.operators import summary
 from rowtide.operators.conformed import DELETED_FLAG, DYNAMIC_COLUMNS, conformed_updates, live, merge_conformed, report_fields
 from rowtide.operators.latest import latest_per_key
-from rowtide.operators.payloads import typed_columns, with_fields, with_parsed
+from rowtide.operators.payloads import with_fields
 from rowtide.operators.records import ARRIVAL_ORDER, SOURCE_ORDER, changes_for, classify, dead_letters, newest_changes
 from rowtide.operators.staging import REMOVED, current_rows
 from rowtide.sources.catalog import as_relation, publish_view
@@ -171,13 +171,12 @@ class WarehouseStream(StreamJob):
 
     def _typed(self, staged: DataFrame) -> DataFrame:
         """Staging rows with the dynamic table's columns, and the conformed table's in the struct `business`."""
-        return with_parsed(staged, "data", [CLAIMS.key, *names(CLAIMS.business)]).selectExpr(
-            "id",
-            "cdc_op",
-            *_DYNAMIC_ORDER,
-            *typed_columns(report_fields(CLAIMS.key, *DYNAMIC_COLUMNS, rules=self.rules)),
-            f"{struct(typed_columns(CLAIMS.business))} AS business",
-        )
+        fields = [CLAIMS.key_field, *CLAIMS.business]
+        typed = with_fields(staged, "data", fields).selectExpr("*", f"{struct(names(CLAIMS.business))} AS business")
+        rescaled = [field for field in report_fields(*DYNAMIC_COLUMNS, rules=self.rules) if field not in fields]
+        if rescaled:
+            typed = with_fields(typed.drop(*names(rescaled)), "data", rescaled)
+        return typed.selectExpr("id", "cdc_op", *_DYNAMIC_ORDER, CLAIMS.key, *DYNAMIC_COLUMNS, "business")
 
     def _new_winners(self, version: int) -> DataFrame:
         """The claims staged in `version` that beat the stored row, with their `old` and `new` part in the report."""

@@ -9,6 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rowtide.sources.folders import Folder
 
 _PAIRING = "_stream-"
+_SPREAD = 4
+
+
+def is_stream_output(spark: SparkSession, folder: str) -> bool:
+    """Whether a stream has been started on the tables in `folder`."""
+    return bool(Folder(spark, folder).names(f"{_PAIRING}*"))
 
 
 class StreamJob(ABC):
@@ -42,7 +48,12 @@ class StreamJob(ABC):
         progress = progress or f"{self.output}/_progress"
         self._pair_with(progress)
         writer = stream.writeStream.option("checkpointLocation", progress)
-        return writer.foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
+        return writer.foreachBatch(lambda batch, batch_id: self.apply(self._spread(batch), batch_id + 1))
+
+    def _spread(self, batch: DataFrame) -> DataFrame:
+        """Parsing dominates a batch, so one that comes in very few splits is shared with some of the idle cores."""
+        tasks = _SPREAD * batch.rdd.getNumPartitions()
+        return batch.repartition(tasks) if _SPREAD < tasks <= self.spark.sparkContext.defaultParallelism else batch
 
     def _pair_with(self, progress: str) -> None:
         """Tie the output to one progress folder. Batch numbers from any other would skip records without a trace."""

@@ -1,44 +1,62 @@
 """Streams that pass records on exactly once: envelopes to topics, and topics to an archive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.concurrency import concurrently
 from rowtide.functions.times import utc_now
 from rowtide.model import FEED, Feed
-from rowtide.operators.capture import PUBLISHED_SCHEMA, QUARANTINE_SCHEMA, included, row_changes, to_records, unusable_envelopes
+from rowtide.operators import capture
 from rowtide.sources.scratch import cached
 from rowtide.sources.store import StoredTable
 from rowtide.sources.tables import LOG_SCHEMA
 from rowtide.streaming.job import StreamJob
 from rowtide.streaming.state import DeliveryLedger
 
-
-def topic_files(spark: SparkSession, path: str) -> StoredTable:
-    """Published records, in one folder per topic and partition that any number of tasks write to."""
-    return StoredTable(spark, path, PUBLISHED_SCHEMA, partition_by=("topic", "partition_no"))
+# Even a small backfill can span hundreds of folders, and each takes a task some time to create.
+_MIN_WRITERS = 8
 
 
 class CapturePublisher(StreamJob):
-    """Flattens a stream of envelopes into the feed's topics, and quarantines those that cannot be used."""
+    """Flattens a stream of envelopes into the feed's topics, and quarantines those that cannot be used.
+
+    Records are stored in one folder per topic and partition, which any number of tasks write to.
+
+    Args:
+        plain_form: Rewrite dates, timestamps and amounts in plain form, instead of leaving images as they came.
+        forward: Called with the records of each batch once they are stored, for example to send them to a broker.
+    """
 
     interval = "1 second"
 
-    def __init__(self, spark: SparkSession, output: str, feed: Feed = FEED):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        feed: Feed = FEED,
+        plain_form: bool = False,
+        forward: Callable[[DataFrame], None] | None = None,
+    ):
         super().__init__(spark, output)
         self.feed = feed
-        self.topics = topic_files(spark, f"{output}/topics")
-        self.quarantine = StoredTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
+        self.topics = StoredTable(spark, f"{output}/topics", **capture.TOPIC_LAYOUT)
+        self.quarantine = StoredTable(spark, f"{output}/quarantine", capture.QUARANTINE_SCHEMA)
+        self._row_changes = capture.plain_row_changes if plain_form else capture.row_changes
+        self._forward = forward
         self._ledger = DeliveryLedger(spark, output, "log_pos", {})
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        with cached(self._ledger.unseen(included(batch, self.feed), version)) as envelopes:
-            records = to_records(row_changes(envelopes, self.feed), utc_now(), self.feed)
+        with cached(self._ledger.unseen(capture.included(batch, self.feed), version)) as envelopes:
+            records = capture.to_records(self._row_changes(envelopes, self.feed), utc_now(), self.feed)
             concurrently(
                 self.spark,
                 lambda: self.topics.append(records, version),
-                lambda: self.quarantine.append(unusable_envelopes(envelopes, self.feed), version),
+                lambda: self.quarantine.append(capture.unusable_envelopes(envelopes, self.feed), version),
                 lambda: self._ledger.record(envelopes, version),
             )
+        if self._forward:
+            self._forward(self.topics.read_appended(version))
 
 
 class LogArchiver(StreamJob):
@@ -53,7 +71,8 @@ class LogArchiver(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         records = self._ledger.unseen(batch, version).selectExpr("*", "date(broker_ts) AS broker_date")
         # Ranges keep each folder to few files, yet spread a busy day over many tasks.
-        arranged = records.repartitionByRange("broker_date", "topic", "partition_no", "offset_no")
+        writers = max(batch.rdd.getNumPartitions(), _MIN_WRITERS)
+        arranged = records.repartitionByRange(writers, "broker_date", "topic", "partition_no", "offset_no")
         concurrently(self.spark, lambda: self.archive.append(arranged, version), lambda: self._ledger.record(batch, version))
 
     def read(self) -> DataFrame:

@@ -7,8 +7,11 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from rowtide.plans.sql import statements
 from rowtide.sources.tables import SCHEMAS, table_path
 
+STATEMENTS = statements()
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of `sql` over the input tables in `data_dir`."""
@@ -38,3 +41,12 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, got, wanted)), f"{sizes}; first difference:\n{got}\n{wanted}"
     assert actual.num_rows == expected.num_rows, sizes
+
+
+def assert_as_stated(job_name: str, result: DataFrame, data_dir: str) -> None:
+    """A job's result is what its SQL states. SQL named `<job>_facts` leaves out the columns whose layout is free."""
+    if job_name in STATEMENTS:
+        assert_same_rows(result, run_sql(STATEMENTS[job_name], data_dir))
+    else:
+        facts = run_sql(STATEMENTS[f"{job_name}_facts"], data_dir)
+        assert_same_rows(result.select(facts.column_names), facts)
