@@ -24,7 +24,8 @@ def status_transitions(records: DataFrame) -> DataFrame:
     """
     state = "IF(cdc_op = 'DELETE', '(deleted)', coalesce(claim_status, '(none)'))"
     states = claim_timeline(records, "claim_status").selectExpr("id", *SOURCE_ORDER, f"{state} AS to_state")
-    entries = in_sequence(states, ["id"], SOURCE_ORDER, from_state=previous("to_state")).where("NOT from_state <=> to_state")
+    steps = in_sequence(states, ["id"], SOURCE_ORDER, from_state=previous("to_state"))
+    entries = steps.where("NOT from_state <=> to_state")
     return (
         in_sequence(entries, ["id"], SOURCE_ORDER, since=previous("source_ts"))
         .where("from_state IS NOT NULL")
@@ -39,9 +40,10 @@ def status_transitions(records: DataFrame) -> DataFrame:
 
 
 def turnaround(records: DataFrame) -> DataFrame:
-    """Per month of submission and claim type: the time from a claim's first INSERT to its first decision from then on."""
+    """The time from a claim's first INSERT to its first decision from then on, per month and claim type."""
+    verdict = f"IF(cdc_op <> 'DELETE' AND {DECIDED}, claim_status, NULL)"
     steps = claim_timeline(records, "claim_status", "claim_type").selectExpr(
-        "id", *SOURCE_ORDER, "claim_type", "cdc_op = 'INSERT' AS submits", f"IF(cdc_op <> 'DELETE' AND {DECIDED}, claim_status, NULL) AS verdict"
+        "id", *SOURCE_ORDER, "claim_type", "cdc_op = 'INSERT' AS submits", f"{verdict} AS verdict"
     )
     submission = f"IF(submits, {struct([*SOURCE_ORDER, 'claim_type'])}, NULL)"
     claims = (
@@ -85,12 +87,14 @@ def daily_backlog(records: DataFrame) -> DataFrame:
         f"IF({is_open}, coalesce(billed_amount, 0), 0) AS billed",
     )
     by_day = "OVER (PARTITION BY id ORDER BY day)"
+    moves = latest_per_key(changes, ["id", "day"], SOURCE_ORDER).selectExpr(
+        "day", f"is_open - lag(is_open, 1, 0) {by_day} AS move", f"billed - lag(billed, 1, 0) {by_day} AS billed"
+    )
+    days = moves.groupBy("day").agg(
+        F.expr("count_if(move > 0) AS opened"), F.expr("count_if(move < 0) AS closed"), F.expr("sum(billed) AS billed")
+    )
     return (
-        latest_per_key(changes, ["id", "day"], SOURCE_ORDER)
-        .selectExpr("day", f"is_open - lag(is_open, 1, 0) {by_day} AS move", f"billed - lag(billed, 1, 0) {by_day} AS billed")
-        .groupBy("day")
-        .agg(F.expr("count_if(move > 0) AS opened"), F.expr("count_if(move < 0) AS closed"), F.expr("sum(billed) AS billed"))
-        .selectExpr(
+        days.selectExpr(
             "*",
             "sum(opened - closed) OVER (ORDER BY day) AS open_claims",
             "sum(billed) OVER (ORDER BY day) AS open_billed",
@@ -117,8 +121,9 @@ def parties_at_submission(records: DataFrame) -> DataFrame:
 
     inserts = claim_timeline(records, "provider_npi", "member_id").where("cdc_op = 'INSERT'")
     claims = earliest_per_key(inserts, ["id"], SOURCE_ORDER).select("id", "source_ts", "provider_npi", "member_id")
-    claims = as_of_join(claims, versions(PROVIDERS, "network_flag"), "provider_npi", "source_ts", ARRIVAL_ORDER, "provider")
-    claims = as_of_join(claims, versions(MEMBERS, "plan_id"), "member_id", "source_ts", ARRIVAL_ORDER, "member")
+    providers, members = versions(PROVIDERS, "network_flag"), versions(MEMBERS, "plan_id")
+    claims = as_of_join(claims, providers, "provider_npi", "source_ts", ARRIVAL_ORDER, "provider")
+    claims = as_of_join(claims, members, "member_id", "source_ts", ARRIVAL_ORDER, "member")
     return claims.selectExpr(
         "id AS claim_id",
         "source_ts AS submitted_at",

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.measures import TOTAL, money_total, ratio
@@ -96,23 +96,28 @@ def _reported(claims: DataFrame, valuation_date: date, by: str) -> DataFrame:
 
 
 def lag_triangle(claims: DataFrame, valuation_date: date) -> DataFrame:
-    """The development triangle: claims and payments by type, service month and months until they were reported."""
+    """The development triangle: claims and payments by type, service month and months until they were reported.
+
+    Claims are aggregated into cells first, so a row of the triangle holds no more entries than it has months.
+    """
     row = ["claim_type", "service_month"]
-    so_far = f"OVER (PARTITION BY {', '.join(row)} ORDER BY lag_months)"
-    return (
+    cells = (
         _reported(claims, valuation_date, "claim_type")
         .groupBy(*row, "age_months", "lag_months")
         .agg(F.expr("struct(count(*) AS claims, sum(paid_amount) AS paid) AS cell"))
-        .groupBy(*row)
-        .agg(F.expr("max(age_months) AS age"), F.expr("map_from_entries(collect_list(struct(lag_months, cell))) AS by_lag"))
-        .selectExpr(*row, "by_lag", "explode(sequence(0, age)) AS lag_months")
-        .selectExpr(
-            *row,
-            "lag_months",
-            "coalesce(by_lag[lag_months].claims, 0) AS reported_claims",
-            f"CAST(coalesce(by_lag[lag_months].paid, 0) AS {TOTAL}) AS reported_paid",
-        )
-        .selectExpr("*", f"sum(reported_claims) {so_far} AS cumulative_claims", f"sum(reported_paid) {so_far} AS cumulative_paid")
+    )
+    rows = cells.groupBy(*row).agg(
+        F.expr("max(age_months) AS age"), F.expr("map_from_entries(collect_list(struct(lag_months, cell))) AS by_lag")
+    )
+    filled = rows.selectExpr(*row, "by_lag", "explode(sequence(0, age)) AS lag_months").selectExpr(
+        *row,
+        "lag_months",
+        "coalesce(by_lag[lag_months].claims, 0) AS reported_claims",
+        f"CAST(coalesce(by_lag[lag_months].paid, 0) AS {TOTAL}) AS reported_paid",
+    )
+    so_far = f"OVER (PARTITION BY {', '.join(row)} ORDER BY lag_months)"
+    return filled.selectExpr(
+        "*", f"sum(reported_claims) {so_far} AS cumulative_claims", f"sum(reported_paid) {so_far} AS cumulative_paid"
     )
 
 
@@ -121,24 +126,25 @@ def chain_ladder(claims: DataFrame, valuation_date: date, development_months: in
 
     The factor from one lag to the next is measured on the plan's service months that are old enough to show both.
     """
-    lags = range(development_months)
-    months = (
-        _reported(claims, valuation_date, "plan_id")
-        .groupBy("plan_id", "service_month", "age_months")
-        .agg(
-            F.expr(f"{money_total('paid_amount')} AS reported_paid"),
-            *(F.expr(f"{money_total('paid_amount', f'lag_months <= {lag}')} AS by_{lag}") for lag in range(development_months + 1)),
-        )
-    )
+
+    def paid_by(lag: int) -> Column:
+        return F.expr(money_total("paid_amount", f"lag_months <= {lag}")).alias(f"by_{lag}")
 
     def factor(lag: int) -> str:
-        after, before = (f"sum(IF(age_months > {lag}, by_{upto}, 0)) OVER (PARTITION BY plan_id)" for upto in (lag + 1, lag))
+        after, before = (
+            f"sum(IF(age_months > {lag}, by_{upto}, 0)) OVER (PARTITION BY plan_id)" for upto in (lag + 1, lag)
+        )
         return f"IF(age_months <= {lag}, coalesce({ratio(after, before)}, 1D), 1D)"
 
-    developed = months.selectExpr(
-        "plan_id", "service_month", "age_months", "reported_paid", f"{' * '.join(map(factor, lags))} AS development_factor"
+    month = ["plan_id", "service_month", "age_months"]
+    return (
+        _reported(claims, valuation_date, "plan_id")
+        .groupBy(*month)
+        .agg(F.expr(f"{money_total('paid_amount')} AS reported_paid"), *map(paid_by, range(development_months + 1)))
+        .selectExpr("*", f"{' * '.join(map(factor, range(development_months)))} AS development_factor")
+        .selectExpr(*month, "reported_paid", "development_factor")
+        .selectExpr("*", "double(reported_paid) * development_factor AS ultimate_paid")
     )
-    return developed.selectExpr("*", "double(reported_paid) * development_factor AS ultimate_paid")
 
 
 def costliest_members(conformed: DataFrame, count: int) -> DataFrame:
@@ -152,5 +158,10 @@ def costliest_members(conformed: DataFrame, count: int) -> DataFrame:
     cohorts = members.groupBy("cohort").agg(F.expr("sum(total_paid) AS cohort_paid"))
     top = top_per_group(members, ["cohort"], "total_paid DESC, member_id", count, "cost_rank")
     return top.join(cohorts, "cohort").selectExpr(
-        "cohort.*", "member_id", "cost_rank", "total_claims", "total_paid", f"{ratio('total_paid', 'cohort_paid')} AS paid_share"
+        "cohort.*",
+        "member_id",
+        "cost_rank",
+        "total_claims",
+        "total_paid",
+        f"{ratio('total_paid', 'cohort_paid')} AS paid_share",
     )

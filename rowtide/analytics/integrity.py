@@ -29,8 +29,9 @@ def link_findings(conformed: DataFrame, members: DataFrame, providers: DataFrame
         "member_id": members.selectExpr("member_id", "struct(effective_date, plan_id) AS member"),
         "provider_npi": providers.selectExpr("provider_npi", "true AS provider_known"),
     }
+    findings = f"split(nullif({labels(_FINDINGS)}, ''), ',')"
     return lookup(live(conformed), sides, spread_by="claim_id").selectExpr(
-        "claim_id", f"explode(split(nullif({labels(_FINDINGS)}, ''), ',')) AS finding", "member_id", "provider_npi", "paid_amount"
+        "claim_id", f"explode({findings}) AS finding", "member_id", "provider_npi", "paid_amount"
     )
 
 
@@ -131,9 +132,14 @@ def _billing_signals(conformed: DataFrame, specialties: DataFrame) -> DataFrame:
         live(conformed)
         .where("billed_amount > 0")
         .groupBy("provider_npi", "procedure_code")
-        .agg(F.expr("count(*) AS claims"), F.expr("avg(ln(billed_amount)) AS price"), F.expr("var_pop(ln(billed_amount)) AS scatter"))
+        .agg(
+            F.expr("count(*) AS claims"),
+            F.expr("avg(ln(billed_amount)) AS price"),
+            F.expr("var_pop(ln(billed_amount)) AS scatter"),
+        )
         .join(specialties, "provider_npi")
-        .selectExpr("*", "claims / sum(claims) OVER (PARTITION BY provider_npi) AS vote", "struct(specialty, procedure_code) AS code")
+        .selectExpr("*", "claims / sum(claims) OVER (PARTITION BY provider_npi) AS vote")
+        .selectExpr("*", "struct(specialty, procedure_code) AS code")
     )
     norms = cells.groupBy("code").agg(F.expr("avg(price) AS usual_price"), F.expr("sum(vote) AS votes"))
     figures = """inline(array(
@@ -146,19 +152,21 @@ def _billing_signals(conformed: DataFrame, specialties: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(weight) AS claims"),
             F.expr("sum(weight * figure) / sum(weight) AS mean"),
-            F.expr("sum(weight * (variance + figure * figure)) - pow(sum(weight * figure), 2) / sum(weight) AS squares"),
+            F.expr("sum(weight * (variance + figure * figure)) AS raw_squares"),
         )
+        .selectExpr("* EXCEPT (raw_squares)", "raw_squares - claims * mean * mean AS squares")
     )
 
 
 def _edit_signal(records: DataFrame) -> DataFrame:
     """The same for updates and deletes per claim, on a log scale so that one claim in a loop does not decide."""
+    provider = f"max_by(provider_npi, {struct(SOURCE_ORDER)}) FILTER (WHERE provider_npi IS NOT NULL)"
     return (
         table_changes(records, CLAIMS, CLAIMS.pick("provider_npi"))
         .distinct()
         .groupBy("id")
         .agg(
-            F.expr(f"max_by(provider_npi, {struct(SOURCE_ORDER)}) FILTER (WHERE provider_npi IS NOT NULL) AS provider_npi"),
+            F.expr(f"{provider} AS provider_npi"),
             F.expr("log1p(count_if(cdc_op IN ('UPDATE', 'DELETE'))) AS edits"),
         )
         .groupBy("provider_npi")

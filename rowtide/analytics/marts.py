@@ -94,12 +94,13 @@ def hospital_stays(conformed: DataFrame, readmission_days: int) -> DataFrame:
     Claims are first reduced to one row per member and admission day, so the calendar bounds each member's window.
     """
     by_day = "PARTITION BY member_id ORDER BY admit_date"
+    earlier = f"{by_day} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
         live(conformed)
         .where("claim_type = 'inpatient' AND member_id IS NOT NULL AND discharge_date >= service_date")
         .groupBy("member_id", F.expr("service_date AS admit_date"))
         .agg(F.expr("max(discharge_date) AS leaves"), F.expr("count(*) AS claims"), F.expr("sum(paid_amount) AS paid"))
-        .selectExpr("*", f"max(leaves) OVER ({by_day} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS occupied_until")
+        .selectExpr("*", f"max(leaves) OVER ({earlier}) AS occupied_until")
         .selectExpr("*", f"count_if(admit_date > occupied_until) OVER ({by_day}) AS stay_no")
         .groupBy("member_id", "stay_no")
         .agg(
@@ -141,9 +142,8 @@ def paid_quantiles(conformed: DataFrame, providers: DataFrame, percents: Sequenc
     """
     group = ["claim_type", "network_flag"]
     approved = live(conformed).where("claim_status = 'APPROVED' AND paid_amount IS NOT NULL")
-    payments = lookup(approved, {"provider_npi": providers.select("provider_npi", "network_flag")}, "claim_id").selectExpr(
-        *group, "bigint(paid_amount * 100) AS cents"
-    )
+    flagged = lookup(approved, {"provider_npi": providers.select("provider_npi", "network_flag")}, "claim_id")
+    payments = flagged.selectExpr(*group, "bigint(paid_amount * 100) AS cents")
     fractions = ", ".join(f"{percent / 100}D" for percent in percents)
     quantiles = checkpointed(
         payments.groupBy(*group).agg(

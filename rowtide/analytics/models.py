@@ -1,10 +1,10 @@
-"""Models of denials, payments, intake and provider similarity, fitted on the cluster with Spark ML.
+"""Models of denials, payments and provider similarity, fitted on the cluster with Spark ML.
 
 The predictive models learn only from claims created before a cutoff, and only from what is known at submission, so
 the outcome of a scored claim can never leak into its score.
 """
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -24,9 +24,8 @@ _CODES = ["claim_type", "plan_id", "procedure_code", "specialty", "network_flag"
 # Codes are hashed into this many features, so no dictionary has to be built and unseen codes need no special case.
 _HASHED_FEATURES = 1 << 14
 
-# The weekly decay of old counts in the forecast's level, in the slower level that shows its trend, and in its weekdays.
-_FAST_DECAY, _SLOW_DECAY, _WEEKDAY_DECAY = 0.75, 0.9, 0.95
-_TREND_DAMPING, _MAX_WEEKLY_GROWTH = 0.7, 0.05
+# The range of plausible payments, as a share of the billed amount.
+_MIN_SHARE, _MAX_SHARE = 0.05, 2
 
 
 def _with_provider(claims: DataFrame, providers: DataFrame) -> DataFrame:
@@ -63,7 +62,8 @@ def denial_risk(claims: DataFrame, providers: DataFrame, cutoff: datetime) -> Da
         return scored.select("claim_id", "denied", F.lit((denials + 1) / (seen + 2)).alias("denial_probability"))
     learner = LogisticRegression(weightCol="count", regParam=2 / seen, standardization=False, maxIter=40, tol=1e-4)
     predictions = learner.fit(_hashed(training, features)).transform(_hashed(scored, features))
-    return predictions.select("claim_id", "denied", vector_to_array(F.col("probability"))[1].alias("denial_probability"))
+    probability = vector_to_array(F.col("probability"))[1]
+    return predictions.select("claim_id", "denied", probability.alias("denial_probability"))
 
 
 def expected_payments(claims: DataFrame, providers: DataFrame, cutoff: datetime) -> DataFrame:
@@ -73,68 +73,23 @@ def expected_payments(claims: DataFrame, providers: DataFrame, cutoff: datetime)
     ridge regression. Refunds are left out and extreme shares clamped, since keying errors would dominate the fit.
     """
     described = _with_provider(claims.where("billed_amount > 0"), providers).selectExpr(
-        "claim_id", "created_at", "billed_amount", "IF(claim_status = 'APPROVED', paid_amount, NULL) AS actual_paid", *_CODES
+        "*", "IF(claim_status = 'APPROVED', paid_amount, NULL) AS actual_paid"
     )
-    share = "least(greatest(double(actual_paid) / double(billed_amount), 0.05), 2)"
+    share = f"least(greatest(double(actual_paid) / double(billed_amount), {_MIN_SHARE}), {_MAX_SHARE})"
     training = checkpointed(
         described.where(f"created_at < {literal(cutoff)} AND actual_paid > 0")
         .groupBy(*_CODES)
         .agg(F.expr(f"avg(ln({share})) AS label"), F.expr("count(*) AS count"))
     )
     scored = described.where(f"created_at >= {literal(cutoff)}")
-    seen, lowest, highest = training.selectExpr("sum(count)", "coalesce(min(label), 0)", "coalesce(max(label), 0)").first()
+    seen, lowest, highest = training.selectExpr("sum(count)", "min(label)", "max(label)").fillna(0).first()
     if highest - lowest < 1e-9:
         predictions = scored.withColumn("prediction", F.lit(lowest))
     else:
         learner = LinearRegression(weightCol="count", regParam=0.5 / seen, standardization=False, maxIter=40, tol=1e-4)
         predictions = learner.fit(_hashed(training, _CODES)).transform(_hashed(scored, _CODES))
-    return predictions.selectExpr(
-        "claim_id", "billed_amount", "actual_paid", "double(billed_amount) * least(exp(prediction), 2) AS predicted_paid"
-    )
-
-
-def intake_forecast(claims: DataFrame, first_day: date, days: int) -> DataFrame:
-    """Daily claim intake per plan for `days` days from `first_day`, beside the actual counts.
-
-    A plan's level is its exponentially weighted weekly intake. The damped trend and the weekday pattern are pooled
-    over all plans, since small plans are too noisy for their own. Days without claims count through the weights.
-    """
-    daily = checkpointed(
-        claims.where("created_at IS NOT NULL")
-        .groupBy("plan_id", F.expr(f"datediff(date(created_at), {literal(first_day)}) AS day_no"))
-        .count()
-    )
-    # Day 0 is the first forecast day. Weeks are counted back from it.
-    weeks_ago = "((-1 - day_no) DIV 7)"
-
-    def weighted(decay: float) -> str:
-        return f"sum(count * pow({decay}, {weeks_ago})) FILTER (WHERE day_no < 0)"
-
-    def level(decay: float) -> str:
-        return f"{weighted(decay)} * (1 - {decay}) / (1 - pow({decay}, greatest(-min(day_no), 1) / 7))"
-
-    by_weekday = [f"coalesce(sum(count * pow({_WEEKDAY_DECAY}, {weeks_ago})) FILTER (WHERE pmod(day_no, 7) = {day}), 0)" for day in range(7)]
-    fast, slow, *weekdays = daily.where("day_no < 0").selectExpr(level(_FAST_DECAY), level(_SLOW_DECAY), *by_weekday).first()
-    fast_age, slow_age = (decay / (1 - decay) for decay in (_FAST_DECAY, _SLOW_DECAY))
-    growth = (fast - slow) / fast / (slow_age - fast_age) if fast else 0.0
-    growth = _TREND_DAMPING * max(-_MAX_WEEKLY_GROWTH, min(growth, _MAX_WEEKLY_GROWTH))
-    shares = ", ".join(f"{(weight + 1) / (sum(weekdays) + 7)!r}D" for weight in weekdays)
-
-    plans = daily.groupBy("plan_id").agg(
-        F.expr(f"{level(_FAST_DECAY)} AS level"),
-        F.expr(f"map_from_entries(collect_list(struct(day_no, count)) FILTER (WHERE day_no BETWEEN 0 AND {days - 1})) AS actual"),
-    )
-    trend = f"greatest(1 + {growth!r}D * ({fast_age!r}D + 1 + day_no DIV 7), 0)"
-    return (
-        plans.where("level IS NOT NULL")
-        .selectExpr("*", f"explode(sequence(0, {days - 1})) AS day_no")
-        .selectExpr(
-            "plan_id",
-            f"date_add({literal(first_day)}, day_no) AS forecast_date",
-            "coalesce(actual[day_no], 0) AS actual_claims",
-            f"level * {trend} * array({shares})[day_no % 7] AS forecast_claims",
-        )
-    )
+    predicted = f"double(billed_amount) * least(exp(prediction), {_MAX_SHARE})"
+    return predictions.selectExpr("claim_id", "billed_amount", "actual_paid", f"{predicted} AS predicted_paid")
 
 
 def peer_groups(conformed: DataFrame, groups: int = 5, min_claims: int = 5) -> DataFrame:

@@ -26,7 +26,8 @@ def _with_group_sizes(followers: DataFrame, leader: str) -> DataFrame:
 
 def replacement_lineage(staging: DataFrame) -> DataFrame:
     """Each staged claim with the original at the end of its `replaces_claim_id` chain, unless the chain loops."""
-    claims = checkpointed(newest_typed(staging, CLAIMS, [Field("replaces_claim_id")]).selectExpr("claim_id AS node", "replaces_claim_id AS parent"))
+    newest = newest_typed(staging, CLAIMS, [Field("replaces_claim_id")])
+    claims = checkpointed(newest.selectExpr("claim_id AS node", "replaces_claim_id AS parent"))
     links = lookup(claims.where("parent IS NOT NULL"), {"parent": claims.selectExpr("node AS parent")}, "node", "inner")
     families = _with_group_sizes(find_roots(links), "root").selectExpr("*", "root IS NULL AS in_loop")
     return claims.join(families, "node", "left").selectExpr(
@@ -39,12 +40,14 @@ def replacement_lineage(staging: DataFrame) -> DataFrame:
 
 
 def persons(members: DataFrame) -> DataFrame:
-    """Each member with the person behind it: members are linked by date of birth and two of first name, last name and state.
+    """Each member with the person behind it.
 
-    Members that agree in one such pair of values form a block, and each is linked only to the block's least member.
-    That connects the same members as all pairs would, with at most three links each.
+    Members are linked if they share a date of birth and two of first name, last name and state. Those that agree in
+    one such pair of values form a block, and each is linked only to the block's least member. That connects the same
+    members as all pairs would, with at most three links each.
     """
-    tidy = [f"nullif(translate(trim({name}), '{ascii_uppercase}', '{ascii_lowercase}'), '') AS {name}" for name in _IDENTITY]
+    ascii_case = f"'{ascii_uppercase}', '{ascii_lowercase}'"
+    tidy = [f"nullif(translate(trim({name}), {ascii_case}), '') AS {name}" for name in _IDENTITY]
     pairs = [
         f"struct({number} AS pair, dob, {one} AS one, {other} AS other)"
         for number, (one, other) in enumerate(combinations(_IDENTITY, 2))
@@ -62,11 +65,14 @@ def persons(members: DataFrame) -> DataFrame:
     )
 
 
-def provider_centrality(conformed: DataFrame, within_days: int = 30, steps: int = 20, damping: float = 0.85) -> DataFrame:
+def provider_centrality(
+    conformed: DataFrame, within_days: int = 30, steps: int = 20, damping: float = 0.85
+) -> DataFrame:
     """PageRank of providers, where an edge counts members who went from one to the other within `within_days`."""
     visits = live(conformed).select("member_id", "service_date", "claim_id", "provider_npi").dropna()
+    prior_visit = previous("struct(provider_npi, service_date)")
     flows = (
-        in_sequence(visits, ["member_id"], ["service_date", "claim_id"], prior=previous("struct(provider_npi, service_date)"))
+        in_sequence(visits, ["member_id"], ["service_date", "claim_id"], prior=prior_visit)
         .where(f"prior.provider_npi <> provider_npi AND datediff(service_date, prior.service_date) <= {within_days}")
         .groupBy(F.expr("prior.provider_npi AS source"), F.expr("provider_npi AS target"))
         .agg(F.expr("count(*) AS weight"))

@@ -66,7 +66,8 @@ def _add_option(parser: argparse.ArgumentParser, setting: inspect.Parameter) ->
         parser.add_argument(flag, action="store_true")
     else:
         default = utc_now() if setting.name == "run_time" else setting.default
-        parser.add_argument(flag, type=_PARSERS.get(setting.annotation, str), default=default, help=f"default: {default}")
+        from_text = _PARSERS.get(setting.annotation, str)
+        parser.add_argument(flag, type=from_text, default=default, help=f"default: {default}")
 
 
 def parse(arguments: Sequence[str] | None = None) -> tuple[Job, argparse.Namespace, dict]:

@@ -14,8 +14,13 @@ _PLAIN_FORM = "'ignoreNullFields', 'false', 'timestampNTZFormat', " + literal("y
 
 
 def utf8_text(raw: str) -> str:
-    """The bytes `raw` as text; null unless they are valid UTF-8."""
-    return f"try_validate_utf8(string({raw}))"
+    """The bytes `raw` as text; null unless they are valid UTF-8.
+
+    Validation takes half as long as parsing the JSON, and plain ASCII needs none. Only ASCII keeps its length when it
+    is read as Latin-1, which the JVM does many times faster.
+    """
+    is_ascii = f"octet_length(decode({raw}, 'ISO-8859-1')) = octet_length({raw})"
+    return f"IF({is_ascii}, string({raw}), try_validate_utf8(string({raw})))"
 
 
 def is_tombstone(raw: str) -> str:
@@ -98,19 +103,37 @@ def to_payload(values: Mapping[str, str]) -> str:
 def set_fields(payload: str, values: Mapping[str, str]) -> str:
     """The JSON object `payload` with the named fields added or replaced, and every other field kept.
 
-    A flat object is edited as text, which is quick and leaves all else byte for byte: there a quoted name before a
-    colon can only be a top-level field. Where a name may survive that (nested objects, array values, escaped
-    spellings), the object is parsed and written again.
+    A flat object is edited as text, which is quick and leaves all else byte for byte. Where a name may survive that
+    (nested objects, array values, escaped spellings), the object is parsed and written again.
     """
-    others = f"to_json(map_filter({all_fields(payload)}, (_name, _value) -> NOT {is_in('_name', values)}))"
-    # An object that names a nested field twice cannot be parsed; its text is kept rather than lost.
-    whole = f"coalesce({others}, btrim({payload}, {literal(_BLANKS)}))"
-    opening = let("_whole", whole, f"IF(_whole = '{{}}', '{{', concat({_less_last_byte('_whole')}, ','))")
-    if all(re.fullmatch(r"\w+", name, re.ASCII) for name in values):
-        cut = f"""IF({_is_flat(payload)} AND contains({payload}, ':'), concat({_less_last_byte(payload)}, ','), NULL)"""
-        for name in values:
-            simple_field = rf'"{name}"(?<!\\"{name}")\s*:\s*(?:"[^"\\]*"|[\w.+-]+)\s*,'
-            cut = f"regexp_replace({cut}, {literal(simple_field)}, '')"
-        survives = [*(f"""contains(_cut, '"{name}"')""" for name in values), f"_cut RLIKE {literal(_ASCII_ESCAPE)}"]
-        opening = let("_cut", cut, f"IF(_cut IS NULL OR {' OR '.join(survives)}, {opening}, _cut)")
+    names = list(values)
+    opening = _rewritten_opening(payload, names)
+    if all(re.fullmatch(r"\w+", name, re.ASCII) for name in names):
+        cut = _text_opening(payload, names)
+        opening = let("_cut", cut, f"IF(_cut IS NULL OR _cut RLIKE {literal(_ASCII_ESCAPE)}, {opening}, _cut)")
     return f"concat({opening}, substring({to_payload(values)}, 2))"
+
+
+def _text_opening(payload: str, names: list[str]) -> str:
+    """A flat `payload` without the named fields and left open for more; null if that cannot be done on the text.
+
+    In a flat object, a quoted name before a colon can only be a top-level field.
+    """
+
+    def mentions(text: str) -> str:
+        return " OR ".join(f"""contains({text}, '"{name}"')""" for name in names)
+
+    rest = "_open"
+    for name in names:
+        simple_field = rf'"{name}"(?<!\\"{name}")\s*:\s*(?:"[^"\\]*"|[\w.+-]+)\s*,'
+        rest = f"regexp_replace({rest}, {literal(simple_field)}, '')"
+    cleared = let("_rest", rest, f"IF({mentions('_rest')}, NULL, _rest)")
+    opened = f"IF({_is_flat(payload)} AND contains({payload}, ':'), concat({_less_last_byte(payload)}, ','), NULL)"
+    return let("_open", opened, f"IF({mentions('_open')}, {cleared}, _open)")
+
+
+def _rewritten_opening(payload: str, names: list[str]) -> str:
+    """The same for any object. One that names a nested field twice cannot be parsed, and keeps all its text."""
+    others = f"to_json(map_filter({all_fields(payload)}, (_name, _value) -> NOT {is_in('_name', names)}))"
+    whole = f"coalesce({others}, btrim({payload}, {literal(_BLANKS)}))"
+    return let("_whole", whole, f"IF(_whole = '{{}}', '{{', concat({_less_last_byte('_whole')}, ','))")

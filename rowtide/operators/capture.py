@@ -15,7 +15,19 @@ from rowtide.functions.payloads import set_fields, to_payload
 from rowtide.functions.routing import partition_of
 from rowtide.functions.sql import choose, is_in, literal, quoted
 from rowtide.functions.times import epoch_millis, from_epoch_millis
-from rowtide.model import DELETED_MARK, FEED, OP_CODE, OP_NAMES, SOURCE_MILLIS, STRING, TAG, Feed, Field, TableSpec, names
+from rowtide.model import (
+    DELETED_MARK,
+    FEED,
+    OP_CODE,
+    OP_NAMES,
+    SOURCE_MILLIS,
+    STRING,
+    TAG,
+    Feed,
+    Field,
+    TableSpec,
+    names,
+)
 from rowtide.operators.latest import latest_per_key, union_all
 from rowtide.operators.payloads import PARSED, typed_columns, unreadable_text, with_parsed
 from rowtide.operators.records import row_key

@@ -4,6 +4,7 @@ The *conformed* table is merged into, and keeps deleted rows behind the flag `_d
 is simply the newest staging row of each claim, with fewer columns. The daily report reads the dynamic table.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -40,7 +41,7 @@ def report_fields(*columns: str, rules: Rules = STANDARD) -> list[Field]:
     return [replace(field, type=amount) if field.type == AMOUNT else field for field in CLAIMS.pick(*columns)]
 
 
-def dynamic_claims(staging: DataFrame, columns: tuple[str, ...] = DYNAMIC_COLUMNS, rules: Rules = STANDARD) -> DataFrame:
+def dynamic_claims(staging: DataFrame, columns: Sequence[str] = DYNAMIC_COLUMNS, rules: Rules = STANDARD) -> DataFrame:
     """The newest typed row of each claim in staging, deleted ones included."""
     newest = newest_typed(staging, CLAIMS, report_fields(*columns, rules=rules))
     return newest.selectExpr(CLAIMS.key, *columns, "cdc_op", "captured_at", DELETED_FLAG)
@@ -59,7 +60,8 @@ def conformed_source(staging: DataFrame, spec: TableSpec) -> DataFrame:
 def unreadable_values(source: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key and column that `conformed_source` could not read, with the value as it was staged."""
     texts = source.selectExpr(spec.key, "unreadable.*")
-    return texts.unpivot(spec.key, names(spec.business), "column_name", "staged_value").where("staged_value IS NOT NULL")
+    values = texts.unpivot(spec.key, names(spec.business), "column_name", "staged_value")
+    return values.where("staged_value IS NOT NULL")
 
 
 def source_by_id(current: DataFrame, spec: TableSpec) -> DataFrame:

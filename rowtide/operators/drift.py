@@ -22,57 +22,64 @@ def field_inventory(records: DataFrame, feed: Feed = FEED) -> DataFrame:
 
     An id's changes mostly share one shape, so they are counted per shape before being split into fields.
     """
-    shape = f"map_entries(transform_values({all_fields('payload')}, (name, value) -> {json_type('value')}))"
+    shape = f"to_json(transform_values({all_fields('payload')}, (name, value) -> {json_type('value')}))"
     shapes = (
         decode_changes(records, feed)
         .selectExpr("table_name", "id", *ARRIVAL_ORDER, "source_ts", f"{shape} AS shape")
         .distinct()
         .groupBy("table_name", "id", "shape")
-        .agg(F.expr("count(*) AS changes"), F.expr("min(source_ts) AS first_seen"), F.expr("max(source_ts) AS last_seen"))
+        .agg(F.expr("count(*) AS changes"), F.expr("min(source_ts) AS earliest"), F.expr("max(source_ts) AS latest"))
     )
     declared = choose("table_name", {spec.name: is_in("field_name", names(spec.fields)) for spec in feed.tables})
+    fields = "explode(from_json(shape, 'map<string, string>')) AS (field_name, json_type)"
     return (
-        shapes.selectExpr("* EXCEPT (shape)", "inline(shape) AS (field_name, json_type)")
+        shapes.selectExpr("* EXCEPT (shape)", fields)
         .where(f"NOT {is_in('field_name', names(METADATA_FIELDS))}")
         .groupBy("table_name", "field_name", "json_type")
         .agg(
             F.expr("sum(changes) AS changes"),
             F.expr("count(DISTINCT id) AS ids"),
-            F.expr("min(first_seen) AS first_seen"),
-            F.expr("max(last_seen) AS last_seen"),
+            F.expr("min(earliest) AS first_seen"),
+            F.expr("max(latest) AS last_seen"),
         )
         .selectExpr("*", f"{declared} AS declared")
     )
 
 
+def _state(field: Field) -> str:
+    """The first letter of the field's entry in `_STATES`."""
+    return f"""CASE
+        WHEN {typed(field)} IS NOT NULL THEN 'r'
+        WHEN {unreadable_text(field)} IS NOT NULL THEN 'u'
+        WHEN array_contains(given, {literal(field.name)}) THEN 'j'
+        ELSE 'a' END"""
+
+
 def readability(staging: DataFrame, spec: TableSpec) -> DataFrame:
     """For each declared column, how many staged values are absent, JSON null, unreadable and readable.
 
-    Delete markers are left out, as they may hold only the key. Rows are counted per pattern of states first.
+    Delete markers are left out, as they may hold only the key. Rows are counted per pattern of states, one letter a
+    column, and only the patterns are split into columns.
     """
     parsed = with_parsed(staging.where("cdc_op IS DISTINCT FROM 'DELETE'"), "data", spec.fields)
-    states = [
-        f"""CASE WHEN {typed(field)} IS NOT NULL THEN 'readable'
-            WHEN {unreadable_text(field)} IS NOT NULL THEN 'unreadable'
-            WHEN array_contains(given, {literal(field.name)}) THEN 'json_null' ELSE 'absent' END"""
-        for field in spec.fields
-    ]
     patterns = (
         parsed.where(f"{PARSED} IS NOT NULL")
         .selectExpr("id", PARSED, f"{field_names('data')} AS given")
-        .groupBy(F.expr(f"array({', '.join(states)}) AS states"))
+        .groupBy(F.expr(f"concat({', '.join(map(_state, spec.fields))}) AS states"))
         .agg(F.expr("count(*) AS staged_rows"), F.expr("min(id) AS first_id"))
-        .selectExpr("posexplode(states) AS (position, state)", "staged_rows", "first_id")
     )
-    every_column = staging.sparkSession.range(len(spec.fields), numPartitions=1).selectExpr("int(id) AS position")
-    column_name = f"array({', '.join(map(literal, names(spec.fields)))})[position] AS column_name"
+    # A pattern that counts nothing gives an empty table its rows too.
+    nothing = staging.sparkSession.sql("SELECT '', 0L, string(NULL)")
+    columns = f"posexplode(array({', '.join(map(literal, names(spec.fields)))})) AS (position, column_name)"
     return (
-        patterns.unionByName(every_column, allowMissingColumns=True)
-        .groupBy(F.expr(f"{literal(spec.name)} AS table_name"), F.expr(column_name))
+        patterns.union(nothing)
+        .selectExpr("*", columns)
+        .selectExpr("*", f"{literal(spec.name)} AS table_name", "substring(states, position + 1, 1) AS state")
+        .groupBy("table_name", "column_name")
         .agg(
-            F.expr("coalesce(sum(staged_rows), 0) AS rows_checked"),
-            *(F.expr(f"sum(IF(state = '{state}', staged_rows, 0)) AS {state}") for state in _STATES),
-            F.expr("min(first_id) FILTER (WHERE state = 'unreadable') AS first_bad_id"),
+            F.expr("sum(staged_rows) AS rows_checked"),
+            *(F.expr(f"sum(IF(state = '{state[0]}', staged_rows, 0)) AS {state}") for state in _STATES),
+            F.expr("min(first_id) FILTER (WHERE state = 'u') AS first_bad_id"),
         )
     )
 

@@ -84,7 +84,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) ->
     totals = dict(travelled.groupBy("step").sum("mass").take(steps + 1))
     factors = ", ".join(f"{share!r}D" for share in _even_shares(totals, steps))
     scores = travelled.selectExpr("node", f"mass * array({factors})[step] AS score")
-    return degrees.unionByName(scores, allowMissingColumns=True).groupBy("node").agg(*weights, F.expr("sum(score) AS score"))
+    parts = degrees.unionByName(scores, allowMissingColumns=True)
+    return parts.groupBy("node").agg(*weights, F.expr("sum(score) AS score"))
 
 
 def _even_shares(totals: dict[int, float], steps: int) -> list[float]:

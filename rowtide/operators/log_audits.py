@@ -105,14 +105,15 @@ def unpaired_deletes(records: DataFrame, feed: Feed = FEED) -> DataFrame:
     """
     keyed = records.where(f"msg_key IS NOT NULL AND {is_in('topic', feed.topics)}")
     role = "IF(kind = 'change' AND cdc_op = 'DELETE', 'delete', kind)"
-    roles = classify(keyed, feed).selectExpr(*POSITION, "msg_key", "broker_ts", f"{role} AS role").distinct()
+    classified = classify(keyed.selectExpr("*", "msg_key AS key_bytes"), feed)
+    roles = classified.selectExpr(*POSITION, "key_bytes", "broker_ts", f"{role} AS role").distinct()
     finding = """CASE
         WHEN role = 'delete' AND NOT next_role <=> 'tombstone' THEN 'missing_tombstone'
         WHEN role = 'tombstone' AND NOT prior_role <=> 'delete' THEN 'orphan_tombstone' END"""
-    by_key = ["topic", "partition_no", "msg_key"]
+    by_key = ["topic", "partition_no", "key_bytes"]
     return (
         in_sequence(roles, by_key, ["offset_no"], prior_role=previous("role"), next_role=following("role"))
-        .selectExpr(*POSITION, f"{finding} AS finding", f"{utf8_text('msg_key')} AS msg_key", "broker_ts")
+        .selectExpr(*POSITION, f"{finding} AS finding", f"{utf8_text('key_bytes')} AS msg_key", "broker_ts")
         .where("finding IS NOT NULL")
     )
 
@@ -133,8 +134,9 @@ def late_changes(records: DataFrame, feed: Feed = FEED) -> DataFrame:
 
 def impossible_sequences(records: DataFrame, feed: Feed = FEED) -> DataFrame:
     """Changes that cannot follow the one before them in source order. Resends of one change count once."""
-    changes = decode_changes(records, feed).where("source_ts IS NOT NULL").selectExpr("topic", "id", "cdc_op", *SOURCE_ORDER)
-    first_sends = earliest_per_key(changes, ["topic", "id", "cdc_op", "source_ts"], ARRIVAL_ORDER)
+    changes = decode_changes(records, feed).where("source_ts IS NOT NULL")
+    sends = changes.selectExpr("topic", "id", "cdc_op", *SOURCE_ORDER)
+    first_sends = earliest_per_key(sends, ["topic", "id", "cdc_op", "source_ts"], ARRIVAL_ORDER)
     anomaly = """CASE
         WHEN prior.cdc_op <> 'DELETE' THEN IF(cdc_op = 'INSERT', 'insert_on_live', NULL)
         WHEN cdc_op = 'DELETE' THEN 'double_delete'
@@ -187,10 +189,11 @@ def stage_latencies(
 def missed_by_polling(records: DataFrame, poll_seconds: int, feed: Feed = FEED) -> DataFrame:
     """Per table and day, the changes that polling would miss: deletes, and versions overwritten between two polls."""
     changes = decode_changes(records, feed).where("source_ts IS NOT NULL AND cdc_op <> 'SNAPSHOT'")
+    poll = interval_number("source_ts", poll_seconds)
     intervals = (
         changes.selectExpr("table_name", "id", *SOURCE_ORDER, "cdc_op = 'DELETE' AS is_delete")
         .distinct()
-        .groupBy("table_name", "id", F.expr("date(source_ts) AS source_date"), F.expr(interval_number("source_ts", poll_seconds)))
+        .groupBy("table_name", "id", F.expr("date(source_ts) AS source_date"), F.expr(poll))
         .agg(
             F.expr("count(*) AS changes"),
             F.expr("count_if(is_delete) AS deletes"),
@@ -237,7 +240,10 @@ def frequent_values(records: DataFrame, spec: TableSpec, columns: Sequence[str],
         F.expr("count(*) AS total_changes"),
         *(F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS {column}") for column in columns),
     )
-    tops = [f"{literal(column)}, approx_top_k_estimate(approx_top_k_combine({column}, {tracked}), {listed})" for column in columns]
+    tops = [
+        f"{literal(column)}, approx_top_k_estimate(approx_top_k_combine({column}, {tracked}), {listed})"
+        for column in columns
+    ]
     return (
         partial.selectExpr("sum(total_changes) AS total_changes", f"map({', '.join(tops)}) AS tops")
         .selectExpr("explode(tops) AS (field_name, top)", "total_changes")

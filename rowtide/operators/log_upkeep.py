@@ -64,8 +64,8 @@ def recovered(letters: DataFrame, feed: Feed = FEED) -> DataFrame:
         WHEN wrapper.payload IS NOT NULL THEN IF(wrapper.schema IS NOT NULL, 'unwrap', NULL)
         WHEN message_id IS NOT NULL THEN 'key_from_message' END"""
     with_key = choose("table_name", {spec.name: set_fields("text", {spec.key: "message_id"}) for spec in feed.tables})
-    value = choose("repair", {"unquote": "string(whole)", "unwrap": "to_json(wrapper.payload)", "key_from_message": with_key})
+    values = {"unquote": "string(whole)", "unwrap": "to_json(wrapper.payload)", "key_from_message": with_key}
     attempts = parts.selectExpr("*", f"{repair} AS repair").selectExpr(
-        "msg_key", f"binary({value}) AS msg_value", *POSITION, "broker_ts", "repair"
+        "msg_key", f"binary({choose('repair', values)}) AS msg_value", *POSITION, "broker_ts", "repair"
     )
     return decode_changes(attempts, feed)

@@ -10,10 +10,11 @@ that count drop them after narrowing the rows, and callers that pick one change
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowtide.functions.payloads import is_tombstone, parse_value, utf8_text
 from rowtide.functions.routing import op_name, staging_name, topic_table
-from rowtide.functions.sql import choose, is_in, literal
+from rowtide.functions.sql import choose, is_in, literal, struct
 from rowtide.functions.times import from_epoch_millis
 from rowtide.model import CLAIMS, DELETED_MARK, FEED, OP_CODE, SOURCE_MILLIS, Feed, Field, TableSpec, names
 from rowtide.operators.latest import latest_per_key
@@ -51,7 +52,7 @@ def classify(records: DataFrame, feed: Feed = FEED, fields: Sequence[Field] = ()
     """Every record with its `kind` ('change', 'tombstone' or 'broken'), and for a broken one the `reason`.
 
     Changes also have the columns that `decode_changes` gives. They are read from `payload` from here on, so only
-    broken records keep their `msg_value`.
+    broken records keep their `msg_key` and `msg_value`.
     """
     kind = f"CASE WHEN id IS NOT NULL THEN 'change' WHEN {is_tombstone('msg_value')} THEN 'tombstone' ELSE 'broken' END"
     reason = f"""CASE
@@ -63,7 +64,21 @@ def classify(records: DataFrame, feed: Feed = FEED, fields: Sequence[Field] = ()
         ELSE 'not_object' END"""
     kinds = _decoded(records, feed, fields).selectExpr("*", f"{kind} AS kind")
     with_reason = kinds.selectExpr(f"* EXCEPT ({PARSED})", f"{reason} AS reason")
-    return with_reason.selectExpr("* EXCEPT (msg_value)", "IF(kind = 'broken', msg_value, NULL) AS msg_value")
+    original = [f"IF(kind = 'broken', {part}, NULL) AS {part}" for part in ("msg_key", "msg_value")]
+    return with_reason.selectExpr("* EXCEPT (msg_key, msg_value)", *original)
+
+
+def condense(classified: DataFrame) -> DataFrame:
+    """Reduce the records of `classify`, in one shuffle, to what a merge by source time needs of them.
+
+    That is the newest change of each id, each broken record once, and one tombstone per table. `deliveries` counts
+    the rows that each stands for.
+    """
+    group = ["table_name", "kind", "id"]
+    kept = [*SOURCE_ORDER, *(column for column in classified.columns if column not in (*group, *SOURCE_ORDER))]
+    groups = classified.groupBy(*group, F.expr(f"IF(kind = 'broken', {struct(POSITION)}, NULL)"))
+    picked = groups.agg(F.expr(f"max({struct(kept)}) AS picked"), F.expr("count(*) AS deliveries"))
+    return picked.selectExpr(*group, "picked.*", "deliveries")
 
 
 def changes_for(classified: DataFrame, spec: TableSpec) -> DataFrame:

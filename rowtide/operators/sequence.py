@@ -81,16 +81,15 @@ def in_sequence(rows: DataFrame, group: Sequence[str], order: Sequence[str], **m
     columns = [*rows.columns, *measures]
     rows = checkpointed(rows.selectExpr("*", "monotonically_increasing_id() AS _tie"))
     order = [*order, "_tie"]
-    key = struct(group) if group else "_tie IS NOT NULL"
+    key = struct(group or ["_tie IS NULL AS everything"])
     hot = find_hot_keys(rows, rows.count(), key, struct(order))
     if hot is None:
         values = {name: measure.value for name, measure in measures.items()}
         return _windowed(rows, group, order, measures, values).selectExpr(*columns)
 
-    sliced = _with_slice(rows, hot, key, struct(order))
-    padded = sliced.selectExpr("*", "0 AS _end").unionByName(
-        _slice_ends(sliced, group, order, measures), allowMissingColumns=True
-    )
+    ends = _slice_ends(_with_slice(rows, hot, key, order, "inner"), group, order, measures)
+    sliced = _with_slice(rows, hot, key, order, "left")
+    padded = sliced.selectExpr("*", "0 AS _end").unionByName(ends, allowMissingColumns=True)
     values = {name: f"IF(_end = 0, {measure.value}, _{name})" for name, measure in measures.items()}
     windowed = _windowed(padded, [*group, "_slice"], ["_end", *order], measures, values)
     return windowed.where("_end = 0").selectExpr(*columns)
@@ -104,17 +103,21 @@ def _windowed(
     values: Mapping[str, str],
 ) -> DataFrame:
     over = (f"PARTITION BY {', '.join(group)} " if group else "") + f"ORDER BY {', '.join(order)}"
-    windows = [f"{m.window.format(value=f'({values[name]})', over=over)} AS {name}" for name, m in measures.items()]
-    return rows.selectExpr("*", *windows)
+    windows = {name: measure.window.format(value=f"({values[name]})", over=over) for name, measure in measures.items()}
+    return rows.selectExpr("*", *(f"{window} AS {name}" for name, window in windows.items()))
+
 
+def _with_slice(rows: DataFrame, hot: HotKeys, key: str, order: Sequence[str], how: str) -> DataFrame:
+    """Add `_slice`: how many of its group's cuts lie at or before the row, found by an unrolled binary search.
 
-def _with_slice(rows: DataFrame, hot: HotKeys, key: str, place: str) -> DataFrame:
-    """Add `_slice`: how many of a hot group's cuts lie at or before the row, by binary search; null elsewhere."""
-    rows = rows.join(hot.table, F.expr(f"({key}) <=> _hot_key"), "left")
-    rows = rows.selectExpr("*", "IF(_cuts IS NULL, NULL, 0) AS _slice", f"{place} AS _place")
+    An inner join keeps only the hot groups. Never filter on `_slice` for that: the optimizer would expand the steps
+    of the search into a condition of exponential size.
+    """
+    rows = rows.join(hot.table, F.expr(f"{key} = _hot_key"), how)
+    rows = rows.selectExpr("*", f"{struct(order)} AS _place", "0 AS _slice")
     for bit in reversed(range(hot.most_cuts.bit_length())):
-        step = 1 << bit
-        rows = rows.withColumn("_slice", F.expr(f"_slice + IF(get(_cuts, _slice + {step - 1}) <= _place, {step}, 0)"))
+        advance = f"IF(get(_cuts, _slice + {(1 << bit) - 1}) <= _place, {1 << bit}, 0)"
+        rows = rows.selectExpr("* EXCEPT (_slice)", f"_slice + {advance} AS _slice")
     return rows.drop("_hot_key", "_cuts", "_place")
 
 
@@ -126,14 +129,16 @@ def _slice_ends(
         F.expr(f"{measure.summary.format(value=f'({measure.value})', place=struct(order))} AS _{name}")
         for name, measure in measures.items()
     ]
-    slices = sliced.where("_slice IS NOT NULL").groupBy(*group, "_slice").agg(*summaries)
+    slices = sliced.groupBy(*group, "_slice").agg(*summaries)
     carried = _windowed(slices, group, ["_slice"], measures, {name: f"_{name}" for name in measures})
     return carried.selectExpr("*", "explode(array(-1, 1)) AS _end").selectExpr(
         *group, "_slice", "_end", *(f"IF(_end = {m.end}, {name}, NULL) AS _{name}" for name, m in measures.items())
     )
 
 
-def as_of_join(probes: DataFrame, versions: DataFrame, key: str, time: str, ties: Sequence[str], name: str) -> DataFrame:
+def as_of_join(
+    probes: DataFrame, versions: DataFrame, key: str, time: str, ties: Sequence[str], name: str
+) -> DataFrame:
     """Attach to each probe the version of its `key` that was in force at its `time`.
 
     That is the version greatest by `time`, then `ties`, among those at or before the probe. Its other columns arrive

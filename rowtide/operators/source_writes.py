@@ -52,7 +52,8 @@ def check_inserts(inserts: DataFrame, spec: TableSpec, run_time: datetime) -> Da
 def misdirected_inserts(inserts: DataFrame, feed: Feed = FEED) -> DataFrame:
     """The inserts that name no table of the feed, with that as their only entry in `violations`."""
     known = is_in("table_name", [spec.name for spec in feed.tables])
-    return inserts.where(f"({known}) IS NOT TRUE").selectExpr("*", f"{_whole_row_violation('unknown_table')} AS violations")
+    misdirected = inserts.where(f"({known}) IS NOT TRUE")
+    return misdirected.selectExpr("*", f"{_whole_row_violation('unknown_table')} AS violations")
 
 
 def rejected(checked: DataFrame) -> DataFrame:

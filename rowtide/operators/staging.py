@@ -35,7 +35,8 @@ def stamped_payload(now: datetime) -> str:
     return set_fields("payload", {OP_CODE.name: "cdc_op", "__consumed_at": literal(consumed_at)})
 
 
-def _as_staged(changes: DataFrame, now: datetime, captured_at: str = "source_ts") -> DataFrame:
+def as_staged(changes: DataFrame, now: datetime, captured_at: str = "source_ts") -> DataFrame:
+    """Changes as staging rows (`STAGED_SCHEMA`). Editing a payload is costly, so reduce the changes first."""
     return changes.selectExpr(
         "id",
         f"{stamped_payload(now)} AS data",
@@ -57,17 +58,13 @@ def current_rows(staging: DataFrame) -> DataFrame:
     return latest_per_key(_with_positions(staging), ["id"], STAGED_ORDER)
 
 
-def newest_staged(changes: DataFrame, now: datetime) -> DataFrame:
-    """One table's changes reduced to the newest per id, as staging rows. Only the winners' payloads are edited."""
-    return _as_staged(latest_per_key(changes.select("id", *SOURCE_ORDER, "cdc_op", "payload"), ["id"], SOURCE_ORDER), now)
-
-
 def merge_by_source_time(staging: DataFrame, changes: DataFrame, now: datetime) -> DataFrame:
     """Upsert changes so that the newest source time wins, whatever the order of delivery.
 
     A delete stays as a marker, even for an unseen id; without it a late update would bring the row back.
     """
-    return current_rows(_with_positions(staging).unionByName(newest_staged(changes, now)))
+    newest = latest_per_key(changes.select("id", *SOURCE_ORDER, "cdc_op", "payload"), ["id"], SOURCE_ORDER)
+    return current_rows(_with_positions(staging).unionByName(as_staged(newest, now)))
 
 
 def last_arrivals(current: DataFrame, changes: DataFrame, now: datetime) -> DataFrame:
@@ -77,7 +74,8 @@ def last_arrivals(current: DataFrame, changes: DataFrame, now: datetime) -> Data
     `captured_at`, so it is that of the change that last created the row: the one after the last delete, or else the
     stored row's, or else the first change's. `current` has one row per id, and `changes` is read twice.
     """
-    steps = in_sequence(changes.select("id", "cdc_op", *SOURCE_ORDER), ["id"], ARRIVAL_ORDER, prior_op=previous("cdc_op"))
+    operations = changes.select("id", "cdc_op", *SOURCE_ORDER)
+    steps = in_sequence(operations, ["id"], ARRIVAL_ORDER, prior_op=previous("cdc_op"))
     step = "struct(offset_no, partition_no, source_ts)"
     creations = steps.groupBy("id").agg(
         F.expr(f"min({step}) AS first_step"),
@@ -89,14 +87,14 @@ def last_arrivals(current: DataFrame, changes: DataFrame, now: datetime) -> Data
         WHEN after_delete IS NOT NULL THEN after_delete.source_ts
         WHEN stored IS NOT NULL THEN stored.captured_at
         ELSE first_step.source_ts END"""
-    return _as_staged(last.join(creations, "id").join(stored, "id", "left"), now, captured_at)
+    return as_staged(last.join(creations, "id").join(stored, "id", "left"), now, captured_at)
 
 
 def merge_by_arrival(staging: DataFrame, changes: DataFrame, now: datetime) -> DataFrame:
     """Apply changes in arrival order with physical deletes; see `last_arrivals`."""
     current = current_rows(staging)
-    arrivals = last_arrivals(current, changes, now)
-    return current.join(changes.select("id").distinct(), "id", "left_anti").unionByName(arrivals.where(f"NOT ({REMOVED})"))
+    untouched = current.join(changes.select("id").distinct(), "id", "left_anti")
+    return untouched.unionByName(last_arrivals(current, changes, now).where(f"NOT ({REMOVED})"))
 
 
 def newest_typed(staging: DataFrame, spec: TableSpec, fields: Sequence[Field], *extras: str) -> DataFrame:

@@ -14,8 +14,6 @@ from rowtide.functions.sql import struct
 from rowtide.functions.times import month_start
 from rowtide.model import CLAIMS, STANDARD, WHOLE_AMOUNT, Rules, ddl
 from rowtide.operators.conformed import live
-from rowtide.operators.latest import latest_per_key
-from rowtide.operators.records import ARRIVAL_ORDER, SOURCE_ORDER
 
 DAILY_GRAIN = ("service_date", "claim_type", "claim_status")
 SUMMARY_COLUMNS = (*DAILY_GRAIN, "billed_amount", "paid_amount")
@@ -90,13 +88,6 @@ def ordered_query(report_relation: str) -> str:
     return f"SELECT * FROM {report_relation} ORDER BY service_date DESC NULLS FIRST, claim_type, claim_status"
 
 
-def summary_of_changes(changes: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The daily report straight from typed claim changes: each claim's deciding change, unless that is a delete."""
-    order = ARRIVAL_ORDER if rules.by_arrival else SOURCE_ORDER
-    deciding = latest_per_key(changes.selectExpr("id", *order, "cdc_op", *SUMMARY_COLUMNS), ["id"], order)
-    return summarize(deciding.where("cdc_op <> 'DELETE'"), rules=rules)
-
-
 def monthly_rollup(conformed: DataFrame) -> DataFrame:
     """The measures of live claims by month, claim type and plan (`depth` 3), with subtotals up to the whole (0)."""
     grain = ["service_month", "claim_type", "plan_id"]

@@ -11,7 +11,16 @@ from rowtide.model import AMOUNT, CLAIMS, LEGACY, MEMBERS, PROVIDERS, STANDARD,
 from rowtide.operators import conformed, drift
 from rowtide.operators.records import newest_changes
 from rowtide.operators.staging import current_rows
-from rowtide.plans.common import CLAIM_CLUSTERING, DRAIN, EXPORTED_AT, RUN_TIME, StreamOptions, output_table, save, staged_claims
+from rowtide.plans.common import (
+    CLAIM_CLUSTERING,
+    DRAIN,
+    EXPORTED_AT,
+    RUN_TIME,
+    StreamOptions,
+    output_table,
+    save,
+    staged_claims,
+)
 from rowtide.sources.scratch import checkpointed, new_folder
 from rowtide.sources.store import StoredTable
 from rowtide.sources.tables import conformed_schema, read_table

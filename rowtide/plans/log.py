@@ -47,7 +47,7 @@ def dead_letter_replay(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def change_log_compact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the log with only each key's last record, and without keys that end in a tombstone, to speed up backfills."""
+    """Shrink the log for backfills: write each key's last record, and drop keys that end in a tombstone."""
     kept = log_upkeep.compacted(read_table(spark, data_dir, "topic_records"))
     stored = save(kept, output, "compacted_log", partition_by=["topic", "partition_no"]).fillna("", "topic")
     return stored.selectExpr(*POSITION, "broker_ts", "length(msg_value) AS value_bytes", "superseded")

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.analytics import models, networks
+from rowtide.analytics import forecast, models, networks
 from rowtide.sources.tables import read_table
 
 TRAINING_CUTOFF = datetime(2024, 10, 1)
@@ -25,7 +25,7 @@ def claim_volume_forecast(
     spark: SparkSession, data_dir: str, first_day: date = date(2025, 1, 13), days: int = 28
 ) -> DataFrame:
     """Forecast daily claim intake per plan from the days before `first_day`, for staffing and capacity."""
-    return models.intake_forecast(read_table(spark, data_dir, "claims"), first_day, days)
+    return forecast.intake_forecast(read_table(spark, data_dir, "claims"), first_day, days)
 
 
 def provider_peer_groups(spark: SparkSession, data_dir: str, groups: int = 5) -> DataFrame:

@@ -9,5 +9,6 @@ WITH submissions AS (
 )
 SELECT submitted_month, claim_type, count(*) AS submitted, count(wait) AS decided,
     count(*) FILTER (claim_status = 'DENIED') AS denied_first,
-    list(wait ORDER BY wait)[(decided + 1) // 2] AS median_ms, list(wait ORDER BY wait)[(9 * decided + 9) // 10] AS p90_ms
+    list(wait ORDER BY wait)[(decided + 1) // 2] AS median_ms,
+    list(wait ORDER BY wait)[(9 * decided + 9) // 10] AS p90_ms
 FROM outcomes GROUP BY submitted_month, claim_type

@@ -17,4 +17,5 @@ WITH staged AS (
     UNION ALL
     SELECT * EXCLUDE (inserted), false FROM staged ANTI JOIN applied USING (id) WHERE inserted
 )
-SELECT id AS member_id, first_name, last_name, dob, gender, state, plan_id, effective_date, cdc_op, source_ts, _deleted FROM merged
+SELECT id AS member_id, first_name, last_name, dob, gender, state, plan_id, effective_date, cdc_op, source_ts, _deleted
+FROM merged

@@ -7,7 +7,8 @@ WITH differences AS (
     GROUP BY claim_id
 )
 SELECT s.claim_id,
-    CASE WHEN c.claim_id IS NULL THEN 'insert' WHEN coalesce(c._deleted, true) THEN 'revive' ELSE 'update' END AS action,
+    CASE WHEN c.claim_id IS NULL THEN 'insert' WHEN coalesce(c._deleted, true) THEN 'revive'
+        ELSE 'update' END AS action,
     coalesce(d.changed_columns, '') AS changed_columns, s.* EXCLUDE (claim_id, created_at, updated_at)
 FROM claims s LEFT JOIN conformed_claims c ON c.claim_id = s.claim_id LEFT JOIN differences d ON d.claim_id = s.claim_id
 WHERE coalesce(c._deleted, true) OR d.claim_id IS NOT NULL

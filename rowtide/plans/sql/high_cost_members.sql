@@ -1,4 +1,5 @@
-SELECT plan_id, service_year, member_id, (row_number() OVER (w ORDER BY total_paid DESC, member_id))::INTEGER AS cost_rank,
+SELECT plan_id, service_year, member_id,
+    (row_number() OVER (w ORDER BY total_paid DESC, member_id))::INTEGER AS cost_rank,
     total_claims, total_paid, total_paid::DOUBLE / nullif(sum(total_paid) OVER w, 0)::DOUBLE AS paid_share
 FROM (
     SELECT plan_id, year(service_date)::INTEGER AS service_year, member_id, count(*) AS total_claims,

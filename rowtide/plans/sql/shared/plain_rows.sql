@@ -13,7 +13,8 @@ WITH docs AS (
     FROM docs WHERE try(json_type(doc)) = 'OBJECT'
 ), texts AS (
     SELECT doc,
-        CASE WHEN json_type(COLUMNS(* EXCLUDE (doc))) NOT IN ('ARRAY', 'OBJECT') THEN COLUMNS(* EXCLUDE (doc)) ->> '$' END
+        CASE WHEN json_type(COLUMNS(* EXCLUDE (doc))) NOT IN ('ARRAY', 'OBJECT')
+            THEN COLUMNS(* EXCLUDE (doc)) ->> '$' END
     FROM fields
 ), shaped AS (
     SELECT COLUMNS(lambda name: NOT regexp_matches(name, '_date$|^dob$|_at$|_amount$')),

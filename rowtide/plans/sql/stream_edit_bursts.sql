@@ -1,5 +1,6 @@
 WITH spaced AS (
-    SELECT *, source_ts >= lag(source_ts) OVER (PARTITION BY table_name, id ORDER BY source_ts) + INTERVAL 30 MINUTE AS opens
+    SELECT *,
+        source_ts >= lag(source_ts) OVER (PARTITION BY table_name, id ORDER BY source_ts) + INTERVAL 30 MINUTE AS opens
     FROM log_changes WHERE source_ts IS NOT NULL AND cdc_op <> 'SNAPSHOT'
 ), numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY table_name, id ORDER BY source_ts) AS session_no FROM spaced

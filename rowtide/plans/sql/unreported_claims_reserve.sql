@@ -10,6 +10,7 @@ WITH reported AS (
 ), months AS (
     SELECT plan_id, service_month, age_months, sum(paid) AS reported_paid FROM reported GROUP BY ALL
 )
-SELECT m.*, coalesce(product(factor), 1) AS development_factor, reported_paid::DOUBLE * development_factor AS ultimate_paid
+SELECT m.*, coalesce(product(factor), 1) AS development_factor,
+    reported_paid::DOUBLE * development_factor AS ultimate_paid
 FROM months m LEFT JOIN factors f ON f.plan_id IS NOT DISTINCT FROM m.plan_id AND f.k >= m.age_months
 GROUP BY m.plan_id, service_month, age_months, reported_paid

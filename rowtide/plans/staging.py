@@ -40,7 +40,7 @@ def staging_ingest_stream(
     rules: Rules = STANDARD,
     stream: StreamOptions = DRAIN,
 ) -> DataFrame:
-    """The consumer: stream all topics into the staging tables. The newest source time wins and deletes stay as markers."""
+    """The consumer: stream all topics into staging. The newest source time wins and deletes stay as markers."""
     ingest = StagingIngest(spark, output or new_folder(spark), feed, rules)
     ingest.seed(read_staging(spark, data_dir, feed))
     stream.consume_log(ingest, data_dir, feed)

@@ -11,8 +11,16 @@ from rowtide.functions.times import utc_now
 from rowtide.model import ANALYTICS_LAYER, CLAIMS, CONFORMED_LAYER, FEED, LEGACY, STAGING_LAYER, STANDARD, Feed, Rules
 from rowtide.operators import capture, summary
 from rowtide.operators.conformed import dynamic_claims, live, report_fields
-from rowtide.operators.latest import union_all
-from rowtide.operators.records import changes_for, classify, dead_letters, newest_changes, table_changes
+from rowtide.operators.latest import latest_per_key, union_all
+from rowtide.operators.records import (
+    ARRIVAL_ORDER,
+    changes_for,
+    classify,
+    condense,
+    dead_letters,
+    newest_changes,
+    table_changes,
+)
 from rowtide.plans.common import CLAIM_CLUSTERING, DRAIN, EXPORTED_AT, StreamOptions, output_table, save, staged_claims
 from rowtide.sources import catalog
 from rowtide.sources.scratch import checkpointed, new_folder
@@ -34,26 +42,28 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str, output: str | None =
     for layer in (STAGING_LAYER, CONFORMED_LAYER, ANALYTICS_LAYER):
         catalog.create_namespace(spark, prefix + layer, f"{output}/{layer.lower()}")
 
-    def load(layer: str, name: str, rows: DataFrame, refresh: bool = False, cluster_by: tuple[str, ...] = ()) -> tuple[str, str]:
-        table = output_table(spark, output, f"{layer}/{name}".lower(), cluster_by=cluster_by)
+    def load(layer: str, name: str, rows: DataFrame, refresh: bool = False, **layout) -> tuple[str, str]:
+        table = output_table(spark, output, f"{layer}/{name}".lower(), **layout)
         if refresh or not table.exists():
             table.replace(rows)
         catalog.publish_table(table, f"{prefix}{layer}.{name}", rows.schema.toNullable().toDDL())
         return layer, name
 
+    def counted(layer: str, name: str) -> DataFrame:
+        rows = spark.table(f"{prefix}{layer}.{name}")
+        return rows.selectExpr(f"'{layer}' AS layer", f"'{name}' AS object_name", "count(*) AS row_count")
+
+    staging, conformed = read_staging(spark, data_dir), read_table(spark, data_dir, "conformed_claims")
     objects = concurrently(
         spark,
-        *(partial(load, STAGING_LAYER, spec.name.upper(), rows) for spec, rows in read_staging(spark, data_dir).items()),
-        partial(load, CONFORMED_LAYER, "CLAIMS", read_table(spark, data_dir, "conformed_claims"), cluster_by=CLAIM_CLUSTERING),
+        *(partial(load, STAGING_LAYER, spec.name.upper(), rows) for spec, rows in staging.items()),
+        partial(load, CONFORMED_LAYER, "CLAIMS", conformed, cluster_by=CLAIM_CLUSTERING),
     )
     dynamic = dynamic_claims(spark.table(f"{prefix}{STAGING_LAYER}.CLAIMS"))
     objects.append(load(CONFORMED_LAYER, "CLAIMS_DYNAMIC", dynamic, refresh=True))
     report = summary.report_query(summary.totals_query(f"{prefix}{CONFORMED_LAYER}.CLAIMS_DYNAMIC"))
     catalog.publish_view(spark, f"{prefix}{ANALYTICS_LAYER}.{REPORT}", report)
-    return union_all(
-        spark.table(f"{prefix}{layer}.{name}").selectExpr(f"'{layer}' AS layer", f"'{name}' AS object_name", "count(*) AS row_count")
-        for layer, name in [*objects, (ANALYTICS_LAYER, REPORT)]
-    )
+    return union_all(counted(layer, name) for layer, name in [*objects, (ANALYTICS_LAYER, REPORT)])
 
 
 def daily_claim_summary(
@@ -79,8 +89,9 @@ def daily_summary_backfill(spark: SparkSession, data_dir: str, output: str | Non
     """Compute and write the daily report straight from the retained log, with no stored state."""
     output = output or new_folder(spark)
     fields = report_fields(*summary.SUMMARY_COLUMNS)
-    records = checkpointed(classify(read_table(spark, data_dir, "topic_records"), fields=fields).drop("payload"))
-    report = summary.newest_first(summary.summary_of_changes(changes_for(records, CLAIMS)))
+    classified = classify(read_table(spark, data_dir, "topic_records"), fields=fields)
+    records = checkpointed(condense(classified.drop("payload")))
+    report = summary.newest_first(summary.summarize(changes_for(records, CLAIMS).where("cdc_op <> 'DELETE'")))
     stored, _ = concurrently(
         spark,
         lambda: save(report, output, "daily_claim_summary"),
@@ -93,7 +104,8 @@ def daily_summary_backfill_as_written(spark: SparkSession, data_dir: str) -> Dat
     """The daily report from the log under the legacy rules: the last arrival wins and amounts lose their cents."""
     fields = report_fields(*summary.SUMMARY_COLUMNS, rules=LEGACY)
     changes = table_changes(read_table(spark, data_dir, "topic_records"), CLAIMS, fields)
-    return summary.newest_first(summary.summary_of_changes(changes, LEGACY))
+    claims = latest_per_key(changes.drop("source_ts"), ["id"], ARRIVAL_ORDER).where("cdc_op <> 'DELETE'")
+    return summary.newest_first(summary.summarize(claims, rules=LEGACY))
 
 
 def end_to_end_stream(
@@ -123,7 +135,7 @@ def cold_start_summary(
     output = output or new_folder(spark)
     envelopes = capture.since(read_table(spark, data_dir, "change_envelopes"), started_at)
     changes = [capture.snapshot_changes(rows, spec, started_at) for spec, rows in read_sources(spark, data_dir).items()]
-    records = union_all(capture.to_records(part, utc_now()) for part in [*changes, capture.plain_row_changes(envelopes)])
+    records = capture.to_records(union_all([*changes, capture.plain_row_changes(envelopes)]), utc_now())
     warehouse = WarehouseStream(spark, output)
     warehouse.apply(save(records, output, "topics", **capture.TOPIC_LAYOUT).drop("log_pos", "id"), version=1)
     return warehouse.report()
@@ -135,7 +147,8 @@ def summary_incremental_update(spark: SparkSession, data_dir: str, output: str |
     Returns the groups that moved.
     """
     conformed = read_table(spark, data_dir, "conformed_claims")
-    changes = newest_changes(read_table(spark, data_dir, "topic_records"), CLAIMS, CLAIMS.pick(*summary.SUMMARY_COLUMNS))
+    records = read_table(spark, data_dir, "topic_records")
+    changes = newest_changes(records, CLAIMS, CLAIMS.pick(*summary.SUMMARY_COLUMNS))
     table = output_table(spark, output, "daily_totals", schema=summary.totals_schema())
     _, moved = concurrently(
         spark,

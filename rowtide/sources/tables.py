@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.model import CLAIMS, FEED, Feed, TableSpec, ddl
 from rowtide.sources.folders import Folder
 
-LOG_SCHEMA = "msg_key binary, msg_value binary, topic string, partition_no int, offset_no bigint, broker_ts timestamp_ntz"
+LOG_SCHEMA = (
+    "msg_key binary, msg_value binary, topic string, partition_no int, offset_no bigint, broker_ts timestamp_ntz"
+)
 ENVELOPE_SCHEMA = (
     "log_pos bigint, op string, before_row string, after_row string, "
     "source_info struct<schema_name: string, table_name: string, ts_ms: bigint>, ts_ms bigint, tx_id bigint"

@@ -36,7 +36,11 @@ class ChangeRate(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         with cached(timed_changes(batch, self.feed)) as changes:
             counts = self._hourly(self._ledger.unseen(changes, version))
-            concurrently(self.spark, lambda: self.metrics.append(counts, version), lambda: self._ledger.record(changes, version))
+            concurrently(
+                self.spark,
+                lambda: self.metrics.append(counts, version),
+                lambda: self._ledger.record(changes, version),
+            )
 
     def _hourly(self, changes: DataFrame) -> DataFrame:
         return changes.groupBy("table_name", F.expr(f"{interval_start('source_ts', 3600)} AS window_start")).agg(
@@ -126,11 +130,12 @@ class ReversalAlerts(StreamJob):
         self._history = latest_table(spark, f"{output}/history", f"{position}, {step}", key)
 
     def apply(self, batch: DataFrame, version: int) -> None:
+        is_paid = "cdc_op <> 'DELETE' AND claim_status = 'APPROVED' AND paid_amount > 0"
         steps = claim_timeline(batch, "claim_status", "paid_amount", feed=self.feed).selectExpr(
             "id AS claim_id",
             *SOURCE_ORDER,
             "CASE WHEN cdc_op = 'DELETE' THEN 'deleted' WHEN claim_status = 'DENIED' THEN 'denied' END AS reversal",
-            "IF(cdc_op <> 'DELETE' AND claim_status = 'APPROVED' AND paid_amount > 0, paid_amount, NULL) AS approved_paid",
+            f"IF({is_paid}, paid_amount, NULL) AS approved_paid",
         )
         self._history.append(steps.distinct(), version)
         touched = self._history.read_appended(version).select("claim_id").distinct()

@@ -10,10 +10,24 @@ from rowtide.functions.sql import struct
 from rowtide.functions.times import utc_now
 from rowtide.model import CLAIMS, FEED, STANDARD, Feed, Rules, TableSpec, ddl, names
 from rowtide.operators import summary
-from rowtide.operators.conformed import DELETED_FLAG, DYNAMIC_COLUMNS, conformed_updates, live, merge_conformed, report_fields
-from rowtide.operators.latest import latest_per_key
+from rowtide.operators.conformed import (
+    DELETED_FLAG,
+    DYNAMIC_COLUMNS,
+    conformed_updates,
+    live,
+    merge_conformed,
+    report_fields,
+)
 from rowtide.operators.payloads import with_fields
-from rowtide.operators.records import ARRIVAL_ORDER, SOURCE_ORDER, changes_for, classify, dead_letters, newest_changes
+from rowtide.operators.records import (
+    ARRIVAL_ORDER,
+    SOURCE_ORDER,
+    changes_for,
+    classify,
+    condense,
+    dead_letters,
+    newest_changes,
+)
 from rowtide.operators.staging import REMOVED, current_rows
 from rowtide.sources.catalog import as_relation, publish_view
 from rowtide.sources.scratch import cached
@@ -91,25 +105,22 @@ class ConformedMerge(StreamJob):
         self.conformed.seed(conformed)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        with cached(classify(batch, self.feed, self.spec.business).drop("payload")) as records:
-            changes = changes_for(records, self.spec)
-            positions = latest_per_key(changes.select("id", *SOURCE_ORDER), ["id"], SOURCE_ORDER)
+        with cached(condense(classify(batch, self.feed, self.spec.business).drop("payload"))) as records:
+            newest = changes_for(records, self.spec)
             concurrently(
                 self.spark,
-                lambda: self._merge(changes, version),
-                lambda: self._positions.append(positions, version),
+                lambda: self._merge(newest, version),
+                lambda: self._positions.append(newest, version),
                 lambda: self.dead_letters.append(dead_letters(records), version),
             )
 
-    def _merge(self, changes: DataFrame, version: int) -> None:
+    def _merge(self, newest: DataFrame, version: int) -> None:
         key, position = self.spec.key, struct(SOURCE_ORDER)
-        ids = changes.select("id").distinct()
-        newest = latest_per_key(changes.selectExpr("id", *SOURCE_ORDER, "cdc_op", *names(self.spec.business)), ["id"], SOURCE_ORDER)
-        known = self._positions.read_keys(ids, version - 1).selectExpr("id", f"{position} AS known")
+        known = self._positions.read_keys(newest.select("id"), version - 1).selectExpr("id", f"{position} AS known")
         advancing = newest.join(known, "id", "left").where(f"known IS NULL OR {position} > known")
-        stored = self.conformed.read_keys(ids.withColumnRenamed("id", key), version - 1)
-        updates = conformed_updates(stored, advancing.withColumnRenamed("id", key), self.spec, utc_now(), skip_older=True)
-        self.conformed.append(updates, version)
+        source = advancing.withColumnRenamed("id", key)
+        stored = self.conformed.read_keys(newest.selectExpr(f"id AS {key}"), version - 1)
+        self.conformed.append(conformed_updates(stored, source, self.spec, utc_now(), skip_older=True), version)
 
 
 class WarehouseStream(StreamJob):
@@ -184,7 +195,8 @@ class WarehouseStream(StreamJob):
         position = struct(_DYNAMIC_ORDER)
         reported = f"IF(claim_id = id AND cdc_op <> 'DELETE', {struct(summary.SUMMARY_COLUMNS)}, NULL)"
         stored = self._winners.read_keys(staged.select("id"), version - 1)
-        matched = self._typed(staged).join(stored.selectExpr("id", f"{position} AS known", f"{reported} AS old"), "id", "left")
+        known = stored.selectExpr("id", f"{position} AS known", f"{reported} AS old")
+        matched = self._typed(staged).join(known, "id", "left")
         wins = "true" if self.rules.by_arrival else f"known IS NULL OR {position} > known"
         return matched.where(wins).selectExpr("* EXCEPT (known)", f"{reported} AS new")
 

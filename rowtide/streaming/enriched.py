@@ -44,9 +44,10 @@ class EnrichedClaims(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         concurrently(self.spark, *(partial(self._track, spec, batch, version) for spec in _FIELDS))
         changed_ids = self._changed_ids(CLAIMS, version)
-        changed = self._live(CLAIMS, changed_ids, version).selectExpr("id AS claim_id", *_CLAIM_COLUMNS)
+        affected = self._live(CLAIMS, changed_ids, version).selectExpr("id AS claim_id", *_CLAIM_COLUMNS)
         claim_ids = changed_ids.withColumnRenamed("id", "claim_id")
-        affected = changed if version == 1 else changed.union(self._dependents(version).join(claim_ids, "claim_id", "left_anti"))
+        if version > 1:
+            affected = affected.union(self._dependents(version).join(claim_ids, "claim_id", "left_anti"))
         with cached(affected) as claims:
             self.joined.upsert(self._join(claims, version), replacing=claim_ids, version=version)
 
@@ -70,7 +71,8 @@ class EnrichedClaims(StreamJob):
 
     def _join(self, claims: DataFrame, version: int) -> DataFrame:
         members, providers = (
-            self._live(spec, claims.selectExpr(f"{spec.key} AS id").distinct(), version) for spec in (MEMBERS, PROVIDERS)
+            self._live(spec, claims.selectExpr(f"{spec.key} AS id").distinct(), version)
+            for spec in (MEMBERS, PROVIDERS)
         )
         sides = {
             "member_id": members.selectExpr("id AS member_id", "struct(state, plan_id) AS member"),

@@ -63,11 +63,16 @@ class FreshnessMonitor(StreamJob):
         self.watched.apply(batch, version)
         with cached(timed_changes(batch, self.watched.staging.feed)) as changes:
             hours = self._hourly(self._ledger.unseen(changes, version), started)
-            concurrently(self.spark, lambda: self._hours.append(hours, version), lambda: self._ledger.record(changes, version))
+            concurrently(
+                self.spark,
+                lambda: self._hours.append(hours, version),
+                lambda: self._ledger.record(changes, version),
+            )
         by_layer = self._hours.read_appended(version).groupBy("layer").sum("applied", "missed")
         for layer, applied, missed in by_layer.take(len(FRESHNESS_TARGETS_MS)):
             if missed > TOLERATED_MISSES * applied:
-                self.on_alarm(f"{missed} of {applied} changes took over {FRESHNESS_TARGETS_MS[layer]} ms to reach {layer}")
+                target = FRESHNESS_TARGETS_MS[layer]
+                self.on_alarm(f"{missed} of {applied} changes took over {target} ms to reach {layer}")
 
     def _hourly(self, changes: DataFrame, started: datetime) -> DataFrame:
         readable = {

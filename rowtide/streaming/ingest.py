@@ -11,8 +11,8 @@ from rowtide.concurrency import concurrently
 from rowtide.functions.sql import literal
 from rowtide.functions.times import utc_now
 from rowtide.model import FEED, STANDARD, Feed, Rules, TableSpec
-from rowtide.operators.records import changes_for, classify, dead_letters
-from rowtide.operators.staging import REMOVED, STAGED_ORDER, STAGED_SCHEMA, current_rows, last_arrivals, newest_staged
+from rowtide.operators.records import changes_for, classify, condense, dead_letters
+from rowtide.operators.staging import REMOVED, STAGED_ORDER, STAGED_SCHEMA, as_staged, current_rows, last_arrivals
 from rowtide.sources.scratch import cached
 from rowtide.sources.store import StoredTable
 from rowtide.streaming.job import StreamJob
@@ -47,13 +47,15 @@ class StagingIngest(StreamJob):
 
     def seed(self, staging: Mapping[TableSpec, DataFrame]) -> None:
         """Start from existing staging tables. Once the job has tables of its own, this does nothing."""
-        concurrently(self.spark, *(partial(self.tables[spec].seed, current_rows(rows)) for spec, rows in staging.items()))
+        seeds = [partial(self.tables[spec].seed, current_rows(rows)) for spec, rows in staging.items()]
+        concurrently(self.spark, *seeds)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         now = utc_now()
-        with cached(classify(batch, self.feed)) as records:
+        classified = classify(batch, self.feed)
+        with cached(classified if self.rules.by_arrival else condense(classified)) as records:
             writes = [
-                *(partial(self._upsert, spec, records, now, version) for spec in self.feed.tables),
+                *(partial(self._upsert, spec, changes_for(records, spec), now, version) for spec in self.feed.tables),
                 lambda: self.dead_letters.append(dead_letters(records), version),
                 lambda: self._count(records, version),
             ]
@@ -61,23 +63,22 @@ class StagingIngest(StreamJob):
                 writes.append(lambda: self._ledger.record(records, version))
             concurrently(self.spark, *writes)
 
-    def _upsert(self, spec: TableSpec, records: DataFrame, now: datetime, version: int) -> None:
+    def _upsert(self, spec: TableSpec, changes: DataFrame, now: datetime, version: int) -> None:
         table = self.tables[spec]
-        changes = changes_for(records, spec)
         if self.rules.by_arrival:
             # In arrival order a redelivered change would overwrite the ones that followed it.
             stored = table.read_keys(changes.select("id").distinct(), version - 1)
             table.append(last_arrivals(stored, self._ledger.unseen(changes, version), now), version)
         else:
-            table.append(newest_staged(changes, now), version)
+            table.append(as_staged(changes, now), version)
 
     def _count(self, records: DataFrame, version: int) -> None:
+        weight = "1" if self.rules.by_arrival else "deliveries"
+        kinds = {"changes": "change", "tombstones": "tombstone", "broken": "broken"}
         counts = records.selectExpr(
             f"{literal(version - 1)} AS batch_no",
-            "count(*) AS records",
-            "count_if(kind = 'change') AS changes",
-            "count_if(kind = 'tombstone') AS tombstones",
-            "count_if(kind = 'broken') AS broken",
+            f"coalesce(sum({weight}), 0) AS records",
+            *(f"coalesce(sum({weight}) FILTER (WHERE kind = '{kind}'), 0) AS {name}" for name, kind in kinds.items()),
         )
         self.batch_counts.append(counts, version)
         if log.isEnabledFor(logging.INFO):

@@ -60,12 +60,12 @@ class CapturePublisher(StreamJob):
 
 
 class LogArchiver(StreamJob):
-    """Appends every record, of any topic and kind, once to an archive laid out by topic and day of arrival."""
+    """Appends every record, of any topic and kind, once to an archive with a folder per day of arrival and topic."""
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = f"{LOG_SCHEMA}, broker_date date"
-        self.archive = StoredTable(spark, f"{output}/archive", schema, partition_by=("topic", "broker_date"))
+        self.archive = StoredTable(spark, f"{output}/archive", schema, partition_by=("broker_date", "topic"))
         self._ledger = DeliveryLedger.of_records(spark, output)
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -73,7 +73,11 @@ class LogArchiver(StreamJob):
         # Ranges keep each folder to few files, yet spread a busy day over many tasks.
         writers = max(batch.rdd.getNumPartitions(), _MIN_WRITERS)
         arranged = records.repartitionByRange(writers, "broker_date", "topic", "partition_no", "offset_no")
-        concurrently(self.spark, lambda: self.archive.append(arranged, version), lambda: self._ledger.record(batch, version))
+        concurrently(
+            self.spark,
+            lambda: self.archive.append(arranged, version),
+            lambda: self._ledger.record(batch, version),
+        )
 
     def read(self) -> DataFrame:
         """The archive. Spark reads an empty folder value as null, which a topic never is."""

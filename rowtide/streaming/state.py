@@ -87,8 +87,8 @@ class DeliveryLedger:
         return cls(spark, output, "offset_no", {"topic": "string", "partition_no": "int"})
 
     def _with_bit(self, rows: DataFrame) -> DataFrame:
-        position = self._position
-        return rows.selectExpr("*", f"shiftright({position}, 6) AS _block", f"shiftleft(1L, int({position} & 63)) AS _bit")
+        block, bit = f"shiftright({self._position}, 6)", f"shiftleft(1L, int({self._position} & 63))"
+        return rows.selectExpr("*", f"{block} AS _block", f"{bit} AS _bit")
 
     def unseen(self, rows: DataFrame, version: int) -> DataFrame:
         """One copy of each row whose position no version before `version` recorded."""

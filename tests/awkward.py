@@ -20,7 +20,7 @@ TEXTS = {
     "first_name": ["Ann", " ann ", "Bo", "ÄB", "äb", " "],
 }
 VALUES = {
-    DATE: [date(2024, 2, 29), date(2024, 3, 1), date(2024, 3, 2), date(2024, 4, 1), date(2000, 2, 29), date(2023, 2, 28)],
+    DATE: [date(2024, 2, 29) + timedelta(days) for days in (0, 1, 2, 32)] + [date(2000, 2, 29), date(2023, 2, 28)],
     AMOUNT: [Decimal(text) for text in ("0.00", "10.50", "10.50", "-0.50", "1.28", "800.00", "9999999999999.99")],
 }
 # Boundaries of the reporting periods, and an hour that New York's clocks skipped.
@@ -65,7 +65,8 @@ class _Draws(random.Random):
 
     def text(self, fields: dict) -> str:
         text = json.dumps(fields, ensure_ascii=self.random() < 0.5, indent=self.choice([None, None, 1]))
-        return self.choices([text, f" {text} ", text[:-3], text + "}", text + text, f"[{text}]"], [90, 4, 2, 1, 1, 1])[0]
+        corrupted = [text[:-3], text + "}", text + text, f"[{text}]"]
+        return self.choices([text, f" {text} ", *corrupted], [90, 4, 2, 1, 1, 1])[0]
 
     def spec(self) -> TableSpec:
         return self.choices([CLAIMS, MEMBERS, PROVIDERS], [4, 1, 1])[0]

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.analytics import integrity, models
+from rowtide.analytics.forecast import intake_forecast
 from rowtide.plans import models as model_jobs
 from rowtide.plans.integrity import billing_anomaly_scores
 from rowtide.sources.tables import read_table
@@ -61,15 +62,16 @@ def test_expected_payments_beat_a_flat_share_on_later_claims(claims, providers):
 
 def test_forecast_beats_the_recent_mean(claims):
     first_day = date(2025, 1, 13)
-    forecast = models.intake_forecast(claims, first_day, 28)
+    forecast = intake_forecast(claims, first_day, 28)
     past = claims.where(f"date(created_at) < '{first_day}'")
     recent_mean = past.where(f"datediff('{first_day}', date(created_at)) <= 28").count() / 28
     days = forecast.toPandas().groupby("forecast_date")[["actual_claims", "forecast_claims"]].sum()
-    assert days.actual_claims.sum() == claims.where(f"datediff(date(created_at), '{first_day}') BETWEEN 0 AND 27").count()
-    assert (days.actual_claims - days.forecast_claims).abs().sum() <= 0.8 * (days.actual_claims - recent_mean).abs().sum()
+    actual = days.actual_claims
+    assert actual.sum() == claims.where(f"datediff(date(created_at), '{first_day}') BETWEEN 0 AND 27").count()
+    assert (actual - days.forecast_claims).abs().sum() <= 0.8 * (actual - recent_mean).abs().sum()
 
     columns = ["plan_id", "forecast_date", "round(forecast_claims, 9)"]
-    assert tuples(models.intake_forecast(past, first_day, 28), *columns) == tuples(forecast, *columns)
+    assert tuples(intake_forecast(past, first_day, 28), *columns) == tuples(forecast, *columns)
 
 
 def test_peer_groups_are_compact(spark, sample_dir):

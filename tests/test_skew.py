@@ -34,7 +34,7 @@ def fixed_partitions(spark):
 
 
 def largest_task_share(rows, column):
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count(F.nullif(column, F.lit(-1)))).collect()]
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.col(column) >= 0)).collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -77,7 +77,7 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, tiny_slices, how):
 
 
 def test_as_of_join_takes_the_last_version_at_or_before_the_probe(spark, tiny_slices):
-    versions = [("a", 1, 0, "first"), ("a", 5, 1, "tie lost"), ("a", 5, 2, None), ("a", None, 3, "x"), (None, 1, 4, "x")]
+    versions = [("a", 1, 0, "first"), ("a", 5, 1, "tied"), ("a", 5, 2, None), ("a", None, 3, "x"), (None, 1, 4, "x")]
     probes = frame(spark, "k string, t int", [("a", 0), ("a", 4), ("a", 5), ("a", None), (None, 9), ("b", 9)] * 5)
     history = frame(spark, "k string, t int, n int, v string", versions)
     found = sequence.as_of_join(probes, history, "k", "t", ["n"], "version")
