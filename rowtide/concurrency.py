@@ -16,6 +16,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     Small tables then do not queue behind large ones. All actions end before the first failure is raised, and they
     share the caller's job group, so stopping a stream cancels them.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

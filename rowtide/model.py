@@ -32,6 +32,10 @@ class Field:
     default: str | None = None
     defaults_to_now: bool = False
 
+    def __post_init__(self) -> None:
+        if not (self.name.isascii() and self.name.isidentifier()):
+            raise ValueError(f"A column name may hold only letters, digits and underscores: {self.name!r}")
+
 
 CREATED_AT = Field("created_at", TIMESTAMP, defaults_to_now=True)
 UPDATED_AT = Field("updated_at", TIMESTAMP, defaults_to_now=True)

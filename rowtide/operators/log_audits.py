@@ -1,5 +1,6 @@
 """Checks on the health of the message log: completeness, order, latency and load."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ LATENCY_TARGETS_MS = {"topic": 1_000, "staging": 11_000, "conformed": 360_000}
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
+_SKETCH_SHARDS = 64
 
 
 def batch_counts(records: DataFrame, batch_size: int, feed: Feed = FEED) -> DataFrame:
@@ -231,22 +233,20 @@ def changed_key_estimates(records: DataFrame, spans: Sequence[int] = (1, 7, 30),
 def frequent_values(records: DataFrame, spec: TableSpec, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """The values of string `columns` that occur in at least `share` of a table's changes, redeliveries included.
 
-    One pass fills a frequent-items sketch per column, and only sketches are shuffled. They are sized so that counts
-    are off by less than a tenth of the share; no value under half the share is reported.
+    One pass fills frequent-items sketches for a fixed number of shards, and only sketches are shuffled. The shards'
+    leading values are then added up. Sketches and lists are sized so that a count is off by less than a tenth of the
+    share, and no value under half the share is reported.
     """
-    tracked, listed = round(40 / share), round(2 / share)
-    changes = decode_changes(records, FEED.only(spec), spec.pick(*columns))
-    partial = changes.groupBy(F.expr("spark_partition_id() % 256")).agg(
-        F.expr("count(*) AS total_changes"),
-        *(F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS {column}") for column in columns),
-    )
-    tops = [
-        f"{literal(column)}, approx_top_k_estimate(approx_top_k_combine({column}, {tracked}), {listed})"
-        for column in columns
-    ]
+    listed = math.ceil(20 / share)
+    tops = ", ".join(f"{literal(column)}, approx_top_k({column}, {listed}, {4 * listed})" for column in columns)
     return (
-        partial.selectExpr("sum(total_changes) AS total_changes", f"map({', '.join(tops)}) AS tops")
-        .selectExpr("explode(tops) AS (field_name, top)", "total_changes")
-        .selectExpr("field_name", "inline(top) AS (field_value, changes_estimate)", "total_changes")
+        decode_changes(records, FEED.only(spec), spec.pick(*columns))
+        .groupBy(F.expr(f"pmod(shiftright(offset_no, 20), {_SKETCH_SHARDS})"))
+        .agg(F.expr("count(*) AS changes"), F.expr(f"map({tops}) AS tops"))
+        .selectExpr("changes", "explode(tops) AS (field_name, top)")
+        .selectExpr("changes", "field_name", "posexplode_outer(top) AS (place, entry)")
+        .groupBy("field_name", F.expr("entry.item AS field_value"))
+        .agg(F.expr("sum(entry.count) AS changes_estimate"), F.expr("sum(IF(place > 0, 0, changes)) AS changes"))
+        .selectExpr("* EXCEPT (changes)", "sum(changes) OVER (PARTITION BY field_name) AS total_changes")
         .where(f"field_value IS NOT NULL AND changes_estimate >= {0.75 * share} * total_changes")
     )

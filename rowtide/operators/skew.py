@@ -8,16 +8,17 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 import pyarrow.compute
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Session setting: the fewest rows worth a task of their own. Smaller groups are never split.
-MIN_SLICE_ROWS = "spark.rowtide.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 10_000
+# Session setting: a key with more rows than this is hot. By default that is one and a half times a shuffle
+# partition's share of the table, kept within `_HOT_ROWS_RANGE`.
+HOT_KEY_ROWS = "spark.rowtide.hotKeyRows"
+_HOT_ROWS_RANGE = (3_000, 12_000_000)
 
-# Several slices per shuffle partition even out the collisions of hashing slices to partitions.
-SLICES_PER_PARTITION = 4
-SAMPLES_PER_SLICE = 30
+# A key that is just hot gets this many slices. Small slices even out the collisions of hashing them to partitions.
+_FEWEST_SLICES = 6
+_SAMPLES_PER_SLICE = 30
 
 # A table is cut into no more slices than this, which bounds what is collected and broadcast. Slices grow instead.
 MAX_SLICES = 100_000
@@ -30,6 +31,14 @@ class HotKeys(NamedTuple):
     most_cuts: int
 
 
+def _slice_rows(spark: SparkSession, row_count: int) -> int:
+    """How many rows of a table of `row_count` rows make one slice."""
+    least, most = _HOT_ROWS_RANGE
+    share = row_count / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot_rows = int(spark.conf.get(HOT_KEY_ROWS, None) or max(least, min(1.5 * share, most)))
+    return max(hot_rows // _FEWEST_SLICES, row_count // MAX_SLICES, 1)
+
+
 def find_hot_keys(rows: DataFrame, row_count: int, key: str, place: str = "0") -> HotKeys | None:
     """The hot values of `key` and the values of `place` that cut them into slices; None if no key is hot.
 
@@ -37,11 +46,10 @@ def find_hot_keys(rows: DataFrame, row_count: int, key: str, place: str = "0") -
     a retried task divides its rows as the first attempt did.
     """
     spark = rows.sparkSession
-    slices = min(SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-    slice_rows = max(int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS))), row_count // slices)
-    if row_count <= 2 * slice_rows:
+    slice_rows = _slice_rows(spark, row_count)
+    if row_count <= _FEWEST_SLICES * slice_rows:
         return None
-    stride = min(SAMPLES_PER_SLICE, slice_rows)
+    stride = min(_SAMPLES_PER_SLICE, slice_rows)
     cuts = (
         rows.selectExpr(f"{key} AS _hot_key", f"{place} AS _place")
         .sample(fraction=stride / slice_rows, seed=1)
@@ -50,6 +58,7 @@ def find_hot_keys(rows: DataFrame, row_count: int, key: str, place: str = "0") -
         .limit(MAX_SLICES)
         .groupBy("_hot_key")
         .agg(F.expr("sort_array(collect_list(_place)) AS _cuts"))
+        .where(f"size(_cuts) >= {_FEWEST_SLICES}")
     )
     fixed = cuts.toArrow()
     if not fixed.num_rows:

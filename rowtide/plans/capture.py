@@ -13,6 +13,7 @@ from rowtide.operators import capture, envelope_audits
 from rowtide.operators.latest import union_all
 from rowtide.operators.payloads import with_fields
 from rowtide.plans.common import DRAIN, EXPORTED_AT, StreamOptions, save
+from rowtide.sources.database import read_source_table
 from rowtide.sources.scratch import new_folder
 from rowtide.sources.streams import send_to_kafka, stream_files
 from rowtide.sources.tables import ENVELOPE_SCHEMA, read_sources, read_table, table_path
@@ -41,13 +42,18 @@ def snapshot_publish(
     output: str | None = None,
     started_at: datetime = EXPORTED_AT,
     feed: Feed = FEED,
+    database: str | None = None,
     sink: str | None = None,
 ) -> DataFrame:
     """Start capture: publish every row of the source tables to its topic. A rerun replaces the stored snapshot.
 
-    With a `sink` such as `kafka://host:port`, the records are also sent to that broker.
+    The rows come from the exports, or from the JDBC URL `database`. With a `sink` such as `kafka://host:port`, the
+    records are also sent to that broker.
     """
-    exports = read_sources(spark, data_dir, feed)
+    if database:
+        exports = {spec: read_source_table(spark, database, spec) for spec in feed.tables}
+    else:
+        exports = read_sources(spark, data_dir, feed)
     changes = union_all(capture.snapshot_changes(rows, spec, started_at) for spec, rows in exports.items())
     published = save(capture.to_records(changes, utc_now(), feed), output, "snapshot_topics", **capture.TOPIC_LAYOUT)
     if sink:

@@ -13,10 +13,10 @@ from rowtide.model import FEED, LEGACY, STANDARD, UPDATED_AT, Feed, Rules, Table
 from rowtide.operators import drift
 from rowtide.operators.latest import union_all
 from rowtide.operators.payloads import with_fields
-from rowtide.operators.records import changes_for, classify, dead_letters
+from rowtide.operators.records import changes_for, classify, condense, dead_letters
 from rowtide.operators.staging import merge_by_arrival, merge_by_source_time
 from rowtide.plans.common import DRAIN, RUN_TIME, StreamOptions, save
-from rowtide.sources.scratch import cached, new_folder
+from rowtide.sources.scratch import new_folder, written
 from rowtide.sources.tables import read_staging, read_table
 from rowtide.streaming.ingest import StagingIngest
 
@@ -51,13 +51,14 @@ def _merge_log(spark: SparkSession, data_dir: str, output: str | None, run_time:
     output = output or new_folder(spark)
     staging = read_staging(spark, data_dir)
     merge = merge_by_arrival if rules.by_arrival else merge_by_source_time
-    with cached(classify(read_table(spark, data_dir, "topic_records"))) as records:
+    classified = classify(read_table(spark, data_dir, "topic_records"))
+    records = written(classified if rules.by_arrival else condense(classified))
 
-        def write(spec: TableSpec) -> DataFrame:
-            return save(merge(staging[spec], changes_for(records, spec), run_time), output, f"staging_{spec.name}")
+    def write(spec: TableSpec) -> DataFrame:
+        return save(merge(staging[spec], changes_for(records, spec), run_time), output, f"staging_{spec.name}")
 
-        quarantine = partial(save, dead_letters(records), output, "dead_letters")
-        _, *tables = concurrently(spark, quarantine, *(partial(write, spec) for spec in staging))
+    quarantine = partial(save, dead_letters(records), output, "dead_letters")
+    _, *tables = concurrently(spark, quarantine, *(partial(write, spec) for spec in staging))
     return _overview(dict(zip(staging, tables))).drop("data")
 
 

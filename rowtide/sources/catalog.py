@@ -1,10 +1,15 @@
 """Publishing stored tables and reports under names that SQL readers can query."""
 
+import threading
+
 from pyspark.sql import SparkSession
 
 from rowtide.functions.sql import literal, quoted
 from rowtide.sources.store import StoredTable
 
+# Spark replaces a view by dropping and creating it, which fails if two jobs of one session do so at once.
+_REPLACING_VIEW = threading.Lock()
+
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     """Create a namespace unless it exists."""
@@ -20,7 +25,8 @@ def publish_table(table: StoredTable, name: str, schema: str) -> None:
 
 def publish_view(spark: SparkSession, name: str, query: str) -> None:
     """Create or replace the view `name`."""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    with _REPLACING_VIEW:
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
 def as_relation(table: StoredTable) -> str:

@@ -4,12 +4,13 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on shared storage. Names and patterns are relative to it."""
+    """A folder on shared storage. Names and patterns are relative to it, and `path` is its full name."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._files.makeQualified(self._root).toString()
 
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
@@ -17,6 +18,10 @@ class Folder:
     def _glob(self, pattern: str) -> list:
         return [status.getPath() for status in self._files.globStatus(self._child(pattern)) or []]
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file instead."""
+        return self._files.isFile(self._root)
+
     def names(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern; none if the folder does not exist."""
         return [path.getName() for path in self._glob(pattern)]

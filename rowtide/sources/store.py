@@ -8,6 +8,7 @@ which lets a micro-batch write as much as it changed instead of the whole table.
 A table has one writer at a time, and any number of readers.
 """
 
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -21,9 +22,15 @@ from rowtide.sources.tables import empty_table
 
 COMMIT = "commit"
 
-# How many folders a reader may have to combine before the newest ones are compacted.
+# How many folders a compacting table may have before its newest ones are rewritten as one.
 MAX_FOLDERS = 12
 
+# Compaction takes in an older folder only if that is at most this many times the size of all newer ones together.
+SIZE_RATIO = 4
+
+# How long a superseded folder stays for readers that are still running.
+GRACE_SECONDS = 6 * 3600
+
 # Increments up to this size on disk may have their keys broadcast.
 SMALL_INCREMENT_BYTES = 32 * 1024 * 1024
 
@@ -46,9 +53,10 @@ class StoredTable:
     """A table that is replaced whole or appended to.
 
     Args:
-        schema: The columns to store. Without it they are those of the rows written, or of the stored files.
+        schema: The columns to store. Without it they are those of the first rows written, or of the stored files.
         partition_by: Columns that become subfolders.
         cluster_by: Columns to order whole copies of the table by.
+        compact: Whether appends also merge small folders. Leave it off for files that other programs follow.
     """
 
     def __init__(
@@ -58,64 +66,75 @@ class StoredTable:
         schema: str | None = None,
         partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
+        compact: bool = False,
     ):
         self.spark = spark
-        self.path = path
-        self._schema = StructType.fromDDL(schema) if schema else None
-        self._partition_by = list(partition_by)
-        self._cluster_by = list(cluster_by)
         self._folder = Folder(spark, path)
-        self._written: list[_Commit] = []
+        self.path = self._folder.path
+        self._schema = StructType.fromDDL(schema) if schema else None
+        self._partition_by = partition_by
+        self._cluster_by = cluster_by
+        self._compacts = compact
+        self._written: set[_Commit] = set()
+        self._superseded_at: dict[_Commit, float] = {}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._chain())
-
-    def has(self, version: int) -> bool:
-        """Whether the write of `version` has completed."""
-        return any(commit.last >= version for commit in self._chain())
+        return bool(self._commits())
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of `version`, by default the newest."""
-        return self._scan(self._chain(version)).drop(COMMIT)
+        return self._visible(self._scan(self._chain(version)))
 
     def read_appended(self, version: int) -> DataFrame:
-        """The rows that were appended as `version`."""
-        appended = [commit for commit in self._commits() if commit.first == commit.last == version]
-        return self._scan(appended[:1]).drop(COMMIT)
+        """The rows that were appended as `version`, just as they were given."""
+        appended = [commit for commit in self._commits(version) if commit.first == version]
+        return self._declared(self._scan(appended[:1]))
 
     def seed(self, rows: DataFrame) -> None:
         """Store `rows` as version 0 unless the table exists."""
-        self.replace(rows, version=0)
+        if not self.exists():
+            self._write(rows, 0, 0)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table. Given a `version` that is already stored, do nothing."""
-        version = self._unwritten(version)
-        if version is not None:
+        version = self._next_version() if version is None else version
+        if not self._commits(version):
             self._supersede(rows, 0, version)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add `rows` to the table. Given a `version` that is already stored, do nothing."""
-        version = self._unwritten(version)
-        if version is not None:
+        version = self._next_version() if version is None else version
+        if not self._commits(version):
             self._write(rows, version, version)
+        if self._compacts and len(chain := self._chain()) > MAX_FOLDERS:
+            self._compact(chain)
 
     def location(self) -> str:
-        """One plain Parquet folder holding the current table, for a catalog or another engine to read."""
+        """The plain Parquet folder of a table that was last replaced whole, for a catalog or another engine to read."""
         chain = self._chain()
-        whole = chain[0] if len(chain) == 1 and chain[0].first == 0 else self._write(self.read(), 0, chain[-1].last)
-        return f"{self.path}/{whole.folder}"
+        if len(chain) != 1 or chain[0].first != 0:
+            raise ValueError(f"The table at {self.path} does not lie in a single folder")
+        return f"{self.path}/{chain[0].folder}"
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several folders amount to."""
+        return rows
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        """What readers see of combined rows."""
+        return self._declared(rows)
 
-    def _unwritten(self, version: int | None) -> int | None:
-        following = max((commit.last + 1 for commit in self._chain()), default=0)
-        if version is None:
-            return following
-        return version if version >= following else None
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(COMMIT) if self._schema is None else rows.to(self._schema)
 
-    def _commits(self) -> list[_Commit]:
-        """The complete folders, newest and then widest first."""
+    def _next_version(self) -> int:
+        return max((commit.last + 1 for commit in self._commits()), default=0)
+
+    def _commits(self, version: int | None = None) -> list[_Commit]:
+        """The complete folders, or those that end at `version`; newest and then widest first."""
         commits = []
-        for folder in self._folder.complete_outputs(f"{COMMIT}=*"):
+        for folder in self._folder.complete_outputs(f"{COMMIT}=*" if version is None else f"{COMMIT}={version:012d}-*"):
             last, first, _ = folder.removeprefix(f"{COMMIT}=").split("-")
             commits.append(_Commit(int(first), int(last), folder))
         return sorted(commits, key=lambda commit: (-commit.last, commit.first, commit.folder))
@@ -134,14 +153,10 @@ class StoredTable:
             if self._schema is None:
                 raise FileNotFoundError(f"No complete table at {self.path}")
             return empty_table(self.spark, f"{self._schema.toDDL()}, {COMMIT} string")
-        reader = self.spark.read.option("basePath", self.path)
-        paths = [f"{self.path}/{commit.folder}" for commit in commits]
-        if self._schema is None:
-            return reader.parquet(*paths)
-        rows = reader.schema(self._schema).parquet(*paths)
-        return rows.select(*self._schema.names, COMMIT) if self._partition_by else rows
+        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
 
-    def _write(self, rows: DataFrame, first: int, last: int) -> _Commit:
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
         if self._schema is None:
             self._schema = rows.schema.toNullable()
         else:
@@ -151,25 +166,38 @@ class StoredTable:
         commit = _Commit(first, last, f"{COMMIT}={last:012d}-{first:012d}-{uuid.uuid4().hex[:12]}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self._partition_by).parquet(f"{self.path}/{commit.folder}")
-        self._written.append(commit)
-        return commit
+        self._written.add(commit)
 
     def _supersede(self, rows: DataFrame, first: int, last: int) -> None:
-        """Write a folder that takes the place of others.
+        """Write a folder that takes the place of others, and remove those whose grace period has ended.
 
-        Those stay for readers that are still running. Folders that were already out of use are removed, but only if
-        this object wrote them.
+        Only folders that this object wrote are ever removed.
         """
-        in_use = self._chain() if self._written else []
-        unused = [commit for commit in self._written if commit not in in_use]
         self._write(rows, first, last)
-        for commit in unused:
-            self._folder.remove(commit.folder)
-            self._written.remove(commit)
+        now = time.monotonic()
+        for commit, since in list(self._superseded_at.items()):
+            if now - since >= GRACE_SECONDS:
+                self._folder.remove(commit.folder)
+                del self._superseded_at[commit]
+        superseded = self._written - set(self._chain())
+        self._superseded_at |= dict.fromkeys(superseded, now)
+        self._written -= superseded
+
+    def _compact(self, chain: list[_Commit]) -> None:
+        """Rewrite the newest folders as one. A large table is rewritten only once its increments rival it in size."""
+        sizes = [self._folder.size(commit.folder) for commit in chain]
+        start = len(chain) - 2
+        while start > 0 and sizes[start - 1] <= SIZE_RATIO * sum(sizes[start:]):
+            start -= 1
+        rows = self._combined(self._scan(chain[start:]))
+        if start == 0:
+            self._supersede(self._visible(rows), 0, chain[-1].last)
+        else:
+            self._supersede(rows, chain[start].first, chain[-1].last)
 
 
 class KeyedTable(StoredTable):
-    """A table with one row per key, into which increments are merged as it is read.
+    """A table with one row per key. Appended rows, at most one per key, are merged in as the table is read.
 
     Args:
         key: The key columns, never null.
@@ -188,7 +216,7 @@ class KeyedTable(StoredTable):
         keep: str = "true",
         cluster_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema, cluster_by=cluster_by)
+        super().__init__(spark, path, schema, cluster_by=cluster_by, compact=True)
         self.key = list(key)
         self._combine = combine
         self._keep = keep
@@ -197,42 +225,24 @@ class KeyedTable(StoredTable):
         """The table as of `version`. While the increments are small, rows they do not touch are not shuffled."""
         chain = self._chain(version)
         if len(chain) < 2:
-            return self._kept(self._scan(chain))
+            return self._visible(self._scan(chain))
         base_bytes, *increment_bytes = (self._folder.size(commit.folder) for commit in chain)
         if not sum(increment_bytes) <= SMALL_INCREMENT_BYTES < base_bytes:
-            return self._kept(self._combine(self._scan(chain)))
+            return self._visible(self._combined(self._scan(chain)))
         base, increments = self._scan(chain[:1]), self._scan(chain[1:])
         touched = F.broadcast(increments.select(self.key))
         contested = base.join(touched, self.key, "left_semi").unionByName(increments)
-        return self._kept(base.join(touched, self.key, "left_anti")).unionByName(self._kept(self._combine(contested)))
+        untouched = base.join(touched, self.key, "left_anti")
+        return self._visible(untouched).unionByName(self._visible(self._combined(contested)))
 
     def read_keys(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The rows that match `keys` on its columns, which are all or some of the key columns."""
         chain = self._chain(version)
         rows = self._scan(chain).join(keys, keys.columns, "left_semi")
-        return self._kept(self._combine(rows) if len(chain) > 1 else rows)
-
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Merge in `rows`, which hold at most one row per key. Given a `version` that is stored, do nothing."""
-        super().append(rows, version)
-        chain = self._chain()
-        if len(chain) > MAX_FOLDERS:
-            self._compact(chain)
+        return self._visible(self._combined(rows) if len(chain) > 1 else rows)
 
-    def _kept(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self._keep).to(self._schema)
-
-    def _compact(self, chain: list[_Commit]) -> None:
-        """Rewrite the newest folders as one, reaching back only over folders that are not much larger than them.
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows)
 
-        A large table is thus rewritten only when its increments have grown comparable to it.
-        """
-        sizes = [self._folder.size(commit.folder) for commit in chain]
-        start = len(chain) - 2
-        while start > 0 and sizes[start - 1] <= 4 * sum(sizes[start:]):
-            start -= 1
-        rows = self._combine(self._scan(chain[start:]))
-        if start == 0:
-            self._supersede(self._kept(rows), 0, chain[-1].last)
-        else:
-            self._supersede(rows, chain[start].first, chain[-1].last)
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return self._declared(rows.where(self._keep))

@@ -8,22 +8,32 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide.functions.times import from_epoch_micros
 from rowtide.model import FEED, Feed
+from rowtide.sources.folders import Folder
 from rowtide.sources.tables import LOG_SCHEMA
 
 KAFKA_SCHEME = "kafka://"
 
+# Without a batch size, a long backlog is still cut into micro-batches that the cluster can hold.
+_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+_BATCH_RECORDS_PER_CORE = 1_000_000
+
 
 def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a Parquet file, or a folder that gains files, oldest file first."""
-    reader = spark.readStream.schema(schema)
+    """Stream a Parquet file, or a folder that gains files, oldest file first. Subfolders may hold columns."""
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Spark streams folders and glob patterns but not a lone file; a pattern with one alternative matches either.
-    parent, name = posixpath.split(path.rstrip("/"))
-    return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
+        limit = {"maxFilesPerTrigger": files_per_batch}
+    else:
+        limit = {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+    if Folder(spark, path).is_file():
+        # Spark streams folders and glob patterns but not a lone file, so the file is named by a pattern.
+        parent, name = posixpath.split(path)
+        path = posixpath.join(parent, f"{{{name}}}")
+    columns = StructType.fromDDL(schema)
+    return spark.readStream.schema(columns).options(**limit).parquet(path).to(columns)
 
 
 def stream_log(
@@ -51,15 +61,13 @@ def stream_log(
 
 def kafka_read_options(source: str, topics: Sequence[str], batch_size: int | None, tasks: int) -> dict[str, str]:
     """Options for Spark's Kafka source. A topic has few partitions, so their offset ranges are split over `tasks`."""
-    options = {
+    return {
         "kafka.bootstrap.servers": source.removeprefix(KAFKA_SCHEME),
         "subscribe": ",".join(topics),
         "startingOffsets": "earliest",
         "minPartitions": str(tasks),
+        "maxOffsetsPerTrigger": str(batch_size or _BATCH_RECORDS_PER_CORE * tasks),
     }
-    if batch_size:
-        options["maxOffsetsPerTrigger"] = str(batch_size)
-    return options
 
 
 def from_kafka_layout(records: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Input tables and their declared schemas. Schemas are never inferred."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.model import CLAIMS, FEED, Feed, TableSpec, ddl
@@ -68,28 +66,3 @@ def read_staging(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> dict[
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
-
-
-def key_ranges(key: str, bounds: Sequence[str]) -> list[str]:
-    """SQL predicates that split a table at rising `bounds` of its key. The outer two are open, so no row is missed."""
-    constants = ["'" + bound.replace("'", "''") + "'" for bound in bounds]
-    lower = ["1 = 1", *(f"{key} >= {constant}" for constant in constants)]
-    upper = [*(f"{key} < {constant}" for constant in constants), "1 = 1"]
-    return [f"{low} AND {high}" for low, high in zip(lower, upper)]
-
-
-def read_database_table(
-    spark: SparkSession,
-    url: str,
-    spec: TableSpec,
-    key_bounds: Sequence[str],
-    properties: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Read a source table over JDBC for a snapshot, with one task per key range; see `key_ranges`."""
-    rows = spark.read.jdbc(
-        url,
-        f"{spec.schema}.{spec.name}",
-        predicates=key_ranges(spec.key, key_bounds),
-        properties={"preferTimestampNTZ": "true", "fetchsize": "10000", **(properties or {})},
-    )
-    return rows.selectExpr(*(f"CAST({field.name} AS {field.type}) AS {field.name}" for field in spec.fields))

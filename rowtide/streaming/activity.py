@@ -8,9 +8,11 @@ from rowtide.functions.times import interval_number, interval_start, millis_betw
 from rowtide.model import FEED, Feed
 from rowtide.operators.records import POSITION, SOURCE_ORDER, claim_timeline, decode_changes
 from rowtide.operators.sequence import in_sequence, previous
+from rowtide.operators.skew import lookup
 from rowtide.sources.scratch import cached
+from rowtide.sources.store import StoredTable
 from rowtide.streaming.job import StreamJob
-from rowtide.streaming.state import DeliveryLedger, UpsertTable, aggregate_table, latest_table
+from rowtide.streaming.state import DeliveryLedger, UpsertTable, aggregate_table
 
 _OP_COUNTS = {"inserts": "INSERT", "updates": "UPDATE", "deletes": "DELETE", "snapshots": "SNAPSHOT"}
 
@@ -117,7 +119,7 @@ class ReversalAlerts(StreamJob):
     """Raises an alert when an approved, paid claim is denied or deleted by its very next change in source order.
 
     A late change can come between two others, so each batch re-examines the claims that it touches, and may withdraw
-    an alert as well as raise one.
+    an alert as well as raise one. A redelivered change only follows itself, which raises nothing.
     """
 
     def __init__(self, spark: SparkSession, output: str, feed: Feed = FEED):
@@ -127,7 +129,7 @@ class ReversalAlerts(StreamJob):
         step = "source_ts timestamp_ntz, reversal string, approved_paid decimal(18,2)"
         alert = "alert string, reversed_at timestamp_ntz, previous_ts timestamp_ntz, paid_at_risk decimal(18,2)"
         self.alerts = UpsertTable(spark, f"{output}/alerts", f"{position}, {alert}", key)
-        self._history = latest_table(spark, f"{output}/history", f"{position}, {step}", key)
+        self._history = StoredTable(spark, f"{output}/history", f"{position}, {step}", compact=True)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         is_paid = "cdc_op <> 'DELETE' AND claim_status = 'APPROVED' AND paid_amount > 0"
@@ -138,8 +140,10 @@ class ReversalAlerts(StreamJob):
             f"IF({is_paid}, paid_amount, NULL) AS approved_paid",
         )
         self._history.append(steps.distinct(), version)
-        touched = self._history.read_appended(version).select("claim_id").distinct()
-        history = self._history.read_keys(touched, version)
+        arrived = self._history.read_appended(version)
+        touched = arrived.select("claim_id").distinct()
+        earlier = lookup(self._history.read(version - 1), {"claim_id": touched}, spread_by="offset_no", how="inner")
+        history = arrived.unionByName(earlier)
         paired = in_sequence(history, ["claim_id"], SOURCE_ORDER, prior=previous("struct(source_ts, approved_paid)"))
         alerts = paired.where("reversal IS NOT NULL AND prior.approved_paid IS NOT NULL").selectExpr(
             "partition_no",

@@ -154,12 +154,12 @@ class WarehouseStream(StreamJob):
     def seed(self, staging: Mapping[TableSpec, DataFrame], conformed: DataFrame) -> None:
         """Start from stored tables, merging into `conformed` what it still lacks from staging."""
         self.staging.seed(staging)
-        if self._totals.exists():
-            return
-        with cached(self._typed(self.staging.tables[CLAIMS].read(0))) as staged:
-            merged = merge_conformed(conformed, self._for_conformed(staged), CLAIMS, utc_now(), self.rules)
-            concurrently(self.spark, lambda: self._winners.seed(staged), lambda: self.conformed.seed(merged))
-        self._publish(summary.totals(live(self.dynamic())), 0)
+        if not self._totals.exists():
+            with cached(self._typed(self.staging.tables[CLAIMS].read(0))) as staged:
+                merged = merge_conformed(conformed, self._for_conformed(staged), CLAIMS, utc_now(), self.rules)
+                concurrently(self.spark, lambda: self._winners.seed(staged), lambda: self.conformed.seed(merged))
+            self._totals.seed(summary.totals(live(self.dynamic())))
+        self._publish_report()
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.staging.apply(batch, version)
@@ -216,9 +216,10 @@ class WarehouseStream(StreamJob):
         self.committed_at["conformed"] = utc_now()
 
     def _update_report(self, winners: DataFrame, version: int) -> None:
-        self._publish(summary.apply_differences(self._totals.read(version - 1), summary.differences(winners)), version)
+        updated = summary.apply_differences(self._totals.read(version - 1), summary.differences(winners))
+        self._totals.replace(updated, version)
+        self._publish_report()
 
-    def _publish(self, totals: DataFrame, version: int) -> None:
-        self._totals.replace(totals, version)
+    def _publish_report(self) -> None:
         if self.report_name:
             publish_view(self.spark, self.report_name, summary.report_query(as_relation(self._totals), self.rules))

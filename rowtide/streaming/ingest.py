@@ -42,7 +42,7 @@ class StagingIngest(StreamJob):
             for spec in feed.tables
         }
         self.dead_letters = dead_letter_table(spark, output)
-        self.batch_counts = StoredTable(spark, f"{output}/batch_counts", BATCH_COUNT_SCHEMA)
+        self.batch_counts = StoredTable(spark, f"{output}/batch_counts", BATCH_COUNT_SCHEMA, compact=True)
         self._ledger = DeliveryLedger.of_records(spark, output)
 
     def seed(self, staging: Mapping[TableSpec, DataFrame]) -> None:

@@ -41,7 +41,7 @@ class CapturePublisher(StreamJob):
         super().__init__(spark, output)
         self.feed = feed
         self.topics = StoredTable(spark, f"{output}/topics", **capture.TOPIC_LAYOUT)
-        self.quarantine = StoredTable(spark, f"{output}/quarantine", capture.QUARANTINE_SCHEMA)
+        self.quarantine = StoredTable(spark, f"{output}/quarantine", capture.QUARANTINE_SCHEMA, compact=True)
         self._row_changes = capture.plain_row_changes if plain_form else capture.row_changes
         self._forward = forward
         self._ledger = DeliveryLedger(spark, output, "log_pos", {})
@@ -73,11 +73,8 @@ class LogArchiver(StreamJob):
         # Ranges keep each folder to few files, yet spread a busy day over many tasks.
         writers = max(batch.rdd.getNumPartitions(), _MIN_WRITERS)
         arranged = records.repartitionByRange(writers, "broker_date", "topic", "partition_no", "offset_no")
-        concurrently(
-            self.spark,
-            lambda: self.archive.append(arranged, version),
-            lambda: self._ledger.record(batch, version),
-        )
+        self.archive.append(arranged, version)
+        self._ledger.record(batch, version)
 
     def read(self) -> DataFrame:
         """The archive. Spark reads an empty folder value as null, which a topic never is."""

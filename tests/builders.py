@@ -2,7 +2,8 @@
 
 import json
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -17,6 +18,9 @@ START = datetime(2024, 10, 15)
 NOW = datetime(2025, 3, 1)
 CLAIMS_TOPIC = "cdc.public.claims"
 
+# Shuffles keep all their partitions and joins are never broadcast, as with large tables.
+AS_IF_LARGE = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _SOURCE_INFO = "struct<schema_name: string, table_name: string, ts_ms: bigint>"
 _TYPES = {
     "string": pa.string(),
@@ -31,6 +35,22 @@ _TYPES = {
 }
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply session settings inside a `with` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _arrow(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     columns = SCHEMAS.get(schema, schema).replace(_SOURCE_INFO, "source_info").replace("`", "").split(", ")
     fields = pa.schema([(name, _TYPES[kind]) for name, kind in map(str.split, columns)])

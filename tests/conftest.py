@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from rowtide.operators.skew import MIN_SLICE_ROWS
+from rowtide.operators.skew import HOT_KEY_ROWS
 from rowtide.session import session_builder
 from tests.awkward import awkward_tables
-from tests.builders import write_tables
+from tests.builders import configured, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -44,6 +44,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), files=3, **awkward_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def output(tmp_path: Path) -> str:
     return str(tmp_path / "output")
@@ -52,6 +57,5 @@ def output(tmp_path: Path) -> str:
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Treat a key of a few rows as hot, so that small tables take the paths meant for skewed ones."""
-    spark.conf.set(MIN_SLICE_ROWS, "3")
-    yield
-    spark.conf.unset(MIN_SLICE_ROWS)
+    with configured(spark, {HOT_KEY_ROWS: "12"}):
+        yield

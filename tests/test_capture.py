@@ -2,17 +2,23 @@
 
 import json
 
-from pyspark.sql import functions as F
+import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrameReader
 
 from rowtide import CLAIMS, FEED, MEMBERS, Feed
 from rowtide.model import names
 from rowtide.operators.capture import row_changes, typed_row_changes
+from rowtide.operators.conformed import DYNAMIC_COLUMNS
 from rowtide.operators.records import decode_changes
 from rowtide.plans import capture
+from rowtide.plans.common import StreamOptions
+from rowtide.plans.conformed import stream_claims_dynamic
+from rowtide.sources.database import read_source_table
 from rowtide.sources.store import StoredTable
-from rowtide.sources.tables import key_ranges, read_sources, read_table
+from rowtide.sources.tables import read_sources, read_table
 from rowtide.streaming.relay import CapturePublisher
-from tests.builders import frame, tuples
+from tests.builders import frame, tuples, write_tables
 from tests.comparison import assert_same_rows
 
 
@@ -62,7 +68,27 @@ def test_consumer_reads_plain_form_as_the_wire_values(spark, awkward_dir, output
     assert_same_rows(consumed.select(columns), typed_row_changes(envelopes, CLAIMS).select(columns))
 
 
-def test_key_ranges_hold_each_key_once(spark):
-    keys = frame(spark, "k string", [("",), ("B",), ("Bz",), ("M",), ("z",)])
-    hits = sum(F.expr(f"int({predicate})") for predicate in key_ranges("k", ["B", "M"]))
-    assert tuples(keys.select(hits)) == [(1,)] * 5
+def test_consumer_follows_the_published_topic_folders(spark, awkward_dir, tmp_path, output):
+    capture.snapshot_publish(spark, awkward_dir, output)
+    published = StreamOptions(source=f"{output}/snapshot_topics", batch_size=7)
+    dynamic = stream_claims_dynamic(spark, write_tables(tmp_path), stream=published)
+    columns = [CLAIMS.key, *DYNAMIC_COLUMNS]
+    assert_same_rows(dynamic.select(columns), read_table(spark, awkward_dir, "claims").select(columns))
+
+
+def test_database_snapshot_reads_each_row_once_in_even_ranges(spark, monkeypatch):
+    """The SQL meant for the source database is answered from an Arrow table instead."""
+    members = frame(spark, "members", [{"member_id": f"O'{number}"} for number in range(20)])
+    sizes = []
+
+    def answer(reader, url, table, predicates=("1 = 1",), properties=None):
+        with duckdb.connect() as connection:
+            connection.register("members", members.toArrow())
+            queries = [f"FROM {table.replace('public.', '')} WHERE {predicate}" for predicate in predicates]
+            parts = [pa.table(connection.sql(query)) for query in queries]
+        sizes[:] = map(len, parts)
+        return spark.createDataFrame(pa.concat_tables(parts))
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", answer)
+    assert_same_rows(read_source_table(spark, "jdbc:unused", MEMBERS, connections=4), members)
+    assert sizes == [5] * 4

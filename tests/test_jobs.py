@@ -1,21 +1,38 @@
-"""Every job that has a SQL statement returns what the statement does."""
+"""Every job runs on every kind of input, and returns what its SQL statement does if it has one."""
 
-import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rowtide.cli import jobs
+from rowtide.operators.skew import HOT_KEY_ROWS
+from tests.builders import AS_IF_LARGE, configured
 from tests.comparison import STATEMENTS, assert_as_stated
 
-JOBS = {name: job for name, job in jobs().items() if name in STATEMENTS or f"{name}_facts" in STATEMENTS}
-BATCH_JOBS = [name for name, job in JOBS.items() if "stream" not in inspect.signature(job).parameters]
+JOBS = jobs()
 
+# The fixture that holds the tables, and the session settings to run on them with.
+INPUTS = {"sample_dir": {}, "awkward_dir": {HOT_KEY_ROWS: "12"}, "empty_dir": AS_IF_LARGE}
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_as_stated(name, JOBS[name](spark, sample_dir), sample_dir)
 
+@pytest.fixture(scope="module", params=INPUTS)
+def outcomes(request, spark):
+    """The selected jobs, run side by side, since one small job leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+
+    def check(name: str) -> None:
+        result = JOBS[name](spark, data_dir)
+        if name in STATEMENTS or f"{name}_facts" in STATEMENTS:
+            assert_as_stated(name, result, data_dir)
+        else:
+            assert bool(result.collect()) == (request.param != "empty_dir")
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [params["name"] for params in selected if params["outcomes"] == request.param]
+    with configured(spark, INPUTS[request.param]), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_dir, tiny_slices, name):
-    assert_as_stated(name, JOBS[name](spark, awkward_dir), awkward_dir)
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job(outcomes, name):
+    outcomes[name].result()

@@ -13,7 +13,7 @@ from rowtide.functions.decoding import plain, wire
 from rowtide.functions.payloads import set_fields
 from rowtide.model import AMOUNT, DATE, INTEGER, STRING, TIMESTAMP, WHOLE_AMOUNT, Field
 from rowtide.operators.payloads import with_fields, with_parsed
-from tests.builders import frame, tuples
+from tests.builders import configured, frame, tuples
 
 DECODINGS = {
     (plain, STRING): {'"a "': "a ", '""': "", "17": "17", "true": "true", '"[1]"': "[1]", "[1]": None, '{"a":1}': None},
@@ -60,11 +60,8 @@ def decoded(spark, texts, data_type, form=plain):
 @pytest.mark.parametrize(("form", "data_type"), DECODINGS)
 def test_decoding(spark, form, data_type, ansi):
     cases = DECODINGS[form, data_type] | {"null": None}
-    spark.conf.set("spark.sql.ansi.enabled", ansi)
-    try:
+    with configured(spark, {"spark.sql.ansi.enabled": ansi}):
         assert dict(zip(cases, decoded(spark, cases, data_type, form))) == cases
-    finally:
-        spark.conf.unset("spark.sql.ansi.enabled")
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)

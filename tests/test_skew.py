@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rowtide.operators import sequence
 from rowtide.operators.latest import top_per_group
 from rowtide.operators.quantiles import percentile, ranked_values
-from rowtide.operators.skew import lookup
-from tests.builders import frame, tuples
+from rowtide.operators.skew import HOT_KEY_ROWS, lookup
+from tests.builders import AS_IF_LARGE, configured, frame, tuples
 from tests.comparison import assert_same_rows
 
 
@@ -23,14 +23,8 @@ def skewed(spark):
 
 @pytest.fixture
 def fixed_partitions(spark):
-    """Shuffles keep all their partitions and joins are never broadcast, as with large tables."""
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with configured(spark, AS_IF_LARGE):
+        yield
 
 
 def largest_task_share(rows, column):
@@ -63,6 +57,15 @@ def test_one_key_of_identical_rows_is_spread_over_tasks(spark, fixed_partitions)
     assert largest_task_share(numbered, "earlier") < 0.35
 
 
+def test_thousands_of_slices_keep_the_plan_small(spark, capsys):
+    rows = spark.range(200_000).selectExpr("1 AS k", "id")
+    with configured(spark, {HOT_KEY_ROWS: "60"}):
+        numbered = sequence.in_sequence(rows, ["k"], ["id"], earlier=sequence.total_before("1"))
+    numbered.explain()
+    assert 14 <= capsys.readouterr().out.count("<= _place") <= 30
+    assert numbered.where("earlier = id").count() == 200_000
+
+
 def test_hot_join_key_is_spread_over_tasks(spark, fixed_partitions):
     rows = spark.range(200_000).selectExpr("id", "IF(id % 10 = 0, id, 7) AS k")
     joined = lookup(rows, {"k": spark.range(200_000).selectExpr("id AS k", "id AS found")}, spread_by="id")

@@ -23,7 +23,16 @@ def test_failed_write_leaves_the_previous_table_readable(spark, output):
         table.replace(spark.range(8).selectExpr("id AS k", "IF(id = 7, raise_error('lost'), id) AS v"))
     assert tuples(StoredTable(spark, output).read()) == [(1, 1)]
     table.replace(table.read().selectExpr("k", "v + 1 AS v"))
-    assert tuples(StoredTable(spark, output).read()) == [(1, 2)]
+    assert tuples(StoredTable(spark, output).read()) == tuples(spark.read.parquet(table.location())) == [(1, 2)]
+
+
+def test_a_running_reader_outlives_several_replacements(spark, output):
+    table = StoredTable(spark, output, SCHEMA)
+    table.replace(frame(spark, SCHEMA, [(1, 0)]))
+    opened = table.read()
+    for value in (1, 2, 3):
+        table.replace(frame(spark, SCHEMA, [(1, value)]))
+    assert tuples(opened) == [(1, 0)]
 
 
 def test_a_version_is_written_once(spark, output):
@@ -32,13 +41,14 @@ def test_a_version_is_written_once(spark, output):
     for version, value in [(1, 10), (2, 20), (2, 99), (1, 99)]:
         table.append(frame(spark, SCHEMA, [(version, value)]), version)
     table.seed(frame(spark, SCHEMA, [(0, 99)]))
-    assert tuples(table.read()) == tuples(spark.read.parquet(table.location())) == [(1, 10), (2, 20)]
+    assert tuples(table.read()) == [(1, 10), (2, 20)]
     assert tuples(table.read(1)) == [(1, 10)]
     assert tuples(table.read_appended(2)) == [(2, 20)]
 
 
 def test_compaction_keeps_sums_and_removes_only_its_own_folders(spark, output, monkeypatch):
     monkeypatch.setattr(store, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(store, "GRACE_SECONDS", 0)
     aggregate_table(spark, output, SCHEMA, ["k"], {"v": "sum"}).seed(frame(spark, SCHEMA, [(0, 100)]))
     (from_earlier_run,) = Path(output).iterdir()
 

@@ -54,7 +54,7 @@ def test_resumes_after_failing_between_two_table_writes(spark, awkward_dir, outp
     def failing_write(table, rows, first, last):
         if last == 2 and table.path.endswith(f"/{FAILING_TABLES[name]}"):
             raise OSError("storage went away")
-        return write(table, rows, first, last)
+        write(table, rows, first, last)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage went away"):
         patch.setattr(StoredTable, "_write", failing_write)
