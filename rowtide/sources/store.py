@@ -11,9 +11,11 @@ A table has one writer at a time, and any number of readers.
 import time
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,8 +33,14 @@ SIZE_RATIO = 4
 # How long a superseded folder stays for readers that are still running.
 GRACE_SECONDS = 6 * 3600
 
-# Increments up to this size on disk may have their keys broadcast.
-SMALL_INCREMENT_BYTES = 32 * 1024 * 1024
+# Beyond this size on disk, it pays to spare a table the shuffle when only some of its keys are wanted.
+LARGE_TABLE_BYTES = 64 * 1024 * 1024
+
+# The most key hashes, of eight bytes each, that are broadcast for that. With more keys, the table is shuffled.
+MAX_BROADCAST_KEYS = 5_000_000
+
+# The most key ranges that are pushed into a scan.
+MAX_KEY_RANGES = 100
 
 
 class _Commit(NamedTuple):
@@ -148,6 +156,9 @@ class StoredTable:
                 version = commit.first - 1
         return chain[::-1]
 
+    def _sizes(self, commits: Sequence[_Commit]) -> list[int]:
+        return [self._folder.size(commit.folder) for commit in commits]
+
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:
             if self._schema is None:
@@ -185,7 +196,7 @@ class StoredTable:
 
     def _compact(self, chain: list[_Commit]) -> None:
         """Rewrite the newest folders as one. A large table is rewritten only once its increments rival it in size."""
-        sizes = [self._folder.size(commit.folder) for commit in chain]
+        sizes = self._sizes(chain)
         start = len(chain) - 2
         while start > 0 and sizes[start - 1] <= SIZE_RATIO * sum(sizes[start:]):
             start -= 1
@@ -196,6 +207,34 @@ class StoredTable:
             self._supersede(rows, chain[start].first, chain[-1].last)
 
 
+def _by_hash(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on a broadcast hash of the columns of `keys`, which has at most `MAX_BROADCAST_KEYS` rows."""
+    hashes = keys.select(F.xxhash64(*keys.columns).alias("_hash"))
+    return rows.join(F.broadcast(hashes), F.xxhash64(*keys.columns) == F.col("_hash"), how)
+
+
+def _narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """A superset of the rows that match `keys`, found without a shuffle.
+
+    For each value of the leading key columns, the range of the last one goes into the scan, which skips files and
+    pages by their statistics.
+    """
+    *leading, last = keys.columns
+
+    def within(name: str, lowest: object, highest: object) -> Column:
+        # Going through text keeps a Python datetime from being read in the local time zone.
+        low, high = (F.lit(str(bound)).cast(keys.schema[name].dataType) for bound in (lowest, highest))
+        return F.col(name).between(low, high)
+
+    spans = keys.groupBy(leading).agg(F.min(last), F.max(last)).take(MAX_KEY_RANGES + 1)
+    if len(spans) <= MAX_KEY_RANGES:
+        wanted = F.lit(False)
+        for *values, lowest, highest in spans:
+            wanted |= reduce(and_, map(within, leading, values, values), within(last, lowest, highest))
+        rows = rows.where(wanted)
+    return _by_hash(rows, keys, "left_semi") if keys.count() <= MAX_BROADCAST_KEYS else rows
+
+
 class KeyedTable(StoredTable):
     """A table with one row per key. Appended rows, at most one per key, are merged in as the table is read.
 
@@ -226,19 +265,25 @@ class KeyedTable(StoredTable):
         chain = self._chain(version)
         if len(chain) < 2:
             return self._visible(self._scan(chain))
-        base_bytes, *increment_bytes = (self._folder.size(commit.folder) for commit in chain)
-        if not sum(increment_bytes) <= SMALL_INCREMENT_BYTES < base_bytes:
-            return self._visible(self._combined(self._scan(chain)))
-        base, increments = self._scan(chain[:1]), self._scan(chain[1:])
-        touched = F.broadcast(increments.select(self.key))
-        contested = base.join(touched, self.key, "left_semi").unionByName(increments)
-        untouched = base.join(touched, self.key, "left_anti")
-        return self._visible(untouched).unionByName(self._visible(self._combined(contested)))
+        base_bytes, *increment_bytes = self._sizes(chain)
+        if base_bytes > max(LARGE_TABLE_BYTES, SIZE_RATIO * sum(increment_bytes)):
+            base, increments = self._scan(chain[:1]), self._scan(chain[1:])
+            if increments.count() <= MAX_BROADCAST_KEYS:
+                touched = increments.select(self.key)
+                contested = self._combined(_by_hash(base, touched, "left_semi").unionByName(increments))
+                return self._visible(_by_hash(base, touched, "left_anti")).unionByName(self._visible(contested))
+        return self._visible(self._combined(self._scan(chain)))
 
     def read_keys(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows that match `keys` on its columns, which are all or some of the key columns."""
+        """The rows that match the distinct `keys` on its columns, which are all or some of the key columns.
+
+        A large table is first narrowed where it lies, so that only likely matches reach the join.
+        """
         chain = self._chain(version)
-        rows = self._scan(chain).join(keys, keys.columns, "left_semi")
+        rows = self._scan(chain)
+        if sum(self._sizes(chain)) > LARGE_TABLE_BYTES:
+            rows = _narrowed(rows, keys)
+        rows = rows.join(keys, keys.columns, "left_semi")
         return self._visible(self._combined(rows) if len(chain) > 1 else rows)
 
     def _combined(self, rows: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Building small input tables. All people, claims and codes in the tests are made up."""
 
+import io
 import json
 import os
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -116,6 +117,13 @@ def staged(op: str | None, minutes: float | None, claim_id: str = "C1", **fields
     return {"id": claim_id, "data": data, "cdc_op": op, "captured_at": at(minutes)}
 
 
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan of `rows`."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The named columns or expressions, by default all columns, in ascending order."""
     chosen = rows.selectExpr(*columns) if columns else rows

@@ -9,21 +9,16 @@ from rowtide.operators.conformed import dynamic_claims, live
 from rowtide.operators.records import claim_timeline
 from rowtide.plans import integrity, reporting
 from rowtide.sources.tables import read_table
-from tests.builders import NOW
+from tests.builders import NOW, plan_text
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explained(rows) -> str:
-        rows.explain("formatted")
-        plan = capsys.readouterr().out
-        assert not re.search("Python|CartesianProduct|NestedLoop", plan)
-        return plan
+def plan_of(rows) -> str:
+    plan = plan_text(rows)
+    assert not re.search("Python|CartesianProduct|NestedLoop", plan)
+    return plan
 
-    return explained
 
-
-def test_changes_are_filtered_at_the_scan_and_parsed_once(spark, sample_dir, plan_of):
+def test_changes_are_filtered_at_the_scan_and_parsed_once(spark, sample_dir):
     changes = claim_timeline(read_table(spark, sample_dir, "topic_records"), "paid_amount")
     plan = plan_of(changes.where("paid_amount > 0 AND cdc_op = 'UPDATE'"))
     assert "EqualTo(topic,cdc.public.claims)" in plan
@@ -31,23 +26,23 @@ def test_changes_are_filtered_at_the_scan_and_parsed_once(spark, sample_dir, pla
     assert "Exchange" not in plan and "msg_key" not in plan
 
 
-def test_old_envelopes_are_skipped_at_the_scan(spark, sample_dir, plan_of):
+def test_old_envelopes_are_skipped_at_the_scan(spark, sample_dir):
     plan = plan_of(capture.row_changes(capture.since(read_table(spark, sample_dir, "change_envelopes"), NOW)))
     assert "GreaterThanOrEqual(source_info.ts_ms," in plan
 
 
-def test_daily_report_aggregates_before_each_of_its_two_shuffles(spark, sample_dir, plan_of):
+def test_daily_report_aggregates_before_each_of_its_two_shuffles(spark, sample_dir):
     claims = live(dynamic_claims(read_table(spark, sample_dir, "staging_claims"), summary.SUMMARY_COLUMNS))
     plan = plan_of(summary.summarize(claims))
     assert len(re.findall(r"Exchange \(\d+\)\s+\+- \w+Aggregate", plan)) == len(re.findall(r"Exchange \(", plan)) == 2
 
 
-def test_offset_audit_reads_no_payloads(spark, sample_dir, plan_of, monkeypatch):
+def test_offset_audit_reads_no_payloads(spark, sample_dir, monkeypatch):
     monkeypatch.setattr("rowtide.operators.sequence.checkpointed", lambda rows: rows)
     plan = plan_of(log_audits.offset_gaps(read_table(spark, sample_dir, "topic_records")))
     assert "ReadSchema: struct<topic:string,partition_no:int,offset_no:bigint>" in plan
 
 
 @pytest.mark.parametrize("job", [reporting.high_cost_members, integrity.claim_audit_sample])
-def test_top_rows_are_limited_before_the_shuffle(spark, sample_dir, plan_of, job):
+def test_top_rows_are_limited_before_the_shuffle(spark, sample_dir, job):
     assert re.search(r"Exchange \(\d+\)[\s:]+\+- WindowGroupLimit", plan_of(job(spark, sample_dir)))

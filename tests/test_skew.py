@@ -9,7 +9,7 @@ from rowtide.operators import sequence
 from rowtide.operators.latest import top_per_group
 from rowtide.operators.quantiles import percentile, ranked_values
 from rowtide.operators.skew import HOT_KEY_ROWS, lookup
-from tests.builders import AS_IF_LARGE, configured, frame, tuples
+from tests.builders import AS_IF_LARGE, configured, frame, plan_text, tuples
 from tests.comparison import assert_same_rows
 
 
@@ -57,12 +57,11 @@ def test_one_key_of_identical_rows_is_spread_over_tasks(spark, fixed_partitions)
     assert largest_task_share(numbered, "earlier") < 0.35
 
 
-def test_thousands_of_slices_keep_the_plan_small(spark, capsys):
+def test_thousands_of_slices_keep_the_plan_small(spark):
     rows = spark.range(200_000).selectExpr("1 AS k", "id")
     with configured(spark, {HOT_KEY_ROWS: "60"}):
         numbered = sequence.in_sequence(rows, ["k"], ["id"], earlier=sequence.total_before("1"))
-    numbered.explain()
-    assert 14 <= capsys.readouterr().out.count("<= _place") <= 30
+    assert 14 <= plan_text(numbered).count("<= _place") <= 30
     assert numbered.where("earlier = id").count() == 200_000
 
 

@@ -11,7 +11,7 @@ from rowtide.sources import store
 from rowtide.sources.scratch import new_folder, shared_dir
 from rowtide.sources.store import StoredTable
 from rowtide.streaming.state import DeliveryLedger, UpsertTable, aggregate_table, latest_table
-from tests.builders import frame, tuples
+from tests.builders import frame, plan_text, tuples
 
 SCHEMA = "k bigint, v bigint"
 
@@ -73,13 +73,20 @@ def test_compacting_increments_spares_a_large_base_and_keeps_removals(spark, out
     assert base_files < set(table.read().inputFiles())
 
 
-def test_small_increments_are_merged_without_shuffling_the_base(spark, output, monkeypatch):
-    monkeypatch.setattr(store, "SMALL_INCREMENT_BYTES", 20_000)
+@pytest.mark.parametrize("broadcast_limit", [3, 2])
+def test_large_table_is_spared_the_shuffle_up_to_the_broadcast_limit(spark, output, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(store, "LARGE_TABLE_BYTES", 20_000)
+    monkeypatch.setattr(store, "MAX_BROADCAST_KEYS", broadcast_limit)
     table = latest_table(spark, output, SCHEMA, ["k"], order=["v"])
     table.seed(spark.range(20_000).selectExpr("id AS k", "id AS v"))
     table.append(frame(spark, SCHEMA, [(-1, 0), (1, 7), (2, 0)]), 1)
-    assert tuples(table.read().where("k < 3")) == [(-1, 0), (0, 0), (1, 7), (2, 2)]
-    assert table.read().count() == 20_001
+
+    everything, some = table.read(), table.read_keys(frame(spark, "k bigint", [(-5,), (1,), (3,)]))
+    assert tuples(everything.where("k < 3")) == [(-1, 0), (0, 0), (1, 7), (2, 2)]
+    assert everything.count() == 20_001
+    assert tuples(some) == [(1, 7), (3, 3)]
+    assert "GreaterThanOrEqual(k,-5), LessThanOrEqual(k,3)" in plan_text(some)
+    assert ("xxhash64" in plan_text(everything)) == ("xxhash64" in plan_text(some)) == (broadcast_limit == 3)
 
 
 def test_ledger_recognizes_positions_across_blocks_and_signs(spark, output):

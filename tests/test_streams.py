@@ -49,6 +49,8 @@ def apply_each(spark, job, *batches, first_version=1):
 @pytest.mark.parametrize("name", FAILING_TABLES)
 def test_resumes_after_failing_between_two_table_writes(spark, awkward_dir, output, tiny_slices, monkeypatch, name):
     job, one_file_at_a_time = STREAM_JOBS[name], StreamOptions(batch_size=1)
+    monkeypatch.setattr("rowtide.sources.store.LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr("rowtide.sources.store.MAX_FOLDERS", 2)
     write = StoredTable._write
 
     def failing_write(table, rows, first, last):
