@@ -7,9 +7,9 @@ from rowtide.functions.measures import TOTAL
 from rowtide.functions.sql import is_in, struct
 from rowtide.functions.times import millis_between, month_start
 from rowtide.model import MEMBERS, PROVIDERS, TableSpec
-from rowtide.operators.latest import earliest_per_key, latest_per_key
 from rowtide.operators.quantiles import percentile, ranked_values
 from rowtide.operators.records import ARRIVAL_ORDER, SOURCE_ORDER, claim_timeline, table_changes
+from rowtide.operators.rows import earliest_per_key, latest_per_key
 from rowtide.operators.sequence import as_of_join, in_sequence, min_before, previous
 
 DECIDED = is_in("claim_status", ["APPROVED", "DENIED"])

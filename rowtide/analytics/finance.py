@@ -9,8 +9,8 @@ from rowtide.functions.measures import TOTAL, money_total, ratio
 from rowtide.functions.sql import literal
 from rowtide.functions.times import calendar_months, month_start
 from rowtide.operators.conformed import live
-from rowtide.operators.latest import top_per_group
 from rowtide.operators.records import SOURCE_ORDER, claim_timeline
+from rowtide.operators.rows import top_per_group
 from rowtide.operators.sequence import in_sequence, previous
 
 

@@ -1,16 +1,12 @@
-"""Payment integrity: broken links, double submissions, audit samples and unusual billing."""
+"""Payment integrity: broken links, double submissions and audit samples."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.sql import labels, literal, struct
-from rowtide.model import CLAIMS
 from rowtide.operators.conformed import live
-from rowtide.operators.latest import top_per_group
-from rowtide.operators.records import SOURCE_ORDER, table_changes
-from rowtide.operators.sequence import in_sequence, total_before
+from rowtide.operators.rows import top_per_group
 from rowtide.operators.skew import lookup
-from rowtide.sources.scratch import checkpointed
 
 _FINDINGS = {
     "unknown_member": "member IS NULL",
@@ -20,8 +16,6 @@ _FINDINGS = {
     "discharge_before_service": "discharge_date < service_date",
 }
 
-_SIGNALS = ("price", "code_mix", "edits")
-
 
 def link_findings(conformed: DataFrame, members: DataFrame, providers: DataFrame) -> DataFrame:
     """One row per live claim and finding: the checks that foreign keys and date constraints would have made."""
@@ -78,98 +72,3 @@ def audit_sample(conformed: DataFrame, per_stratum: int, seed: str) -> DataFrame
         "stratum_claims",
         f"stratum_claims / least(stratum_claims, {per_stratum}) AS weight",
     )
-
-
-def billing_anomalies(conformed: DataFrame, providers: DataFrame, records: DataFrame) -> DataFrame:
-    """Rank active providers by how far they lie above their specialty in price, rarity of codes and edits per claim.
-
-    Each signal becomes a z-score that allows both for the spread between providers and for the noise of a small
-    sample, so neither a provider with two claims nor one with a million stands out by size alone. `anomaly_score` is
-    the length of the vector of positive z-scores, and `main_signal` names the largest.
-    """
-    specialties = providers.select("provider_npi", "specialty")
-    signals = checkpointed(
-        _billing_signals(conformed, specialties)
-        .unionByName(_edit_signal(records).join(specialties, "provider_npi"))
-        .selectExpr("*", "struct(specialty, signal) AS peers")
-    )
-    norms = signals.groupBy("peers").agg(
-        F.expr("avg(mean) AS usual"),
-        F.expr("coalesce(try_divide(sum(squares), sum(claims - 1)), 0) AS within"),
-        F.expr("var_pop(mean) AS spread"),
-        F.expr("avg(1 / claims) AS noise"),
-    )
-    variance = "greatest(spread - within * noise, 0) + within / claims"
-    z_scores = [f"{signal}_z" for signal in _SIGNALS]
-    strongest = f"array_max(array({', '.join(f'struct({s}_z AS z, {literal(s)} AS name)' for s in _SIGNALS)}))"
-    scored = (
-        lookup(signals, {"peers": norms}, spread_by="provider_npi")
-        .selectExpr("*", f"IF({variance} > 1e-12, (mean - usual) / sqrt({variance}), 0) AS z")
-        .groupBy("provider_npi", "specialty")
-        .agg(
-            F.expr("sum(IF(signal = 'price', claims, 0)) AS billed_claims"),
-            F.expr("sum(IF(signal = 'edits', claims, 0)) AS logged_claims"),
-            *(F.expr(f"round(sum(IF(signal = '{signal}', z, 0)), 6) AS {signal}_z") for signal in _SIGNALS),
-        )
-        .selectExpr(
-            "*",
-            f"sqrt({' + '.join(f'pow(greatest({z}, 0), 2)' for z in z_scores)}) AS anomaly_score",
-            f"IF(anomaly_score > 0, {strongest}.name, NULL) AS main_signal",
-            "-anomaly_score AS descending",
-        )
-    )
-    ranked = in_sequence(scored, [], ["descending", "provider_npi"], ahead=total_before("1"))
-    return ranked.selectExpr("* EXCEPT (descending, ahead)", "ahead + 1 AS anomaly_rank")
-
-
-def _billing_signals(conformed: DataFrame, specialties: DataFrame) -> DataFrame:
-    """Per provider, the `mean` and the summed squared deviations (`squares`) of two figures over its `claims`.
-
-    'price' is the logarithm of the billed amount less the usual one for the code in the specialty, and 'code_mix' is
-    how surprising the code is there. Each provider has one vote in both norms, so a large one cannot set them.
-    """
-    cells = checkpointed(
-        live(conformed)
-        .where("billed_amount > 0")
-        .groupBy("provider_npi", "procedure_code")
-        .agg(
-            F.expr("count(*) AS claims"),
-            F.expr("avg(ln(billed_amount)) AS price"),
-            F.expr("var_pop(ln(billed_amount)) AS scatter"),
-        )
-        .join(specialties, "provider_npi")
-        .selectExpr("*", "claims / sum(claims) OVER (PARTITION BY provider_npi) AS vote")
-        .selectExpr("*", "struct(specialty, procedure_code) AS code")
-    )
-    norms = cells.groupBy("code").agg(F.expr("avg(price) AS usual_price"), F.expr("sum(vote) AS votes"))
-    figures = """inline(array(
-        struct('price' AS signal, price - usual_price AS figure, scatter AS variance),
-        struct('code_mix' AS signal, -ln(votes) AS figure, 0D AS variance)))"""
-    return (
-        lookup(cells, {"code": norms}, spread_by="provider_npi")
-        .selectExpr("provider_npi", "specialty", "claims AS weight", figures)
-        .groupBy("provider_npi", "specialty", "signal")
-        .agg(
-            F.expr("sum(weight) AS claims"),
-            F.expr("sum(weight * figure) / sum(weight) AS mean"),
-            F.expr("sum(weight * (variance + figure * figure)) AS raw_squares"),
-        )
-        .selectExpr("* EXCEPT (raw_squares)", "raw_squares - claims * mean * mean AS squares")
-    )
-
-
-def _edit_signal(records: DataFrame) -> DataFrame:
-    """The same for updates and deletes per claim, on a log scale so that one claim in a loop does not decide."""
-    provider = f"max_by(provider_npi, {struct(SOURCE_ORDER)}) FILTER (WHERE provider_npi IS NOT NULL)"
-    return (
-        table_changes(records, CLAIMS, CLAIMS.pick("provider_npi"))
-        .distinct()
-        .groupBy("id")
-        .agg(
-            F.expr(f"{provider} AS provider_npi"),
-            F.expr("log1p(count_if(cdc_op IN ('UPDATE', 'DELETE'))) AS edits"),
-        )
-        .groupBy("provider_npi")
-        .agg(F.expr("count(*) AS claims"), F.expr("avg(edits) AS mean"), F.expr("var_pop(edits) * count(*) AS squares"))
-        .selectExpr("*", "'edits' AS signal")
-    )

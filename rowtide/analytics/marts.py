@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.measures import TOTAL, money_total, ratio
+from rowtide.functions.measures import TOTAL, distinct_sketch, money_total, ratio
 from rowtide.functions.times import completed_years, month_start
 from rowtide.model import AMOUNT
 from rowtide.operators.conformed import live
-from rowtide.operators.log_audits import SKETCH_BITS
 from rowtide.operators.quantiles import percentile, ranked_values
 from rowtide.operators.sequence import in_sequence, total_before, total_of_others
 from rowtide.operators.skew import lookup
@@ -123,7 +122,7 @@ def member_estimates(conformed: DataFrame) -> DataFrame:
         live(conformed)
         .where("member_id IS NOT NULL")
         .groupBy("plan_id", F.expr(f"{month_start('service_date')} AS service_month"))
-        .agg(F.expr("count(*) AS claims"), F.expr(f"hll_sketch_agg(xxhash64(member_id), {SKETCH_BITS}) AS members"))
+        .agg(F.expr("count(*) AS claims"), F.expr(f"{distinct_sketch('member_id')} AS members"))
         .cube("plan_id", "service_month")
         .agg(
             F.expr("array('plan_month', 'plan', 'month', 'all')[int(grouping_id())] AS grain"),

@@ -1,4 +1,4 @@
-"""Money totals and ratios shared by the reports."""
+"""Money totals, ratios and sketches shared by the reports."""
 
 TOTAL = "decimal(38,2)"
 
@@ -8,6 +8,14 @@ def money_total(amount: str, where: str = "true") -> str:
     return f"CAST(coalesce(sum({amount}) FILTER (WHERE {where}), 0) AS {TOTAL})"
 
 
+def distinct_sketch(value: str) -> str:
+    """Aggregate: a HyperLogLog sketch of a non-null `value`, with a standard error of 0.8%.
+
+    Values are hashed first, because the sketch itself would ignore empty strings.
+    """
+    return f"hll_sketch_agg(xxhash64({value}), 14)"
+
+
 def ratio(part: str, whole: str) -> str:
     """`part` divided by `whole` as a double, null if `whole` is 0."""
     return f"try_divide(double({part}), double({whole}))"

@@ -28,9 +28,9 @@ from rowtide.model import (
     TableSpec,
     names,
 )
-from rowtide.operators.latest import latest_per_key, union_all
 from rowtide.operators.payloads import PARSED, typed_columns, unreadable_text, with_parsed
 from rowtide.operators.records import row_key
+from rowtide.operators.rows import latest_per_key, union_all
 from rowtide.sources.tables import ENVELOPE_SCHEMA, LOG_SCHEMA
 
 PUBLISHED_SCHEMA = f"{LOG_SCHEMA}, log_pos bigint, id string"

@@ -20,28 +20,28 @@ _RESERVED = ("id", "data", "cdc_op", "captured_at", "source_ts", "ingested_at",
 def field_inventory(records: DataFrame, feed: Feed = FEED) -> DataFrame:
     """Every top-level field and JSON type in each table's changes: how often, for how many ids, and when.
 
-    An id's changes mostly share one shape, so they are counted per shape before being split into fields.
+    An id's changes share few shapes, so they are counted per shape first. The shapes of one id then meet in one task
+    and are split into fields there, and no shuffle carries a row per id and field.
     """
     shape = f"to_json(transform_values({all_fields('payload')}, (name, value) -> {json_type('value')}))"
-    shapes = (
-        decode_changes(records, feed)
-        .selectExpr("table_name", "id", *ARRIVAL_ORDER, "source_ts", f"{shape} AS shape")
-        .distinct()
-        .groupBy("table_name", "id", "shape")
-        .agg(F.expr("count(*) AS changes"), F.expr("min(source_ts) AS earliest"), F.expr("max(source_ts) AS latest"))
+    changes = decode_changes(records, feed).selectExpr(
+        "table_name", "id", *ARRIVAL_ORDER, "source_ts", f"{shape} AS shape"
+    )
+    shapes = changes.distinct().groupBy("table_name", "id", "shape").agg(
+        F.expr("count(*) AS changes"), F.expr("min(source_ts) AS first_seen"), F.expr("max(source_ts) AS last_seen")
+    )
+    total, first, last = map(
+        F.expr, ["sum(changes) AS changes", "min(first_seen) AS first_seen", "max(last_seen) AS last_seen"]
     )
     declared = choose("table_name", {spec.name: is_in("field_name", names(spec.fields)) for spec in feed.tables})
-    fields = "explode(from_json(shape, 'map<string, string>')) AS (field_name, json_type)"
     return (
-        shapes.selectExpr("* EXCEPT (shape)", fields)
+        shapes.repartition("table_name", "id")
+        .selectExpr("* EXCEPT (shape)", "explode(from_json(shape, 'map<string, string>')) AS (field_name, json_type)")
         .where(f"NOT {is_in('field_name', names(METADATA_FIELDS))}")
+        .groupBy("table_name", "id", "field_name", "json_type")
+        .agg(total, first, last)
         .groupBy("table_name", "field_name", "json_type")
-        .agg(
-            F.expr("sum(changes) AS changes"),
-            F.expr("count(DISTINCT id) AS ids"),
-            F.expr("min(earliest) AS first_seen"),
-            F.expr("max(latest) AS last_seen"),
-        )
+        .agg(total, F.expr("count(*) AS ids"), first, last)
         .selectExpr("*", f"{declared} AS declared")
     )
 

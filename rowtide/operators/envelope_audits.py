@@ -8,8 +8,8 @@ from rowtide.functions.payloads import field_names
 from rowtide.functions.sql import labels, literal
 from rowtide.model import FEED, UPDATED_AT, Feed, TableSpec
 from rowtide.operators.capture import row_changes
-from rowtide.operators.latest import union_all
 from rowtide.operators.payloads import typed, with_parsed
+from rowtide.operators.rows import union_all
 from rowtide.operators.sequence import in_sequence, previous
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.latest import union_all
+from rowtide.operators.rows import union_all
 from rowtide.operators.skew import Salting, lookup
 from rowtide.sources.scratch import cached, checkpointed, written
 

@@ -1,46 +1,24 @@
-"""Checks on the health of the message log: completeness, order, latency and load."""
-
-import math
-from collections.abc import Iterable, Sequence
+"""Checks that the message log is complete, properly keyed and in order."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.payloads import utf8_text
-from rowtide.functions.sql import choose, is_in, literal, struct
-from rowtide.functions.times import interval_number, millis_between
-from rowtide.model import FEED, Feed, TableSpec
-from rowtide.operators.latest import earliest_per_key, union_all
+from rowtide.functions.sql import is_in
+from rowtide.functions.times import millis_between
+from rowtide.model import FEED, Feed
 from rowtide.operators.payloads import with_parsed
-from rowtide.operators.quantiles import percentile, ranked_values
-from rowtide.operators.records import ARRIVAL_ORDER, POSITION, SOURCE_ORDER, classify, decode_changes, row_key
-from rowtide.operators.sequence import following, in_sequence, max_before, previous, total_before
-
-# How long after the source commit a change should have reached each stage.
-LATENCY_TARGETS_MS = {"topic": 1_000, "staging": 11_000, "conformed": 360_000}
-
-# 2^14 registers give distinct counts a standard error of 0.8%.
-SKETCH_BITS = 14
-_SKETCH_SHARDS = 64
-
-
-def batch_counts(records: DataFrame, batch_size: int, feed: Feed = FEED) -> DataFrame:
-    """Cut the deliveries, in arrival order, into batches of `batch_size` and count each kind per batch and topic."""
-    deliveries = classify(records, feed).selectExpr(
-        "broker_ts", *POSITION, "kind", "kind = 'change' AND cdc_op = 'DELETE' AS is_delete"
-    )
-    return (
-        in_sequence(deliveries, [], ["broker_ts", *POSITION], earlier=total_before("1"))
-        .groupBy(F.expr(f"earlier DIV {batch_size} AS batch_no"), "topic")
-        .agg(
-            F.expr("count(*) AS records"),
-            F.expr("count_if(kind = 'change') AS changes"),
-            F.expr("count_if(kind = 'tombstone') AS tombstones"),
-            F.expr("count_if(kind = 'broken') AS broken"),
-            F.expr("count_if(is_delete) AS deletes"),
-        )
-        .selectExpr("*", "sum(records) OVER (PARTITION BY batch_no) AS batch_records")
-    )
+from rowtide.operators.records import (
+    ARRIVAL_ORDER,
+    POSITION,
+    SOURCE_ORDER,
+    classify,
+    decode_changes,
+    row_key,
+    timed_changes,
+)
+from rowtide.operators.rows import earliest_per_key
+from rowtide.operators.sequence import following, in_sequence, max_before, previous
 
 
 def offset_gaps(records: DataFrame) -> DataFrame:
@@ -136,8 +114,7 @@ def late_changes(records: DataFrame, feed: Feed = FEED) -> DataFrame:
 
 def impossible_sequences(records: DataFrame, feed: Feed = FEED) -> DataFrame:
     """Changes that cannot follow the one before them in source order. Resends of one change count once."""
-    changes = decode_changes(records, feed).where("source_ts IS NOT NULL")
-    sends = changes.selectExpr("topic", "id", "cdc_op", *SOURCE_ORDER)
+    sends = timed_changes(records, feed).selectExpr("topic", "id", "cdc_op", *SOURCE_ORDER)
     first_sends = earliest_per_key(sends, ["topic", "id", "cdc_op", "source_ts"], ARRIVAL_ORDER)
     anomaly = """CASE
         WHEN prior.cdc_op <> 'DELETE' THEN IF(cdc_op = 'INSERT', 'insert_on_live', NULL)
@@ -156,97 +133,3 @@ def impossible_sequences(records: DataFrame, feed: Feed = FEED) -> DataFrame:
         )
         .where("anomaly IS NOT NULL")
     )
-
-
-def stage_latencies(
-    records: DataFrame, staging_tables: Iterable[DataFrame], conformed: DataFrame, feed: Feed = FEED
-) -> DataFrame:
-    """Per stage and day of the source commit: exact percentiles of the lag, and how many changes met the target."""
-
-    def lags(rows: DataFrame, stage: str, start: str, end: str) -> DataFrame:
-        return rows.where(f"{start} IS NOT NULL AND {end} IS NOT NULL").selectExpr(
-            f"'{stage}' AS stage", f"date({start}) AS source_date", f"{millis_between(start, end)} AS lag_ms"
-        )
-
-    changes = decode_changes(records, feed).selectExpr(*POSITION, "source_ts", "broker_ts").distinct()
-    stages = [
-        lags(changes, "topic", "source_ts", "broker_ts"),
-        *(lags(staging, "staging", "captured_at", "updated_at") for staging in staging_tables),
-        lags(conformed, "conformed", "source_ts", "ingested_at"),
-    ]
-    target = choose("stage", {stage: literal(millis) for stage, millis in LATENCY_TARGETS_MS.items()})
-    return (
-        ranked_values(union_all(stages), ["stage", "source_date"], "lag_ms")
-        .groupBy("stage", "source_date")
-        .agg(
-            F.expr("sum(frequency) AS measured"),
-            F.expr(f"sum(IF(lag_ms < {target}, frequency, 0)) AS within_target"),
-            F.expr(f"{percentile('lag_ms', 50)} AS p50_ms"),
-            F.expr(f"{percentile('lag_ms', 95)} AS p95_ms"),
-            F.expr("max(lag_ms) AS max_ms"),
-        )
-    )
-
-
-def missed_by_polling(records: DataFrame, poll_seconds: int, feed: Feed = FEED) -> DataFrame:
-    """Per table and day, the changes that polling would miss: deletes, and versions overwritten between two polls."""
-    changes = decode_changes(records, feed).where("source_ts IS NOT NULL AND cdc_op <> 'SNAPSHOT'")
-    poll = interval_number("source_ts", poll_seconds)
-    intervals = (
-        changes.selectExpr("table_name", "id", *SOURCE_ORDER, "cdc_op = 'DELETE' AS is_delete")
-        .distinct()
-        .groupBy("table_name", "id", F.expr("date(source_ts) AS source_date"), F.expr(poll))
-        .agg(
-            F.expr("count(*) AS changes"),
-            F.expr("count_if(is_delete) AS deletes"),
-            F.expr(f"int(NOT max_by(is_delete, {struct(SOURCE_ORDER)})) AS visible"),
-        )
-    )
-    return intervals.groupBy("table_name", "source_date").agg(
-        F.expr("sum(changes) AS changes"),
-        F.expr("sum(deletes) AS deletes"),
-        F.expr("sum(changes - deletes - visible) AS overwritten"),
-        F.expr("sum(visible) AS visible"),
-        F.expr("sum(changes - visible) / sum(changes) AS missed_share"),
-    )
-
-
-def changed_key_estimates(records: DataFrame, spans: Sequence[int] = (1, 7, 30), feed: Feed = FEED) -> DataFrame:
-    """Per table and day, the estimated number of distinct ids changed in the trailing `spans` of days.
-
-    Each day gets one HyperLogLog sketch, and a span is the union of its days' sketches.
-    """
-    days = (
-        decode_changes(records, feed)
-        .where("source_ts IS NOT NULL")
-        .groupBy("table_name", F.expr("date(source_ts) AS source_date"))
-        .agg(F.expr(f"hll_sketch_agg(xxhash64(id), {SKETCH_BITS}) AS ids"))
-    )
-    by_day = "PARTITION BY table_name ORDER BY unix_date(source_date)"
-    estimates = [
-        f"hll_sketch_estimate(hll_union_agg(ids) OVER ({by_day} RANGE {span - 1} PRECEDING)) AS ids_{span}d"
-        for span in spans
-    ]
-    return days.selectExpr("table_name", "source_date", *estimates)
-
-
-def frequent_values(records: DataFrame, spec: TableSpec, columns: Sequence[str], share: float = 0.01) -> DataFrame:
-    """The values of string `columns` that occur in at least `share` of a table's changes, redeliveries included.
-
-    One pass fills frequent-items sketches for a fixed number of shards, and only sketches are shuffled. The shards'
-    leading values are then added up. Sketches and lists are sized so that a count is off by less than a tenth of the
-    share, and no value under half the share is reported.
-    """
-    listed = math.ceil(20 / share)
-    tops = ", ".join(f"{literal(column)}, approx_top_k({column}, {listed}, {4 * listed})" for column in columns)
-    return (
-        decode_changes(records, FEED.only(spec), spec.pick(*columns))
-        .groupBy(F.expr(f"pmod(shiftright(offset_no, 20), {_SKETCH_SHARDS})"))
-        .agg(F.expr("count(*) AS changes"), F.expr(f"map({tops}) AS tops"))
-        .selectExpr("changes", "explode(tops) AS (field_name, top)")
-        .selectExpr("changes", "field_name", "posexplode_outer(top) AS (place, entry)")
-        .groupBy("field_name", F.expr("entry.item AS field_value"))
-        .agg(F.expr("sum(entry.count) AS changes_estimate"), F.expr("sum(IF(place > 0, 0, changes)) AS changes"))
-        .selectExpr("* EXCEPT (changes)", "sum(changes) OVER (PARTITION BY field_name) AS total_changes")
-        .where(f"field_value IS NOT NULL AND changes_estimate >= {0.75 * share} * total_changes")
-    )

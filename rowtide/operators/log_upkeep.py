@@ -9,9 +9,9 @@ from rowtide.functions.payloads import field_count, is_tombstone, json_type, par
 from rowtide.functions.routing import staging_name, topic_table
 from rowtide.functions.sql import choose
 from rowtide.model import FEED, VARIANT, Feed, Field
-from rowtide.operators.latest import latest_per_key
 from rowtide.operators.payloads import with_parsed
 from rowtide.operators.records import POSITION, decode_changes, row_key
+from rowtide.operators.rows import latest_per_key
 from rowtide.operators.staging import stamped_payload
 
 

@@ -17,8 +17,8 @@ from rowtide.functions.routing import op_name, staging_name, topic_table
 from rowtide.functions.sql import choose, is_in, literal, struct
 from rowtide.functions.times import from_epoch_millis
 from rowtide.model import CLAIMS, DELETED_MARK, FEED, OP_CODE, SOURCE_MILLIS, Feed, Field, TableSpec, names
-from rowtide.operators.latest import latest_per_key
 from rowtide.operators.payloads import PARSED, typed, typed_columns, with_parsed
+from rowtide.operators.rows import latest_per_key
 
 POSITION = ("topic", "partition_no", "offset_no")
 ARRIVAL_ORDER = ("offset_no", "partition_no")
@@ -94,6 +94,12 @@ def decode_changes(records: DataFrame, feed: Feed = FEED, fields: Sequence[Field
     return _decoded(records.where(is_in("topic", feed.topics)), feed, fields).where("id IS NOT NULL").drop(PARSED)
 
 
+def timed_changes(records: DataFrame, feed: Feed = FEED) -> DataFrame:
+    """The changes of all tables that have a source time, without their payloads."""
+    changes = decode_changes(records, feed).where("source_ts IS NOT NULL")
+    return changes.selectExpr(*POSITION, "table_name", "id", "cdc_op", "source_ts", "broker_ts")
+
+
 def table_changes(records: DataFrame, spec: TableSpec, fields: Sequence[Field], feed: Feed = FEED) -> DataFrame:
     """One table's changes, narrowed to `id`, `cdc_op`, `SOURCE_ORDER` and `fields`."""
     return decode_changes(records, feed.only(spec), fields).selectExpr("id", "cdc_op", *SOURCE_ORDER, *names(fields))

@@ -1,4 +1,4 @@
-"""Picking one row, or the first few, from each group."""
+"""Picking one row, or the first few, from each group, and stacking tables."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from rowtide.functions.payloads import field_names
 from rowtide.functions.sql import is_in, literal
 from rowtide.model import FEED, Feed, Field, TableSpec, names
-from rowtide.operators.latest import earliest_per_key
 from rowtide.operators.payloads import PARSED, typed_columns, unreadable_text, with_parsed
+from rowtide.operators.rows import earliest_per_key
 
 
 def _violation(field: Field) -> str:

@@ -13,9 +13,9 @@ from rowtide.functions.payloads import set_fields
 from rowtide.functions.sql import literal
 from rowtide.functions.times import as_utc
 from rowtide.model import OP_CODE, Field, TableSpec, names
-from rowtide.operators.latest import latest_per_key
 from rowtide.operators.payloads import typed_columns, with_fields, with_parsed
 from rowtide.operators.records import ARRIVAL_ORDER, SOURCE_ORDER
+from rowtide.operators.rows import latest_per_key
 from rowtide.operators.sequence import in_sequence, previous
 from rowtide.sources.tables import STAGING_SCHEMA
 

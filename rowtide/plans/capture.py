@@ -10,8 +10,8 @@ from rowtide.functions.payloads import field_count
 from rowtide.functions.times import utc_now
 from rowtide.model import CLAIMS, FEED, METADATA_FIELDS, UPDATED_AT, Feed
 from rowtide.operators import capture, envelope_audits
-from rowtide.operators.latest import union_all
 from rowtide.operators.payloads import with_fields
+from rowtide.operators.rows import union_all
 from rowtide.plans.common import DRAIN, EXPORTED_AT, StreamOptions, save
 from rowtide.sources.database import read_source_table
 from rowtide.sources.scratch import new_folder

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.analytics import integrity, networks
+from rowtide.analytics import anomalies, integrity, networks
 from rowtide.plans.common import DRAIN, StreamOptions
 from rowtide.sources.scratch import new_folder
 from rowtide.sources.tables import read_table
@@ -37,7 +37,7 @@ def claim_audit_sample(spark: SparkSession, data_dir: str, per_stratum: int = 50
 def billing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers ranked by how far their prices, code mix and edits stray from their specialty's."""
     tables = (read_table(spark, data_dir, name) for name in ("conformed_claims", "providers", "topic_records"))
-    return integrity.billing_anomalies(*tables)
+    return anomalies.billing_anomalies(*tables)
 
 
 def claim_replacement_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.model import CLAIMS
-from rowtide.operators import log_audits, reconcile
+from rowtide.operators import log_audits, log_metrics, reconcile
 from rowtide.operators.conformed import dynamic_claims
-from rowtide.operators.latest import union_all
+from rowtide.operators.rows import union_all
 from rowtide.plans.common import DRAIN, StreamOptions, save
 from rowtide.sources.scratch import new_folder
 from rowtide.sources.tables import read_sources, read_staging, read_table
@@ -53,7 +53,7 @@ def tombstone_pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_record_counts(spark: SparkSession, data_dir: str, batch_size: int = 500) -> DataFrame:
     """Account for a consumer's batches: the changes, tombstones and broken records of each topic in each."""
-    return log_audits.batch_counts(read_table(spark, data_dir, "topic_records"), batch_size)
+    return log_metrics.batch_counts(read_table(spark, data_dir, "topic_records"), batch_size)
 
 
 def partition_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,23 +74,23 @@ def op_sequence_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long changes took each day from source commit to topic, staging and conformed, against the targets."""
     records, conformed = read_table(spark, data_dir, "topic_records"), read_table(spark, data_dir, "conformed_claims")
-    return log_audits.stage_latencies(records, read_staging(spark, data_dir).values(), conformed)
+    return log_metrics.stage_latencies(records, read_staging(spark, data_dir).values(), conformed)
 
 
 def polling_blind_spots(spark: SparkSession, data_dir: str, poll_seconds: int = 300) -> DataFrame:
     """The share of changes that polling the source, instead of following its log, would never see."""
-    return log_audits.missed_by_polling(read_table(spark, data_dir, "topic_records"), poll_seconds)
+    return log_metrics.missed_by_polling(read_table(spark, data_dir, "topic_records"), poll_seconds)
 
 
 def approx_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct rows changed per day, trailing week and trailing 30 days, for sizing merges."""
-    return log_audits.changed_key_estimates(read_table(spark, data_dir, "topic_records"))
+    return log_metrics.changed_key_estimates(read_table(spark, data_dir, "topic_records"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """The claims, members and providers that dominate the claim feed, and so skew its merges and joins."""
     records = read_table(spark, data_dir, "topic_records")
-    return log_audits.frequent_values(records, CLAIMS, ["claim_id", "member_id", "provider_npi"], share)
+    return log_metrics.frequent_values(records, CLAIMS, ["claim_id", "member_id", "provider_npi"], share)
 
 
 def stream_change_rate(

@@ -9,7 +9,7 @@ from rowtide.concurrency import concurrently
 from rowtide.functions.sql import literal
 from rowtide.model import AMOUNT, CLAIMS, PROVIDERS, TableSpec
 from rowtide.operators import source_writes
-from rowtide.operators.latest import union_all
+from rowtide.operators.rows import union_all
 from rowtide.plans.common import RUN_TIME, output_table, save
 from rowtide.sources.scratch import checkpointed, new_folder
 from rowtide.sources.tables import read_sources, read_table

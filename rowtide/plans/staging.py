@@ -11,9 +11,9 @@ from rowtide.functions.routing import staging_name
 from rowtide.functions.sql import literal
 from rowtide.model import FEED, LEGACY, STANDARD, UPDATED_AT, Feed, Rules, TableSpec
 from rowtide.operators import drift
-from rowtide.operators.latest import union_all
 from rowtide.operators.payloads import with_fields
 from rowtide.operators.records import changes_for, classify, condense, dead_letters
+from rowtide.operators.rows import union_all
 from rowtide.operators.staging import merge_by_arrival, merge_by_source_time
 from rowtide.plans.common import DRAIN, RUN_TIME, StreamOptions, save
 from rowtide.sources.scratch import new_folder, written

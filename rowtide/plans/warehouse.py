@@ -11,7 +11,6 @@ from rowtide.functions.times import utc_now
 from rowtide.model import ANALYTICS_LAYER, CLAIMS, CONFORMED_LAYER, FEED, LEGACY, STAGING_LAYER, STANDARD, Feed, Rules
 from rowtide.operators import capture, summary
 from rowtide.operators.conformed import dynamic_claims, live, report_fields
-from rowtide.operators.latest import latest_per_key, union_all
 from rowtide.operators.records import (
     ARRIVAL_ORDER,
     changes_for,
@@ -21,6 +20,7 @@ from rowtide.operators.records import (
     newest_changes,
     table_changes,
 )
+from rowtide.operators.rows import latest_per_key, union_all
 from rowtide.plans.common import CLAIM_CLUSTERING, DRAIN, EXPORTED_AT, StreamOptions, output_table, save, staged_claims
 from rowtide.sources import catalog
 from rowtide.sources.scratch import checkpointed, new_folder

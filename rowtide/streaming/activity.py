@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rowtide.concurrency import concurrently
 from rowtide.functions.times import interval_number, interval_start, millis_between, seconds_between
 from rowtide.model import FEED, Feed
-from rowtide.operators.records import POSITION, SOURCE_ORDER, claim_timeline, decode_changes
+from rowtide.operators.records import SOURCE_ORDER, claim_timeline, timed_changes
 from rowtide.operators.sequence import in_sequence, previous
 from rowtide.operators.skew import lookup
 from rowtide.sources.scratch import cached
@@ -17,12 +17,6 @@ from rowtide.streaming.state import DeliveryLedger, UpsertTable, aggregate_table
 _OP_COUNTS = {"inserts": "INSERT", "updates": "UPDATE", "deletes": "DELETE", "snapshots": "SNAPSHOT"}
 
 
-def timed_changes(batch: DataFrame, feed: Feed) -> DataFrame:
-    """The changes that have a source time, without their payloads."""
-    changes = decode_changes(batch, feed).where("source_ts IS NOT NULL")
-    return changes.selectExpr(*POSITION, "table_name", "id", "cdc_op", "source_ts", "broker_ts")
-
-
 class ChangeRate(StreamJob):
     """Counts changes per table, hour of source time and operation. A late change counts in its own hour."""
 

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQueryListener
 from rowtide.concurrency import concurrently
 from rowtide.functions.sql import choose, labels, literal
 from rowtide.functions.times import interval_start, millis_between, utc_now
+from rowtide.operators.records import timed_changes
 from rowtide.sources.scratch import cached
-from rowtide.streaming.activity import timed_changes
 from rowtide.streaming.claims import WarehouseStream
 from rowtide.streaming.job import StreamJob
 from rowtide.streaming.state import DeliveryLedger, aggregate_table

@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.latest import latest_per_key
 from rowtide.operators.records import DEAD_LETTER_SCHEMA, POSITION
+from rowtide.operators.rows import latest_per_key
 from rowtide.sources.store import COMMIT, KeyedTable
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.analytics import integrity, models
+from rowtide.analytics import anomalies, models
 from rowtide.analytics.forecast import intake_forecast
 from rowtide.plans import models as model_jobs
 from rowtide.plans.integrity import billing_anomaly_scores
@@ -96,7 +96,7 @@ def test_planted_billing_anomalies_rank_first(spark):
             price = {"visit": 100, "scan": 900, "rare": 300}[code] * draw.lognormvariate(0, 0.2) * (1 + (number == 0))
             conformed.append(claim | {"procedure_code": code, "billed_amount": Decimal(int(price)), "_deleted": False})
             changes += [change("c", 0, **claim)] + [change("u", 1, **claim)] * (6 if number == 2 else draw.randrange(2))
-    scores = integrity.billing_anomalies(
+    scores = anomalies.billing_anomalies(
         frame(spark, "conformed_claims", conformed),
         frame(spark, "providers", [{"provider_npi": f"P{number}"} for number in range(40)]),
         frame(spark, "topic_records", log(*changes)),

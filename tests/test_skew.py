@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.operators import sequence
-from rowtide.operators.latest import top_per_group
 from rowtide.operators.quantiles import percentile, ranked_values
+from rowtide.operators.rows import top_per_group
 from rowtide.operators.skew import HOT_KEY_ROWS, lookup
 from tests.builders import AS_IF_LARGE, configured, frame, plan_text, tuples
 from tests.comparison import assert_same_rows
