@@ -82,6 +82,7 @@ class TableSpec:
         return tuple(declared[column] for column in columns)
 
 
+# The captured tables, with the types, lengths and defaults that the source database declares.
 CLAIMS = TableSpec(
     "claims",
     Field("claim_id", max_length=50, required=True),

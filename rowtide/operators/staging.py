@@ -61,10 +61,10 @@ def current_rows(staging: DataFrame) -> DataFrame:
 def merge_by_source_time(staging: DataFrame, changes: DataFrame, now: datetime) -> DataFrame:
     """Upsert changes so that the newest source time wins, whatever the order of delivery.
 
-    A delete stays as a marker, even for an unseen id; without it a late update would bring the row back.
+    A delete stays as a marker, even for an unseen id; without it a late update would bring the row back. Any
+    changes will do, but it is cheaper to `condense` them first.
     """
-    newest = latest_per_key(changes.select("id", *SOURCE_ORDER, "cdc_op", "payload"), ["id"], SOURCE_ORDER)
-    return current_rows(_with_positions(staging).unionByName(as_staged(newest, now)))
+    return current_rows(_with_positions(staging).unionByName(as_staged(changes, now)))
 
 
 def last_arrivals(current: DataFrame, changes: DataFrame, now: datetime) -> DataFrame:

@@ -130,14 +130,17 @@ def cold_start_summary(
     """Build a warehouse from nothing but the source, and return its daily report.
 
     The exported tables are published as a snapshot, and the envelopes since `started_at` as changes in plain form.
-    Those records then go through staging, both claims tables and the report.
+    Those records then go through staging, both claims tables and the report. A rerun on the same `output` only
+    completes the tables that a failed run left unwritten.
     """
     output = output or new_folder(spark)
     envelopes = capture.since(read_table(spark, data_dir, "change_envelopes"), started_at)
     changes = [capture.snapshot_changes(rows, spec, started_at) for spec, rows in read_sources(spark, data_dir).items()]
     records = capture.to_records(union_all([*changes, capture.plain_row_changes(envelopes)]), utc_now())
+    topics = output_table(spark, output, "topics", **capture.TOPIC_LAYOUT)
+    topics.seed(records)
     warehouse = WarehouseStream(spark, output)
-    warehouse.apply(save(records, output, "topics", **capture.TOPIC_LAYOUT).drop("log_pos", "id"), version=1)
+    warehouse.apply(topics.read().drop("log_pos", "id"), version=1)
     return warehouse.report()
 
 

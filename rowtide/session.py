@@ -6,8 +6,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Lets a cached micro-batch shrink to as few partitions as its size needs.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streams cut lineage in every batch; Spark drops those files once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression takes longer than planning a small batch.

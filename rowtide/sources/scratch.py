@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MIN_PARTITION_ROWS = 5_000
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -41,10 +43,15 @@ def written(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached inside a `with` block. Lineage stays, so lost partitions are computed again."""
+    """Keep `rows` cached inside a `with` block. Lineage stays, so lost partitions are computed again.
+
+    Spark does not merge the small shuffle partitions of a cached plan. That is done here, or a batch of a few rows
+    would write a file for each of them.
+    """
     rows = rows.persist()
     try:
-        rows.write.format("noop").mode("append").save()
-        yield rows
+        needed = rows.count() // _MIN_PARTITION_ROWS + 1
+        shuffled = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        yield rows.coalesce(needed) if needed < shuffled else rows
     finally:
         rows.unpersist()

@@ -142,6 +142,8 @@ class WarehouseStream(StreamJob):
         rules: Rules = STANDARD,
         report_name: str | None = None,
     ):
+        if CLAIMS not in feed.tables:
+            raise ValueError("The warehouse stream needs a feed that includes claims")
         super().__init__(spark, output)
         self.rules = rules
         self.report_name = report_name

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQueryListener
 
 from rowtide.concurrency import concurrently
 from rowtide.functions.sql import choose, labels, literal
-from rowtide.functions.times import interval_start, millis_between, utc_now
+from rowtide.functions.times import interval_number, interval_start, millis_between, utc_now
 from rowtide.operators.records import timed_changes
 from rowtide.sources.scratch import cached
 from rowtide.streaming.claims import WarehouseStream
@@ -29,17 +29,19 @@ FRESHNESS_TARGETS_MS = {"staging": 10_000, "dynamic": 60_000, "conformed": 300_0
 # A layer is stale when more than this share of its changes miss the target.
 TOLERATED_MISSES = 0.05
 
-# Backlog counts as growing when it rose this many times in a row.
+# Backlog counts as growing when it rose in this many hours, or batches, in a row.
 RISES = 3
 
 _TARGET = choose("layer", {layer: literal(millis) for layer, millis in FRESHNESS_TARGETS_MS.items()})
+_BY_HOUR = f"PARTITION BY layer ORDER BY {interval_number('hour_start', 3600)}"
+_GROWING = f"count_if(committed > applied) OVER ({_BY_HOUR} RANGE {RISES - 1} PRECEDING) = {RISES}"
 
 
 class FreshnessMonitor(StreamJob):
     """Runs a `WarehouseStream` and measures, for every change, the time from source commit to each layer.
 
     Per layer and hour it keeps how many changes the source committed and how many became readable. Their running
-    difference is the backlog. `on_alarm` is called after each batch that leaves a layer stale.
+    difference is the backlog. `on_alarm` is called after each batch that shows a layer stale or falling behind.
 
     Args:
         replay: For a log from the past. A change is then taken to be picked up as it reached the broker, and to be
@@ -68,11 +70,17 @@ class FreshnessMonitor(StreamJob):
                 lambda: self._hours.append(hours, version),
                 lambda: self._ledger.record(changes, version),
             )
-        by_layer = self._hours.read_appended(version).groupBy("layer").sum("applied", "missed")
-        for layer, applied, missed in by_layer.take(len(FRESHNESS_TARGETS_MS)):
+        self._raise_alarms(self._hours.read_appended(version))
+
+    def _raise_alarms(self, batch_hours: DataFrame) -> None:
+        layers = batch_hours.selectExpr("*", f"{_GROWING} AS growing").groupBy("layer")
+        totals = layers.agg(F.sum("applied"), F.sum("missed"), F.expr("max(hour_start) FILTER (WHERE growing)"))
+        for layer, applied, missed, growing_in in totals.take(len(FRESHNESS_TARGETS_MS)):
             if missed > TOLERATED_MISSES * applied:
                 target = FRESHNESS_TARGETS_MS[layer]
                 self.on_alarm(f"{missed} of {applied} changes took over {target} ms to reach {layer}")
+            if growing_in:
+                self.on_alarm(f"The backlog of {layer} grew for {RISES} hours in a row, last at {growing_in}")
 
     def _hourly(self, changes: DataFrame, started: datetime) -> DataFrame:
         readable = {
@@ -99,17 +107,13 @@ class FreshnessMonitor(StreamJob):
 
     def report(self) -> DataFrame:
         """One row per layer and active hour, with the `backlog` at its end and its `alarms`, joined by commas."""
-        by_hour = "PARTITION BY layer ORDER BY hour_start"
-        alarms = {
-            "stale": f"missed > {TOLERATED_MISSES} * applied",
-            "backlog_growing": f"count_if(committed > applied) OVER ({by_hour} ROWS {RISES - 1} PRECEDING) = {RISES}",
-        }
+        alarms = {"stale": f"missed > {TOLERATED_MISSES} * applied", "backlog_growing": _GROWING}
         return self._hours.read().selectExpr(
             "layer",
             "hour_start",
             f"{_TARGET} AS target_ms",
             "* EXCEPT (layer, hour_start)",
-            f"sum(committed - applied) OVER ({by_hour}) AS backlog",
+            f"sum(committed - applied) OVER ({_BY_HOUR}) AS backlog",
             f"{labels(alarms)} AS alarms",
         )
 

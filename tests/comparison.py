@@ -1,10 +1,13 @@
 """Running the stated SQL in DuckDB, and comparing tables regardless of row order."""
 
 import math
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from rowtide.plans.sql import statements
@@ -50,3 +53,15 @@ def assert_as_stated(job_name: str, result: DataFrame, data_dir: str) -> None:
     else:
         facts = run_sql(STATEMENTS[f"{job_name}_facts"], data_dir)
         assert_same_rows(result.select(facts.column_names), facts)
+
+
+def side_by_side(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
+    """Run `check` for the `name` of each selected test that uses the calling fixture.
+
+    One small job leaves most cores idle, so several run at once. Each test then asks for its own outcome.
+    """
+    fixture, variant = request.fixturename, getattr(request, "param", None)
+    selected = [item.callspec.params for item in request.session.items if fixture in item.fixturenames]
+    names = [params["name"] for params in selected if params.get(fixture) == variant]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}

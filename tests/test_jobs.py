@@ -1,13 +1,11 @@
 """Every job runs on every kind of input, and returns what its SQL statement does if it has one."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from rowtide.cli import jobs
 from rowtide.operators.skew import HOT_KEY_ROWS
 from tests.builders import AS_IF_LARGE, configured
-from tests.comparison import STATEMENTS, assert_as_stated
+from tests.comparison import STATEMENTS, assert_as_stated, side_by_side
 
 JOBS = jobs()
 
@@ -17,7 +15,6 @@ INPUTS = {"sample_dir": {}, "awkward_dir": {HOT_KEY_ROWS: "12"}, "empty_dir": AS
 
 @pytest.fixture(scope="module", params=INPUTS)
 def outcomes(request, spark):
-    """The selected jobs, run side by side, since one small job leaves most cores idle."""
     data_dir = request.getfixturevalue(request.param)
 
     def check(name: str) -> None:
@@ -27,10 +24,8 @@ def outcomes(request, spark):
         else:
             assert bool(result.collect()) == (request.param != "empty_dir")
 
-    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
-    names = [params["name"] for params in selected if params["outcomes"] == request.param]
-    with configured(spark, INPUTS[request.param]), ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(check, name) for name in names}
+    with configured(spark, INPUTS[request.param]):
+        return side_by_side(request, check)
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -1,9 +1,9 @@
 """Streams reach the same tables whatever the batch boundaries, delivery order, copies and failures."""
 
-import inspect
 import json
 import time
 from decimal import Decimal
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from rowtide import CLAIMS, LEGACY
 from rowtide.cli import jobs
+from rowtide.operators.skew import HOT_KEY_ROWS
 from rowtide.plans import conformed, warehouse
 from rowtide.plans.common import StreamOptions
 from rowtide.sources.store import StoredTable
@@ -21,10 +22,8 @@ from rowtide.streaming.claims import ConformedMerge, DynamicClaims, WarehouseStr
 from rowtide.streaming.enriched import EnrichedClaims
 from rowtide.streaming.freshness import BacklogWatch, FreshnessMonitor
 from rowtide.streaming.ingest import StagingIngest
-from tests.builders import add_file, at, change, frame, log, tuples, write_tables
-from tests.comparison import assert_as_stated
-
-STREAM_JOBS = {name: job for name, job in jobs().items() if "stream" in inspect.signature(job).parameters}
+from tests.builders import add_file, at, change, configured, frame, log, tuples, write_tables
+from tests.comparison import assert_as_stated, side_by_side
 
 # For each job, a table whose second micro-batch fails while the job's other tables get theirs.
 FAILING_TABLES = {
@@ -46,22 +45,36 @@ def apply_each(spark, job, *batches, first_version=1):
         job.apply(frame(spark, "topic_records", records), version)
 
 
-@pytest.mark.parametrize("name", FAILING_TABLES)
-def test_resumes_after_failing_between_two_table_writes(spark, awkward_dir, output, tiny_slices, monkeypatch, name):
-    job, one_file_at_a_time = STREAM_JOBS[name], StreamOptions(batch_size=1)
-    monkeypatch.setattr("rowtide.sources.store.LARGE_TABLE_BYTES", 0)
-    monkeypatch.setattr("rowtide.sources.store.MAX_FOLDERS", 2)
+@pytest.fixture(scope="module")
+def resumed(request, spark, awkward_dir, tmp_path_factory):
+    """Each selected job, fed one file at a time, failed once and run again, on the paths meant for large tables."""
+    root = tmp_path_factory.mktemp("resumed")
+    pending = {f"{root}/{name}/{table}" for name, table in FAILING_TABLES.items()}
     write = StoredTable._write
 
-    def failing_write(table, rows, first, last):
-        if last == 2 and table.path.endswith(f"/{FAILING_TABLES[name]}"):
+    def write_or_fail_once(table, rows, first, last):
+        path = table.path.removeprefix("file:")
+        if last == 2 and path in pending:
+            pending.remove(path)
             raise OSError("storage went away")
         write(table, rows, first, last)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage went away"):
-        patch.setattr(StoredTable, "_write", failing_write)
-        job(spark, awkward_dir, output, stream=one_file_at_a_time)
-    assert_as_stated(name, job(spark, awkward_dir, output, stream=one_file_at_a_time), awkward_dir)
+    def check(name):
+        run = partial(jobs()[name], spark, awkward_dir, f"{root}/{name}", stream=StreamOptions(batch_size=1))
+        with pytest.raises(StreamingQueryException, match="storage went away"):
+            run()
+        assert_as_stated(name, run(), awkward_dir)
+
+    with pytest.MonkeyPatch.context() as patch, configured(spark, {HOT_KEY_ROWS: "12"}):
+        patch.setattr(StoredTable, "_write", write_or_fail_once)
+        patch.setattr("rowtide.sources.store.LARGE_TABLE_BYTES", 0)
+        patch.setattr("rowtide.sources.store.MAX_FOLDERS", 2)
+        return side_by_side(request, check)
+
+
+@pytest.mark.parametrize("name", FAILING_TABLES)
+def test_resumes_after_failing_between_two_table_writes(resumed, name):
+    resumed[name].result()
 
 
 def test_ingest_accounts_for_every_record_and_keeps_unknown_fields(spark, tmp_path, output):
@@ -239,6 +252,7 @@ def test_outage_raises_backlog_and_then_stale_alarms(spark, output):
         (at(300), 0, 0, ""),
     ]
     assert "3 of 5 changes took over 300000 ms to reach conformed" in alarms
+    assert f"The backlog of conformed grew for 3 hours in a row, last at {at(180)}" in alarms
     assert monitor.watched.conformed.read().count() == 5
 
 
