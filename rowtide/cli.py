@@ -20,20 +20,26 @@ from rowtide.session import session_builder
 Job = Callable[..., DataFrame]
 
 _PARSERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_HELP = {
+    "output": "folder for the job's tables; default: a new one under spark.checkpoint.dir",
+    "run_time": "UTC time to stamp rows with; default: now",
+}
 _TABLES = {spec.name: spec for spec in FEED.tables}
 
 
 def jobs() -> dict[str, Job]:
     """Every job in `rowtide.plans`, by name."""
     modules = [importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "rowtide.plans.")]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ != "rowtide.plans.common"
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    }
+    return {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
+
+
+def _is_job(member: object) -> bool:
+    """A job is a public function that gives a DataFrame and needs nothing but `spark` and `data_dir`."""
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
 def _settings(job: Job) -> list[inspect.Parameter]:
@@ -67,7 +73,7 @@ def _add_option(parser: argparse.ArgumentParser, setting: inspect.Parameter) ->
     else:
         default = utc_now() if setting.name == "run_time" else setting.default
         from_text = _PARSERS.get(setting.annotation, str)
-        parser.add_argument(flag, type=from_text, default=default, help=f"default: {default}")
+        parser.add_argument(flag, type=from_text, default=default, help=_HELP.get(setting.name, f"default: {default}"))
 
 
 def parse(arguments: Sequence[str] | None = None) -> tuple[Job, argparse.Namespace, dict]:
@@ -77,7 +83,7 @@ def parse(arguments: Sequence[str] | None = None) -> tuple[Job, argparse.Namespa
     for name, job in sorted(jobs().items()):
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="folder that holds the input tables")
+        command.add_argument("data_dir", help="folder that holds the input tables, or several joined by commas")
         command.add_argument("--result", help="new folder to write the job's result to, instead of showing it")
         for setting in _settings(job):
             _add_option(command, setting)

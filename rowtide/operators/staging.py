@@ -25,9 +25,6 @@ STAGED_SCHEMA = f"{STAGING_SCHEMA}, offset_no bigint, partition_no int"
 STORED_ORDER = ("captured_at", "updated_at", "data", "cdc_op")
 STAGED_ORDER = ("captured_at", *ARRIVAL_ORDER, *STORED_ORDER[1:])
 
-# Under physical deletes, a delete from the log stands for a removed row.
-REMOVED = "cdc_op <=> 'DELETE' AND offset_no IS NOT NULL"
-
 
 def stamped_payload(now: datetime) -> str:
     """A change's payload with its operation spelled out and the processing time added as ISO-8601 UTC text."""
@@ -70,7 +67,7 @@ def merge_by_source_time(staging: DataFrame, changes: DataFrame, now: datetime)
 def last_arrivals(current: DataFrame, changes: DataFrame, now: datetime) -> DataFrame:
     """The staging row that each changed id ends up with if changes apply one by one in arrival order.
 
-    The payload is that of the last arrival; if that is a delete, the row is `REMOVED`. Updates never refresh
+    The payload is that of the last arrival; if that is a delete, the row is gone. Updates never refresh
     `captured_at`, so it is that of the change that last created the row: the one after the last delete, or else the
     stored row's, or else the first change's. `current` has one row per id, and `changes` is read twice.
     """
@@ -94,7 +91,7 @@ def merge_by_arrival(staging: DataFrame, changes: DataFrame, now: datetime) -> D
     """Apply changes in arrival order with physical deletes; see `last_arrivals`."""
     current = current_rows(staging)
     untouched = current.join(changes.select("id").distinct(), "id", "left_anti")
-    return untouched.unionByName(last_arrivals(current, changes, now).where(f"NOT ({REMOVED})"))
+    return untouched.unionByName(last_arrivals(current, changes, now).where("cdc_op <> 'DELETE'"))
 
 
 def newest_typed(staging: DataFrame, spec: TableSpec, fields: Sequence[Field], *extras: str) -> DataFrame:

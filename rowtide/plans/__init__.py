@@ -1,4 +1,4 @@
-"""Jobs: each reads its tables from a folder, composes operators, writes what it maintains and returns a DataFrame.
+"""Jobs: each reads its input tables, composes operators, writes what it maintains and returns a DataFrame.
 
 Every job is a function of `(spark, data_dir)` with optional settings. A job that writes takes `output`, the folder for
 its tables, and continues from them when it is given the same folder again. Without `output` it writes to a new folder

@@ -13,10 +13,11 @@ from rowtide.operators import capture, envelope_audits
 from rowtide.operators.payloads import with_fields
 from rowtide.operators.rows import union_all
 from rowtide.plans.common import DRAIN, EXPORTED_AT, StreamOptions, save
+from rowtide.plans.inputs import parquet_path, read_sources, read_table
 from rowtide.sources.database import read_source_table
 from rowtide.sources.scratch import new_folder
 from rowtide.sources.streams import send_to_kafka, stream_files
-from rowtide.sources.tables import ENVELOPE_SCHEMA, read_sources, read_table, table_path
+from rowtide.sources.tables import ENVELOPE_SCHEMA
 from rowtide.streaming.relay import CapturePublisher
 
 
@@ -79,7 +80,7 @@ def capture_publish_stream(
     """
     forward = partial(send_to_kafka, sink=sink, kafka=dict(stream.kafka)) if sink else None
     publisher = CapturePublisher(spark, output or new_folder(spark), feed, plain_form, forward)
-    source = stream.source or table_path(data_dir, "change_envelopes")
+    source = stream.source or parquet_path(spark, data_dir, "change_envelopes")
     stream.run(publisher, stream_files(spark, source, ENVELOPE_SCHEMA, stream.batch_size))
     return _as_consumed(publisher.topics.read()).selectExpr(
         "log_pos",

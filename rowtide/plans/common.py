@@ -6,12 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.model import CLAIMS, FEED, Feed, Rules
+from rowtide.model import CLAIMS, FEED, Feed
+from rowtide.plans.inputs import parquet_path
 from rowtide.sources.scratch import new_folder
 from rowtide.sources.store import StoredTable
 from rowtide.sources.streams import stream_log
-from rowtide.sources.tables import read_table, table_path
-from rowtide.streaming.ingest import StagingIngest
 from rowtide.streaming.job import StreamJob, is_stream_output
 
 # A fixed run time keeps a batch job's output reproducible. The command line passes the current time instead.
@@ -30,16 +29,6 @@ def output_table(spark: SparkSession, output: str | None, name: str, **layout) -
     return StoredTable(spark, f"{output or new_folder(spark)}/{name}", **layout)
 
 
-def staged_claims(spark: SparkSession, data_dir: str, staging: str | None, rules: Rules) -> DataFrame:
-    """The claims staged by a running ingest stream whose output is `staging`, or else those in `data_dir`."""
-    if staging is None:
-        return read_table(spark, data_dir, "staging_claims")
-    table = StagingIngest(spark, staging, rules=rules).tables[CLAIMS]
-    if not table.exists():
-        raise FileNotFoundError(f"No staged claims in {staging}")
-    return table.read()
-
-
 def save(rows: DataFrame, output: str | None, name: str, **layout) -> DataFrame:
     """Replace the table `name` with `rows` and read it back. Until the write is complete, readers see the old table."""
     table = output_table(rows.sparkSession, output, name, **layout)
@@ -78,7 +67,7 @@ class StreamOptions:
 
     def consume_log(self, job: StreamJob, data_dir: str, feed: Feed = FEED) -> None:
         """Run `job` on the message log."""
-        source = self.source or table_path(data_dir, "topic_records")
+        source = self.source or parquet_path(job.spark, data_dir, "topic_records")
         self.run(job, stream_log(job.spark, source, self.topics, self.batch_size, feed, dict(self.kafka)))
 
 

@@ -11,19 +11,11 @@ from rowtide.model import AMOUNT, CLAIMS, LEGACY, MEMBERS, PROVIDERS, STANDARD,
 from rowtide.operators import conformed, drift
 from rowtide.operators.records import newest_changes
 from rowtide.operators.staging import current_rows
-from rowtide.plans.common import (
-    CLAIM_CLUSTERING,
-    DRAIN,
-    EXPORTED_AT,
-    RUN_TIME,
-    StreamOptions,
-    output_table,
-    save,
-    staged_claims,
-)
+from rowtide.plans.common import CLAIM_CLUSTERING, DRAIN, EXPORTED_AT, RUN_TIME, StreamOptions, output_table, save
+from rowtide.plans.inputs import read_table
 from rowtide.sources.scratch import checkpointed, new_folder
 from rowtide.sources.store import StoredTable
-from rowtide.sources.tables import conformed_schema, read_table
+from rowtide.sources.tables import conformed_schema
 from rowtide.streaming.claims import ConformedMerge, DynamicClaims
 
 log = logging.getLogger(__name__)
@@ -47,13 +39,13 @@ def conformed_claims_merge(
 ) -> DataFrame:
     """Merge each claim's newest staging row into the conformed table, with auditable soft deletes.
 
-    The target is `conformed_claims` in `output`. `staging` is the output of an ingest stream, and defaults to the table
-    in `data_dir`. Values that could not be read are listed in the table `unreadable_values`.
+    The target is `conformed_claims` in `output`. `staging` names another folder to take the staged claims from, such as
+    a running consumer's output. Values that could not be read are listed in the table `unreadable_values`.
     """
     output = output or new_folder(spark)
     table, target = _claims_target(spark, data_dir, output)
     spec = drift.with_promoted(CLAIMS, target)
-    source = checkpointed(conformed.conformed_source(staged_claims(spark, data_dir, staging, rules), spec))
+    source = checkpointed(conformed.conformed_source(read_table(spark, staging or data_dir, "staging_claims"), spec))
     _, unreadable = concurrently(
         spark,
         lambda: table.replace(conformed.merge_conformed(target, source, spec, run_time, rules)),
@@ -97,10 +89,10 @@ def conformed_providers_build(
 
 
 def claims_dynamic_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = STANDARD, staging: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = STANDARD
 ) -> DataFrame:
     """Rebuild the dynamic claims table in full: the newest typed row per claim, with its delete flag."""
-    dynamic = conformed.dynamic_claims(staged_claims(spark, data_dir, staging, rules), rules=rules)
+    dynamic = conformed.dynamic_claims(read_table(spark, data_dir, "staging_claims"), rules=rules)
     return save(dynamic, output, "claims_dynamic")
 
 

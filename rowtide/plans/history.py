@@ -8,7 +8,7 @@ from rowtide.analytics import adjudication
 from rowtide.model import CLAIMS, MEMBERS, PROVIDERS
 from rowtide.operators import conformed, history
 from rowtide.plans.common import save
-from rowtide.sources.tables import read_table
+from rowtide.plans.inputs import read_table
 
 
 def claim_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

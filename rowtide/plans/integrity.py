@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.analytics import anomalies, integrity, networks
 from rowtide.plans.common import DRAIN, StreamOptions
+from rowtide.plans.inputs import read_table
 from rowtide.sources.scratch import new_folder
-from rowtide.sources.tables import read_table
 from rowtide.streaming.activity import ReversalAlerts
 
 

@@ -9,8 +9,8 @@ from rowtide.functions.payloads import field_count
 from rowtide.operators import log_upkeep
 from rowtide.operators.records import DEAD_LETTER_SCHEMA, POSITION, classify, dead_letters, decode_changes
 from rowtide.plans.common import DRAIN, RUN_TIME, StreamOptions, output_table, save
+from rowtide.plans.inputs import read_table
 from rowtide.sources.scratch import checkpointed, new_folder
-from rowtide.sources.tables import read_table
 from rowtide.streaming.relay import LogArchiver
 
 

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.analytics import forecast, models, networks
-from rowtide.sources.tables import read_table
+from rowtide.plans.inputs import read_table
 
 TRAINING_CUTOFF = datetime(2024, 10, 1)
 

@@ -7,8 +7,8 @@ from rowtide.operators import log_audits, log_metrics, reconcile
 from rowtide.operators.conformed import dynamic_claims
 from rowtide.operators.rows import union_all
 from rowtide.plans.common import DRAIN, StreamOptions, save
+from rowtide.plans.inputs import read_sources, read_staging, read_table
 from rowtide.sources.scratch import new_folder
-from rowtide.sources.tables import read_sources, read_staging, read_table
 from rowtide.streaming.activity import ChangeRate, EditBursts
 from rowtide.streaming.claims import WarehouseStream
 from rowtide.streaming.freshness import BacklogWatch, FreshnessMonitor

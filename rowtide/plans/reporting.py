@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.analytics import finance, marts
 from rowtide.plans.common import CLAIM_CLUSTERING, DRAIN, StreamOptions, save
+from rowtide.plans.inputs import read_table
 from rowtide.sources.scratch import new_folder
-from rowtide.sources.tables import read_table
 from rowtide.streaming.enriched import EnrichedClaims
 
 VALUATION_DATE = date(2025, 2, 1)

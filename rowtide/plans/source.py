@@ -11,8 +11,8 @@ from rowtide.model import AMOUNT, CLAIMS, PROVIDERS, TableSpec
 from rowtide.operators import source_writes
 from rowtide.operators.rows import union_all
 from rowtide.plans.common import RUN_TIME, output_table, save
+from rowtide.plans.inputs import read_sources, read_table
 from rowtide.sources.scratch import checkpointed, new_folder
-from rowtide.sources.tables import read_sources, read_table
 
 
 def source_tables_load(

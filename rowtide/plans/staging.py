@@ -16,8 +16,8 @@ from rowtide.operators.records import changes_for, classify, condense, dead_lett
 from rowtide.operators.rows import union_all
 from rowtide.operators.staging import merge_by_arrival, merge_by_source_time
 from rowtide.plans.common import DRAIN, RUN_TIME, StreamOptions, save
+from rowtide.plans.inputs import read_staging, read_table
 from rowtide.sources.scratch import new_folder, written
-from rowtide.sources.tables import read_staging, read_table
 from rowtide.streaming.ingest import StagingIngest
 
 

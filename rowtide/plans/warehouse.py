@@ -21,10 +21,10 @@ from rowtide.operators.records import (
     table_changes,
 )
 from rowtide.operators.rows import latest_per_key, union_all
-from rowtide.plans.common import CLAIM_CLUSTERING, DRAIN, EXPORTED_AT, StreamOptions, output_table, save, staged_claims
+from rowtide.plans.common import CLAIM_CLUSTERING, DRAIN, EXPORTED_AT, StreamOptions, output_table, save
+from rowtide.plans.inputs import read_sources, read_staging, read_table
 from rowtide.sources import catalog
 from rowtide.sources.scratch import checkpointed, new_folder
-from rowtide.sources.tables import read_sources, read_staging, read_table
 from rowtide.streaming.claims import WarehouseStream
 
 REPORT = "DAILY_CLAIM_SUMMARY"
@@ -67,18 +67,13 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def daily_claim_summary(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    view: str = REPORT,
-    rules: Rules = STANDARD,
-    staging: str | None = None,
+    spark: SparkSession, data_dir: str, output: str | None = None, view: str = REPORT, rules: Rules = STANDARD
 ) -> DataFrame:
     """The daily report from staging: claims, billed and paid totals and denial rate per date, type and status.
 
     It is stored, and published in the catalog as `view`. Rows come newest service date first.
     """
-    claims = live(dynamic_claims(staged_claims(spark, data_dir, staging, rules), summary.SUMMARY_COLUMNS, rules))
+    claims = live(dynamic_claims(read_table(spark, data_dir, "staging_claims"), summary.SUMMARY_COLUMNS, rules))
     table = output_table(spark, output, "daily_claim_summary")
     table.replace(summary.summarize(claims, rules=rules))
     catalog.publish_view(spark, view, summary.ordered_query(catalog.as_relation(table)))

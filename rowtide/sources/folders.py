@@ -18,6 +18,10 @@ class Folder:
     def _glob(self, pattern: str) -> list:
         return [status.getPath() for status in self._files.globStatus(self._child(pattern)) or []]
 
+    def exists(self) -> bool:
+        """Whether anything lies at the path."""
+        return self._files.exists(self._root)
+
     def is_file(self) -> bool:
         """Whether the path names a single file instead."""
         return self._files.isFile(self._root)

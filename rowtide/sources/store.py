@@ -61,7 +61,8 @@ class StoredTable:
     """A table that is replaced whole or appended to.
 
     Args:
-        schema: The columns to store. Without it they are those of the first rows written, or of the stored files.
+        schema: The columns to store; any that the rows lack are null. By default, the columns of the first rows
+            written or of the stored files.
         partition_by: Columns that become subfolders.
         cluster_by: Columns to order whole copies of the table by.
         compact: Whether appends also merge small folders. Leave it off for files that other programs follow.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.model import CLAIMS, FEED, Feed, TableSpec, ddl
+from rowtide.model import CLAIMS, FEED, TableSpec, ddl
 from rowtide.sources.folders import Folder
 
 LOG_SCHEMA = (
@@ -43,9 +43,8 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
-    """The input table `name`, with the given schema or the one in `SCHEMAS`."""
-    path, schema = table_path(data_dir, name), schema or SCHEMAS[name]
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet file or folder under its declared schema."""
     rows = spark.read.schema(schema).parquet(path)
     if schema in _WITH_PAYLOADS and (size := Folder(spark, path).size()) <= _SPREAD_UP_TO_BYTES:
         tasks = min(size // _PAYLOAD_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
@@ -53,16 +52,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None
     return rows
 
 
-def read_sources(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> dict[TableSpec, DataFrame]:
-    """The export of each source table of the feed."""
-    return {spec: read_table(spark, data_dir, spec.name, ddl(spec.fields)) for spec in feed.tables}
-
-
-def read_staging(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> dict[TableSpec, DataFrame]:
-    """The staging table of each source table of the feed."""
-    return {spec: read_table(spark, data_dir, f"staging_{spec.name}", STAGING_SCHEMA) for spec in feed.tables}
-
-
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")

@@ -28,34 +28,28 @@ from rowtide.operators.records import (
     dead_letters,
     newest_changes,
 )
-from rowtide.operators.staging import REMOVED, current_rows
+from rowtide.operators.staging import current_rows
 from rowtide.sources.catalog import as_relation, publish_view
 from rowtide.sources.scratch import cached
 from rowtide.sources.store import KeyedTable, StoredTable
-from rowtide.sources.tables import conformed_schema
 from rowtide.streaming.ingest import StagingIngest
 from rowtide.streaming.job import StreamJob
-from rowtide.streaming.state import dead_letter_table, latest_table
+from rowtide.streaming.state import NOT_REMOVED, conformed_table, dead_letter_table, latest_table, staging_table
 
 _DYNAMIC_ORDER = ("captured_at", *ARRIVAL_ORDER)
 
 
-def _conformed_table(spark: SparkSession, output: str, spec: TableSpec) -> KeyedTable:
-    path = f"{output}/conformed_{spec.name}"
-    return latest_table(spark, path, conformed_schema(spec), [spec.key], cluster_by=(*spec.cluster_by, spec.key))
-
-
 def _dynamic_table(spark: SparkSession, output: str, rules: Rules) -> KeyedTable:
     """The typed winner of every staging id, with the position that it won by."""
     fields = ddl(report_fields(CLAIMS.key, *DYNAMIC_COLUMNS, rules=rules))
     schema = f"id string, {fields}, cdc_op string, captured_at timestamp_ntz, offset_no bigint, partition_no int"
-    winner = {"keep": f"NOT ({REMOVED})"} if rules.by_arrival else {"order": _DYNAMIC_ORDER}
-    return latest_table(spark, f"{output}/claims_dynamic", schema, ["id"], **winner)
+    return staging_table(spark, f"{output}/claims_dynamic", schema, _DYNAMIC_ORDER)
 
 
 def _dynamic_rows(winners: DataFrame) -> DataFrame:
     """A winner whose payload lacks its claim is not shown, but still holds off older changes."""
-    return winners.where("claim_id = id").selectExpr("* EXCEPT (id, offset_no, partition_no)", DELETED_FLAG)
+    shown = winners.where("claim_id = id")
+    return shown.selectExpr(CLAIMS.key, *DYNAMIC_COLUMNS, "cdc_op", "captured_at", DELETED_FLAG)
 
 
 class DynamicClaims(StreamJob):
@@ -95,7 +89,7 @@ class ConformedMerge(StreamJob):
         super().__init__(spark, output)
         self.spec = spec
         self.feed = feed
-        self.conformed = _conformed_table(spark, output, spec)
+        self.conformed = conformed_table(spark, f"{output}/conformed_{spec.name}", spec)
         self.dead_letters = dead_letter_table(spark, output)
         schema = "id string, source_ts timestamp_ntz, offset_no bigint, partition_no int"
         self._positions = latest_table(spark, f"{output}/positions", schema, ["id"], SOURCE_ORDER)
@@ -148,7 +142,7 @@ class WarehouseStream(StreamJob):
         self.rules = rules
         self.report_name = report_name
         self.staging = StagingIngest(spark, output, feed, rules)
-        self.conformed = _conformed_table(spark, output, CLAIMS)
+        self.conformed = conformed_table(spark, f"{output}/conformed_claims", CLAIMS)
         self.committed_at: dict[str, datetime] = {}
         self._winners = _dynamic_table(spark, output, rules)
         self._totals = StoredTable(spark, f"{output}/daily_totals", summary.totals_schema(rules))
@@ -189,23 +183,22 @@ class WarehouseStream(StreamJob):
         rescaled = [field for field in report_fields(*DYNAMIC_COLUMNS, rules=self.rules) if field not in fields]
         if rescaled:
             typed = with_fields(typed.drop(*names(rescaled)), "data", rescaled)
-        return typed.selectExpr("id", "cdc_op", *_DYNAMIC_ORDER, CLAIMS.key, *DYNAMIC_COLUMNS, "business")
+        return typed.selectExpr("id", "cdc_op", "applied_in", *_DYNAMIC_ORDER, CLAIMS.key, *DYNAMIC_COLUMNS, "business")
 
     def _new_winners(self, version: int) -> DataFrame:
         """The claims staged in `version` that beat the stored row, with their `old` and `new` part in the report."""
         staged = self.staging.tables[CLAIMS].read_appended(version)
-        position = struct(_DYNAMIC_ORDER)
+        position = struct(["applied_in", *_DYNAMIC_ORDER])
         reported = f"IF(claim_id = id AND cdc_op <> 'DELETE', {struct(summary.SUMMARY_COLUMNS)}, NULL)"
         stored = self._winners.read_keys(staged.select("id"), version - 1)
         known = stored.selectExpr("id", f"{position} AS known", f"{reported} AS old")
-        matched = self._typed(staged).join(known, "id", "left")
-        wins = "true" if self.rules.by_arrival else f"known IS NULL OR {position} > known"
-        return matched.where(wins).selectExpr("* EXCEPT (known)", f"{reported} AS new")
+        winners = self._typed(staged).join(known, "id", "left").where(f"known IS NULL OR {position} > known")
+        return winners.selectExpr("* EXCEPT (known)", f"{reported} AS new")
 
     def _for_conformed(self, winners: DataFrame) -> DataFrame:
         """A row that staging removed physically is gone before the conformed merge can see it."""
-        present = winners.where(f"NOT ({REMOVED})") if self.rules.by_arrival else winners
-        return present.where("claim_id = id").selectExpr("claim_id", "business.*", "cdc_op", "captured_at AS source_ts")
+        present = winners.where(NOT_REMOVED).where("claim_id = id")
+        return present.selectExpr("claim_id", "business.*", "cdc_op", "captured_at AS source_ts")
 
     def _update_dynamic(self, winners: DataFrame, version: int) -> None:
         self._winners.append(winners, version)

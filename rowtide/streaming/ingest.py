@@ -12,11 +12,11 @@ from rowtide.functions.sql import literal
 from rowtide.functions.times import utc_now
 from rowtide.model import FEED, STANDARD, Feed, Rules, TableSpec
 from rowtide.operators.records import changes_for, classify, condense, dead_letters
-from rowtide.operators.staging import REMOVED, STAGED_ORDER, STAGED_SCHEMA, as_staged, current_rows, last_arrivals
+from rowtide.operators.staging import as_staged, current_rows, last_arrivals
 from rowtide.sources.scratch import cached
 from rowtide.sources.store import StoredTable
 from rowtide.streaming.job import StreamJob
-from rowtide.streaming.state import DeliveryLedger, dead_letter_table, latest_table
+from rowtide.streaming.state import DeliveryLedger, dead_letter_table, staging_table
 
 log = logging.getLogger(__name__)
 
@@ -36,11 +36,7 @@ class StagingIngest(StreamJob):
         super().__init__(spark, output)
         self.feed = feed
         self.rules = rules
-        winner = {"keep": f"NOT ({REMOVED})"} if rules.by_arrival else {"order": STAGED_ORDER}
-        self.tables = {
-            spec: latest_table(spark, f"{output}/staging_{spec.name}", STAGED_SCHEMA, ["id"], **winner)
-            for spec in feed.tables
-        }
+        self.tables = {spec: staging_table(spark, f"{output}/staging_{spec.name}") for spec in feed.tables}
         self.dead_letters = dead_letter_table(spark, output)
         self.batch_counts = StoredTable(spark, f"{output}/batch_counts", BATCH_COUNT_SCHEMA, compact=True)
         self._ledger = DeliveryLedger.of_records(spark, output)
@@ -68,7 +64,8 @@ class StagingIngest(StreamJob):
         if self.rules.by_arrival:
             # In arrival order a redelivered change would overwrite the ones that followed it.
             stored = table.read_keys(changes.select("id").distinct(), version - 1)
-            table.append(last_arrivals(stored, self._ledger.unseen(changes, version), now), version)
+            arrivals = last_arrivals(stored, self._ledger.unseen(changes, version), now)
+            table.append(arrivals.selectExpr("*", f"{literal(version)} AS applied_in"), version)
         else:
             table.append(as_staged(changes, now), version)
 

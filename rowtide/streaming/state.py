@@ -5,9 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.model import TableSpec
 from rowtide.operators.records import DEAD_LETTER_SCHEMA, POSITION
 from rowtide.operators.rows import latest_per_key
+from rowtide.operators.staging import STAGED_ORDER, STAGED_SCHEMA
 from rowtide.sources.store import COMMIT, KeyedTable
+from rowtide.sources.tables import conformed_schema
+
+NOT_REMOVED = "applied_in IS NULL OR cdc_op <> 'DELETE'"
 
 
 def latest_table(
@@ -37,6 +42,22 @@ def aggregate_table(
     return KeyedTable(spark, path, schema, key, combine)
 
 
+def staging_table(
+    spark: SparkSession, path: str, schema: str = STAGED_SCHEMA, order: Sequence[str] = STAGED_ORDER
+) -> KeyedTable:
+    """A staging table, or one derived from it id by id, which reads correctly whichever rules wrote it.
+
+    Rows merged by source time compete by `order`. Rows merged by arrival carry the version that they were
+    `applied_in`, which outranks that order, and a delete among them stands for a removed row.
+    """
+    return latest_table(spark, path, f"{schema}, applied_in bigint", ["id"], ["applied_in", *order], NOT_REMOVED)
+
+
+def conformed_table(spark: SparkSession, path: str, spec: TableSpec) -> KeyedTable:
+    """The conformed table for `spec`, to which only inserted and changed rows are appended."""
+    return latest_table(spark, path, conformed_schema(spec), [spec.key], cluster_by=(*spec.cluster_by, spec.key))
+
+
 def dead_letter_table(spark: SparkSession, output: str) -> KeyedTable:
     """The broken records of a job, each listed once however often it is delivered."""
     return latest_table(spark, f"{output}/dead_letters", DEAD_LETTER_SCHEMA, POSITION)

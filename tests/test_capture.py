@@ -14,9 +14,9 @@ from rowtide.operators.records import decode_changes
 from rowtide.plans import capture
 from rowtide.plans.common import StreamOptions
 from rowtide.plans.conformed import stream_claims_dynamic
+from rowtide.plans.inputs import read_sources, read_table
 from rowtide.sources.database import read_source_table
 from rowtide.sources.store import StoredTable
-from rowtide.sources.tables import read_sources, read_table
 from rowtide.streaming.relay import CapturePublisher
 from tests.builders import frame, tuples, write_tables
 from tests.comparison import assert_same_rows

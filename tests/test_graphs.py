@@ -8,8 +8,8 @@ import pytest
 
 from rowtide.operators.conformed import live
 from rowtide.operators.graphs import connected_components, find_roots
+from rowtide.plans.inputs import read_table
 from rowtide.plans.models import provider_flow_rank
-from rowtide.sources.tables import read_table
 from tests.builders import frame, tuples
 
 

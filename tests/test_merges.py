@@ -14,9 +14,9 @@ from rowtide.operators.records import decode_changes
 from rowtide.operators.source_writes import update_where
 from rowtide.operators.staging import merge_by_arrival, merge_by_source_time
 from rowtide.plans import conformed, source
+from rowtide.plans.inputs import read_table
 from rowtide.sources.scratch import checkpointed
 from rowtide.sources.store import StoredTable
-from rowtide.sources.tables import read_table
 from tests.builders import NOW, at, change, frame, log, staged, tuples, write_tables
 from tests.comparison import assert_same_rows
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from rowtide.analytics import anomalies, models
 from rowtide.analytics.forecast import intake_forecast
 from rowtide.plans import models as model_jobs
+from rowtide.plans.inputs import read_table
 from rowtide.plans.integrity import billing_anomaly_scores
-from rowtide.sources.tables import read_table
 from tests.builders import change, frame, log, tuples, write_tables
 
 CUTOFF = model_jobs.TRAINING_CUTOFF

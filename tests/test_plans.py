@@ -8,7 +8,7 @@ from rowtide.operators import capture, log_audits, summary
 from rowtide.operators.conformed import dynamic_claims, live
 from rowtide.operators.records import claim_timeline
 from rowtide.plans import integrity, reporting
-from rowtide.sources.tables import read_table
+from rowtide.plans.inputs import read_table
 from tests.builders import NOW, plan_text
 
 

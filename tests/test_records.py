@@ -9,9 +9,10 @@ from rowtide import CLAIMS, Feed, Field, TableSpec
 from rowtide.operators.log_upkeep import compacted, normalized_changes
 from rowtide.operators.records import classify, decode_changes
 from rowtide.plans import log as log_jobs
+from rowtide.plans.inputs import read_table
 from rowtide.sources.store import StoredTable
 from rowtide.sources.streams import from_kafka_layout, kafka_read_options, to_kafka_layout
-from rowtide.sources.tables import LOG_SCHEMA, read_table
+from rowtide.sources.tables import LOG_SCHEMA
 from tests.builders import NOW, change, frame, log, tuples
 from tests.comparison import assert_same_rows
 

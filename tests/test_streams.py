@@ -14,6 +14,7 @@ from rowtide.cli import jobs
 from rowtide.operators.skew import HOT_KEY_ROWS
 from rowtide.plans import conformed, warehouse
 from rowtide.plans.common import StreamOptions
+from rowtide.plans.inputs import read_table
 from rowtide.sources.store import StoredTable
 from rowtide.sources.streams import stream_log
 from rowtide.sources.tables import table_path
@@ -23,7 +24,7 @@ from rowtide.streaming.enriched import EnrichedClaims
 from rowtide.streaming.freshness import BacklogWatch, FreshnessMonitor
 from rowtide.streaming.ingest import StagingIngest
 from tests.builders import add_file, at, change, configured, frame, log, tuples, write_tables
-from tests.comparison import assert_as_stated, side_by_side
+from tests.comparison import assert_as_stated, assert_same_rows, side_by_side
 
 # For each job, a table whose second micro-batch fails while the job's other tables get theirs.
 FAILING_TABLES = {
@@ -98,6 +99,19 @@ def test_ingest_accounts_for_every_record_and_keeps_unknown_fields(spark, tmp_pa
     assert tuples(merged, "claim_id", "_deleted") == [("C1", False)]
 
 
+def test_jobs_read_the_tables_that_other_jobs_maintain(spark, awkward_dir, output):
+    report = warehouse.end_to_end_stream(spark, awkward_dir, output)
+    maintained = WarehouseStream(spark, output)
+    chained = f"{output},{awkward_dir}"
+    staging = read_table(spark, chained, "staging_claims")
+    assert_same_rows(staging, maintained.staging.tables[CLAIMS].read().select(staging.columns))
+    assert_same_rows(read_table(spark, chained, "conformed_claims"), maintained.conformed.read())
+    assert_same_rows(read_table(spark, chained, "members"), read_table(spark, awkward_dir, "members"))
+    assert_same_rows(maintained.report(), report)
+    with pytest.raises(FileNotFoundError, match="No table members"):
+        read_table(spark, output, "members")
+
+
 def test_following_picks_up_new_files(spark, tmp_path, output):
     data_dir = write_tables(tmp_path, topic_records=log(change("c", 1, claim_status="PENDING")))
     dynamic = DynamicClaims(spark, output)
@@ -196,7 +210,7 @@ def test_warehouse_under_legacy_rules(spark, output):
         ("updated", "1", at(1)),
     ]
     ghosts = [("deleted", "0", at(1)), ("untimed delete", "0", at(1))]
-    assert tuples(stream.staging.tables[CLAIMS].read(), "id", "captured_at") == [row[::2] for row in in_staging]
+    assert tuples(read_table(spark, output, "staging_claims"), "id", "captured_at") == [row[::2] for row in in_staging]
     assert tuples(stream.dynamic(), "claim_id", "member_id", "captured_at") == in_staging
     still_live = stream.conformed.read().where("NOT _deleted AND billed_amount = 10.5")
     assert tuples(still_live, "claim_id", "member_id", "source_ts") == sorted(in_staging + ghosts)
