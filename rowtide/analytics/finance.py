@@ -149,13 +149,14 @@ def chain_ladder(claims: DataFrame, valuation_date: date, development_months: in
 
 def costliest_members(conformed: DataFrame, count: int) -> DataFrame:
     """The `count` members with the highest payments in each plan and year, and their share of its total."""
-    members = (
+    claims = (
         live(conformed)
         .where("member_id IS NOT NULL AND service_date IS NOT NULL")
-        .groupBy(F.expr("struct(plan_id, year(service_date) AS service_year) AS cohort"), "member_id")
-        .agg(F.expr("count(*) AS total_claims"), F.expr(f"{money_total('paid_amount')} AS total_paid"))
+        .selectExpr("struct(plan_id, year(service_date) AS service_year) AS cohort", "member_id", "paid_amount")
     )
-    cohorts = members.groupBy("cohort").agg(F.expr("sum(total_paid) AS cohort_paid"))
+    paid = F.expr(money_total("paid_amount"))
+    members = claims.groupBy("cohort", "member_id").agg(F.expr("count(*) AS total_claims"), paid.alias("total_paid"))
+    cohorts = claims.groupBy("cohort").agg(paid.alias("cohort_paid"))
     top = top_per_group(members, ["cohort"], "total_paid DESC, member_id", count, "cost_rank")
     return top.join(cohorts, "cohort").selectExpr(
         "cohort.*",

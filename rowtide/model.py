@@ -70,10 +70,12 @@ class TableSpec:
 
     @property
     def key(self) -> str:
+        """The name of the key column."""
         return self.key_field.name
 
     @property
     def fields(self) -> tuple[Field, ...]:
+        """All declared columns, in table order."""
         return (self.key_field, *self.business, CREATED_AT, UPDATED_AT)
 
     def pick(self, *columns: str) -> tuple[Field, ...]:
@@ -150,14 +152,17 @@ class Feed:
             raise ValueError(f"Tables of the same name would share a staging table: {targets}")
 
     def topic(self, spec: TableSpec) -> str:
+        """The topic that carries one table."""
         return f"{self.prefix}.{spec.schema}.{spec.name}"
 
     @property
     def topics(self) -> list[str]:
+        """The topics of all tables."""
         return [self.topic(spec) for spec in self.tables]
 
     @property
     def keys(self) -> list[Field]:
+        """The key fields of all tables."""
         return [spec.key_field for spec in self.tables]
 
     def only(self, *tables: TableSpec) -> Feed:

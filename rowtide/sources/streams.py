@@ -21,6 +21,9 @@ KAFKA_SCHEME = "kafka://"
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 _BATCH_RECORDS_PER_CORE = 1_000_000
 
+# By default Spark silently skips a new file that is dated a week before the newest, such as one restored from backup.
+_ANY_AGE = "36500d"
+
 
 def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream a Parquet file, or a folder that gains files, oldest file first. Subfolders may hold columns."""
@@ -33,7 +36,7 @@ def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: i
         parent, name = posixpath.split(path)
         path = posixpath.join(parent, f"{{{name}}}")
     columns = StructType.fromDDL(schema)
-    return spark.readStream.schema(columns).options(**limit).parquet(path).to(columns)
+    return spark.readStream.schema(columns).options(maxFileAge=_ANY_AGE, **limit).parquet(path).to(columns)
 
 
 def stream_log(

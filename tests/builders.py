@@ -75,7 +75,7 @@ def write_tables(folder: Path, files: int = 1, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def add_file(data_dir: str, name: str, rows: list[dict]) -> None:
+def add_file(data_dir: str, name: str, rows: list[dict]) -> Path:
     """Add a file to an input table, dated after the others so that a stream reads it last."""
     folder = Path(table_path(data_dir, name))
     folder.mkdir(parents=True, exist_ok=True)
@@ -83,7 +83,7 @@ def add_file(data_dir: str, name: str, rows: list[dict]) -> None:
     hidden = folder / ".incomplete"
     pq.write_table(_arrow(name, rows), hidden)
     os.utime(hidden, (NOW.timestamp() + number,) * 2)
-    hidden.rename(folder / f"part-{number:03d}.parquet")
+    return hidden.rename(folder / f"part-{number:03d}.parquet")
 
 
 def at(minutes: float | None) -> datetime | None:

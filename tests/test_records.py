@@ -68,6 +68,11 @@ def test_a_feed_refuses_tables_that_would_share_staging():
         Feed((CLAIMS, replace(CLAIMS, schema="archive")))
 
 
+def test_a_column_name_cannot_carry_sql():
+    with pytest.raises(ValueError, match="only letters, digits and underscores"):
+        Field("a, b")
+
+
 def test_normalized_payloads_keep_every_field(spark, sample_dir):
     records = read_table(spark, sample_dir, "topic_records")
     pairs = normalized_changes(records, NOW).join(records, ["topic", "partition_no", "offset_no"])

@@ -1,6 +1,7 @@
 """Streams reach the same tables whatever the batch boundaries, delivery order, copies and failures."""
 
 import json
+import os
 import time
 from decimal import Decimal
 from functools import partial
@@ -15,6 +16,7 @@ from rowtide.operators.skew import HOT_KEY_ROWS
 from rowtide.plans import conformed, warehouse
 from rowtide.plans.common import StreamOptions
 from rowtide.plans.inputs import read_table
+from rowtide.plans.log import stream_change_archive
 from rowtide.sources.store import StoredTable
 from rowtide.sources.streams import stream_log
 from rowtide.sources.tables import table_path
@@ -23,7 +25,7 @@ from rowtide.streaming.claims import ConformedMerge, DynamicClaims, WarehouseStr
 from rowtide.streaming.enriched import EnrichedClaims
 from rowtide.streaming.freshness import BacklogWatch, FreshnessMonitor
 from rowtide.streaming.ingest import StagingIngest
-from tests.builders import add_file, at, change, configured, frame, log, tuples, write_tables
+from tests.builders import CLAIMS_TOPIC, START, add_file, at, change, configured, frame, log, tuples, write_tables
 from tests.comparison import assert_as_stated, assert_same_rows, side_by_side
 
 # For each job, a table whose second micro-batch fails while the job's other tables get theirs.
@@ -127,6 +129,16 @@ def test_following_picks_up_new_files(spark, tmp_path, output):
         query.stop()
 
 
+def test_a_restart_reads_old_files_that_appear_later_and_only_the_chosen_topics(spark, tmp_path, output):
+    data_dir = write_tables(tmp_path, topic_records=log(change("c", 1)) + log(b"beat", topic="heartbeat.cdc"))
+    claims_only = StreamOptions(topics=[CLAIMS_TOPIC])
+    stream_change_archive(spark, data_dir, output, claims_only)
+    restored = add_file(data_dir, "topic_records", log(change("u", 2), first_offset=1))
+    os.utime(restored, (START.timestamp(), START.timestamp()))
+    totals = stream_change_archive(spark, data_dir, output, claims_only)
+    assert tuples(totals, "topic", "records") == [(CLAIMS_TOPIC, 2)]
+
+
 def test_a_stream_output_accepts_no_other_progress_and_no_other_writer(spark, tmp_path, output):
     data_dir = write_tables(tmp_path, topic_records=log(change("c", 1)))
     conformed.stream_claims_dynamic(spark, data_dir, output)
