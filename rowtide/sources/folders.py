@@ -7,7 +7,8 @@ class Folder:
     """A folder on shared storage. Names and patterns are relative to it, and `path` is its full name."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(self._root).toString()
@@ -15,12 +16,9 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
-    def _glob(self, pattern: str) -> list:
-        return [status.getPath() for status in self._files.globStatus(self._child(pattern)) or []]
-
-    def exists(self) -> bool:
-        """Whether anything lies at the path."""
-        return self._files.exists(self._root)
+    def exists(self, name: str = ".") -> bool:
+        """Whether anything lies at `name`, by default at the path itself."""
+        return self._files.exists(self._child(name))
 
     def is_file(self) -> bool:
         """Whether the path names a single file instead."""
@@ -28,11 +26,13 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern; none if the folder does not exist."""
-        return [path.getName() for path in self._glob(pattern)]
-
-    def complete_outputs(self, pattern: str) -> list[str]:
-        """The subfolders matching `pattern` that a Spark job finished writing."""
-        return [marker.getParent().getName() for marker in self._glob(f"{pattern}/_SUCCESS")]
+        matches = self._files.globStatus(self._child(pattern))
+        if not matches:
+            return []
+        # Joined in the JVM, because fetching thousands of names one call at a time takes seconds.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.split("\n")]
 
     def size(self, name: str = ".") -> int:
         """The bytes stored under `name`, by default in the whole folder."""

@@ -89,7 +89,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._commits())
+        return self._next_version() > 0
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of `version`, by default the newest."""
@@ -97,7 +97,8 @@ class StoredTable:
 
     def read_appended(self, version: int) -> DataFrame:
         """The rows that were appended as `version`, just as they were given."""
-        appended = [commit for commit in self._commits(version) if commit.first == version]
+        attempts = [commit for commit in self._listing() if commit.first == commit.last == version]
+        appended = [commit for commit in attempts if self._is_complete(commit)]
         return self._declared(self._scan(appended[:1]))
 
     def seed(self, rows: DataFrame) -> None:
@@ -107,14 +108,16 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table. Given a `version` that is already stored, do nothing."""
-        version = self._next_version() if version is None else version
-        if not self._commits(version):
+        following = self._next_version()
+        version = following if version is None else version
+        if version >= following:
             self._supersede(rows, 0, version)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add `rows` to the table. Given a `version` that is already stored, do nothing."""
-        version = self._next_version() if version is None else version
-        if not self._commits(version):
+        following = self._next_version()
+        version = following if version is None else version
+        if version >= following:
             self._write(rows, version, version)
         if self._compacts and len(chain := self._chain()) > MAX_FOLDERS:
             self._compact(chain)
@@ -137,22 +140,26 @@ class StoredTable:
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows.drop(COMMIT) if self._schema is None else rows.to(self._schema)
 
-    def _next_version(self) -> int:
-        return max((commit.last + 1 for commit in self._commits()), default=0)
-
-    def _commits(self, version: int | None = None) -> list[_Commit]:
-        """The complete folders, or those that end at `version`; newest and then widest first."""
+    def _listing(self) -> list[_Commit]:
+        """All folders, complete or not; newest and then widest first."""
         commits = []
-        for folder in self._folder.complete_outputs(f"{COMMIT}=*" if version is None else f"{COMMIT}={version:012d}-*"):
+        for folder in self._folder.names(f"{COMMIT}=*"):
             last, first, _ = folder.removeprefix(f"{COMMIT}=").split("-")
             commits.append(_Commit(int(first), int(last), folder))
         return sorted(commits, key=lambda commit: (-commit.last, commit.first, commit.folder))
 
+    def _is_complete(self, commit: _Commit) -> bool:
+        """This costs a request to the storage, so it is asked only of folders that would be used."""
+        return commit in self._written or self._folder.exists(f"{commit.folder}/_SUCCESS")
+
+    def _next_version(self) -> int:
+        return next((commit.last + 1 for commit in self._listing() if self._is_complete(commit)), 0)
+
     def _chain(self, version: int | None = None) -> list[_Commit]:
         """The fewest complete folders that make up `version`, oldest first."""
         chain: list[_Commit] = []
-        for commit in self._commits():
-            if version is None or commit.last <= version:
+        for commit in self._listing():
+            if (version is None or commit.last <= version) and self._is_complete(commit):
                 chain.append(commit)
                 version = commit.first - 1
         return chain[::-1]
