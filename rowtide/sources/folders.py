@@ -42,6 +42,15 @@ class Folder:
         """Create an empty file unless it exists."""
         self._files.createNewFile(self._child(name))
 
+    def create(self, name: str, content: bytes) -> str:
+        """Write a new file, and return its full name."""
+        stream = self._files.create(self._child(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return f"{self.path}/{name}"
+
     def remove(self, name: str) -> None:
         """Remove a subfolder. Callers pass only names that they generated and wrote in this run."""
         self._files.delete(self._child(name), True)

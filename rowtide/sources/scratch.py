@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.sources.folders import Folder
+
 _MIN_PARTITION_ROWS = 5_000
 
 
@@ -34,13 +36,26 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
-    """Cut lineage through Parquet, which also gives the optimizer true sizes in place of compounding estimates."""
-    path = new_folder(rows.sparkSession)
+def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Cut lineage through Parquet, which also gives the optimizer true sizes in place of compounding estimates."""
+    return _through_parquet(rows, new_folder(rows.sparkSession))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `written` whose tables last until the `with` block ends. They lie in a folder made for it."""
+    shared, own = Folder(spark, shared_dir(spark)), f"rowtide-{uuid.uuid4().hex}"
+    try:
+        yield lambda rows: _through_parquet(rows, f"{shared.path}/{own}/{uuid.uuid4().hex}")
+    finally:
+        shared.remove(own)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached inside a `with` block. Lineage stays, so lost partitions are computed again.
