@@ -9,6 +9,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """`whole_text` as Python can take it: a Spark string may hold bytes that are not UTF-8, which become U+FFFD."""
+    return F.make_valid_utf8(whole_text())
+
+
 def wrapped(rows: DataFrame, **working: Column) -> DataFrame:
     """All columns of `rows` in one struct named `row`, beside the `working` columns."""
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))

@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 from rowtide.llm import secret_scan
 from rowtide.llm.columns import whole_text
 from rowtide.llm.exact_dedup import mark_exact_duplicates
+from rowtide.llm.language import identify_languages, train_language_model
+from rowtide.llm.packing import cut_pieces, pack_pieces
 from rowtide.llm.sharding import assign_shards
+from rowtide.llm.tokenization import load_codec, round_trip, with_lexicon
 from rowtide.llm.url_filter import ALLOW, BLOCK, judge_urls
 from rowtide.sources.tables import table_path
 
 # The crawl policy that `url_verdicts` applies unless it is given another.
 URL_RULES = (("net/", BLOCK), ("example.net/en/", ALLOW), ("example.com/de/", BLOCK), ("org/fr/", ALLOW))
 
+# The length of a training sequence, and the id that ends each document in it.
+SEQUENCE_TOKENS = 1024
+SEPARATOR_ID = 2
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The Parquet table `name` with whatever columns it has."""
@@ -64,6 +71,32 @@ def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[tuple[str,
     return judge_urls(pages, pairs.selectExpr("col[0] AS rule", "col[1] AS verdict")).drop("url")
 
 
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Where each piece of each tokenized document lies in the training sequences, with a checksum of its ids."""
+    docs = read_corpus_table(spark, data_dir)
+    pieces = cut_pieces(docs, load_codec(spark, tokenizer_path), SEQUENCE_TOKENS, SEPARATOR_ID)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model learned from three quarters of them. The rest are `held_out` to test it."""
+    held_out = F.expr("crc32(binary(string(doc_id))) % 4 <=> 2")
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = train_language_model(docs.where("NOT held_out"))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Every document's token count, with digests of its ids and of the text that they decode to."""
+    docs = read_corpus_table(spark, data_dir)
+    return round_trip(docs, with_lexicon(load_codec(spark, tokenizer_path), docs)).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy that stays among those with the same text apart from white space."""
     return mark_exact_duplicates(read_corpus_table(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from rowtide.llm.columns import whole_text
+from rowtide.llm.columns import valid_text
 from rowtide.llm.unwrapping import unwrap
 from rowtide.llm.workers import prepare_workers
 
@@ -77,4 +77,4 @@ def scan_secrets(docs: DataFrame, expansion_bytes: int = EXPANSION_BYTES) -> Dat
     def secrets(texts: pa.Array) -> pa.Array:
         return pa.array([find_secrets(text, expansion_bytes) for text in texts.to_pylist()], findings)
 
-    return docs.withColumn("secrets", secrets(whole_text()))
+    return docs.withColumn("secrets", secrets(valid_text()))
