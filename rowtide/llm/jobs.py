@@ -4,6 +4,7 @@ The jobs report digests in place of texts and token ids, so that runs can be com
 """
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,13 @@ from rowtide.llm import secret_scan
 from rowtide.llm.columns import whole_text
 from rowtide.llm.exact_dedup import mark_exact_duplicates
 from rowtide.llm.language import identify_languages, train_language_model
+from rowtide.llm.near_dedup import mark_near_duplicates
+from rowtide.llm.neighbours import nearest_neighbours
 from rowtide.llm.packing import cut_pieces, pack_pieces
+from rowtide.llm.pii import find_pii, train_pii_tagger
+from rowtide.llm.pii_rules import RULE_KINDS
 from rowtide.llm.sharding import assign_shards
+from rowtide.llm.sketches import Similarity
 from rowtide.llm.tokenization import load_codec, round_trip, with_lexicon
 from rowtide.llm.url_filter import ALLOW, BLOCK, judge_urls
 from rowtide.sources.tables import table_path
@@ -45,6 +51,17 @@ def _span_report(found: DataFrame, spans: str, by_rule: Column, kinds: Sequence[
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies: those reached by sharing 85% of their three-word shingles."""
+    return mark_near_duplicates(read_corpus_table(spark, data_dir), Similarity(3, Fraction(85, 100)))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts of what the rules find, and the spans of rules and model together."""
+    docs = read_corpus_table(spark, data_dir)
+    return _span_report(find_pii(docs, train_pii_tagger(docs)), "pii", F.expr("filter(pii, s -> s.by_rule)"), RULE_KINDS)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in every document: counts of those in plain sight, and the spans of all, encoded ones too."""
     found = secret_scan.scan_secrets(read_corpus_table(spark, data_dir))
@@ -78,6 +95,11 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str, queries: str = "vec_id % 50 = 0", count: int = 5) -> DataFrame:
+    """The nearest embeddings by cosine, among all others, for each row that meets the SQL condition `queries`."""
+    return nearest_neighbours(read_corpus_table(spark, data_dir, "embeddings"), queries, count)
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model learned from three quarters of them. The rest are `held_out` to test it."""
     held_out = F.expr("crc32(binary(string(doc_id))) % 4 <=> 2")
