@@ -35,8 +35,8 @@ SAMPLE_PASSAGES = 1000
 PASSAGE_LENGTH = 300
 EXAMPLES = 10_000
 
-# How many digits a span of each kind can have. The model's spans must pass this, so that plain prose is never redacted.
-_DIGITS = {"card": range(13, 20), "phone": range(10, 16), "ssn": range(9, 10), "iban": range(12, 33)}
+# The model's spans must have this many digits or this outline, so that plain prose is never redacted.
+_LEAST_DIGITS = {"card": 13, "phone": 10, "ssn": 9, "iban": 12}
 _OUTLINES = {
     "email": re.compile(r"(?i)\S+ ?(@|\Wat\W) ?\S+(\.|\Wdot\W)\w+"),
     "ip": re.compile(r"(\d{1,3}\.){3}\d{1,3}|(?i:[0-9a-f]{0,4}:){3,7}\w{1,4}"),
@@ -86,9 +86,9 @@ def reconciled(proposals: dict[Span, float]) -> list[Span]:
 
 
 def _is_plausible(kind: str, value: str) -> bool:
-    if kind in _DIGITS:
-        return len(digits_of(value)) in _DIGITS[kind]
-    return kind not in _OUTLINES or bool(_OUTLINES[kind].fullmatch(value))
+    if kind in _OUTLINES:
+        return bool(_OUTLINES[kind].fullmatch(value))
+    return len(digits_of(value)) >= _LEAST_DIGITS.get(kind, 0)
 
 
 def model_spans(tagger: Tagger, texts: Sequence[str]) -> list[list[Span]]:
