@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.measures import TOTAL
 from rowtide.functions.sql import is_in, struct
 from rowtide.functions.times import millis_between, month_start
-from rowtide.model import MEMBERS, PROVIDERS, TableSpec
+from rowtide.model import FEED, MEMBERS, PROVIDERS, Feed, TableSpec
 from rowtide.operators.quantiles import percentile, ranked_values
 from rowtide.operators.records import ARRIVAL_ORDER, SOURCE_ORDER, claim_timeline, table_changes
 from rowtide.operators.rows import earliest_per_key, latest_per_key
@@ -16,14 +16,14 @@ DECIDED = is_in("claim_status", ["APPROVED", "DENIED"])
 UNDECIDED = is_in("claim_status", ["PENDING", "IN_REVIEW", "APPEALED"])
 
 
-def status_transitions(records: DataFrame) -> DataFrame:
+def status_transitions(records: DataFrame, feed: Feed = FEED) -> DataFrame:
     """How often claims move from one state to another, and how long they were in the first.
 
     A state is a status, '(none)' or '(deleted)'. Changes that keep the state, redelivered copies among them, only
     lengthen the stay.
     """
     state = "IF(cdc_op = 'DELETE', '(deleted)', coalesce(claim_status, '(none)'))"
-    states = claim_timeline(records, "claim_status").selectExpr("id", *SOURCE_ORDER, f"{state} AS to_state")
+    states = claim_timeline(records, "claim_status", feed=feed).selectExpr("id", *SOURCE_ORDER, f"{state} AS to_state")
     steps = in_sequence(states, ["id"], SOURCE_ORDER, from_state=previous("to_state"))
     entries = steps.where("NOT from_state <=> to_state")
     return (
@@ -39,10 +39,10 @@ def status_transitions(records: DataFrame) -> DataFrame:
     )
 
 
-def turnaround(records: DataFrame) -> DataFrame:
+def turnaround(records: DataFrame, feed: Feed = FEED) -> DataFrame:
     """The time from a claim's first INSERT to its first decision from then on, per month and claim type."""
     verdict = f"IF(cdc_op <> 'DELETE' AND {DECIDED}, claim_status, NULL)"
-    steps = claim_timeline(records, "claim_status", "claim_type").selectExpr(
+    steps = claim_timeline(records, "claim_status", "claim_type", feed=feed).selectExpr(
         "id", *SOURCE_ORDER, "claim_type", "cdc_op = 'INSERT' AS submits", f"{verdict} AS verdict"
     )
     submission = f"IF(submits, {struct([*SOURCE_ORDER, 'claim_type'])}, NULL)"
@@ -72,14 +72,14 @@ def turnaround(records: DataFrame) -> DataFrame:
     )
 
 
-def daily_backlog(records: DataFrame) -> DataFrame:
+def daily_backlog(records: DataFrame, feed: Feed = FEED) -> DataFrame:
     """The undecided claims and their billed value at the end of every day, quiet days included.
 
     Changes are first reduced to one per claim and day, so every window here is bounded by the calendar. Days then
     carry only the movement of the stock, and no claim is repeated for each day that it stays open.
     """
     is_open = f"(cdc_op <> 'DELETE' AND {UNDECIDED}) IS TRUE"
-    changes = claim_timeline(records, "claim_status", "billed_amount").selectExpr(
+    changes = claim_timeline(records, "claim_status", "billed_amount", feed=feed).selectExpr(
         "id",
         "date(source_ts) AS day",
         *SOURCE_ORDER,
@@ -111,15 +111,15 @@ def daily_backlog(records: DataFrame) -> DataFrame:
     )
 
 
-def parties_at_submission(records: DataFrame) -> DataFrame:
+def parties_at_submission(records: DataFrame, feed: Feed = FEED) -> DataFrame:
     """Each claim's first INSERT, with its provider's network status and its member's plan at that moment."""
 
     def versions(spec: TableSpec, column: str) -> DataFrame:
-        return table_changes(records, spec, spec.pick(column)).selectExpr(
+        return table_changes(records, spec, spec.pick(column), feed).selectExpr(
             f"id AS {spec.key}", *SOURCE_ORDER, "cdc_op <> 'DELETE' AS live", f"IF(live, {column}, NULL) AS {column}"
         )
 
-    inserts = claim_timeline(records, "provider_npi", "member_id").where("cdc_op = 'INSERT'")
+    inserts = claim_timeline(records, "provider_npi", "member_id", feed=feed).where("cdc_op = 'INSERT'")
     claims = earliest_per_key(inserts, ["id"], SOURCE_ORDER).select("id", "source_ts", "provider_npi", "member_id")
     providers, members = versions(PROVIDERS, "network_flag"), versions(MEMBERS, "plan_id")
     claims = as_of_join(claims, providers, "provider_npi", "source_ts", ARRIVAL_ORDER, "provider")

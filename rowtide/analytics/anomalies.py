@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.sql import struct
-from rowtide.model import CLAIMS
+from rowtide.model import CLAIMS, FEED, Feed
 from rowtide.operators.conformed import live
 from rowtide.operators.records import SOURCE_ORDER, table_changes
 from rowtide.operators.sequence import in_sequence, total_before
@@ -19,13 +19,13 @@ from rowtide.sources.scratch import checkpointed
 _SIGNALS = ("price", "code_mix", "edits")
 
 
-def billing_anomalies(conformed: DataFrame, providers: DataFrame, records: DataFrame) -> DataFrame:
+def billing_anomalies(conformed: DataFrame, providers: DataFrame, records: DataFrame, feed: Feed = FEED) -> DataFrame:
     """Rank the providers that have claims by how far they lie above their specialty.
 
     `anomaly_score` is the length of the vector of positive z-scores, and `main_signal` names the largest of them.
     """
     specialties = providers.select("provider_npi", "specialty")
-    edits = _edit_signal(records).join(specialties, "provider_npi")
+    edits = _edit_signal(records, feed).join(specialties, "provider_npi")
     signals = checkpointed(_billing_signals(conformed, specialties).unionByName(edits))
     excess = " + ".join(f"pow(greatest({signal}_z, 0), 2)" for signal in _SIGNALS)
     named = ", ".join(f"struct({signal}_z AS z, '{signal}' AS name)" for signal in _SIGNALS)
@@ -101,11 +101,11 @@ def _billing_signals(conformed: DataFrame, specialties: DataFrame) -> DataFrame:
     )
 
 
-def _edit_signal(records: DataFrame) -> DataFrame:
+def _edit_signal(records: DataFrame, feed: Feed) -> DataFrame:
     """The signal 'edits': a claim's updates and deletes, on a log scale so that one claim in a loop cannot decide."""
     provider = f"max_by(provider_npi, {struct(SOURCE_ORDER)}) FILTER (WHERE provider_npi IS NOT NULL)"
     return (
-        table_changes(records, CLAIMS, CLAIMS.pick("provider_npi"))
+        table_changes(records, CLAIMS, CLAIMS.pick("provider_npi"), feed)
         .distinct()
         .groupBy("id")
         .agg(

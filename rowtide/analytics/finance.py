@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 from rowtide.functions.measures import TOTAL, money_total, ratio
 from rowtide.functions.sql import literal
 from rowtide.functions.times import calendar_months, month_start
+from rowtide.model import FEED, Feed
 from rowtide.operators.conformed import live
 from rowtide.operators.records import SOURCE_ORDER, claim_timeline
 from rowtide.operators.rows import top_per_group
 from rowtide.operators.sequence import in_sequence, previous
 
 
-def payment_movements(records: DataFrame) -> DataFrame:
+def payment_movements(records: DataFrame, feed: Feed = FEED) -> DataFrame:
     """What was paid out and taken back per day and plan.
 
     A change moves the difference between its paid balance and the previous one, so a redelivered copy moves nothing.
     A delete takes the whole balance back from the plan that held it. A history that does not begin with an INSERT
     begins with an opening balance.
     """
-    balances = claim_timeline(records, "paid_amount", "plan_id").selectExpr(
+    balances = claim_timeline(records, "paid_amount", "plan_id", feed=feed).selectExpr(
         "* EXCEPT (paid_amount)", "IF(cdc_op = 'DELETE', 0, coalesce(paid_amount, 0)) AS balance"
     )
     return (

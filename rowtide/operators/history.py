@@ -10,25 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.sql import literal, struct
-from rowtide.model import CLAIMS, FEED, TableSpec, names
+from rowtide.model import CLAIMS, FEED, Feed, TableSpec, names
 from rowtide.operators.records import SOURCE_ORDER, decode_changes, table_changes
 from rowtide.operators.sequence import following, in_sequence, previous, total_before
 from rowtide.operators.staging import typed_winners
 
 
-def _states(records: DataFrame, spec: TableSpec) -> DataFrame:
+def _states(records: DataFrame, spec: TableSpec, feed: Feed) -> DataFrame:
     """Each change with the `state` that it leaves: the business columns, or null after a delete."""
-    changes = table_changes(records, spec, spec.business).where("source_ts IS NOT NULL")
+    changes = table_changes(records, spec, spec.business, feed).where("source_ts IS NOT NULL")
     state = f"IF(cdc_op = 'DELETE', NULL, {struct(names(spec.business))}) AS state"
     return changes.selectExpr(f"id AS {spec.key}", *SOURCE_ORDER, state)
 
 
-def versions(records: DataFrame, spec: TableSpec) -> DataFrame:
+def versions(records: DataFrame, spec: TableSpec, feed: Feed = FEED) -> DataFrame:
     """One row per version of a source row, valid from the change that opened it until the next version or delete.
 
     A change that leaves the state as it was opens nothing, which also disposes of redelivered copies.
     """
-    compared = in_sequence(_states(records, spec), [spec.key], SOURCE_ORDER, prior=previous("state"))
+    compared = in_sequence(_states(records, spec, feed), [spec.key], SOURCE_ORDER, prior=previous("state"))
     turning_points = in_sequence(
         compared.where("NOT state <=> prior").drop("prior"),
         [spec.key],
@@ -46,22 +46,22 @@ def versions(records: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def claims_at(staging: DataFrame, records: DataFrame, moment: datetime) -> DataFrame:
+def claims_at(staging: DataFrame, records: DataFrame, moment: datetime, feed: Feed = FEED) -> DataFrame:
     """The live claims just before `moment`, by source time.
 
     `arrived_later` marks claims whose state reached the log only afterwards, so a report run then lacked it.
     """
     fields = [CLAIMS.key_field, *CLAIMS.business]
-    changes = decode_changes(records, FEED.only(CLAIMS), fields).where(f"source_ts < {literal(moment)}")
+    changes = decode_changes(records, feed.only(CLAIMS), fields).where(f"source_ts < {literal(moment)}")
     winners = typed_winners(staging.where(f"captured_at < {literal(moment)}"), changes, fields)
     return winners.where("cdc_op <> 'DELETE' AND claim_id = id").selectExpr(
         *names(fields), "source_ts", f"(broker_ts >= {literal(moment)}) IS TRUE AS arrived_later"
     )
 
 
-def net_changes(records: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def net_changes(records: DataFrame, start: datetime, end: datetime, feed: Feed = FEED) -> DataFrame:
     """One INSERT, UPDATE or DELETE per claim whose state just before `end` differs from that just before `start`."""
-    changes = _states(records, CLAIMS).where(f"source_ts < {literal(end)}").distinct()
+    changes = _states(records, CLAIMS, feed).where(f"source_ts < {literal(end)}").distinct()
     last_state = f"max_by(state, {struct(SOURCE_ORDER)})"
     ends = changes.groupBy("claim_id").agg(
         F.expr(f"{last_state} FILTER (WHERE source_ts < {literal(start)}) AS old"),

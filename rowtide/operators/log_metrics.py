@@ -111,7 +111,9 @@ def changed_key_estimates(records: DataFrame, spans: Sequence[int] = (1, 7, 30),
     return days.selectExpr("table_name", "source_date", *estimates)
 
 
-def frequent_values(records: DataFrame, spec: TableSpec, columns: Sequence[str], share: float = 0.01) -> DataFrame:
+def frequent_values(
+    records: DataFrame, spec: TableSpec, columns: Sequence[str], share: float = 0.01, feed: Feed = FEED
+) -> DataFrame:
     """The values of string `columns` that occur in at least `share` of a table's changes, redeliveries included.
 
     One pass fills frequent-items sketches for a fixed number of shards, and only sketches are shuffled. The shards'
@@ -121,7 +123,7 @@ def frequent_values(records: DataFrame, spec: TableSpec, columns: Sequence[str],
     listed = math.ceil(20 / share)
     tops = ", ".join(f"{literal(column)}, approx_top_k({column}, {listed}, {4 * listed})" for column in columns)
     return (
-        decode_changes(records, FEED.only(spec), spec.pick(*columns))
+        decode_changes(records, feed.only(spec), spec.pick(*columns))
         .groupBy(F.expr(f"pmod(shiftright(offset_no, 20), {_SKETCH_SHARDS})"))
         .agg(F.expr("count(*) AS changes"), F.expr(f"map({tops}) AS tops"))
         .selectExpr("changes", "explode(tops) AS (field_name, top)")

@@ -68,15 +68,17 @@ def classify(records: DataFrame, feed: Feed = FEED, fields: Sequence[Field] = ()
     return with_reason.selectExpr("* EXCEPT (msg_key, msg_value)", *original)
 
 
-def condense(classified: DataFrame) -> DataFrame:
+def condense(classified: DataFrame, deletes_apart: bool = False) -> DataFrame:
     """Reduce the records of `classify`, in one shuffle, to what a merge by source time needs of them.
 
     That is the newest change of each id, each broken record once, and one tombstone per table. `deliveries` counts
-    the rows that each stands for.
+    the rows that each stands for. With `deletes_apart`, an id keeps both its newest delete and its newest other
+    change, since a soft delete needs the values that the row had last.
     """
     group = ["table_name", "kind", "id"]
     kept = [*SOURCE_ORDER, *(column for column in classified.columns if column not in (*group, *SOURCE_ORDER))]
-    groups = classified.groupBy(*group, F.expr(f"IF(kind = 'broken', {struct(POSITION)}, NULL)"))
+    apart = [f"IF(kind = 'broken', {struct(POSITION)}, NULL)", *(["cdc_op = 'DELETE'"] if deletes_apart else [])]
+    groups = classified.groupBy(*group, *map(F.expr, apart))
     picked = groups.agg(F.expr(f"max({struct(kept)}) AS picked"), F.expr("count(*) AS deliveries"))
     return picked.selectExpr(*group, "picked.*", "deliveries")
 

@@ -40,7 +40,7 @@ def totals_schema(rules: Rules = STANDARD) -> str:
 
 
 def _sums() -> list[Column]:
-    return [F.expr(f"try_sum({name}) AS {name}") for name in _CONTRIBUTIONS]
+    return [F.expr(f"sum({name}) AS {name}") for name in _CONTRIBUTIONS]
 
 
 def totals(claims: DataFrame, grain: Sequence[str] = DAILY_GRAIN, retracted: str = "false") -> DataFrame:
@@ -72,15 +72,11 @@ def newest_first(report: DataFrame) -> DataFrame:
     return report.orderBy(F.desc_nulls_first("service_date"), "claim_type", "claim_status")
 
 
-def report_query(totals_relation: str, rules: Rules = STANDARD) -> str:
-    """The daily report over a relation of totals, as SQL for a view."""
-    return ordered_query(f"(SELECT {', '.join([*DAILY_GRAIN, *measures(rules)])} FROM {totals_relation})")
-
-
-def totals_query(dynamic_table: str) -> str:
-    """The daily totals of the live rows of a dynamic claims table, as a SQL relation."""
-    sums = ", ".join(f"try_sum({value}) AS {name}" for name, value in _CONTRIBUTIONS.items())
-    return f"(SELECT {', '.join(DAILY_GRAIN)}, {sums} FROM {dynamic_table} WHERE _deleted = false GROUP BY ALL)"
+def report_query(dynamic_relation: str, rules: Rules = STANDARD) -> str:
+    """The daily report over the live rows of a dynamic claims table, as SQL for a view."""
+    sums = ", ".join(f"sum({value}) AS {name}" for name, value in _CONTRIBUTIONS.items())
+    totalled = f"SELECT {', '.join(DAILY_GRAIN)}, {sums} FROM {dynamic_relation} WHERE _deleted = false GROUP BY ALL"
+    return ordered_query(f"(SELECT {', '.join([*DAILY_GRAIN, *measures(rules)])} FROM ({totalled}))")
 
 
 def ordered_query(report_relation: str) -> str:

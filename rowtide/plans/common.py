@@ -22,11 +22,16 @@ EXPORTED_AT = datetime(2025, 2, 10)
 CLAIM_CLUSTERING = (*CLAIMS.cluster_by, CLAIMS.key)
 
 
-def output_table(spark: SparkSession, output: str | None, name: str, **layout) -> StoredTable:
-    """The table `name` in the folder `output`, or in a new folder. `layout` goes to `StoredTable`."""
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The folder that a batch job writes to: `output`, or a new one."""
     if output and is_stream_output(spark, output):
         raise ValueError(f"A stream maintains the tables in {output}, and must be their only writer")
-    return StoredTable(spark, f"{output or new_folder(spark)}/{name}", **layout)
+    return output or new_folder(spark)
+
+
+def output_table(spark: SparkSession, output: str | None, name: str, **layout) -> StoredTable:
+    """The table `name` in the folder `output`, or in a new folder. `layout` goes to `StoredTable`."""
+    return StoredTable(spark, f"{output_folder(spark, output)}/{name}", **layout)
 
 
 def save(rows: DataFrame, output: str | None, name: str, **layout) -> DataFrame:
@@ -65,9 +70,13 @@ class StreamOptions:
         else:
             job.drain(stream, self.progress)
 
-    def consume_log(self, job: StreamJob, data_dir: str, feed: Feed = FEED) -> None:
+    def log_source(self, spark: SparkSession, data_dir: str) -> str:
+        """Where the message log comes from."""
+        return self.source or parquet_path(spark, data_dir, "topic_records")
+
+    def consume_log(self, job: StreamJob, data_dir: str, feed: Feed) -> None:
         """Run `job` on the message log."""
-        source = self.source or parquet_path(job.spark, data_dir, "topic_records")
+        source = self.log_source(job.spark, data_dir)
         self.run(job, stream_log(job.spark, source, self.topics, self.batch_size, feed, dict(self.kafka)))
 
 

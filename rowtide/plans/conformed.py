@@ -7,26 +7,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.concurrency import concurrently
-from rowtide.model import AMOUNT, CLAIMS, LEGACY, MEMBERS, PROVIDERS, STANDARD, Field, Rules, TableSpec
+from rowtide.model import AMOUNT, CLAIMS, FEED, LEGACY, MEMBERS, PROVIDERS, STANDARD, Feed, Field, Rules, TableSpec
 from rowtide.operators import conformed, drift
 from rowtide.operators.records import newest_changes
 from rowtide.operators.staging import current_rows
-from rowtide.plans.common import CLAIM_CLUSTERING, DRAIN, EXPORTED_AT, RUN_TIME, StreamOptions, output_table, save
-from rowtide.plans.inputs import read_table
-from rowtide.sources.scratch import checkpointed, new_folder
-from rowtide.sources.store import StoredTable
-from rowtide.sources.tables import conformed_schema
+from rowtide.plans.common import DRAIN, EXPORTED_AT, RUN_TIME, StreamOptions, output_folder, save
+from rowtide.plans.inputs import read_log, read_table, starting_tables
+from rowtide.sources.scratch import new_folder, working_tables
 from rowtide.streaming.claims import ConformedMerge, DynamicClaims
+from rowtide.streaming.state import ConformedTable
 
 log = logging.getLogger(__name__)
 
 PROMOTED_FIELDS = (Field("copay_amount", AMOUNT), Field("replaces_claim_id"))
 
 
-def _claims_target(spark: SparkSession, data_dir: str, output: str) -> tuple[StoredTable, DataFrame]:
+def _claims_target(spark: SparkSession, data_dir: str, output: str) -> tuple[ConformedTable, DataFrame]:
     """The conformed claims table in `output` and its rows, which on a first run are those in `data_dir`."""
-    table = output_table(spark, output, "conformed_claims", cluster_by=CLAIM_CLUSTERING)
-    return table, table.read() if table.exists() else read_table(spark, data_dir, "conformed_claims")
+    rows = read_table(spark, f"{output},{data_dir}", "conformed_claims")
+    return ConformedTable(spark, f"{output}/conformed_claims", drift.with_promoted(CLAIMS, rows)), rows
 
 
 def conformed_claims_merge(
@@ -40,17 +39,21 @@ def conformed_claims_merge(
     """Merge each claim's newest staging row into the conformed table, with auditable soft deletes.
 
     The target is `conformed_claims` in `output`. `staging` names another folder to take the staged claims from, such as
-    a running consumer's output. Values that could not be read are listed in the table `unreadable_values`.
+    a running consumer's output. The first run writes the whole table, and later ones only the rows that change. Values
+    that could not be read are listed in the table `unreadable_values`.
     """
-    output = output or new_folder(spark)
+    output = output_folder(spark, output)
     table, target = _claims_target(spark, data_dir, output)
-    spec = drift.with_promoted(CLAIMS, target)
-    source = checkpointed(conformed.conformed_source(read_table(spark, staging or data_dir, "staging_claims"), spec))
-    _, unreadable = concurrently(
-        spark,
-        lambda: table.replace(conformed.merge_conformed(target, source, spec, run_time, rules)),
-        lambda: save(conformed.unreadable_values(source, spec), output, "unreadable_values").count(),
+    merge, write = (
+        (conformed.conformed_updates, table.overwrite) if table.exists() else (conformed.merge_conformed, table.replace)
     )
+    with working_tables(spark) as stored:
+        source = stored(conformed.conformed_source(read_table(spark, staging or data_dir, "staging_claims"), table.spec))
+        _, unreadable = concurrently(
+            spark,
+            lambda: write(merge(target, source, table.spec, run_time, rules)),
+            lambda: save(conformed.unreadable_values(source, table.spec), output, "unreadable_values").count(),
+        )
     log.info("%d staged values could not be read; see %s/unreadable_values", unreadable, output)
     return table.read()
 
@@ -62,30 +65,32 @@ def conformed_claims_merge_as_written(
     return conformed_claims_merge(spark, data_dir, output, run_time, LEGACY)
 
 
-def _build(spark: SparkSession, data_dir: str, output: str | None, spec: TableSpec, run_time: datetime) -> DataFrame:
+def _build(
+    spark: SparkSession, data_dir: str, output: str | None, spec: TableSpec, run_time: datetime, feed: Feed
+) -> DataFrame:
     """Create the conformed table from staging if it is absent, then merge the log's changes that are not older."""
-    table = output_table(spark, output, f"conformed_{spec.name}", schema=conformed_schema(spec))
+    table = ConformedTable(spark, f"{output_folder(spark, output)}/conformed_{spec.name}", spec)
     staging = read_table(spark, data_dir, f"staging_{spec.name}")
     staged = conformed.source_by_id(current_rows(staging), spec)
     table.seed(conformed.merge_conformed(table.read(), staged, spec, run_time))
-    changes = newest_changes(read_table(spark, data_dir, "topic_records"), spec, spec.business)
+    changes = newest_changes(read_log(spark, data_dir), spec, spec.business, feed)
     recent = conformed.not_older_than_staged(changes, staging).withColumnRenamed("id", spec.key)
-    table.replace(conformed.merge_conformed(table.read(), recent, spec, run_time))
+    table.overwrite(conformed.conformed_updates(table.read(), recent, spec, run_time, skip_older=True))
     return table.read().drop("ingested_at")
 
 
 def conformed_members_build(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME, feed: Feed = FEED
 ) -> DataFrame:
     """Build the typed, soft-deleting members table from staging, and bring it up to date from the log."""
-    return _build(spark, data_dir, output, MEMBERS, run_time)
+    return _build(spark, data_dir, output, MEMBERS, run_time, feed)
 
 
 def conformed_providers_build(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME, feed: Feed = FEED
 ) -> DataFrame:
     """Build the typed, soft-deleting providers table from staging, and bring it up to date from the log."""
-    return _build(spark, data_dir, output, PROVIDERS, run_time)
+    return _build(spark, data_dir, output, PROVIDERS, run_time, feed)
 
 
 def claims_dynamic_refresh(
@@ -97,22 +102,22 @@ def claims_dynamic_refresh(
 
 
 def stream_claims_dynamic(
-    spark: SparkSession, data_dir: str, output: str | None = None, stream: StreamOptions = DRAIN
+    spark: SparkSession, data_dir: str, output: str | None = None, stream: StreamOptions = DRAIN, feed: Feed = FEED
 ) -> DataFrame:
     """Keep the dynamic claims table current from the log, every minute when following."""
-    dynamic = DynamicClaims(spark, output or new_folder(spark))
-    dynamic.seed(read_table(spark, data_dir, "staging_claims"))
-    stream.consume_log(dynamic, data_dir)
+    dynamic = DynamicClaims(spark, output or new_folder(spark), feed)
+    dynamic.seed(starting_tables(spark, data_dir, dynamic.output, "staging", feed.only(CLAIMS))[CLAIMS])
+    stream.consume_log(dynamic, data_dir, feed)
     return dynamic.read()
 
 
 def stream_conformed_merge(
-    spark: SparkSession, data_dir: str, output: str | None = None, stream: StreamOptions = DRAIN
+    spark: SparkSession, data_dir: str, output: str | None = None, stream: StreamOptions = DRAIN, feed: Feed = FEED
 ) -> DataFrame:
     """Keep the conformed claims table current from the log, every five minutes when following. Returns live claims."""
-    merge = ConformedMerge(spark, output or new_folder(spark))
-    merge.seed(read_table(spark, data_dir, "conformed_claims"))
-    stream.consume_log(merge, data_dir)
+    merge = ConformedMerge(spark, output or new_folder(spark), CLAIMS, feed)
+    merge.seed(starting_tables(spark, data_dir, merge.output, "conformed", feed.only(CLAIMS))[CLAIMS])
+    stream.consume_log(merge, data_dir, feed)
     return conformed.live(merge.conformed.read()).drop("ingested_at", "_deleted")
 
 
@@ -120,9 +125,11 @@ def schema_drift_promote(
     spark: SparkSession, data_dir: str, output: str | None = None, fields: Sequence[Field] = PROMOTED_FIELDS
 ) -> DataFrame:
     """Turn fields that so far exist only in staged payloads into typed columns of the conformed claims table."""
-    table, target = _claims_target(spark, data_dir, output or new_folder(spark))
-    table.replace(drift.promote(target, read_table(spark, data_dir, "staging_claims"), CLAIMS, fields))
-    return table.read()
+    table, target = _claims_target(spark, data_dir, output_folder(spark, output))
+    rows = drift.promote(target, read_table(spark, data_dir, "staging_claims"), CLAIMS, fields)
+    widened = ConformedTable(spark, table.path, drift.with_promoted(CLAIMS, rows))
+    widened.replace(rows)
+    return widened.read().select(rows.columns)
 
 
 def conformed_resync(
@@ -133,7 +140,7 @@ def conformed_resync(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Repair the conformed claims table from a source export after changes were lost. Returns the actions taken."""
-    output = output or new_folder(spark)
+    output = output_folder(spark, output)
     table, target = _claims_target(spark, data_dir, output)
     export = read_table(spark, data_dir, "claims")
     actions = save(conformed.resync_actions(export, target, CLAIMS), output, "resync_actions")

@@ -5,31 +5,39 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.analytics import adjudication
-from rowtide.model import CLAIMS, MEMBERS, PROVIDERS
+from rowtide.model import CLAIMS, FEED, MEMBERS, PROVIDERS, Feed
 from rowtide.operators import conformed, history
 from rowtide.plans.common import save
-from rowtide.plans.inputs import read_table
+from rowtide.plans.inputs import read_log, read_table
 
 
-def claim_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def claim_version_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = FEED
+) -> DataFrame:
     """Write every version of every claim with its validity interval. Updates that only touch a row open none."""
-    return save(history.versions(read_table(spark, data_dir, "topic_records"), CLAIMS), output, "claim_versions")
+    return save(history.versions(read_log(spark, data_dir), CLAIMS, feed), output, "claim_versions")
 
 
-def member_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def member_version_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = FEED
+) -> DataFrame:
     """Write every version of every member, so that eligibility can be checked against the plan held at the time."""
-    return save(history.versions(read_table(spark, data_dir, "topic_records"), MEMBERS), output, "member_versions")
+    return save(history.versions(read_log(spark, data_dir), MEMBERS, feed), output, "member_versions")
 
 
-def provider_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def provider_version_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = FEED
+) -> DataFrame:
     """Write every version of every provider, which dates each move into and out of the network."""
-    return save(history.versions(read_table(spark, data_dir, "topic_records"), PROVIDERS), output, "provider_versions")
+    return save(history.versions(read_log(spark, data_dir), PROVIDERS, feed), output, "provider_versions")
 
 
-def claims_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 11, 1)) -> DataFrame:
+def claims_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 11, 1), feed: Feed = FEED
+) -> DataFrame:
     """The live claims as they stood at a past moment, for a period close or an audit."""
-    staging, records = read_table(spark, data_dir, "staging_claims"), read_table(spark, data_dir, "topic_records")
-    return history.claims_at(staging, records, moment)
+    staging, records = read_table(spark, data_dir, "staging_claims"), read_log(spark, data_dir)
+    return history.claims_at(staging, records, moment, feed)
 
 
 def claim_net_changes(
@@ -38,9 +46,10 @@ def claim_net_changes(
     output: str | None = None,
     start: datetime = datetime(2024, 10, 1),
     end: datetime = datetime(2025, 1, 1),
+    feed: Feed = FEED,
 ) -> DataFrame:
     """Write one net change per claim for a period, for systems that do not need the versions in between."""
-    return save(history.net_changes(read_table(spark, data_dir, "topic_records"), start, end), output, "net_changes")
+    return save(history.net_changes(read_log(spark, data_dir), start, end, feed), output, "net_changes")
 
 
 def deleted_claims_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,21 +57,21 @@ def deleted_claims_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return conformed.deleted_claims(read_table(spark, data_dir, "conformed_claims"))
 
 
-def network_status_at_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_status_at_submission(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> DataFrame:
     """Each submitted claim with the provider's network status and the member's plan as they were at that moment."""
-    return adjudication.parties_at_submission(read_table(spark, data_dir, "topic_records"))
+    return adjudication.parties_at_submission(read_log(spark, data_dir), feed)
 
 
-def claim_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_status_transitions(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> DataFrame:
     """How claims move between statuses, and how long they wait before moving."""
-    return adjudication.status_transitions(read_table(spark, data_dir, "topic_records"))
+    return adjudication.status_transitions(read_log(spark, data_dir), feed)
 
 
-def adjudication_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjudication_turnaround(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> DataFrame:
     """The median and 90th percentile of the time from submission to first decision, per month and claim type."""
-    return adjudication.turnaround(read_table(spark, data_dir, "topic_records"))
+    return adjudication.turnaround(read_log(spark, data_dir), feed)
 
 
-def pending_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_backlog_daily(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> DataFrame:
     """The stock of undecided claims and its billed value at the end of every day."""
-    return adjudication.daily_backlog(read_table(spark, data_dir, "topic_records"))
+    return adjudication.daily_backlog(read_log(spark, data_dir), feed)

@@ -4,14 +4,22 @@
 plain Parquet named `<table>.parquet`, or one that another job maintains there, so jobs chain through their outputs.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from rowtide.model import CLAIMS, FEED, Feed, TableSpec, ddl
+from rowtide.model import FEED, Feed, TableSpec, ddl
+from rowtide.operators.records import POSITION
 from rowtide.sources.folders import Folder
 from rowtide.sources.store import StoredTable
-from rowtide.sources.tables import SCHEMAS, STAGING_SCHEMA, read_parquet, table_path
-from rowtide.streaming.state import conformed_table, staging_table
+from rowtide.sources.tables import LOG_SCHEMA, SCHEMAS, STAGING_SCHEMA, conformed_schema, empty_table, table_path
+from rowtide.streaming.state import ConformedTable, staging_table
+
+log = logging.getLogger(__name__)
+
+# The tables that can stand for the message log, in order of preference within a folder.
+LOG_TABLES = ("topic_records", "archive", "topics", "compacted_log", "snapshot_topics")
+RECOVERED_TABLE = "recovered_records"
 
 
 def parquet_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -22,24 +30,47 @@ def parquet_path(spark: SparkSession, data_dir: str, name: str) -> str:
     raise FileNotFoundError(f"No table {name}.parquet in {data_dir}")
 
 
-def _maintained(spark: SparkSession, path: str, schema: str) -> StoredTable:
-    if schema == STAGING_SCHEMA:
-        return staging_table(spark, path)
-    if schema == SCHEMAS["conformed_claims"]:
-        return conformed_table(spark, path, CLAIMS)
-    return StoredTable(spark, path, schema)
+def _in_folder(spark: SparkSession, folder: str, name: str, schema: str, feed: Feed) -> DataFrame | None:
+    if Folder(spark, table_path(folder, name)).exists():
+        return spark.read.schema(schema).parquet(table_path(folder, name))
+    path = f"{folder}/{name}"
+    if not StoredTable(spark, path).exists():
+        return None
+    for spec in feed.tables:
+        if name == f"staging_{spec.name}":
+            return staging_table(spark, path).read().drop("applied_in")
+        if name == f"conformed_{spec.name}":
+            return ConformedTable(spark, path, spec).read()
+    rows = StoredTable(spark, path, schema).read()
+    # Stored logs have a folder per topic, and Spark reads an empty folder value as null.
+    return rows.fillna("", "topic") if name in LOG_TABLES else rows
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
-    """The input table `name`, with the given schema or the one in `SCHEMAS`."""
-    schema = schema or SCHEMAS[name]
-    for folder in data_dir.split(","):
-        if Folder(spark, table_path(folder, name)).exists():
-            return read_parquet(spark, table_path(folder, name), schema)
-        table = _maintained(spark, f"{folder}/{name}", schema)
-        if table.exists():
-            return table.read().to(StructType.fromDDL(schema))
-    raise FileNotFoundError(f"No table {name} in {data_dir}")
+def _first_found(spark: SparkSession, data_dir: str, schema: str, *names: str, feed: Feed = FEED) -> DataFrame | None:
+    candidates = (_in_folder(spark, folder, name, schema, feed) for folder in data_dir.split(",") for name in names)
+    return next((rows for rows in candidates if rows is not None), None)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None, feed: Feed = FEED) -> DataFrame:
+    """The input table `name`, with the given schema or the one in `SCHEMAS`.
+
+    A maintained staging table also has its rows' offsets, and a maintained conformed table its promoted columns.
+    """
+    rows = _first_found(spark, data_dir, schema or SCHEMAS[name], name, feed=feed)
+    if rows is None:
+        raise FileNotFoundError(f"No table {name} in {data_dir}")
+    return rows
+
+
+def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message log, from the first of `LOG_TABLES` that is found. Recovered records replace their broken originals."""
+    records, recovered = (_first_found(spark, data_dir, LOG_SCHEMA, *names) for names in (LOG_TABLES, [RECOVERED_TABLE]))
+    if recovered is not None:
+        intact = recovered.limit(0) if records is None else records.join(recovered, list(POSITION), "left_anti")
+        records = recovered.unionByName(intact)
+    if records is None:
+        raise FileNotFoundError(f"No table topic_records or other log in {data_dir}")
+    return records
 
 
 def read_sources(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> dict[TableSpec, DataFrame]:
@@ -49,4 +80,16 @@ def read_sources(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> dict[
 
 def read_staging(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> dict[TableSpec, DataFrame]:
     """The staging table of each source table of the feed."""
-    return {spec: read_table(spark, data_dir, f"staging_{spec.name}", STAGING_SCHEMA) for spec in feed.tables}
+    return {spec: read_table(spark, data_dir, f"staging_{spec.name}", STAGING_SCHEMA, feed) for spec in feed.tables}
+
+
+def starting_tables(spark: SparkSession, data_dir: str, output: str, layer: str, feed: Feed) -> dict[TableSpec, DataFrame]:
+    """The 'staging' or 'conformed' tables that a merge starts from: those in `output`, else in `data_dir`, else empty."""
+    tables = {}
+    for spec in feed.tables:
+        name, schema = f"{layer}_{spec.name}", STAGING_SCHEMA if layer == "staging" else conformed_schema(spec)
+        rows = _first_found(spark, f"{output},{data_dir}", schema, name, feed=feed)
+        if rows is None:
+            log.info("No table %s in %s or %s; starting it empty", name, output, data_dir)
+        tables[spec] = empty_table(spark, schema) if rows is None else rows
+    return tables

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.analytics import anomalies, integrity, networks
+from rowtide.model import FEED, Feed
 from rowtide.plans.common import DRAIN, StreamOptions
-from rowtide.plans.inputs import read_table
+from rowtide.plans.inputs import read_log, read_table
 from rowtide.sources.scratch import new_folder
 from rowtide.streaming.activity import ReversalAlerts
 
@@ -21,11 +22,11 @@ def duplicate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_reversal_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None, stream: StreamOptions = DRAIN
+    spark: SparkSession, data_dir: str, output: str | None = None, stream: StreamOptions = DRAIN, feed: Feed = FEED
 ) -> DataFrame:
     """Keep a table of alerts for payment recovery: approved, paid claims that were then denied or deleted."""
-    reversals = ReversalAlerts(spark, output or new_folder(spark))
-    stream.consume_log(reversals, data_dir)
+    reversals = ReversalAlerts(spark, output or new_folder(spark), feed)
+    stream.consume_log(reversals, data_dir, feed)
     return reversals.alerts.read()
 
 
@@ -34,10 +35,10 @@ def claim_audit_sample(spark: SparkSession, data_dir: str, per_stratum: int = 50
     return integrity.audit_sample(read_table(spark, data_dir, "conformed_claims"), per_stratum, seed)
 
 
-def billing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def billing_anomaly_scores(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> DataFrame:
     """Providers ranked by how far their prices, code mix and edits stray from their specialty's."""
-    tables = (read_table(spark, data_dir, name) for name in ("conformed_claims", "providers", "topic_records"))
-    return anomalies.billing_anomalies(*tables)
+    tables = (read_table(spark, data_dir, name) for name in ("conformed_claims", "providers"))
+    return anomalies.billing_anomalies(*tables, read_log(spark, data_dir), feed)
 
 
 def claim_replacement_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,59 +6,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.payloads import field_count
+from rowtide.model import FEED, Feed
 from rowtide.operators import log_upkeep
-from rowtide.operators.records import DEAD_LETTER_SCHEMA, POSITION, classify, dead_letters, decode_changes
-from rowtide.plans.common import DRAIN, RUN_TIME, StreamOptions, output_table, save
-from rowtide.plans.inputs import read_table
-from rowtide.sources.scratch import checkpointed, new_folder
+from rowtide.operators.records import POSITION, classify, dead_letters, decode_changes
+from rowtide.plans.common import DRAIN, RUN_TIME, StreamOptions, output_folder, output_table, save
+from rowtide.plans.inputs import RECOVERED_TABLE, read_log
+from rowtide.sources.scratch import new_folder
+from rowtide.sources.tables import LOG_SCHEMA
 from rowtide.streaming.relay import LogArchiver
+from rowtide.streaming.state import dead_letter_table
 
 
 def change_log_normalize(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME, feed: Feed = FEED
 ) -> DataFrame:
     """Decode the log into one table of routed, keyed and stamped changes, stored per target table."""
-    changes = log_upkeep.normalized_changes(read_table(spark, data_dir, "topic_records"), run_time)
+    changes = log_upkeep.normalized_changes(read_log(spark, data_dir), run_time, feed)
     return save(changes, output, "changes", partition_by=["table_name"])
 
 
-def dead_letter_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def dead_letter_records(spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = FEED) -> DataFrame:
     """Add the records that cannot be landed to a dead-letter table, with their reason and original bytes, once each."""
-    table = output_table(spark, output, "dead_letters", schema=DEAD_LETTER_SCHEMA)
-    letters = dead_letters(classify(read_table(spark, data_dir, "topic_records")))
-    table.append(letters.join(table.read(), list(POSITION), "left_anti"))
+    table = dead_letter_table(spark, output_folder(spark, output))
+    letters = dead_letters(classify(read_log(spark, data_dir), feed))
+    table.append(letters.join(table.read_unfolded(), list(POSITION), "left_anti"))
     return table.read().selectExpr(*POSITION, "table_name", "reason", "length(msg_value) AS value_bytes", "broker_ts")
 
 
-def dead_letter_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Recover the dead letters that are merely wrapped or lack their key.
+def dead_letter_replay(spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = FEED) -> DataFrame:
+    """Recover the dead letters, stored or in the log, that are merely wrapped or lack their key.
 
-    They are written in the log's layout at their original offsets, ready for any job that reads the log. The others
-    remain in the dead-letter table.
+    They are added to `recovered_records` in the log's layout at their original offsets, ready for any job that reads
+    the log. The others remain in the dead-letter table. Returns all that have been recovered so far.
     """
-    output = output or new_folder(spark)
-    records = read_table(spark, data_dir, "topic_records")
-    letters = checkpointed(dead_letters(classify(records)))
-    recovered = save(log_upkeep.recovered(letters).selectExpr(*records.columns, "repair"), output, "recovered_records")
-    save(letters.join(recovered, list(POSITION), "left_anti"), output, "dead_letters")
-    return decode_changes(recovered).selectExpr(
+    output = output_folder(spark, output)
+    dead_letter_records(spark, data_dir, output, feed)
+    letters, position = dead_letter_table(spark, output), list(POSITION)
+    recovered = output_table(spark, output, RECOVERED_TABLE, schema=f"{LOG_SCHEMA}, repair string")
+    recovered.append(log_upkeep.recovered(letters.read().join(recovered.read(), position, "left_anti"), feed))
+    letters.replace(letters.read().join(recovered.read().select(position), position, "left_anti"))
+    return decode_changes(recovered.read(), feed).selectExpr(
         *POSITION, "repair", "id", "cdc_op", "source_ts AS captured_at", f"{field_count('payload')} AS field_count"
     )
 
 
 def change_log_compact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Shrink the log for backfills: write each key's last record, and drop keys that end in a tombstone."""
-    kept = log_upkeep.compacted(read_table(spark, data_dir, "topic_records"))
+    kept = log_upkeep.compacted(read_log(spark, data_dir))
     stored = save(kept, output, "compacted_log", partition_by=["topic", "partition_no"]).fillna("", "topic")
     return stored.selectExpr(*POSITION, "broker_ts", "length(msg_value) AS value_bytes", "superseded")
 
 
 def stream_change_archive(
-    spark: SparkSession, data_dir: str, output: str | None = None, stream: StreamOptions = DRAIN
+    spark: SparkSession, data_dir: str, output: str | None = None, stream: StreamOptions = DRAIN, feed: Feed = FEED
 ) -> DataFrame:
     """Archive every record exactly once. Returns the archive's totals per topic, partition and day."""
     archiver = LogArchiver(spark, output or new_folder(spark))
-    stream.consume_log(archiver, data_dir)
+    stream.consume_log(archiver, data_dir, feed)
     days = archiver.read().groupBy("topic", "partition_no", "broker_date")
     return days.agg(
         F.expr("count(*) AS records"),

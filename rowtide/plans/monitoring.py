@@ -1,25 +1,30 @@
 """Is replication complete, in order and on time?"""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.model import CLAIMS
+from rowtide.model import CLAIMS, FEED, Feed
 from rowtide.operators import log_audits, log_metrics, reconcile
 from rowtide.operators.conformed import dynamic_claims
 from rowtide.operators.rows import union_all
 from rowtide.plans.common import DRAIN, StreamOptions, save
-from rowtide.plans.inputs import read_sources, read_staging, read_table
+from rowtide.plans.inputs import read_log, read_sources, read_staging, read_table
 from rowtide.sources.scratch import new_folder
+from rowtide.sources.streams import KAFKA_SCHEME, count_records
 from rowtide.streaming.activity import ChangeRate, EditBursts
 from rowtide.streaming.claims import WarehouseStream
 from rowtide.streaming.freshness import BacklogWatch, FreshnessMonitor
 
 
-def source_replica_reconcile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def source_replica_reconcile(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = FEED
+) -> DataFrame:
     """Compare the source tables row by row with staging after the log is applied, and write the findings."""
-    staging, records = read_staging(spark, data_dir), read_table(spark, data_dir, "topic_records")
+    staging, records = read_staging(spark, data_dir, feed), read_log(spark, data_dir)
     findings = union_all(
-        reconcile.replica_findings(export, staging[spec], records, spec)
-        for spec, export in read_sources(spark, data_dir).items()
+        reconcile.replica_findings(export, staging[spec], records, spec, feed)
+        for spec, export in read_sources(spark, data_dir, feed).items()
     )
     return save(findings, output, "replica_findings")
 
@@ -36,91 +41,94 @@ def conformed_dynamic_divergence(spark: SparkSession, data_dir: str) -> DataFram
     return reconcile.sibling_findings(read_table(spark, data_dir, "conformed_claims"), dynamic)
 
 
-def merge_rules_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_rules_impact(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> DataFrame:
     """The claims that the legacy rules get wrong, and so the differences to expect from moving to the standard ones."""
-    return reconcile.rule_differences(read_table(spark, data_dir, "topic_records"))
+    return reconcile.rule_differences(read_log(spark, data_dir), feed)
 
 
-def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_key_audit(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> DataFrame:
     """The rows whose records are keyed or partitioned in a way that breaks ordering by offset, or compaction."""
-    return log_audits.keying_faults(read_table(spark, data_dir, "topic_records"))
+    return log_audits.keying_faults(read_log(spark, data_dir), feed)
 
 
-def tombstone_pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def tombstone_pairing_audit(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> DataFrame:
     """Deletes without their tombstone, which compaction never purges, and tombstones whose delete was lost."""
-    return log_audits.unpaired_deletes(read_table(spark, data_dir, "topic_records"))
+    return log_audits.unpaired_deletes(read_log(spark, data_dir), feed)
 
 
-def batch_record_counts(spark: SparkSession, data_dir: str, batch_size: int = 500) -> DataFrame:
+def batch_record_counts(spark: SparkSession, data_dir: str, batch_size: int = 500, feed: Feed = FEED) -> DataFrame:
     """Account for a consumer's batches: the changes, tombstones and broken records of each topic in each."""
-    return log_metrics.batch_counts(read_table(spark, data_dir, "topic_records"), batch_size)
+    return log_metrics.batch_counts(read_log(spark, data_dir), batch_size, feed)
 
 
 def partition_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost and redelivered records in each topic partition, and the offset at which to resume."""
-    return log_audits.offset_gaps(read_table(spark, data_dir, "topic_records"))
+    return log_audits.offset_gaps(read_log(spark, data_dir))
 
 
-def out_of_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_order_audit(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> DataFrame:
     """The changes that arrived after a newer one of their row, and whether they would corrupt a merge by arrival."""
-    return log_audits.late_changes(read_table(spark, data_dir, "topic_records"))
+    return log_audits.late_changes(read_log(spark, data_dir), feed)
 
 
-def op_sequence_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def op_sequence_anomalies(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> DataFrame:
     """Impossible sequences of operations on a row, which reveal lost changes or missing operation codes."""
-    return log_audits.impossible_sequences(read_table(spark, data_dir, "topic_records"))
+    return log_audits.impossible_sequences(read_log(spark, data_dir), feed)
 
 
-def stage_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_latency_report(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> DataFrame:
     """How long changes took each day from source commit to topic, staging and conformed, against the targets."""
-    records, conformed = read_table(spark, data_dir, "topic_records"), read_table(spark, data_dir, "conformed_claims")
-    return log_metrics.stage_latencies(records, read_staging(spark, data_dir).values(), conformed)
+    records, conformed = read_log(spark, data_dir), read_table(spark, data_dir, "conformed_claims")
+    return log_metrics.stage_latencies(records, read_staging(spark, data_dir, feed).values(), conformed, feed)
 
 
-def polling_blind_spots(spark: SparkSession, data_dir: str, poll_seconds: int = 300) -> DataFrame:
+def polling_blind_spots(spark: SparkSession, data_dir: str, poll_seconds: int = 300, feed: Feed = FEED) -> DataFrame:
     """The share of changes that polling the source, instead of following its log, would never see."""
-    return log_metrics.missed_by_polling(read_table(spark, data_dir, "topic_records"), poll_seconds)
+    return log_metrics.missed_by_polling(read_log(spark, data_dir), poll_seconds, feed)
 
 
-def approx_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_changed_keys(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> DataFrame:
     """Estimated distinct rows changed per day, trailing week and trailing 30 days, for sizing merges."""
-    return log_metrics.changed_key_estimates(read_table(spark, data_dir, "topic_records"))
+    return log_metrics.changed_key_estimates(read_log(spark, data_dir), feed=feed)
 
 
-def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01, feed: Feed = FEED) -> DataFrame:
     """The claims, members and providers that dominate the claim feed, and so skew its merges and joins."""
-    records = read_table(spark, data_dir, "topic_records")
-    return log_metrics.frequent_values(records, CLAIMS, ["claim_id", "member_id", "provider_npi"], share)
+    records = read_log(spark, data_dir)
+    return log_metrics.frequent_values(records, CLAIMS, ["claim_id", "member_id", "provider_npi"], share, feed)
 
 
 def stream_change_rate(
-    spark: SparkSession, data_dir: str, output: str | None = None, stream: StreamOptions = DRAIN
+    spark: SparkSession, data_dir: str, output: str | None = None, stream: StreamOptions = DRAIN, feed: Feed = FEED
 ) -> DataFrame:
     """Keep hourly change counts per table and operation, which show bulk edits, snapshots and delayed capture."""
-    rate = ChangeRate(spark, output or new_folder(spark))
-    stream.consume_log(rate, data_dir)
+    rate = ChangeRate(spark, output or new_folder(spark), feed)
+    stream.consume_log(rate, data_dir, feed)
     return rate.metrics.read()
 
 
 def stream_edit_bursts(
-    spark: SparkSession, data_dir: str, output: str | None = None, stream: StreamOptions = DRAIN
+    spark: SparkSession, data_dir: str, output: str | None = None, stream: StreamOptions = DRAIN, feed: Feed = FEED
 ) -> DataFrame:
     """Detect rows caught in update loops: sessions of three or more changes less than 30 minutes apart."""
-    sessions = EditBursts(spark, output or new_folder(spark))
-    stream.consume_log(sessions, data_dir)
+    sessions = EditBursts(spark, output or new_folder(spark), feed)
+    stream.consume_log(sessions, data_dir, feed)
     return sessions.bursts()
 
 
 def stream_freshness_monitor(
-    spark: SparkSession, data_dir: str, output: str | None = None, stream: StreamOptions = DRAIN
+    spark: SparkSession, data_dir: str, output: str | None = None, stream: StreamOptions = DRAIN, feed: Feed = FEED
 ) -> DataFrame:
     """Run the warehouse stream under watch, with alarms for missed freshness targets and growing backlog.
 
     It continues the tables of `end_to_end_stream` if given that job's `output`, and else starts from empty ones.
-    A drained log is measured as a replay; see `FreshnessMonitor`. Returns one row per layer and hour.
+    Returns what `FreshnessMonitor` measured: one row per batch, layer and table.
     """
-    monitor = FreshnessMonitor(WarehouseStream(spark, output or new_folder(spark)), replay=not stream.follow)
-    if stream.follow:
+    source = stream.log_source(spark, data_dir)
+    count_source = None if source.startswith(KAFKA_SCHEME) else partial(count_records, spark, source, stream.topics)
+    monitor = FreshnessMonitor(WarehouseStream(spark, output or new_folder(spark), feed), count_source)
+    if count_source is None:
         spark.streams.addListener(BacklogWatch())
-    stream.consume_log(monitor, data_dir)
-    return monitor.report()
+    with monitor.watching():
+        stream.consume_log(monitor, data_dir, feed)
+    return monitor.measurements.read()

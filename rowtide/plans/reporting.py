@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.analytics import finance, marts
+from rowtide.model import FEED, Feed
 from rowtide.plans.common import CLAIM_CLUSTERING, DRAIN, StreamOptions, save
-from rowtide.plans.inputs import read_table
+from rowtide.plans.inputs import read_log, read_table
 from rowtide.sources.scratch import new_folder
 from rowtide.streaming.enriched import EnrichedClaims
 
@@ -20,11 +21,11 @@ def claims_enriched_mart(spark: SparkSession, data_dir: str, output: str | None
 
 
 def stream_enriched_claims(
-    spark: SparkSession, data_dir: str, output: str | None = None, stream: StreamOptions = DRAIN
+    spark: SparkSession, data_dir: str, output: str | None = None, stream: StreamOptions = DRAIN, feed: Feed = FEED
 ) -> DataFrame:
     """Keep claims joined to their members and providers, following changes on all three topics."""
-    enriched = EnrichedClaims(spark, output or new_folder(spark))
-    stream.consume_log(enriched, data_dir)
+    enriched = EnrichedClaims(spark, output or new_folder(spark), feed)
+    stream.consume_log(enriched, data_dir, feed)
     return enriched.joined.read()
 
 
@@ -50,9 +51,9 @@ def approx_paid_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.paid_quantiles(conformed, providers)
 
 
-def payment_movement_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_movement_ledger(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> DataFrame:
     """Finance postings from claim changes: what was paid out and taken back per day and plan."""
-    return finance.payment_movements(read_table(spark, data_dir, "topic_records"))
+    return finance.payment_movements(read_log(spark, data_dir), feed)
 
 
 def plan_member_month_cost(

@@ -15,10 +15,11 @@ from rowtide.operators.payloads import with_fields
 from rowtide.operators.records import changes_for, classify, condense, dead_letters
 from rowtide.operators.rows import union_all
 from rowtide.operators.staging import merge_by_arrival, merge_by_source_time
-from rowtide.plans.common import DRAIN, RUN_TIME, StreamOptions, save
-from rowtide.plans.inputs import read_staging, read_table
-from rowtide.sources.scratch import new_folder, written
+from rowtide.plans.common import DRAIN, RUN_TIME, StreamOptions, output_folder, save
+from rowtide.plans.inputs import read_log, read_staging, starting_tables
+from rowtide.sources.scratch import new_folder, working_tables
 from rowtide.streaming.ingest import StagingIngest
+from rowtide.streaming.state import DeliveryLedger, dead_letter_table
 
 
 def _overview(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
@@ -42,38 +43,46 @@ def staging_ingest_stream(
 ) -> DataFrame:
     """The consumer: stream all topics into staging. The newest source time wins and deletes stay as markers."""
     ingest = StagingIngest(spark, output or new_folder(spark), feed, rules)
-    ingest.seed(read_staging(spark, data_dir, feed))
+    ingest.seed(starting_tables(spark, data_dir, ingest.output, "staging", feed))
     stream.consume_log(ingest, data_dir, feed)
     return _overview({spec: table.read() for spec, table in ingest.tables.items()})
 
 
-def _merge_log(spark: SparkSession, data_dir: str, output: str | None, run_time: datetime, rules: Rules) -> DataFrame:
-    output = output or new_folder(spark)
-    staging = read_staging(spark, data_dir)
+def _merge_log(
+    spark: SparkSession, data_dir: str, output: str | None, run_time: datetime, feed: Feed, rules: Rules
+) -> DataFrame:
+    """Merge the log into the tables in `output`, so that the next part of a log continues where the last one ended."""
+    output = output_folder(spark, output)
+    staging, ledger = starting_tables(spark, data_dir, output, "staging", feed), DeliveryLedger.of_records(spark, output)
     merge = merge_by_arrival if rules.by_arrival else merge_by_source_time
-    classified = classify(read_table(spark, data_dir, "topic_records"))
-    records = written(classified if rules.by_arrival else condense(classified))
+    classified = classify(read_log(spark, data_dir), feed)
+
+    with working_tables(spark) as table:
+        # In arrival order a change that an earlier run applied would overwrite the ones that followed it.
+        records = table(ledger.unseen(classified) if rules.by_arrival else condense(classified))
 
-    def write(spec: TableSpec) -> DataFrame:
-        return save(merge(staging[spec], changes_for(records, spec), run_time), output, f"staging_{spec.name}")
+        def write(spec: TableSpec) -> DataFrame:
+            return save(merge(staging[spec], changes_for(records, spec), run_time), output, f"staging_{spec.name}")
 
-    quarantine = partial(save, dead_letters(records), output, "dead_letters")
-    _, *tables = concurrently(spark, quarantine, *(partial(write, spec) for spec in staging))
+        quarantine = partial(dead_letter_table(spark, output).append, dead_letters(records))
+        _, *tables = concurrently(spark, quarantine, *(partial(write, spec) for spec in staging))
+        if rules.by_arrival:
+            ledger.record(records)
     return _overview(dict(zip(staging, tables))).drop("data")
 
 
 def staging_merge_soft(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME, feed: Feed = FEED
 ) -> DataFrame:
     """Backfill staging from an archived log in one batch, with the result that the consumer stream would reach."""
-    return _merge_log(spark, data_dir, output, run_time, STANDARD)
+    return _merge_log(spark, data_dir, output, run_time, feed, STANDARD)
 
 
 def staging_ingest_hard_delete(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME, feed: Feed = FEED
 ) -> DataFrame:
     """Apply the log to staging under the legacy rules: last arrival wins, deletes remove, the capture time is kept."""
-    return _merge_log(spark, data_dir, output, run_time, LEGACY)
+    return _merge_log(spark, data_dir, output, run_time, feed, LEGACY)
 
 
 def unreadable_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +90,6 @@ def unreadable_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(drift.readability(staging, spec) for spec, staging in read_staging(spark, data_dir).items())
 
 
-def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_drift_report(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> DataFrame:
     """The fields and JSON types found in the log, declared or not, with when each was first and last seen."""
-    return drift.field_inventory(read_table(spark, data_dir, "topic_records"))
+    return drift.field_inventory(read_log(spark, data_dir), feed)

@@ -11,6 +11,7 @@ from rowtide.functions.times import utc_now
 from rowtide.model import ANALYTICS_LAYER, CLAIMS, CONFORMED_LAYER, FEED, LEGACY, STAGING_LAYER, STANDARD, Feed, Rules
 from rowtide.operators import capture, summary
 from rowtide.operators.conformed import dynamic_claims, live, report_fields
+from rowtide.operators.drift import with_promoted
 from rowtide.operators.records import (
     ARRIVAL_ORDER,
     changes_for,
@@ -21,84 +22,110 @@ from rowtide.operators.records import (
     table_changes,
 )
 from rowtide.operators.rows import latest_per_key, union_all
-from rowtide.plans.common import CLAIM_CLUSTERING, DRAIN, EXPORTED_AT, StreamOptions, output_table, save
-from rowtide.plans.inputs import read_sources, read_staging, read_table
+from rowtide.plans.common import DRAIN, EXPORTED_AT, StreamOptions, output_folder, output_table, save
+from rowtide.plans.inputs import read_log, read_sources, read_table, starting_tables
 from rowtide.sources import catalog
+from rowtide.sources.folders import Folder
 from rowtide.sources.scratch import checkpointed, new_folder
+from rowtide.sources.store import KeyedTable
 from rowtide.streaming.claims import WarehouseStream
+from rowtide.streaming.job import is_stream_output
+from rowtide.streaming.state import ConformedTable, dead_letter_table, staging_table
 
 REPORT = "DAILY_CLAIM_SUMMARY"
 
 
-def warehouse_bootstrap(spark: SparkSession, data_dir: str, output: str | None = None, prefix: str = "") -> DataFrame:
+def _report_name(view: str | None, output: str | None) -> str:
+    """A run without `output` writes to scratch storage, so by default it does not take the real report's name."""
+    return view or (REPORT if output else f"TRIAL_{REPORT}")
+
+
+def _load_layers(spark: SparkSession, data_dir: str, output: str, prefix: str, feed: Feed) -> None:
+    def load(name: str, table: KeyedTable, rows: DataFrame) -> None:
+        table.seed(rows)
+        if len(table.folders()) == 1:
+            catalog.publish_table(table, prefix + name, rows.schema.toNullable().toDDL())
+        else:
+            catalog.publish_live_table(spark, prefix + name, table.query())
+
+    claims = starting_tables(spark, data_dir, output, "conformed", feed.only(CLAIMS))[CLAIMS]
+    conformed = ConformedTable(spark, f"{output}/conformed_claims", with_promoted(CLAIMS, claims))
+    staging = [
+        partial(load, f"{STAGING_LAYER}.{spec.name}", staging_table(spark, f"{output}/staging_{spec.name}"), rows)
+        for spec, rows in starting_tables(spark, data_dir, output, "staging", feed).items()
+    ]
+    concurrently(spark, *staging, partial(load, f"{CONFORMED_LAYER}.CLAIMS", conformed, claims))
+
+    dynamic = output_table(spark, output, "claims_dynamic")
+    dynamic.replace(dynamic_claims(spark.table(f"{prefix}{STAGING_LAYER}.CLAIMS")))
+    catalog.publish_table(dynamic, f"{prefix}{CONFORMED_LAYER}.CLAIMS_DYNAMIC", dynamic.read().schema.toDDL())
+
+
+def warehouse_bootstrap(
+    spark: SparkSession, data_dir: str, output: str | None = None, prefix: str = "", feed: Feed = FEED
+) -> DataFrame:
     """Create the staging, conformed and analytics layers in the catalog, load them and publish the report view.
 
-    Tables that are already loaded keep their rows; the dynamic table and the view are replaced. Namespace names begin
-    with `prefix`. A trial run without `output` gets a prefix of its own, so it never touches the real layers.
-    Returns each object's row count.
+    Tables that are already loaded keep their rows, those that `data_dir` lacks start empty, and the dynamic table and
+    the view are replaced. `end_to_end_stream` on the same `output` then keeps all these names current, and from then on
+    this job only registers them. Namespace names begin with `prefix`. A trial run without `output` gets a prefix of its
+    own, so it never touches the real layers. Returns each object's row count.
     """
     if output is None:
         output, prefix = new_folder(spark), f"{prefix}trial_{uuid.uuid4().hex[:8]}_"
     for layer in (STAGING_LAYER, CONFORMED_LAYER, ANALYTICS_LAYER):
-        catalog.create_namespace(spark, prefix + layer, f"{output}/{layer.lower()}")
-
-    def load(layer: str, name: str, rows: DataFrame, refresh: bool = False, **layout) -> tuple[str, str]:
-        table = output_table(spark, output, f"{layer}/{name}".lower(), **layout)
-        if refresh or not table.exists():
-            table.replace(rows)
-        catalog.publish_table(table, f"{prefix}{layer}.{name}", rows.schema.toNullable().toDDL())
-        return layer, name
+        catalog.create_namespace(spark, prefix + layer, f"{Folder(spark, output).path}/{layer.lower()}")
+    if is_stream_output(spark, output):
+        WarehouseStream(spark, output, feed, layer_prefix=prefix).publish()
+    else:
+        _load_layers(spark, data_dir, output, prefix, feed)
+    report = summary.report_query(f"{prefix}{CONFORMED_LAYER}.CLAIMS_DYNAMIC")
+    catalog.publish_view(spark, f"{prefix}{ANALYTICS_LAYER}.{REPORT}", report)
 
     def counted(layer: str, name: str) -> DataFrame:
         rows = spark.table(f"{prefix}{layer}.{name}")
         return rows.selectExpr(f"'{layer}' AS layer", f"'{name}' AS object_name", "count(*) AS row_count")
 
-    staging, conformed = read_staging(spark, data_dir), read_table(spark, data_dir, "conformed_claims")
-    objects = concurrently(
-        spark,
-        *(partial(load, STAGING_LAYER, spec.name.upper(), rows) for spec, rows in staging.items()),
-        partial(load, CONFORMED_LAYER, "CLAIMS", conformed, cluster_by=CLAIM_CLUSTERING),
-    )
-    dynamic = dynamic_claims(spark.table(f"{prefix}{STAGING_LAYER}.CLAIMS"))
-    objects.append(load(CONFORMED_LAYER, "CLAIMS_DYNAMIC", dynamic, refresh=True))
-    report = summary.report_query(summary.totals_query(f"{prefix}{CONFORMED_LAYER}.CLAIMS_DYNAMIC"))
-    catalog.publish_view(spark, f"{prefix}{ANALYTICS_LAYER}.{REPORT}", report)
-    return union_all(counted(layer, name) for layer, name in [*objects, (ANALYTICS_LAYER, REPORT)])
+    staged = [counted(STAGING_LAYER, spec.name.upper()) for spec in feed.tables]
+    typed = [counted(CONFORMED_LAYER, name) for name in ("CLAIMS", "CLAIMS_DYNAMIC")]
+    return union_all([*staged, *typed, counted(ANALYTICS_LAYER, REPORT)])
 
 
 def daily_claim_summary(
-    spark: SparkSession, data_dir: str, output: str | None = None, view: str = REPORT, rules: Rules = STANDARD
+    spark: SparkSession, data_dir: str, output: str | None = None, view: str | None = None, rules: Rules = STANDARD
 ) -> DataFrame:
     """The daily report from staging: claims, billed and paid totals and denial rate per date, type and status.
 
-    It is stored, and published in the catalog as `view`. Rows come newest service date first.
+    It is stored, and published in the catalog as `view`: by default `DAILY_CLAIM_SUMMARY`, with `TRIAL_` in front if
+    there is no `output`. Rows come newest service date first.
     """
     claims = live(dynamic_claims(read_table(spark, data_dir, "staging_claims"), summary.SUMMARY_COLUMNS, rules))
     table = output_table(spark, output, "daily_claim_summary")
     table.replace(summary.summarize(claims, rules=rules))
-    catalog.publish_view(spark, view, summary.ordered_query(catalog.as_relation(table)))
+    catalog.publish_view(spark, _report_name(view, output), summary.ordered_query(catalog.as_relation(table)))
     return summary.newest_first(table.read())
 
 
-def daily_summary_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def daily_summary_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = FEED
+) -> DataFrame:
     """Compute and write the daily report straight from the retained log, with no stored state."""
-    output = output or new_folder(spark)
-    fields = report_fields(*summary.SUMMARY_COLUMNS)
-    classified = classify(read_table(spark, data_dir, "topic_records"), fields=fields)
+    output = output_folder(spark, output)
+    classified = classify(read_log(spark, data_dir), feed, report_fields(*summary.SUMMARY_COLUMNS))
     records = checkpointed(condense(classified.drop("payload")))
     report = summary.newest_first(summary.summarize(changes_for(records, CLAIMS).where("cdc_op <> 'DELETE'")))
     stored, _ = concurrently(
         spark,
         lambda: save(report, output, "daily_claim_summary"),
-        lambda: save(dead_letters(records), output, "dead_letters"),
+        lambda: dead_letter_table(spark, output).append(dead_letters(records)),
     )
     return summary.newest_first(stored)
 
 
-def daily_summary_backfill_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_summary_backfill_as_written(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> DataFrame:
     """The daily report from the log under the legacy rules: the last arrival wins and amounts lose their cents."""
     fields = report_fields(*summary.SUMMARY_COLUMNS, rules=LEGACY)
-    changes = table_changes(read_table(spark, data_dir, "topic_records"), CLAIMS, fields)
+    changes = table_changes(read_log(spark, data_dir), CLAIMS, fields, feed)
     claims = latest_per_key(changes.drop("source_ts"), ["id"], ARRIVAL_ORDER).where("cdc_op <> 'DELETE'")
     return summary.newest_first(summary.summarize(claims, rules=LEGACY))
 
@@ -107,14 +134,20 @@ def end_to_end_stream(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    view: str = REPORT,
+    view: str | None = None,
     feed: Feed = FEED,
     rules: Rules = STANDARD,
     stream: StreamOptions = DRAIN,
+    prefix: str = "",
 ) -> DataFrame:
-    """Run the whole system as one restartable stream, from the topics to the report, which is published as `view`."""
-    warehouse = WarehouseStream(spark, output or new_folder(spark), feed, rules, view)
-    warehouse.seed(read_staging(spark, data_dir, feed), read_table(spark, data_dir, "conformed_claims"))
+    """Run the whole system as one restartable stream, from the topics to the report, which is published as `view`.
+
+    If `warehouse_bootstrap` made catalog layers with this `prefix` for the same `output`, they follow every batch.
+    """
+    folder = output or new_folder(spark)
+    layers = prefix if catalog.namespace_lies_in(spark, prefix + STAGING_LAYER, folder) else None
+    warehouse = WarehouseStream(spark, folder, feed, rules, _report_name(view, output), layers)
+    warehouse.seed(*(starting_tables(spark, data_dir, folder, layer, feed) for layer in ("staging", "conformed")))
     stream.consume_log(warehouse, data_dir, feed)
     return warehouse.report()
 
@@ -139,14 +172,15 @@ def cold_start_summary(
     return warehouse.report()
 
 
-def summary_incremental_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def summary_incremental_update(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = FEED
+) -> DataFrame:
     """Store the report's totals for the conformed table, then update them by the difference that the log makes.
 
     Returns the groups that moved.
     """
     conformed = read_table(spark, data_dir, "conformed_claims")
-    records = read_table(spark, data_dir, "topic_records")
-    changes = newest_changes(records, CLAIMS, CLAIMS.pick(*summary.SUMMARY_COLUMNS))
+    changes = newest_changes(read_log(spark, data_dir), CLAIMS, CLAIMS.pick(*summary.SUMMARY_COLUMNS), feed)
     table = output_table(spark, output, "daily_totals", schema=summary.totals_schema())
     _, moved = concurrently(
         spark,

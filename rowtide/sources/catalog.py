@@ -1,10 +1,12 @@
 """Publishing stored tables and reports under names that SQL readers can query."""
 
 import threading
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 from rowtide.functions.sql import literal, quoted
+from rowtide.sources.folders import Folder
 from rowtide.sources.store import StoredTable
 
 # Spark replaces a view by dropping and creating it, which fails if two jobs of one session do so at once.
@@ -16,11 +18,31 @@ def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {literal(location)}")
 
 
+def namespace_lies_in(spark: SparkSession, name: str, folder: str) -> bool:
+    """Whether the namespace `name` exists and was created for the tables in `folder`."""
+    if not spark.catalog.databaseExists(name):
+        return False
+    return unquote(spark.catalog.getDatabase(name).locationUri).rpartition("/")[0] == Folder(spark, folder).path
+
+
+def _kind_of(spark: SparkSession, name: str) -> str | None:
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+
+
 def publish_table(table: StoredTable, name: str, schema: str) -> None:
-    """Create the external table `name` unless it exists, and point it at the current version of `table`."""
-    spark, location = table.spark, literal(table.location())
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet LOCATION {location}")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+    """Create the external table `name` unless it exists, and point it at `table`, which lies in one folder."""
+    spark, (folder,) = table.spark, table.folders()
+    if _kind_of(spark, name) == "VIEW":
+        spark.sql(f"DROP VIEW {name}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet LOCATION {literal(folder)}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
+
+
+def publish_live_table(spark: SparkSession, name: str, query: str) -> None:
+    """Publish a table that has increments, as a view. It takes over the name of an external table, whose files stay."""
+    if _kind_of(spark, name) == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+    publish_view(spark, name, query)
 
 
 def publish_view(spark: SparkSession, name: str, query: str) -> None:
@@ -30,5 +52,6 @@ def publish_view(spark: SparkSession, name: str, query: str) -> None:
 
 
 def as_relation(table: StoredTable) -> str:
-    """The current version of `table` for the FROM clause of a view."""
-    return f"parquet.{quoted(table.location())}"
+    """`table`, which lies in one folder, for the FROM clause of a view."""
+    (folder,) = table.folders()
+    return f"parquet.{quoted(folder)}"

@@ -34,9 +34,10 @@ class Folder:
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return [path.rpartition("/")[2] for path in listing.split("\n")]
 
-    def size(self, name: str = ".") -> int:
-        """The bytes stored under `name`, by default in the whole folder."""
-        return self._files.getContentSummary(self._child(name)).getLength()
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not yet taken."""
+        if self.exists(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"Could not create {self.path}/{new_name}; is another job writing there?")
 
     def touch(self, name: str) -> None:
         """Create an empty file unless it exists."""

@@ -1,52 +1,50 @@
 """Parquet output that survives failed and repeated writes.
 
 Plain Parquet has no MERGE, and overwriting a folder destroys it before the new data exists. So every write goes to a
-folder of its own, `commit=<last>-<first>-<token>`, named for the table versions that it covers, and counts only once
-Spark has marked it complete. A folder that starts at version 0 holds the whole table. Any other holds increments,
-which lets a micro-batch write as much as it changed instead of the whole table.
+hidden folder that is renamed, once complete, to `commit=<last>-<first>` for the table versions that it covers. A folder
+that starts at version 0 holds the whole table. Any other holds increments, so a micro-batch writes only what it changed.
 
 A table has one writer at a time, and any number of readers.
 """
 
 import time
 import uuid
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.functions.sql import quoted
 from rowtide.sources.folders import Folder
-from rowtide.sources.tables import empty_table
+from rowtide.sources.tables import empty_query, empty_table
 
-COMMIT = "commit"
-
-# How many folders a compacting table may have before its newest ones are rewritten as one.
-MAX_FOLDERS = 12
-
-# Compaction takes in an older folder only if that is at most this many times the size of all newer ones together.
-SIZE_RATIO = 4
+# Every 16th version of a compacting table rewrites the last 16 as one folder, every 256th the last 256, and so on.
+COMPACT_EVERY = 16
 
 # How long a superseded folder stays for readers that are still running.
 GRACE_SECONDS = 6 * 3600
 
-# Beyond this size on disk, it pays to spare a table the shuffle when only some of its keys are wanted.
-LARGE_TABLE_BYTES = 64 * 1024 * 1024
 
-# The most key hashes, of eight bytes each, that are broadcast for that. With more keys, the table is shuffled.
-MAX_BROADCAST_KEYS = 5_000_000
+class _Commit(NamedTuple):
+    last: int
+    first: int
 
-# The most key ranges that are pushed into a scan.
-MAX_KEY_RANGES = 100
+    @property
+    def folder(self) -> str:
+        return f"commit={self.last:012d}-{self.first:012d}"
 
 
-class _Commit(NamedTuple):
-    first: int
-    last: int
-    folder: str
+def _commits(folder: Folder, within: str = "") -> list[_Commit]:
+    """Newest and then widest first."""
+    found = (_Commit(*map(int, name.removeprefix("commit=").split("-"))) for name in folder.names(f"{within}commit=*"))
+    return sorted(found, key=lambda commit: (-commit.last, commit.first))
+
+
+def newest_version(spark: SparkSession, output: str) -> int:
+    """The greatest version of any table in the folder `output`; 0 if there is none."""
+    return max((commit.last for commit in _commits(Folder(spark, output), "*/")), default=0)
 
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -84,96 +82,78 @@ class StoredTable:
         self._partition_by = partition_by
         self._cluster_by = cluster_by
         self._compacts = compact
+        self._newest_written: int | None = None
         self._written: set[_Commit] = set()
         self._superseded_at: dict[_Commit, float] = {}
 
+    def next_version(self) -> int:
+        """The version that the next write gets. Only a writer's first write has to list the folders for it."""
+        if self._newest_written is not None:
+            return self._newest_written + 1
+        return next((commit.last + 1 for commit in _commits(self._folder)), 0)
+
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self._next_version() > 0
+        return self.next_version() > 0
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of `version`, by default the newest."""
-        return self._visible(self._scan(self._chain(version)))
+        return self._scan(self._chain(version))
 
     def read_appended(self, version: int) -> DataFrame:
-        """The rows that were appended as `version`, just as they were given."""
-        attempts = [commit for commit in self._listing() if commit.first == commit.last == version]
-        appended = [commit for commit in attempts if self._is_complete(commit)]
-        return self._declared(self._scan(appended[:1]))
+        """The rows that were appended as `version`."""
+        commit = _Commit(version, version)
+        if not self._folder.exists(commit.folder):
+            commit = max(found for found in _commits(self._folder) if found.last == version)
+        return self._scan([commit])
 
     def seed(self, rows: DataFrame) -> None:
         """Store `rows` as version 0 unless the table exists."""
         if not self.exists():
             self._write(rows, 0, 0)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make `rows` the whole table. Given a `version` that is already stored, do nothing."""
-        following = self._next_version()
-        version = following if version is None else version
-        if version >= following:
-            self._supersede(rows, 0, version)
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self._supersede(rows, 0, self.next_version())
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add `rows` to the table. Given a `version` that is already stored, do nothing."""
-        following = self._next_version()
+        following = self.next_version()
         version = following if version is None else version
         if version >= following:
-            self._write(rows, version, version)
-        if self._compacts and len(chain := self._chain()) > MAX_FOLDERS:
-            self._compact(chain)
+            self._write(rows if following else self._combined(rows), following, version)
+        if self._compacts and version and version % COMPACT_EVERY == 0:
+            self._compact(version)
+
+    def folders(self, version: int | None = None) -> list[str]:
+        """The plain Parquet folders that make up `version`, oldest first, for a catalog or another engine to read."""
+        return [f"{self.path}/{commit.folder}" for commit in self._chain(version)]
 
-    def location(self) -> str:
-        """The plain Parquet folder of a table that was last replaced whole, for a catalog or another engine to read."""
-        chain = self._chain()
-        if len(chain) != 1 or chain[0].first != 0:
-            raise ValueError(f"The table at {self.path} does not lie in a single folder")
-        return f"{self.path}/{chain[0].folder}"
+    def superseded_folders(self) -> list[str]:
+        """The folders that the newest version does not use. A writer removes only those that it wrote itself."""
+        return [f"{self.path}/{commit.folder}" for commit in sorted(set(_commits(self._folder)) - set(self._chain()))]
 
     def _combined(self, rows: DataFrame) -> DataFrame:
-        """What the rows of several folders amount to."""
+        """What several appended rows amount to."""
         return rows
 
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        """What readers see of combined rows."""
-        return self._declared(rows)
-
-    def _declared(self, rows: DataFrame) -> DataFrame:
-        return rows.drop(COMMIT) if self._schema is None else rows.to(self._schema)
-
-    def _listing(self) -> list[_Commit]:
-        """All folders, complete or not; newest and then widest first."""
-        commits = []
-        for folder in self._folder.names(f"{COMMIT}=*"):
-            last, first, _ = folder.removeprefix(f"{COMMIT}=").split("-")
-            commits.append(_Commit(int(first), int(last), folder))
-        return sorted(commits, key=lambda commit: (-commit.last, commit.first, commit.folder))
-
-    def _is_complete(self, commit: _Commit) -> bool:
-        """This costs a request to the storage, so it is asked only of folders that would be used."""
-        return commit in self._written or self._folder.exists(f"{commit.folder}/_SUCCESS")
-
-    def _next_version(self) -> int:
-        return next((commit.last + 1 for commit in self._listing() if self._is_complete(commit)), 0)
-
     def _chain(self, version: int | None = None) -> list[_Commit]:
-        """The fewest complete folders that make up `version`, oldest first."""
         chain: list[_Commit] = []
-        for commit in self._listing():
-            if (version is None or commit.last <= version) and self._is_complete(commit):
+        for commit in _commits(self._folder):
+            if commit.last == chain[-1].first - 1 if chain else version is None or commit.last <= version:
                 chain.append(commit)
-                version = commit.first - 1
+        if chain and chain[-1].first:
+            raise FileNotFoundError(f"The table at {self.path} lacks its version {chain[-1].first - 1}")
         return chain[::-1]
 
-    def _sizes(self, commits: Sequence[_Commit]) -> list[int]:
-        return [self._folder.size(commit.folder) for commit in commits]
-
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:
             if self._schema is None:
                 raise FileNotFoundError(f"No complete table at {self.path}")
-            return empty_table(self.spark, f"{self._schema.toDDL()}, {COMMIT} string")
+            return empty_table(self.spark, self._schema.toDDL())
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
+        rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
+        return rows.drop("commit") if self._schema is None else rows.to(self._schema)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         if self._schema is None:
@@ -182,16 +162,14 @@ class StoredTable:
             rows = rows.to(self._schema)
         if self._cluster_by and first == 0:
             rows = clustered(rows, self._cluster_by)
-        commit = _Commit(first, last, f"{COMMIT}={last:012d}-{first:012d}-{uuid.uuid4().hex[:12]}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self._partition_by).parquet(f"{self.path}/{commit.folder}")
+        commit, unfinished = _Commit(last, first), f"_writing-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*self._partition_by).parquet(f"{self.path}/{unfinished}")
+        self._folder.rename(unfinished, commit.folder)
+        self._newest_written = last
         self._written.add(commit)
 
     def _supersede(self, rows: DataFrame, first: int, last: int) -> None:
-        """Write a folder that takes the place of others, and remove those whose grace period has ended.
-
-        Only folders that this object wrote are ever removed.
-        """
+        """Write a folder that takes the place of others, and remove this object's own whose grace period has ended."""
         self._write(rows, first, last)
         now = time.monotonic()
         for commit, since in list(self._superseded_at.items()):
@@ -202,100 +180,68 @@ class StoredTable:
         self._superseded_at |= dict.fromkeys(superseded, now)
         self._written -= superseded
 
-    def _compact(self, chain: list[_Commit]) -> None:
-        """Rewrite the newest folders as one. A large table is rewritten only once its increments rival it in size."""
-        sizes = self._sizes(chain)
-        start = len(chain) - 2
-        while start > 0 and sizes[start - 1] <= SIZE_RATIO * sum(sizes[start:]):
-            start -= 1
-        rows = self._combined(self._scan(chain[start:]))
-        if start == 0:
-            self._supersede(self._visible(rows), 0, chain[-1].last)
-        else:
-            self._supersede(rows, chain[start].first, chain[-1].last)
-
+    def _compact(self, version: int) -> None:
+        span = COMPACT_EVERY
+        while version % (span * COMPACT_EVERY) == 0:
+            span *= COMPACT_EVERY
+        recent = [commit for commit in self._chain(version) if commit.first > version - span]
+        if len(recent) > 1:
+            self._supersede(self._combined(self._scan(recent)), recent[0].first, version)
 
-def _by_hash(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join on a broadcast hash of the columns of `keys`, which has at most `MAX_BROADCAST_KEYS` rows."""
-    hashes = keys.select(F.xxhash64(*keys.columns).alias("_hash"))
-    return rows.join(F.broadcast(hashes), F.xxhash64(*keys.columns) == F.col("_hash"), how)
 
+class Fold(NamedTuple):
+    """How the rows of a key reduce to one, in SQL. It must give the same result when it is applied in steps.
 
-def _narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """A superset of the rows that match `keys`, found without a shuffle.
-
-    For each value of the leading key columns, the range of the last one goes into the scan, which skips files and
-    pages by their statistics.
+    Attributes:
+        key: The key columns, never null.
+        aggregates: Named aggregates over a key's rows.
+        columns: The stored columns, from the key and the aggregates.
+        keep: Which rows belong to the table. The others are markers, such as those for removed rows.
+        hidden: Stored columns that readers do not see.
     """
-    *leading, last = keys.columns
-
-    def within(name: str, lowest: object, highest: object) -> Column:
-        # Going through text keeps a Python datetime from being read in the local time zone.
-        low, high = (F.lit(str(bound)).cast(keys.schema[name].dataType) for bound in (lowest, highest))
-        return F.col(name).between(low, high)
 
-    spans = keys.groupBy(leading).agg(F.min(last), F.max(last)).take(MAX_KEY_RANGES + 1)
-    if len(spans) <= MAX_KEY_RANGES:
-        wanted = F.lit(False)
-        for *values, lowest, highest in spans:
-            wanted |= reduce(and_, map(within, leading, values, values), within(last, lowest, highest))
-        rows = rows.where(wanted)
-    return _by_hash(rows, keys, "left_semi") if keys.count() <= MAX_BROADCAST_KEYS else rows
+    key: Sequence[str]
+    aggregates: Sequence[str]
+    columns: Sequence[str] = ("*",)
+    keep: str = "true"
+    hidden: Sequence[str] = ()
 
 
 class KeyedTable(StoredTable):
-    """A table with one row per key. Appended rows, at most one per key, are merged in as the table is read.
+    """A table with one row per key. Appended rows are folded in as it is read, so appending never reads it."""
 
-    Args:
-        key: The key columns, never null.
-        combine: Reduces any rows of the table, which also show their `commit`, to one per key. It must give the same
-            result when it is applied in steps.
-        keep: Which combined rows belong to the table. The others are markers for removed rows.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        keep: str = "true",
-        cluster_by: Sequence[str] = (),
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Fold, cluster_by: Sequence[str] = ()):
         super().__init__(spark, path, schema, cluster_by=cluster_by, compact=True)
-        self.key = list(key)
-        self._combine = combine
-        self._keep = keep
+        self.fold = fold
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The table as of `version`. While the increments are small, rows they do not touch are not shuffled."""
+        """The table as of `version`, by default the newest."""
         chain = self._chain(version)
-        if len(chain) < 2:
-            return self._visible(self._scan(chain))
-        base_bytes, *increment_bytes = self._sizes(chain)
-        if base_bytes > max(LARGE_TABLE_BYTES, SIZE_RATIO * sum(increment_bytes)):
-            base, increments = self._scan(chain[:1]), self._scan(chain[1:])
-            if increments.count() <= MAX_BROADCAST_KEYS:
-                touched = increments.select(self.key)
-                contested = self._combined(_by_hash(base, touched, "left_semi").unionByName(increments))
-                return self._visible(_by_hash(base, touched, "left_anti")).unionByName(self._visible(contested))
-        return self._visible(self._combined(self._scan(chain)))
-
-    def read_keys(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows that match the distinct `keys` on its columns, which are all or some of the key columns.
-
-        A large table is first narrowed where it lies, so that only likely matches reach the join.
+        return self._visible(self._combined(self._scan(chain)) if len(chain) > 1 else self._scan(chain))
+
+    def read_unfolded(self, version: int | None = None) -> DataFrame:
+        """All stored rows, outdated ones and markers included. This needs no shuffle."""
+        return super().read(version)
+
+    def read_keys(self, keys: DataFrame, version: int | None = None, where: Column | str = "true") -> DataFrame:
+        """The rows that match `keys` on its columns, which are all or some of the key columns.
+
+        `where` goes into the scan. If it holds for a stored row, it must hold for all later rows of that key.
         """
-        chain = self._chain(version)
-        rows = self._scan(chain)
-        if sum(self._sizes(chain)) > LARGE_TABLE_BYTES:
-            rows = _narrowed(rows, keys)
-        rows = rows.join(keys, keys.columns, "left_semi")
-        return self._visible(self._combined(rows) if len(chain) > 1 else rows)
+        matching = self.read_unfolded(version).where(where).join(keys, keys.columns, "left_semi")
+        return self._visible(self._combined(matching))
+
+    def query(self) -> str:
+        """`read` as SQL, for a view of the newest version."""
+        fold, names = self.fold, ",".join(commit.folder for commit in self._chain())
+        stored = f"parquet.{quoted(f'{self.path}/{{{names}}}')}" if names else f"({empty_query(self._schema.toDDL())})"
+        reduced = f"SELECT {', '.join([*fold.key, *fold.aggregates])} FROM {stored} GROUP BY {', '.join(fold.key)}"
+        shown = ", ".join(quoted(name) for name in self._schema.names if name not in fold.hidden)
+        return f"SELECT {shown} FROM (SELECT {', '.join(fold.columns)} FROM ({reduced})) WHERE {fold.keep}"
 
     def _combined(self, rows: DataFrame) -> DataFrame:
-        return self._combine(rows)
+        groups = rows.to(self._schema).groupBy(*self.fold.key)
+        return groups.agg(*map(F.expr, self.fold.aggregates)).selectExpr(*self.fold.columns)
 
     def _visible(self, rows: DataFrame) -> DataFrame:
-        return self._declared(rows.where(self._keep))
+        return rows.where(self.fold.keep).to(self._schema).drop(*self.fold.hidden)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from rowtide.functions.times import from_epoch_micros
 from rowtide.model import FEED, Feed
 from rowtide.sources.folders import Folder
+from rowtide.sources.store import StoredTable
 from rowtide.sources.tables import LOG_SCHEMA
 
 KAFKA_SCHEME = "kafka://"
@@ -25,6 +26,15 @@ _BATCH_RECORDS_PER_CORE = 1_000_000
 _ANY_AGE = "36500d"
 
 
+def _current_files(spark: SparkSession, path: str) -> str:
+    """`path`, or if that is a stored table which was replaced, the folder of its current copy."""
+    table = StoredTable(spark, path)
+    if not table.superseded_folders():
+        return path
+    (folder,) = table.folders()
+    return folder
+
+
 def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream a Parquet file, or a folder that gains files, oldest file first. Subfolders may hold columns."""
     if files_per_batch:
@@ -35,6 +45,8 @@ def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: i
         # Spark streams folders and glob patterns but not a lone file, so the file is named by a pattern.
         parent, name = posixpath.split(path)
         path = posixpath.join(parent, f"{{{name}}}")
+    else:
+        path = _current_files(spark, path)
     columns = StructType.fromDDL(schema)
     return spark.readStream.schema(columns).options(maxFileAge=_ANY_AGE, **limit).parquet(path).to(columns)
 
@@ -62,6 +74,12 @@ def stream_log(
     return records.where(F.col("topic").isin(*topics)) if topics else records
 
 
+def count_records(spark: SparkSession, source: str, topics: Sequence[str] | None = None) -> int:
+    """How many records `stream_log` finds in the files at `source` by now. Without `topics`, it reads only footers."""
+    records = spark.read.schema(LOG_SCHEMA).parquet(_current_files(spark, source))
+    return (records.where(F.col("topic").isin(*topics)) if topics else records).count()
+
+
 def kafka_read_options(source: str, topics: Sequence[str], batch_size: int | None, tasks: int) -> dict[str, str]:
     """Options for Spark's Kafka source. A topic has few partitions, so their offset ranges are split over `tasks`."""
     return {

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.model import CLAIMS, FEED, TableSpec, ddl
-from rowtide.sources.folders import Folder
 
 LOG_SCHEMA = (
     "msg_key binary, msg_value binary, topic string, partition_no int, offset_no bigint, broker_ts timestamp_ntz"
@@ -14,12 +13,6 @@ ENVELOPE_SCHEMA = (
 )
 STAGING_SCHEMA = "id string, data string, cdc_op string, captured_at timestamp_ntz, updated_at timestamp_ntz"
 
-# JSON compresses so well that a file too small for Spark to split can hold seconds of parsing. Such a table is spread
-# over the idle cores. Larger ones come in enough splits, and are never shuffled for this.
-_WITH_PAYLOADS = (LOG_SCHEMA, ENVELOPE_SCHEMA, STAGING_SCHEMA)
-_SPREAD_UP_TO_BYTES = 16 * 1024 * 1024
-_PAYLOAD_BYTES_PER_TASK = 256 * 1024
-
 
 def conformed_schema(spec: TableSpec) -> str:
     """The typed, soft-deleting table for `spec`."""
@@ -43,15 +36,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A Parquet file or folder under its declared schema."""
-    rows = spark.read.schema(schema).parquet(path)
-    if schema in _WITH_PAYLOADS and (size := Folder(spark, path).size()) <= _SPREAD_UP_TO_BYTES:
-        tasks = min(size // _PAYLOAD_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks) if tasks > 2 else rows
-    return rows
+def empty_query(schema: str) -> str:
+    """SQL for a table without rows, which the optimizer removes from joins and unions."""
+    return f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0"
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows, which the optimizer removes from joins and unions."""
-    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
+    """A table without rows."""
+    return spark.sql(empty_query(schema))

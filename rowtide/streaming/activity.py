@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.concurrency import concurrently
+from rowtide.functions.sql import struct
 from rowtide.functions.times import interval_number, interval_start, millis_between, seconds_between
 from rowtide.model import FEED, Feed
-from rowtide.operators.records import SOURCE_ORDER, claim_timeline, timed_changes
+from rowtide.operators.records import ARRIVAL_ORDER, SOURCE_ORDER, claim_timeline, timed_changes
 from rowtide.operators.sequence import in_sequence, previous
 from rowtide.operators.skew import lookup
 from rowtide.sources.scratch import cached
@@ -64,9 +65,12 @@ class EditBursts(StreamJob):
         self._ledger = DeliveryLedger.of_records(spark, output)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        with cached(timed_changes(batch, self.feed).where("cdc_op <> 'SNAPSHOT'")) as changes:
-            stored = self.sessions.read_keys(changes.select("table_name", "id").distinct(), version - 1)
-            sessions = self._merged(stored.unionByName(self._fragments(self._ledger.unseen(changes, version))))
+        with (
+            cached(timed_changes(batch, self.feed).where("cdc_op <> 'SNAPSHOT'")) as changes,
+            cached(self._fragments(self._ledger.unseen(changes, version))) as fragments,
+        ):
+            stored = self._within_reach(fragments, version - 1)
+            sessions = self._merged(stored.unionByName(fragments))
             concurrently(
                 self.spark,
                 lambda: self.sessions.upsert(sessions, replacing=stored, version=version),
@@ -91,6 +95,20 @@ class EditBursts(StreamJob):
         )
         return fragments.drop("interval_no")
 
+    def _within_reach(self, fragments: DataFrame, version: int) -> DataFrame:
+        """The stored sessions that lie within the gap of the time that a row's `fragments` span.
+
+        Sessions only ever grow, so the scan can skip the files whose sessions all ended too early.
+        """
+        row, gap = ["table_name", "id"], f"INTERVAL {self.gap_seconds} SECONDS"
+        spans = fragments.groupBy(row).agg(
+            F.expr(f"min(session_start) - {gap} AS earliest"), F.expr(f"max(session_end) + {gap} AS latest")
+        )
+        (earliest,) = spans.selectExpr("string(min(earliest))").first()
+        recent = F.col("session_end") >= F.lit(earliest).cast("timestamp_ntz")
+        stored = self.sessions.read_keys(spans.select(row), version, recent)
+        return stored.join(spans, row).where("session_end >= earliest AND session_start <= latest").select(stored.columns)
+
     def _merged(self, fragments: DataFrame) -> DataFrame:
         by_start = "PARTITION BY table_name, id ORDER BY session_start"
         reached = f"max(session_end) OVER ({by_start} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -112,8 +130,8 @@ class EditBursts(StreamJob):
 class ReversalAlerts(StreamJob):
     """Raises an alert when an approved, paid claim is denied or deleted by its very next change in source order.
 
-    A late change can come between two others, so each batch re-examines the claims that it touches, and may withdraw
-    an alert as well as raise one. A redelivered change only follows itself, which raises nothing.
+    A late change can come between two others, so a batch also re-examines the stored changes next to its own, and may
+    withdraw an alert as well as raise one. A redelivered change only follows itself, which raises nothing.
     """
 
     def __init__(self, spark: SparkSession, output: str, feed: Feed = FEED):
@@ -135,11 +153,29 @@ class ReversalAlerts(StreamJob):
         )
         self._history.append(steps.distinct(), version)
         arrived = self._history.read_appended(version)
-        touched = arrived.select("claim_id").distinct()
-        earlier = lookup(self._history.read(version - 1), {"claim_id": touched}, spread_by="offset_no", how="inner")
-        history = arrived.unionByName(earlier)
+        with cached(self._neighbours(arrived, version - 1)) as neighbours:
+            affected = neighbours.where("side >= 0").select("claim_id", *ARRIVAL_ORDER)
+            alerts = self._alerts(arrived.unionByName(neighbours.drop("side")))
+            self.alerts.upsert(alerts, replacing=self.alerts.read_keys(affected, version - 1), version=version)
+
+    def _neighbours(self, arrived: DataFrame, version: int) -> DataFrame:
+        """Each claim's stored changes among its `arrived` ones (`side` 0), and the nearest before (-1) and after (1).
+
+        The nearest are aggregates, so the rest of a long history is dropped where it is read, and is never sorted.
+        """
+        position, step = struct(SOURCE_ORDER), struct([*SOURCE_ORDER, "reversal", "approved_paid"])
+        spans = arrived.groupBy("claim_id").agg(F.expr(f"min({position}) AS low"), F.expr(f"max({position}) AS high"))
+        stored = lookup(self._history.read(version), {"claim_id": spans}, spread_by="offset_no", how="inner")
+        return (
+            stored.selectExpr("*", f"int({position} > high) - int({position} < low) AS side")
+            .groupBy("claim_id", "side", F.expr(f"IF(side = 0, {position}, NULL)"))
+            .agg(F.expr(f"IF(side < 0, max({step}), min({step})) AS step"))
+            .select("claim_id", "side", "step.*")
+        )
+
+    def _alerts(self, history: DataFrame) -> DataFrame:
         paired = in_sequence(history, ["claim_id"], SOURCE_ORDER, prior=previous("struct(source_ts, approved_paid)"))
-        alerts = paired.where("reversal IS NOT NULL AND prior.approved_paid IS NOT NULL").selectExpr(
+        return paired.where("reversal IS NOT NULL AND prior.approved_paid IS NOT NULL").selectExpr(
             "partition_no",
             "offset_no",
             "claim_id",
@@ -148,4 +184,3 @@ class ReversalAlerts(StreamJob):
             "prior.source_ts AS previous_ts",
             "prior.approved_paid AS paid_at_risk",
         )
-        self.alerts.upsert(alerts, replacing=self.alerts.read_keys(touched, version - 1), version=version)

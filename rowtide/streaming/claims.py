@@ -1,55 +1,40 @@
-"""Streams that maintain the typed claims tables: each one alone, or both together with staging and the report."""
+"""Streams that maintain the typed tables: each one alone, or all together with staging and the report.
+
+Under the standard rules none of them reads a stored row to merge a batch, so a batch costs what it holds.
+"""
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.concurrency import concurrently
-from rowtide.functions.sql import struct
 from rowtide.functions.times import utc_now
-from rowtide.model import CLAIMS, FEED, STANDARD, Feed, Rules, TableSpec, ddl, names
+from rowtide.model import CLAIMS, CONFORMED_LAYER, FEED, STAGING_LAYER, STANDARD, Feed, Rules, TableSpec, ddl, names
 from rowtide.operators import summary
-from rowtide.operators.conformed import (
-    DELETED_FLAG,
-    DYNAMIC_COLUMNS,
-    conformed_updates,
-    live,
-    merge_conformed,
-    report_fields,
-)
+from rowtide.operators.conformed import DELETED_FLAG, DYNAMIC_COLUMNS, conformed_updates, live, merge_conformed, report_fields
+from rowtide.operators.drift import with_promoted
 from rowtide.operators.payloads import with_fields
-from rowtide.operators.records import (
-    ARRIVAL_ORDER,
-    SOURCE_ORDER,
-    changes_for,
-    classify,
-    condense,
-    dead_letters,
-    newest_changes,
-)
+from rowtide.operators.records import ARRIVAL_ORDER, changes_for, classify, condense, dead_letters, newest_changes
 from rowtide.operators.staging import current_rows
-from rowtide.sources.catalog import as_relation, publish_view
+from rowtide.sources.catalog import publish_live_table, publish_view
 from rowtide.sources.scratch import cached
-from rowtide.sources.store import KeyedTable, StoredTable
+from rowtide.sources.store import KeyedTable
 from rowtide.streaming.ingest import StagingIngest
 from rowtide.streaming.job import StreamJob
-from rowtide.streaming.state import NOT_REMOVED, conformed_table, dead_letter_table, latest_table, staging_table
+from rowtide.streaming.state import NOT_REMOVED, ConformedTable, dead_letter_table, staging_table
 
-_DYNAMIC_ORDER = ("captured_at", *ARRIVAL_ORDER)
+# A winner whose payload lacks its claim is not shown, but still holds off older changes.
+_SHOWN = "claim_id = id"
+_DYNAMIC_ROW = (CLAIMS.key, *DYNAMIC_COLUMNS, "cdc_op", "captured_at", DELETED_FLAG)
 
 
 def _dynamic_table(spark: SparkSession, output: str, rules: Rules) -> KeyedTable:
     """The typed winner of every staging id, with the position that it won by."""
     fields = ddl(report_fields(CLAIMS.key, *DYNAMIC_COLUMNS, rules=rules))
     schema = f"id string, {fields}, cdc_op string, captured_at timestamp_ntz, offset_no bigint, partition_no int"
-    return staging_table(spark, f"{output}/claims_dynamic", schema, _DYNAMIC_ORDER)
-
-
-def _dynamic_rows(winners: DataFrame) -> DataFrame:
-    """A winner whose payload lacks its claim is not shown, but still holds off older changes."""
-    shown = winners.where("claim_id = id")
-    return shown.selectExpr(CLAIMS.key, *DYNAMIC_COLUMNS, "cdc_op", "captured_at", DELETED_FLAG)
+    return staging_table(spark, f"{output}/claims_dynamic", schema, ("captured_at", *ARRIVAL_ORDER))
 
 
 class DynamicClaims(StreamJob):
@@ -64,8 +49,9 @@ class DynamicClaims(StreamJob):
         self._winners = _dynamic_table(spark, output, STANDARD)
 
     def seed(self, staging: DataFrame) -> None:
-        """Start from a staging table. Once the job has a table of its own, this does nothing."""
-        self._winners.seed(with_fields(current_rows(staging), "data", self._fields))
+        """Start from a staging table. Once the stream has started, this does nothing."""
+        if not self.has_started():
+            self._winners.replace(with_fields(current_rows(staging), "data", self._fields))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         newest = newest_changes(batch, CLAIMS, self._fields, self.feed)
@@ -73,14 +59,13 @@ class DynamicClaims(StreamJob):
 
     def read(self) -> DataFrame:
         """The dynamic table, deleted claims included."""
-        return _dynamic_rows(self._winners.read())
+        return self._winners.read().where(_SHOWN).selectExpr(*_DYNAMIC_ROW)
 
 
 class ConformedMerge(StreamJob):
     """Merges one table's changes into its conformed table, with soft deletes and revivals.
 
-    The position of each id's newest change is kept beside the table. It holds off older changes even where the
-    newest was a delete that found no row to flag.
+    A deleted row keeps its last business columns, even if it was created and deleted within one batch.
     """
 
     interval = "5 minutes"
@@ -89,44 +74,39 @@ class ConformedMerge(StreamJob):
         super().__init__(spark, output)
         self.spec = spec
         self.feed = feed
-        self.conformed = conformed_table(spark, f"{output}/conformed_{spec.name}", spec)
+        self.conformed = ConformedTable(spark, f"{output}/conformed_{spec.name}", spec)
         self.dead_letters = dead_letter_table(spark, output)
-        schema = "id string, source_ts timestamp_ntz, offset_no bigint, partition_no int"
-        self._positions = latest_table(spark, f"{output}/positions", schema, ["id"], SOURCE_ORDER)
 
     def seed(self, conformed: DataFrame) -> None:
-        """Start from a conformed table. Once the job has a table of its own, this does nothing."""
-        self.conformed.seed(conformed)
+        """Start from a conformed table, promoted columns included. Once the stream has started, this does nothing."""
+        if not self.has_started():
+            self.conformed = ConformedTable(self.spark, self.conformed.path, with_promoted(self.spec, conformed))
+            self.conformed.replace(conformed)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        with cached(condense(classify(batch, self.feed, self.spec.business).drop("payload"))) as records:
-            newest = changes_for(records, self.spec)
+        classified = classify(batch, self.feed, self.conformed.spec.business).drop("payload")
+        with cached(condense(classified, deletes_apart=True)) as records:
+            changes = changes_for(records, self.spec).withColumnRenamed("id", self.spec.key)
             concurrently(
                 self.spark,
-                lambda: self._merge(newest, version),
-                lambda: self._positions.append(newest, version),
+                lambda: self.conformed.add_changes(changes, utc_now(), version),
                 lambda: self.dead_letters.append(dead_letters(records), version),
             )
 
-    def _merge(self, newest: DataFrame, version: int) -> None:
-        key, position = self.spec.key, struct(SOURCE_ORDER)
-        known = self._positions.read_keys(newest.select("id"), version - 1).selectExpr("id", f"{position} AS known")
-        advancing = newest.join(known, "id", "left").where(f"known IS NULL OR {position} > known")
-        source = advancing.withColumnRenamed("id", key)
-        stored = self.conformed.read_keys(newest.selectExpr(f"id AS {key}"), version - 1)
-        self.conformed.append(conformed_updates(stored, source, self.spec, utc_now(), skip_older=True), version)
-
 
 class WarehouseStream(StreamJob):
-    """The whole system: topics to staging, staging to both claims tables, and the dynamic table to the report.
+    """The whole system: topics to staging, staging to the conformed and dynamic tables, and the report on top.
 
-    Only the claims that a batch staged are typed and merged, and the report's totals move by their difference.
+    Args:
+        report_name: The view to publish the daily report as.
+        layer_prefix: If given, every table is also published in the catalog layers whose names begin with it.
 
     Attributes:
+        conformed: The conformed table of each source table.
         committed_at: When the last batch became readable in 'staging', 'dynamic' and 'conformed'.
     """
 
-    interval = "10 seconds"
+    interval = StagingIngest.interval
 
     def __init__(
         self,
@@ -135,86 +115,91 @@ class WarehouseStream(StreamJob):
         feed: Feed = FEED,
         rules: Rules = STANDARD,
         report_name: str | None = None,
+        layer_prefix: str | None = None,
     ):
         if CLAIMS not in feed.tables:
             raise ValueError("The warehouse stream needs a feed that includes claims")
         super().__init__(spark, output)
         self.rules = rules
         self.report_name = report_name
+        self.layer_prefix = layer_prefix
         self.staging = StagingIngest(spark, output, feed, rules)
-        self.conformed = conformed_table(spark, f"{output}/conformed_claims", CLAIMS)
+        self.conformed = {spec: ConformedTable(spark, f"{output}/conformed_{spec.name}", spec) for spec in feed.tables}
         self.committed_at: dict[str, datetime] = {}
         self._winners = _dynamic_table(spark, output, rules)
-        self._totals = StoredTable(spark, f"{output}/daily_totals", summary.totals_schema(rules))
-
-    def seed(self, staging: Mapping[TableSpec, DataFrame], conformed: DataFrame) -> None:
-        """Start from stored tables, merging into `conformed` what it still lacks from staging."""
-        self.staging.seed(staging)
-        if not self._totals.exists():
-            with cached(self._typed(self.staging.tables[CLAIMS].read(0))) as staged:
-                merged = merge_conformed(conformed, self._for_conformed(staged), CLAIMS, utc_now(), self.rules)
-                concurrently(self.spark, lambda: self._winners.seed(staged), lambda: self.conformed.seed(merged))
-            self._totals.seed(summary.totals(live(self.dynamic())))
-        self._publish_report()
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        self.staging.apply(batch, version)
-        self.committed_at["staging"] = utc_now()
-        with cached(self._new_winners(version)) as winners:
+    def seed(self, staging: Mapping[TableSpec, DataFrame], conformed: Mapping[TableSpec, DataFrame]) -> None:
+        """Start from stored tables, merging into the conformed ones what they still lack from staging.
+
+        Once the stream has started, this only publishes its tables again.
+        """
+        if not self.has_started():
+            self.staging.seed(staging)
             concurrently(
                 self.spark,
-                lambda: self._update_dynamic(winners, version),
-                lambda: self._update_conformed(winners, version),
-                lambda: self._update_report(winners, version),
+                lambda: self._winners.replace(self._for_dynamic(self.staging.tables[CLAIMS].read())),
+                *(partial(self._seed_conformed, spec, rows) for spec, rows in conformed.items()),
             )
+        self.publish()
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        self.staging.apply(batch, version)
+        self.committed_at["staging"] = utc_now()
+        concurrently(self.spark, partial(self._update_dynamic, version), partial(self._update_conformed, version))
+        self.publish()
 
     def dynamic(self) -> DataFrame:
         """The dynamic claims table, deleted claims included."""
-        return _dynamic_rows(self._winners.read())
+        return self._winners.read().where(_SHOWN).selectExpr(*_DYNAMIC_ROW)
 
     def report(self) -> DataFrame:
         """The daily report over the dynamic table, newest service date first."""
-        return summary.newest_first(self._totals.read().selectExpr(*summary.DAILY_GRAIN, *summary.measures(self.rules)))
-
-    def _typed(self, staged: DataFrame) -> DataFrame:
-        """Staging rows with the dynamic table's columns, and the conformed table's in the struct `business`."""
-        fields = [CLAIMS.key_field, *CLAIMS.business]
-        typed = with_fields(staged, "data", fields).selectExpr("*", f"{struct(names(CLAIMS.business))} AS business")
-        rescaled = [field for field in report_fields(*DYNAMIC_COLUMNS, rules=self.rules) if field not in fields]
-        if rescaled:
-            typed = with_fields(typed.drop(*names(rescaled)), "data", rescaled)
-        return typed.selectExpr("id", "cdc_op", "applied_in", *_DYNAMIC_ORDER, CLAIMS.key, *DYNAMIC_COLUMNS, "business")
-
-    def _new_winners(self, version: int) -> DataFrame:
-        """The claims staged in `version` that beat the stored row, with their `old` and `new` part in the report."""
-        staged = self.staging.tables[CLAIMS].read_appended(version)
-        position = struct(["applied_in", *_DYNAMIC_ORDER])
-        reported = f"IF(claim_id = id AND cdc_op <> 'DELETE', {struct(summary.SUMMARY_COLUMNS)}, NULL)"
-        stored = self._winners.read_keys(staged.select("id"), version - 1)
-        known = stored.selectExpr("id", f"{position} AS known", f"{reported} AS old")
-        winners = self._typed(staged).join(known, "id", "left").where(f"known IS NULL OR {position} > known")
-        return winners.selectExpr("* EXCEPT (known)", f"{reported} AS new")
-
-    def _for_conformed(self, winners: DataFrame) -> DataFrame:
-        """A row that staging removed physically is gone before the conformed merge can see it."""
-        present = winners.where(NOT_REMOVED).where("claim_id = id")
-        return present.selectExpr("claim_id", "business.*", "cdc_op", "captured_at AS source_ts")
+        return summary.newest_first(summary.summarize(live(self.dynamic()), rules=self.rules))
 
-    def _update_dynamic(self, winners: DataFrame, version: int) -> None:
-        self._winners.append(winners, version)
+    def publish(self) -> None:
+        """Point the catalog names at the newest version of their tables."""
+        dynamic = f"SELECT {', '.join(_DYNAMIC_ROW)} FROM ({self._winners.query()}) WHERE {_SHOWN}"
+        if self.report_name:
+            publish_view(self.spark, self.report_name, summary.report_query(f"({dynamic})", self.rules))
+        if self.layer_prefix is not None:
+            queries = {f"{CONFORMED_LAYER}.CLAIMS_DYNAMIC": dynamic}
+            for spec, staged in self.staging.tables.items():
+                queries[f"{STAGING_LAYER}.{spec.name}"] = f"SELECT * EXCEPT (applied_in) FROM ({staged.query()})"
+                queries[f"{CONFORMED_LAYER}.{spec.name}"] = self.conformed[spec].query()
+            for name, query in queries.items():
+                publish_live_table(self.spark, self.layer_prefix + name, query)
+
+    def _for_dynamic(self, staged: DataFrame) -> DataFrame:
+        return with_fields(staged, "data", report_fields(CLAIMS.key, *DYNAMIC_COLUMNS, rules=self.rules))
+
+    def _for_conformed(self, staged: DataFrame, spec: TableSpec) -> DataFrame:
+        """A row that staging removed physically is gone before the conformed merge can see it."""
+        typed = with_fields(staged.where(NOT_REMOVED), "data", [spec.key_field, *spec.business])
+        columns = [spec.key, *names(spec.business), "cdc_op", "captured_at AS source_ts", *ARRIVAL_ORDER]
+        return typed.where(f"{spec.key} = id").selectExpr(*columns)
+
+    def _seed_conformed(self, spec: TableSpec, rows: DataFrame) -> None:
+        table = self.conformed[spec] = ConformedTable(self.spark, self.conformed[spec].path, with_promoted(spec, rows))
+        staged = self._for_conformed(self.staging.tables[spec].read(), table.spec)
+        merged = merge_conformed(rows, staged, table.spec, utc_now(), self.rules)
+        if self.rules.by_arrival:
+            table.replace(merged)
+        else:
+            table.restart(merged, staged)
+
+    def _update_dynamic(self, version: int) -> None:
+        self._winners.append(self._for_dynamic(self.staging.tables[CLAIMS].read_appended(version)), version)
         self.committed_at["dynamic"] = utc_now()
 
-    def _update_conformed(self, winners: DataFrame, version: int) -> None:
-        source = self._for_conformed(winners)
-        stored = self.conformed.read_keys(source.select(CLAIMS.key), version - 1)
-        self.conformed.append(conformed_updates(stored, source, CLAIMS, utc_now(), self.rules), version)
+    def _update_conformed(self, version: int) -> None:
+        concurrently(self.spark, *(partial(self._merge_conformed, spec, version) for spec in self.conformed))
         self.committed_at["conformed"] = utc_now()
 
-    def _update_report(self, winners: DataFrame, version: int) -> None:
-        updated = summary.apply_differences(self._totals.read(version - 1), summary.differences(winners))
-        self._totals.replace(updated, version)
-        self._publish_report()
-
-    def _publish_report(self) -> None:
-        if self.report_name:
-            publish_view(self.spark, self.report_name, summary.report_query(as_relation(self._totals), self.rules))
+    def _merge_conformed(self, spec: TableSpec, version: int) -> None:
+        table = self.conformed[spec]
+        changes = self._for_conformed(self.staging.tables[spec].read_appended(version), table.spec)
+        if self.rules.by_arrival:
+            stored = table.read_keys(changes.select(spec.key), version - 1)
+            table.overwrite(conformed_updates(stored, changes, table.spec, utc_now(), self.rules), version)
+        else:
+            table.add_changes(changes, utc_now(), version)

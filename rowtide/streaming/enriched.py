@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.concurrency import concurrently
 from rowtide.model import CLAIMS, FEED, MEMBERS, PROVIDERS, Feed, TableSpec, ddl, names
 from rowtide.operators.records import SOURCE_ORDER, newest_changes
+from rowtide.operators.rows import union_all
 from rowtide.operators.skew import lookup
 from rowtide.sources.scratch import cached
 from rowtide.streaming.job import StreamJob
@@ -28,7 +29,8 @@ ENRICHED_SCHEMA = (
 class EnrichedClaims(StreamJob):
     """Keeps each live claim joined to its live member and provider, whichever of the three arrives first.
 
-    A batch rejoins the claims that it changed and the claims whose member or provider it changed, and no others.
+    A batch rejoins the claims that it changed and the claims whose member or provider it changed. It never reads
+    the joined table, and looks for the latter claims only if there are such changes.
     """
 
     def __init__(self, spark: SparkSession, output: str, feed: Feed = FEED):
@@ -43,31 +45,22 @@ class EnrichedClaims(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         concurrently(self.spark, *(partial(self._track, spec, batch, version) for spec in _FIELDS))
-        changed_ids = self._changed_ids(CLAIMS, version)
-        affected = self._live(CLAIMS, changed_ids, version).selectExpr("id AS claim_id", *_CLAIM_COLUMNS)
-        claim_ids = changed_ids.withColumnRenamed("id", "claim_id")
-        if version > 1:
-            affected = affected.union(self._dependents(version).join(claim_ids, "claim_id", "left_anti"))
-        with cached(affected) as claims:
-            self.joined.upsert(self._join(claims, version), replacing=claim_ids, version=version)
+        changed = {spec: self._current[spec].read_appended(version).select("id") for spec in _FIELDS}
+        parties = [spec for spec in (MEMBERS, PROVIDERS) if not changed[spec].isEmpty()]
+        ids = union_all([changed[CLAIMS], *(self._referring(spec, changed[spec], version - 1) for spec in parties)])
+        with cached(self._live(CLAIMS, ids, version).selectExpr("id AS claim_id", *_CLAIM_COLUMNS)) as claims:
+            self.joined.upsert(self._join(claims, version), replacing=changed[CLAIMS].toDF("claim_id"), version=version)
 
     def _track(self, spec: TableSpec, batch: DataFrame, version: int) -> None:
         self._current[spec].append(newest_changes(batch, spec, _FIELDS[spec], self.feed), version)
 
-    def _changed_ids(self, spec: TableSpec, version: int) -> DataFrame:
-        return self._current[spec].read_appended(version).select("id")
-
     def _live(self, spec: TableSpec, ids: DataFrame, version: int) -> DataFrame:
         return self._current[spec].read_keys(ids, version).where("cdc_op <> 'DELETE'")
 
-    def _dependents(self, version: int) -> DataFrame:
-        """The stored claims that refer to a member or provider changed in `version`."""
-        changed = {
-            spec.key: self._changed_ids(spec, version).selectExpr(f"id AS {spec.key}", f"true AS {spec.name}_changed")
-            for spec in (MEMBERS, PROVIDERS)
-        }
-        stored = self.joined.read(version - 1).selectExpr("claim_id", *_CLAIM_COLUMNS)
-        return lookup(stored, changed, "claim_id").where("members_changed OR providers_changed").select(stored.columns)
+    def _referring(self, spec: TableSpec, ids: DataFrame, version: int) -> DataFrame:
+        """The claims that refer to one of the members or providers `ids`, or once did."""
+        stored = self._current[CLAIMS].read_unfolded(version).select("id", spec.key)
+        return lookup(stored, {spec.key: ids.toDF(spec.key)}, "id", "inner").select("id")
 
     def _join(self, claims: DataFrame, version: int) -> DataFrame:
         members, providers = (

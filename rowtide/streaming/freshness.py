@@ -1,23 +1,24 @@
 """Freshness and backlog alarms for the running warehouse stream."""
 
 import logging
+import threading
 from collections import defaultdict, deque
-from collections.abc import Callable
-from datetime import datetime
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 from itertools import pairwise
 
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
-from rowtide.concurrency import concurrently
 from rowtide.functions.sql import choose, labels, literal
-from rowtide.functions.times import interval_number, interval_start, millis_between, utc_now
-from rowtide.operators.records import timed_changes
-from rowtide.sources.scratch import cached
+from rowtide.functions.times import millis_between, utc_now
+from rowtide.operators.records import decode_changes
+from rowtide.sources.store import StoredTable
 from rowtide.streaming.claims import WarehouseStream
 from rowtide.streaming.job import StreamJob
-from rowtide.streaming.state import DeliveryLedger, aggregate_table
 
 log = logging.getLogger(__name__)
 
@@ -26,120 +27,155 @@ Alarm = Callable[[str], None]
 # How soon after the source commit a change should be readable in each layer.
 FRESHNESS_TARGETS_MS = {"staging": 10_000, "dynamic": 60_000, "conformed": 300_000}
 
-# A layer is stale when more than this share of its changes miss the target.
+# A table is stale when more than this share of a batch's changes miss the target.
 TOLERATED_MISSES = 0.05
 
-# Backlog counts as growing when it rose in this many hours, or batches, in a row.
+# Backlog counts as growing when it rose in this many batches in a row.
 RISES = 3
 
-_TARGET = choose("layer", {layer: literal(millis) for layer, millis in FRESHNESS_TARGETS_MS.items()})
-_BY_HOUR = f"PARTITION BY layer ORDER BY {interval_number('hour_start', 3600)}"
-_GROWING = f"count_if(committed > applied) OVER ({_BY_HOUR} RANGE {RISES - 1} PRECEDING) = {RISES}"
+MEASUREMENT_SCHEMA = (
+    "version bigint, layer string, table_name string, picked_up_at timestamp_ntz, committed_at timestamp_ntz, "
+    "target_ms bigint, changes bigint, missed bigint, max_lag_ms bigint, backlog bigint, alarms string"
+)
+
+
+class _Trend:
+    """The last few sizes of a backlog."""
+
+    def __init__(self) -> None:
+        self._sizes: deque[float] = deque(maxlen=RISES + 1)
+
+    def grows_with(self, size: float) -> bool:
+        self._sizes.append(size)
+        return len(self._sizes) > RISES and all(before < after for before, after in pairwise(self._sizes))
 
 
 class FreshnessMonitor(StreamJob):
-    """Runs a `WarehouseStream` and measures, for every change, the time from source commit to each layer.
+    """Runs a `WarehouseStream`, and records when each batch was picked up and when it became readable in each table.
 
-    Per layer and hour it keeps how many changes the source committed and how many became readable. Their running
-    difference is the backlog. `on_alarm` is called after each batch that shows a layer stale or falling behind.
+    A change's lag runs from its source commit, or from the start of the monitor if it was already waiting then. After
+    each batch `on_alarm` hears of stale tables and a growing backlog. Inside `watching`, it also hears of a stream that
+    hangs, while it hangs.
 
     Args:
-        replay: For a log from the past. A change is then taken to be picked up as it reached the broker, and to be
-            readable as much later as its batch really took to reach the layer.
+        count_source: How many records the source has received in all, which gives the backlog. For Kafka, leave it out
+            and use `BacklogWatch`.
     """
 
     interval = WarehouseStream.interval
 
-    def __init__(self, watched: WarehouseStream, replay: bool = False, on_alarm: Alarm = log.warning):
+    def __init__(
+        self,
+        watched: WarehouseStream,
+        count_source: Callable[[], int] | None = None,
+        on_alarm: Alarm = log.warning,
+        targets_ms: Mapping[str, int] = FRESHNESS_TARGETS_MS,
+    ):
         super().__init__(watched.spark, watched.output)
         self.watched = watched
-        self.replay = replay
         self.on_alarm = on_alarm
-        folds = {"committed": "sum", "applied": "sum", "missed": "sum", "max_lag_ms": "max"}
-        schema = ", ".join(["layer string, hour_start timestamp_ntz", *(f"{name} bigint" for name in folds)])
-        self._hours = aggregate_table(self.spark, f"{self.output}/freshness", schema, ["layer", "hour_start"], folds)
-        self._ledger = DeliveryLedger.of_records(self.spark, f"{self.output}/monitor")
+        self.targets_ms = targets_ms
+        self.measurements = StoredTable(self.spark, f"{self.output}/freshness", MEASUREMENT_SCHEMA, compact=True)
+        self._count_source = count_source
+        self._started_at = utc_now()
+        self._trend = _Trend()
+        self._waiting_since: datetime | None = None
+        self._reported_waits: dict[str, datetime] = {}
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        started = utc_now()
+        picked_up_at = utc_now()
+        self._waiting_since = self._waiting_since or picked_up_at
         self.watched.apply(batch, version)
-        with cached(timed_changes(batch, self.watched.staging.feed)) as changes:
-            hours = self._hourly(self._ledger.unseen(changes, version), started)
-            concurrently(
-                self.spark,
-                lambda: self._hours.append(hours, version),
-                lambda: self._ledger.record(changes, version),
-            )
-        self._raise_alarms(self._hours.read_appended(version))
-
-    def _raise_alarms(self, batch_hours: DataFrame) -> None:
-        layers = batch_hours.selectExpr("*", f"{_GROWING} AS growing").groupBy("layer")
-        totals = layers.agg(F.sum("applied"), F.sum("missed"), F.expr("max(hour_start) FILTER (WHERE growing)"))
-        for layer, applied, missed, growing_in in totals.take(len(FRESHNESS_TARGETS_MS)):
-            if missed > TOLERATED_MISSES * applied:
-                target = FRESHNESS_TARGETS_MS[layer]
-                self.on_alarm(f"{missed} of {applied} changes took over {target} ms to reach {layer}")
-            if growing_in:
-                self.on_alarm(f"The backlog of {layer} grew for {RISES} hours in a row, last at {growing_in}")
-
-    def _hourly(self, changes: DataFrame, started: datetime) -> DataFrame:
-        readable = {
-            layer: f"broker_ts + ({literal(at)} - {literal(started)})" if self.replay else literal(at)
-            for layer, at in self.watched.committed_at.items()
-        }
-        layers = "IF(table_name = 'claims', array('staging', 'dynamic', 'conformed'), array('staging'))"
+        self._waiting_since = None
+
+        backlog = self._backlog()
+        growing = backlog is not None and self._trend.grows_with(backlog)
+        if growing:
+            self.on_alarm(f"The backlog grew for {RISES} batches in a row, to {backlog} records")
+        alarms = labels({"stale": f"missed > {TOLERATED_MISSES} * changes", "backlog_growing": str(growing)})
+        facts = {"version": F.lit(version), "picked_up_at": F.expr(literal(picked_up_at)), "backlog": F.lit(backlog)}
+        self.measurements.append(self._lags(batch).withColumns(facts | {"alarms": F.expr(alarms)}), version)
+        for stale in self.measurements.read_appended(version).where("contains(alarms, 'stale')").collect():
+            late = f"{stale.missed} of {stale.changes} changes took over {stale.target_ms} ms"
+            self.on_alarm(f"{late} to reach {stale.layer} {stale.table_name}")
+
+    @contextmanager
+    def watching(self) -> Iterator[None]:
+        """Inside the block, look for overdue layers twice within the tightest target, whether or not a batch ends."""
+        stopped = threading.Event()
+
+        def watch() -> None:
+            while not stopped.wait(min(self.targets_ms.values()) / 2000):
+                self._report_overdue()
+
+        watcher = InheritableThread(watch, session=self.spark, daemon=True)
+        watcher.start()
+        try:
+            yield
+        finally:
+            stopped.set()
+            watcher.join()
+
+    def _report_overdue(self) -> None:
+        now, committed_at = utc_now(), self.watched.committed_at
+        # A batch that ends while the backlog is being counted may have taken the records that were counted.
+        if self._waiting_since is None and self._backlog() and committed_at.get("staging", now) <= now:
+            self._waiting_since = now
+        if (since := self._waiting_since) is None:
+            return
+        for layer, target in self.targets_ms.items():
+            overdue = committed_at.get(layer, since) <= since < now - timedelta(milliseconds=target)
+            if overdue and self._reported_waits.get(layer) != since:
+                self._reported_waits[layer] = since
+                self.on_alarm(f"Records have been waiting for over {target} ms to reach {layer}")
+
+    def _backlog(self) -> int | None:
+        if self._count_source is None:
+            return None
+        received = self._count_source()
+        (consumed,) = self.watched.staging.batch_counts.read().selectExpr("coalesce(sum(records), 0)").first()
+        return max(received - consumed, 0)
+
+    def _lags(self, batch: DataFrame) -> DataFrame:
+        """One row for each layer and table that the batch changed."""
+        committed_at = choose("layer", {layer: literal(at) for layer, at in self.watched.committed_at.items()})
+        target = choose("layer", {layer: literal(millis) for layer, millis in self.targets_ms.items()})
+        layers = "IF(table_name = 'claims', array('staging', 'dynamic', 'conformed'), array('staging', 'conformed'))"
+        lag = f"greatest({millis_between('due_from', 'committed_at')}, 0)"
         return (
-            changes.selectExpr("source_ts", "broker_ts", f"explode({layers}) AS layer")
-            .selectExpr("layer", "source_ts", f"greatest(source_ts, {choose('layer', readable)}) AS readable_at")
-            .selectExpr(
-                "layer",
-                f"{millis_between('source_ts', 'readable_at')} AS lag_ms",
-                "posexplode(array(source_ts, readable_at)) AS (applied, moment)",
-            )
-            .groupBy("layer", F.expr(f"{interval_start('moment', 3600)} AS hour_start"))
+            decode_changes(batch, self.watched.staging.feed)
+            .selectExpr("table_name", f"greatest(source_ts, {literal(self._started_at)}) AS due_from")
+            .selectExpr("*", f"explode({layers}) AS layer")
+            .selectExpr("*", f"{committed_at} AS committed_at", f"{target} AS target_ms")
+            .groupBy("layer", "table_name", "committed_at", "target_ms")
             .agg(
-                F.expr("count_if(applied = 0) AS committed"),
-                F.expr("count_if(applied = 1) AS applied"),
-                F.expr(f"count_if(applied = 1 AND lag_ms > {_TARGET}) AS missed"),
-                F.expr("max(lag_ms) FILTER (WHERE applied = 1) AS max_lag_ms"),
+                F.expr("count(*) AS changes"),
+                F.expr(f"count_if({lag} > target_ms) AS missed"),
+                F.expr(f"max({lag}) AS max_lag_ms"),
             )
         )
 
-    def report(self) -> DataFrame:
-        """One row per layer and active hour, with the `backlog` at its end and its `alarms`, joined by commas."""
-        alarms = {"stale": f"missed > {TOLERATED_MISSES} * applied", "backlog_growing": _GROWING}
-        return self._hours.read().selectExpr(
-            "layer",
-            "hour_start",
-            f"{_TARGET} AS target_ms",
-            "* EXCEPT (layer, hour_start)",
-            f"sum(committed - applied) OVER ({_BY_HOUR}) AS backlog",
-            f"{labels(alarms)} AS alarms",
-        )
-
 
 class BacklogWatch(StreamingQueryListener):
     """Calls `on_alarm` while any Kafka stream of the session falls further behind its topics with every batch.
 
-    Register it with `spark.streams.addListener`. It sees records that no batch has read yet, which
-    `FreshnessMonitor` learns of only in hindsight.
+    Register it with `spark.streams.addListener`. It also reports any stream that fails.
     """
 
     def __init__(self, on_alarm: Alarm = log.warning):
         self._on_alarm = on_alarm
-        self._behind = defaultdict(lambda: deque(maxlen=RISES + 1))
+        self._trends = defaultdict(_Trend)
 
     def onQueryStarted(self, event) -> None:
-        self._behind.pop(event.id, None)
+        self._trends.pop(event.id, None)
 
     def onQueryProgress(self, event) -> None:
         progress = event.progress
-        recent = self._behind[progress.id]
-        recent.append(sum(float(source.metrics.get("maxOffsetsBehindLatest", 0)) for source in progress.sources))
-        if len(recent) > RISES and all(before < after for before, after in pairwise(recent)):
-            self._on_alarm(f"Stream {progress.id} is {recent[-1]:.0f} records behind and losing ground")
+        behind = sum(float(source.metrics.get("maxOffsetsBehindLatest", 0)) for source in progress.sources)
+        if self._trends[progress.id].grows_with(behind):
+            self._on_alarm(f"Stream {progress.id} is {behind:.0f} records behind and losing ground")
 
     def onQueryTerminated(self, event) -> None:
-        self._behind.pop(event.id, None)
+        self._trends.pop(event.id, None)
         if event.exception:
             self._on_alarm(f"Stream {event.id} failed, so its tables are no longer refreshed")

@@ -30,7 +30,7 @@ class StagingIngest(StreamJob):
     standard rules a batch never reads the stored tables, so it costs the same however large they are.
     """
 
-    interval = "10 seconds"
+    interval = "3 seconds"
 
     def __init__(self, spark: SparkSession, output: str, feed: Feed = FEED, rules: Rules = STANDARD):
         super().__init__(spark, output)
@@ -42,14 +42,15 @@ class StagingIngest(StreamJob):
         self._ledger = DeliveryLedger.of_records(spark, output)
 
     def seed(self, staging: Mapping[TableSpec, DataFrame]) -> None:
-        """Start from existing staging tables. Once the job has tables of its own, this does nothing."""
-        seeds = [partial(self.tables[spec].seed, current_rows(rows)) for spec, rows in staging.items()]
-        concurrently(self.spark, *seeds)
+        """Start from existing staging tables. Once the stream has started, this does nothing."""
+        if not self.has_started():
+            seeds = [partial(self.tables[spec].replace, current_rows(rows)) for spec, rows in staging.items()]
+            concurrently(self.spark, *seeds)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         now = utc_now()
         classified = classify(batch, self.feed)
-        with cached(classified if self.rules.by_arrival else condense(classified)) as records:
+        with cached(classified if self.rules.by_arrival else condense(classified, deletes_apart=True)) as records:
             writes = [
                 *(partial(self._upsert, spec, changes_for(records, spec), now, version) for spec in self.feed.tables),
                 lambda: self.dead_letters.append(dead_letters(records), version),
@@ -61,6 +62,8 @@ class StagingIngest(StreamJob):
 
     def _upsert(self, spec: TableSpec, changes: DataFrame, now: datetime, version: int) -> None:
         table = self.tables[spec]
+        if not table.exists():
+            table.seed(table.read())
         if self.rules.by_arrival:
             # In arrival order a redelivered change would overwrite the ones that followed it.
             stored = table.read_keys(changes.select("id").distinct(), version - 1)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowtide.sources.folders import Folder
+from rowtide.sources.store import newest_version
 
 _PAIRING = "_stream-"
-_SPREAD = 4
 
 
 def is_stream_output(spark: SparkSession, folder: str) -> bool:
@@ -20,9 +20,10 @@ def is_stream_output(spark: SparkSession, folder: str) -> bool:
 class StreamJob(ABC):
     """A stream that maintains tables under the folder `output`.
 
-    Spark records a micro-batch as done only after `apply` returns, and offers it again after a failure. Batch n is
-    written as version n + 1 of each table (version 0 is the starting state) and computed from version n. So on a
-    replay, tables that already have the batch skip it, and the others get what they would have got the first time.
+    Spark records a micro-batch as done only after `apply` returns, and offers it again after a failure. Each batch is
+    written as one version of each table, counting on from the newest that any had when the stream first started, and
+    is computed from the version before. So on a replay, tables that already have the batch skip it, and the others get
+    what they would have got the first time.
     """
 
     # The default time between micro-batches of `start`.
@@ -36,6 +37,10 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, version: int) -> None:
         """Bring every table to `version` with the rows of one micro-batch."""
 
+    def has_started(self) -> bool:
+        """Whether a stream has ever run on this output, whose tables are then its own."""
+        return is_stream_output(self.spark, self.output)
+
     def start(self, stream: DataFrame, progress: str | None = None, interval: str | None = None) -> StreamingQuery:
         """Run until stopped, applying whatever has arrived at every interval."""
         return self._writer(stream, progress).trigger(processingTime=interval or self.interval).start()
@@ -46,22 +51,21 @@ class StreamJob(ABC):
 
     def _writer(self, stream: DataFrame, progress: str | None) -> DataStreamWriter:
         progress = progress or f"{self.output}/_progress"
-        self._pair_with(progress)
+        first_version = self._pair_with(progress)
         writer = stream.writeStream.option("checkpointLocation", progress)
-        return writer.foreachBatch(lambda batch, batch_id: self.apply(self._spread(batch), batch_id + 1))
+        return writer.foreachBatch(lambda batch, batch_id: self.apply(batch, first_version + batch_id))
 
-    def _spread(self, batch: DataFrame) -> DataFrame:
-        """Parsing dominates a batch, so one that comes in very few splits is shared with some of the idle cores."""
-        tasks = _SPREAD * batch.rdd.getNumPartitions()
-        return batch.repartition(tasks) if _SPREAD < tasks <= self.spark.sparkContext.defaultParallelism else batch
+    def _pair_with(self, progress: str) -> int:
+        """Tie the output to one progress folder, and return the version of that folder's first batch.
 
-    def _pair_with(self, progress: str) -> None:
-        """Tie the output to one progress folder. Batch numbers from any other would skip records without a trace."""
+        Batch numbers from any other would skip records without a trace.
+        """
         output_folder, progress_folder = Folder(self.spark, self.output), Folder(self.spark, progress)
         expected, found = output_folder.names(f"{_PAIRING}*"), progress_folder.names(f"{_PAIRING}*")
         if not expected and not progress_folder.names("offsets/*"):
-            token = found[0] if found else f"{_PAIRING}{uuid.uuid4().hex}"
-            progress_folder.touch(token)
-            output_folder.touch(token)
-        elif not expected or expected != found:
+            expected = [f"{_PAIRING}{uuid.uuid4().hex}-{newest_version(self.spark, self.output) + 1}"]
+            progress_folder.touch(*expected)
+            output_folder.touch(*expected)
+        elif not set(expected) & set(found):
             raise ValueError(f"The progress in {progress} does not belong to the tables in {self.output}")
+        return int(expected[0].rpartition("-")[2])

@@ -1,15 +1,18 @@
 """The kinds of table in which streams keep their state."""
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rowtide.model import TableSpec
-from rowtide.operators.records import DEAD_LETTER_SCHEMA, POSITION
-from rowtide.operators.rows import latest_per_key
+from rowtide.functions.sql import literal, quoted, struct
+from rowtide.model import TableSpec, names
+from rowtide.operators.drift import with_promoted
+from rowtide.operators.records import DEAD_LETTER_SCHEMA, POSITION, SOURCE_ORDER
 from rowtide.operators.staging import STAGED_ORDER, STAGED_SCHEMA
-from rowtide.sources.store import COMMIT, KeyedTable
+from rowtide.sources.store import Fold, KeyedTable, StoredTable, clustered
 from rowtide.sources.tables import conformed_schema
 
 NOT_REMOVED = "applied_in IS NULL OR cdc_op <> 'DELETE'"
@@ -20,26 +23,21 @@ def latest_table(
     path: str,
     schema: str,
     key: Sequence[str],
-    order: Sequence[str] = (COMMIT,),
+    order: Sequence[str] = (),
     keep: str = "true",
-    cluster_by: Sequence[str] = (),
+    hidden: Sequence[str] = (),
 ) -> KeyedTable:
-    """A table in which each key's greatest row by `order` counts; by default the one written last.
-
-    With an order of its own, a batch can be merged without reading the table at all.
-    """
-    return KeyedTable(spark, path, schema, key, lambda rows: latest_per_key(rows, key, order), keep, cluster_by)
+    """A table in which each key's greatest row by `order` counts, with the other columns breaking ties."""
+    others = (quoted(name) for name in StructType.fromDDL(schema).names if name not in (*key, *order))
+    greatest = f"max({struct([*order, *others])}) AS _greatest"
+    return KeyedTable(spark, path, schema, Fold(key, [greatest], [*key, "_greatest.*"], keep, hidden))
 
 
 def aggregate_table(
     spark: SparkSession, path: str, schema: str, key: Sequence[str], aggregates: Mapping[str, str]
 ) -> KeyedTable:
     """A table whose other columns accumulate, each by its function in `aggregates`, such as sum or max."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(*(F.expr(f"{fold}({name}) AS {name}") for name, fold in aggregates.items()))
-
-    return KeyedTable(spark, path, schema, key, combine)
+    return KeyedTable(spark, path, schema, Fold(key, [f"{fold}({name}) AS {name}" for name, fold in aggregates.items()]))
 
 
 def staging_table(
@@ -53,37 +51,98 @@ def staging_table(
     return latest_table(spark, path, f"{schema}, applied_in bigint", ["id"], ["applied_in", *order], NOT_REMOVED)
 
 
-def conformed_table(spark: SparkSession, path: str, spec: TableSpec) -> KeyedTable:
-    """The conformed table for `spec`, to which only inserted and changed rows are appended."""
-    return latest_table(spark, path, conformed_schema(spec), [spec.key], cluster_by=(*spec.cluster_by, spec.key))
-
-
 def dead_letter_table(spark: SparkSession, output: str) -> KeyedTable:
     """The broken records of a job, each listed once however often it is delivered."""
     return latest_table(spark, f"{output}/dead_letters", DEAD_LETTER_SCHEMA, POSITION)
 
 
+class ConformedTable(KeyedTable):
+    """The typed, soft-deleting table for `spec`, widened by any columns that were promoted in its stored rows.
+
+    A row's operation, source time and flag are those of its newest change, and its business columns those of its
+    newest change that is no delete. Both are plain maxima, so changes are merged by appending them, in any order and
+    any batches. A delete that finds no row stays hidden, and still holds off older changes.
+    """
+
+    # `values_at` is the position of the change that gave the business columns, where that is not the row's own.
+    _BOOKKEEPING = {
+        "applied_in": "bigint",
+        "offset_no": "bigint",
+        "partition_no": "int",
+        "values_at": "struct<source_ts: timestamp_ntz, offset_no: bigint, partition_no: int>",
+        "values_missing": "boolean",
+    }
+
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+        stored = StoredTable(spark, path)
+        self.spec = with_promoted(spec, stored.read().drop(*self._BOOKKEEPING)) if stored.exists() else spec
+        schema = ", ".join([conformed_schema(self.spec), *map(" ".join, self._BOOKKEEPING.items())])
+        super().__init__(spark, path, schema, self._newest_parts(), (*spec.cluster_by, spec.key))
+
+    def _newest_parts(self) -> Fold:
+        # Of two deliveries of one change the first counts, so that the second does not stamp the row again.
+        earliness = "timestampdiff(MICROSECOND, ingested_at, TIMESTAMP_NTZ'1970-01-01')"
+        values_at = f"coalesce(values_at, {struct(SOURCE_ORDER)}) AS values_at"
+        state = struct(["applied_in", *SOURCE_ORDER, "cdc_op", "_deleted"])
+        values = struct([values_at, *map(quoted, names(self.spec.business))])
+
+        def newest(part: str, *position: str) -> str:
+            return f"max_by(struct({part} AS part, ingested_at), {struct(['applied_in', *position, earliness])})"
+
+        has_values = "values_missing IS NOT TRUE"
+        aggregates = [
+            f"{newest(state, *SOURCE_ORDER)} AS _state",
+            f"{newest(values, values_at)} FILTER (WHERE {has_values}) AS _values",
+        ]
+        stamp = "greatest(_state.ingested_at, _values.ingested_at) AS ingested_at"
+        columns = [self.spec.key, "_state.part.*", "_values.part.*", stamp, "_values IS NULL AS values_missing"]
+        return Fold([self.spec.key], aggregates, columns, has_values, list(self._BOOKKEEPING))
+
+    def restart(self, rows: DataFrame, merged: DataFrame) -> None:
+        """Make `rows` the whole table, and remember the positions of the changes that were `merged` into them."""
+        flags = "cdc_op <=> 'DELETE' AS _deleted", "true AS values_missing"
+        positions = merged.selectExpr(self.spec.key, *SOURCE_ORDER, "cdc_op", *flags)
+        unrecorded = positions.where("_deleted OR offset_no IS NOT NULL")
+        self.replace(self._combined(rows.unionByName(unrecorded, allowMissingColumns=True)))
+
+    def add_changes(self, changes: DataFrame, now: datetime, version: int) -> None:
+        """Merge typed changes, any number for a key, by their source order."""
+        flags = "cdc_op = 'DELETE' AS _deleted", "cdc_op = 'DELETE' AS values_missing"
+        self.append(changes.selectExpr("*", f"{literal(now)} AS ingested_at", *flags), version)
+
+    def overwrite(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make `rows`, one for a key, replace the stored ones whatever their source times."""
+        version = self.next_version() if version is None else version
+        self.append(clustered(rows.selectExpr("*", f"{literal(version)} AS applied_in"), self._cluster_by), version)
+
+
 class UpsertTable:
     """A table whose rows are overwritten or removed by key."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        self._table = latest_table(spark, path, f"{schema}, _present boolean", key, keep="_present")
+        self._key = key
+        self._schema = StructType.fromDDL(schema)
+        stored = f"{schema}, _version bigint, _present boolean"
+        self._table = latest_table(spark, path, stored, key, ["_version"], "_present", ["_version", "_present"])
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of `version`, by default the newest."""
-        return self._table.read(version).drop("_present")
+        return self._table.read(version)
 
-    def read_keys(self, keys: DataFrame, version: int) -> DataFrame:
-        """The rows of `version` that match `keys` on its columns."""
-        return self._table.read_keys(keys, version).drop("_present")
+    def read_keys(self, keys: DataFrame, version: int, where: Column | str = "true") -> DataFrame:
+        """The rows of `version` that match `keys` on its columns; see `KeyedTable.read_keys`."""
+        return self._table.read_keys(keys, version, where)
 
     def upsert(self, rows: DataFrame, replacing: DataFrame, version: int) -> None:
-        """Write `rows`, and remove those keys of `replacing` that are not among them."""
-        key = self._table.key
-        marked = rows.selectExpr("*", "true AS _present").unionByName(
-            replacing.selectExpr(*key, "false AS _present"), allowMissingColumns=True
+        """Write those `rows` that `replacing` does not hold as they are, and remove its keys that are not among them."""
+        new, old = (side.to(self._schema) for side in (rows, replacing))
+        sides = new.selectExpr(*self._key, "struct(*) AS _new", "NULL AS _old").union(
+            old.selectExpr(*self._key, "NULL", "struct(*)")
         )
-        self._table.append(latest_per_key(marked, key, ["_present"]), version)
+        paired = sides.groupBy(*self._key).agg(F.expr("max(_new) AS _new"), F.expr("max(_old) AS _old"))
+        changed = paired.where("NOT _new <=> _old").selectExpr("coalesce(_new, _old) AS _row", "_new")
+        marked = changed.selectExpr("_row.*", f"{literal(version)} AS _version", "_new IS NOT NULL AS _present")
+        self._table.append(marked, version)
 
 
 class DeliveryLedger:
@@ -93,14 +152,15 @@ class DeliveryLedger:
 
     Args:
         position: The integer column that numbers the rows.
-        scope: The columns, with their types, within which positions are unique.
+        scope: The columns, with their types, within which positions are unique. The first has only a few values.
     """
 
     def __init__(self, spark: SparkSession, output: str, position: str, scope: Mapping[str, str]):
         self._position = position
         self._scope = list(scope)
+        self._key = [*scope, "_block"]
         schema = ", ".join([*(f"{name} {kind}" for name, kind in scope.items()), "_block bigint, _seen bigint"])
-        self._table = aggregate_table(spark, f"{output}/deliveries", schema, [*scope, "_block"], {"_seen": "bit_or"})
+        self._table = aggregate_table(spark, f"{output}/deliveries", schema, self._key, {"_seen": "bit_or"})
 
     @classmethod
     def of_records(cls, spark: SparkSession, output: str) -> "DeliveryLedger":
@@ -111,15 +171,23 @@ class DeliveryLedger:
         block, bit = f"shiftright({self._position}, 6)", f"shiftleft(1L, int({self._position} & 63))"
         return rows.selectExpr("*", f"{block} AS _block", f"{bit} AS _bit")
 
-    def unseen(self, rows: DataFrame, version: int) -> DataFrame:
-        """One copy of each row whose position no version before `version` recorded."""
-        once = rows.dropDuplicates([*self._scope, self._position])
-        if version <= 1:
+    def _recent(self, blocks: DataFrame) -> Column:
+        """From each topic's lowest of `blocks` on. Positions rise with time, so a scan skips the older files by it."""
+        leading, recent = self._scope[:1], F.lit(False)
+        for *value, lowest in blocks.groupBy(leading).min("_block").collect():
+            from_lowest = F.col("_block") >= F.lit(lowest)
+            recent |= from_lowest & (F.col(*leading) == F.lit(*value)) if leading else from_lowest
+        return recent
+
+    def unseen(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """One copy of each row whose position no version before `version` recorded; by default, no version at all."""
+        once, before = rows.dropDuplicates([*self._scope, self._position]), None if version is None else version - 1
+        if not self._table.folders(before):
             return once
-        known = self._table.read_keys(self._with_bit(rows).select(self._table.key).distinct(), version - 1)
-        matched = self._with_bit(once).join(known, self._table.key, "left")
+        blocks = self._with_bit(rows).select(self._key).distinct()
+        matched = self._with_bit(once).join(self._table.read_keys(blocks, before, self._recent(blocks)), self._key, "left")
         return matched.where("_seen IS NULL OR _seen & _bit = 0").select(rows.columns)
 
-    def record(self, rows: DataFrame, version: int) -> None:
-        """Note the positions of `rows` as seen in `version`."""
-        self._table.append(self._with_bit(rows).groupBy(self._table.key).agg(F.expr("bit_or(_bit) AS _seen")), version)
+    def record(self, rows: DataFrame, version: int | None = None) -> None:
+        """Note the positions of `rows` as seen in `version`, by default the next."""
+        self._table.append(self._with_bit(rows).groupBy(self._key).agg(F.expr("bit_or(_bit) AS _seen")), version)

@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -116,11 +117,23 @@ def test_conformed_files_are_clustered(spark, sample_dir, output):
 )
 def test_a_second_run_changes_nothing(spark, awkward_dir, output, job, table, second_run):
     job(spark, awkward_dir, output)
-    first = StoredTable(spark, f"{output}/{table}").read()
+    stored = partial(read_table, spark, output, table, StoredTable(spark, f"{output}/{table}").read().schema.toDDL())
+    first = stored()
     job(spark, awkward_dir, output, **second_run)
-    second = StoredTable(spark, f"{output}/{table}").read()
-    assert set(first.inputFiles()).isdisjoint(second.inputFiles())
-    assert_same_rows(second, first)
+    assert set(stored().inputFiles()) - set(first.inputFiles())
+    assert_same_rows(stored(), first)
+
+
+def test_later_merges_store_only_the_rows_that_change(spark, tmp_path, output):
+    staging = [staged("INSERT", 5, f"C{number}") for number in range(20)]
+    conformed.conformed_claims_merge(spark, write_tables(tmp_path / "first", staging_claims=staging), output)
+    # The merge follows staging even to an older source time.
+    later = write_tables(tmp_path / "later", staging_claims=[staged("UPDATE", 1, "C0", plan_id="P"), *staging[1:]])
+    for _ in range(2):
+        merged = conformed.conformed_claims_merge(spark, later, output, LATER)
+    assert tuples(merged.where(f"ingested_at = '{LATER}'"), "claim_id", "plan_id") == [("C0", "P")]
+    files = StoredTable(spark, f"{output}/conformed_claims")
+    assert (merged.count(), files.read().count(), files.superseded_folders()) == (20, 21, [])
 
 
 def test_resync_makes_live_rows_equal_the_export(spark, awkward_dir, output):

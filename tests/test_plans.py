@@ -12,6 +12,12 @@ from rowtide.plans.inputs import read_table
 from tests.builders import NOW, plan_text
 
 
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def sample_dir(request, samples) -> str:
+    """A plan must not depend on the size of its input."""
+    return str(samples / request.param)
+
+
 def plan_of(rows) -> str:
     plan = plan_text(rows)
     assert not re.search("Python|CartesianProduct|NestedLoop", plan)

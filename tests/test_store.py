@@ -1,5 +1,6 @@
 """Stored tables and shared scratch space."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from rowtide.sources import store
-from rowtide.sources.scratch import new_folder, shared_dir
+from rowtide.sources.folders import Folder
+from rowtide.sources.scratch import new_folder, shared_dir, working_tables
 from rowtide.sources.store import StoredTable
 from rowtide.streaming.state import DeliveryLedger, UpsertTable, aggregate_table, latest_table
 from tests.builders import frame, plan_text, tuples
@@ -23,7 +25,7 @@ def test_failed_write_leaves_the_previous_table_readable(spark, output):
         table.replace(spark.range(8).selectExpr("id AS k", "IF(id = 7, raise_error('lost'), id) AS v"))
     assert tuples(StoredTable(spark, output).read()) == [(1, 1)]
     table.replace(table.read().selectExpr("k", "v + 1 AS v"))
-    assert tuples(StoredTable(spark, output).read()) == tuples(spark.read.parquet(table.location())) == [(1, 2)]
+    assert tuples(StoredTable(spark, output).read()) == tuples(spark.read.parquet(*table.folders())) == [(1, 2)]
 
 
 def test_a_running_reader_outlives_several_replacements(spark, output):
@@ -47,7 +49,7 @@ def test_a_version_is_written_once(spark, output):
 
 
 def test_compaction_keeps_sums_and_removes_only_its_own_folders(spark, output, monkeypatch):
-    monkeypatch.setattr(store, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(store, "COMPACT_EVERY", 2)
     monkeypatch.setattr(store, "GRACE_SECONDS", 0)
     aggregate_table(spark, output, SCHEMA, ["k"], {"v": "sum"}).seed(frame(spark, SCHEMA, [(0, 100)]))
     (from_earlier_run,) = Path(output).iterdir()
@@ -58,35 +60,62 @@ def test_compaction_keeps_sums_and_removes_only_its_own_folders(spark, output, m
     assert tuples(table.read()) == [(0, 120), (1, 16)]
     assert tuples(table.read(7)) == [(0, 112), (1, 16)]
     assert from_earlier_run.exists()
-    assert len(list(Path(output).iterdir())) <= 5
+    assert len(table.folders()) == 2
+    assert len(table.superseded_folders()) == len(list(Path(output).iterdir())) - 2 == 4
 
 
 def test_compacting_increments_spares_a_large_base_and_keeps_removals(spark, output, monkeypatch):
-    monkeypatch.setattr(store, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(store, "COMPACT_EVERY", 2)
     nothing = frame(spark, SCHEMA)
     table = UpsertTable(spark, output, SCHEMA, ["k"])
     table.upsert(spark.range(20_000).selectExpr("id AS k", "xxhash64(id) AS v"), nothing, 1)
     base_files = set(table.read().inputFiles())
     table.upsert(nothing, frame(spark, SCHEMA, [(0, None)]), 2)
     table.upsert(frame(spark, SCHEMA, [(1, 5)]), frame(spark, SCHEMA, [(1, None)]), 3)
+    table.upsert(nothing, nothing, 4)
     assert tuples(table.read().where("k < 2")) == [(1, 5)]
     assert base_files < set(table.read().inputFiles())
 
 
-@pytest.mark.parametrize("broadcast_limit", [3, 2])
-def test_large_table_is_spared_the_shuffle_up_to_the_broadcast_limit(spark, output, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(store, "LARGE_TABLE_BYTES", 20_000)
-    monkeypatch.setattr(store, "MAX_BROADCAST_KEYS", broadcast_limit)
+def test_whole_table_some_keys_and_view_agree(spark, output):
     table = latest_table(spark, output, SCHEMA, ["k"], order=["v"])
+    assert spark.sql(table.query()).isEmpty()
     table.seed(spark.range(20_000).selectExpr("id AS k", "id AS v"))
     table.append(frame(spark, SCHEMA, [(-1, 0), (1, 7), (2, 0)]), 1)
 
-    everything, some = table.read(), table.read_keys(frame(spark, "k bigint", [(-5,), (1,), (3,)]))
-    assert tuples(everything.where("k < 3")) == [(-1, 0), (0, 0), (1, 7), (2, 2)]
-    assert everything.count() == 20_001
-    assert tuples(some) == [(1, 7), (3, 3)]
-    assert "GreaterThanOrEqual(k,-5), LessThanOrEqual(k,3)" in plan_text(some)
-    assert ("xxhash64" in plan_text(everything)) == ("xxhash64" in plan_text(some)) == (broadcast_limit == 3)
+    for everything in (table.read(), spark.sql(table.query())):
+        assert tuples(everything.where("k < 3")) == [(-1, 0), (0, 0), (1, 7), (2, 2)]
+        assert everything.count() == 20_001
+    assert tuples(table.read_keys(frame(spark, "k bigint", [(-5,), (1,), (3,)]))) == [(1, 7), (3, 3)]
+    assert table.read_keys(frame(spark, "k bigint")).isEmpty()
+
+
+@pytest.mark.parametrize("lost", [0, 1])
+def test_a_table_that_lacks_a_version_cannot_be_read(spark, output, tmp_path, lost):
+    table = StoredTable(spark, output, SCHEMA)
+    for version in range(3):
+        table.append(frame(spark, SCHEMA, [(version, 0)]))
+    lost_folder = Path(table.folders()[lost]).name
+    partial_copy = shutil.copytree(output, tmp_path / "copy", ignore=shutil.ignore_patterns(lost_folder))
+    with pytest.raises(FileNotFoundError, match=f"lacks its version {lost}"):
+        StoredTable(spark, str(partial_copy)).read()
+
+
+def test_only_a_writers_first_append_lists_the_folders(spark, output, monkeypatch):
+    table = StoredTable(spark, output, SCHEMA)
+    table.append(frame(spark, SCHEMA, [(1, 1)]), 1)
+    monkeypatch.delattr(Folder, "names")
+    table.append(frame(spark, SCHEMA, [(2, 2)]), 2)
+    assert tuples(table.read_appended(2)) == [(2, 2)]
+
+
+def test_a_second_writer_is_refused(spark, output):
+    first, second = (StoredTable(spark, output, SCHEMA) for _ in range(2))
+    first.append(frame(spark, SCHEMA, [(1, 1)]))
+    second.append(frame(spark, SCHEMA, [(2, 2)]))
+    with pytest.raises(FileExistsError):
+        first.append(frame(spark, SCHEMA, [(3, 3)]))
+    assert tuples(second.read()) == [(1, 1), (2, 2)]
 
 
 def test_ledger_recognizes_positions_across_blocks_and_signs(spark, output):
@@ -95,6 +124,15 @@ def test_ledger_recognizes_positions_across_blocks_and_signs(spark, output):
     ledger.record(frame(spark, SCHEMA, seen), 1)
     fresh = [(0, -64), (0, 1), (0, 127), (1, 0)]
     assert tuples(ledger.unseen(frame(spark, SCHEMA, seen + fresh + fresh), 2)) == fresh
+    assert ledger.unseen(frame(spark, SCHEMA), 2).isEmpty()
+    assert "GreaterThanOrEqual(_block,100)" in plan_text(ledger.unseen(frame(spark, SCHEMA, [(0, 6400)]), 2))
+
+
+def test_working_tables_are_gone_after_their_block(spark):
+    with working_tables(spark) as table:
+        (file,) = table(spark.range(3).coalesce(1)).inputFiles()
+        assert Folder(spark, file).exists()
+    assert not Folder(spark, file).exists()
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):

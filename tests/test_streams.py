@@ -2,10 +2,10 @@
 
 import json
 import os
+import shutil
 import time
 from decimal import Decimal
 from functools import partial
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,7 +23,6 @@ from rowtide.sources.tables import table_path
 from rowtide.streaming.activity import EditBursts, ReversalAlerts
 from rowtide.streaming.claims import ConformedMerge, DynamicClaims, WarehouseStream
 from rowtide.streaming.enriched import EnrichedClaims
-from rowtide.streaming.freshness import BacklogWatch, FreshnessMonitor
 from rowtide.streaming.ingest import StagingIngest
 from tests.builders import CLAIMS_TOPIC, START, add_file, at, change, configured, frame, log, tuples, write_tables
 from tests.comparison import assert_as_stated, assert_same_rows, side_by_side
@@ -31,7 +30,7 @@ from tests.comparison import assert_as_stated, assert_same_rows, side_by_side
 # For each job, a table whose second micro-batch fails while the job's other tables get theirs.
 FAILING_TABLES = {
     "capture_publish_stream": "topics",
-    "end_to_end_stream": "daily_totals",
+    "end_to_end_stream": "claims_dynamic",
     "staging_ingest_stream": "staging_members",
     "stream_change_archive": "deliveries",
     "stream_change_rate": "change_rate",
@@ -48,10 +47,25 @@ def apply_each(spark, job, *batches, first_version=1):
         job.apply(frame(spark, "topic_records", records), version)
 
 
+def watch_scans(monkeypatch) -> list[tuple[str, int]]:
+    """A list that gains the table name and version of every stored folder that is read from now on."""
+    scanned, scan = [], StoredTable._scan
+
+    def noting(table, commits):
+        scanned.extend((table.path.rpartition("/")[2], commit.last) for commit in commits)
+        return scan(table, commits)
+
+    monkeypatch.setattr(StoredTable, "_scan", noting)
+    return scanned
+
+
 @pytest.fixture(scope="module")
 def resumed(request, spark, awkward_dir, tmp_path_factory):
-    """Each selected job, fed one file at a time, failed once and run again, on the paths meant for large tables."""
+    """Each selected job, fed one file at a time, failed once and run again. Its last batch holds nothing usable."""
     root = tmp_path_factory.mktemp("resumed")
+    data_dir = str(shutil.copytree(awkward_dir, root / "tables"))
+    add_file(data_dir, "topic_records", log(None, topic="heartbeat.cdc", first_offset=10**6))
+    add_file(data_dir, "change_envelopes", [{"log_pos": 10**6, "op": "c", "source_info": {"table_name": "audit"}}])
     pending = {f"{root}/{name}/{table}" for name, table in FAILING_TABLES.items()}
     write = StoredTable._write
 
@@ -63,15 +77,14 @@ def resumed(request, spark, awkward_dir, tmp_path_factory):
         write(table, rows, first, last)
 
     def check(name):
-        run = partial(jobs()[name], spark, awkward_dir, f"{root}/{name}", stream=StreamOptions(batch_size=1))
+        run = partial(jobs()[name], spark, data_dir, f"{root}/{name}", stream=StreamOptions(batch_size=1))
         with pytest.raises(StreamingQueryException, match="storage went away"):
             run()
-        assert_as_stated(name, run(), awkward_dir)
+        assert_as_stated(name, run(), data_dir)
 
     with pytest.MonkeyPatch.context() as patch, configured(spark, {HOT_KEY_ROWS: "12"}):
         patch.setattr(StoredTable, "_write", write_or_fail_once)
-        patch.setattr("rowtide.sources.store.LARGE_TABLE_BYTES", 0)
-        patch.setattr("rowtide.sources.store.MAX_FOLDERS", 2)
+        patch.setattr("rowtide.sources.store.COMPACT_EVERY", 2)
         return side_by_side(request, check)
 
 
@@ -107,7 +120,7 @@ def test_jobs_read_the_tables_that_other_jobs_maintain(spark, awkward_dir, outpu
     chained = f"{output},{awkward_dir}"
     staging = read_table(spark, chained, "staging_claims")
     assert_same_rows(staging, maintained.staging.tables[CLAIMS].read().select(staging.columns))
-    assert_same_rows(read_table(spark, chained, "conformed_claims"), maintained.conformed.read())
+    assert_same_rows(read_table(spark, chained, "conformed_claims"), maintained.conformed[CLAIMS].read())
     assert_same_rows(read_table(spark, chained, "members"), read_table(spark, awkward_dir, "members"))
     assert_same_rows(maintained.report(), report)
     with pytest.raises(FileNotFoundError, match="No table members"):
@@ -179,11 +192,12 @@ def history_batches() -> list[list[dict]]:
 
 STANDARD_OUTCOME = [
     ("created again", "2", at(3), False),
+    ("delete first", "1", at(2), True),
     ("deleted", "0", at(2), True),
     ("equal times", "1", at(2), False),
     ("late update", "1", at(3), False),
     ("untimed delete", "0", at(1), False),
-    ("update after newer delete", "0", at(3), True),
+    ("update after newer delete", "2", at(3), True),
     ("updated", "1", at(2), False),
 ]
 
@@ -197,10 +211,30 @@ def test_conformed_stream_flags_deletes_and_stamps_only_changed_rows(spark, outp
     assert stamps["untimed delete"] < stamps["late update"] == stamps["deleted"] < stamps["created again"]
 
 
+@pytest.mark.parametrize("job", [ConformedMerge, WarehouseStream])
+def test_one_batch_keeps_the_same_deleted_claims_as_three(spark, output, job):
+    everything = [record for batch in history_batches() for record in batch]
+    stream = job(spark, output)
+    apply_each(spark, stream, everything)
+    rows = read_table(spark, output, "conformed_claims")
+    assert tuples(rows, "claim_id", "member_id", "source_ts", "_deleted") == STANDARD_OUTCOME
+    apply_each(spark, stream, everything, first_version=2)
+    assert_same_rows(read_table(spark, output, "conformed_claims"), rows)
+
+
+@pytest.mark.parametrize("job", [ConformedMerge, WarehouseStream])
+def test_a_batch_reads_no_earlier_version_of_any_table(spark, output, job, monkeypatch):
+    stream, (first, second, _) = job(spark, output), history_batches()
+    apply_each(spark, stream, first)
+    scanned = watch_scans(monkeypatch)
+    apply_each(spark, stream, second, first_version=2)
+    assert {version for _, version in scanned} <= {2}
+
+
 def test_warehouse_under_standard_rules(spark, output):
     stream = WarehouseStream(spark, output, report_name="histories_report")
     apply_each(spark, stream, *history_batches())
-    assert tuples(stream.conformed.read(), "claim_id", "member_id", "source_ts", "_deleted") == STANDARD_OUTCOME
+    assert tuples(stream.conformed[CLAIMS].read(), "claim_id", "member_id", "source_ts", "_deleted") == STANDARD_OUTCOME
     assert tuples(stream.dynamic().where("_deleted"), "claim_id") == [
         ("delete first",),
         ("deleted",),
@@ -224,7 +258,7 @@ def test_warehouse_under_legacy_rules(spark, output):
     ghosts = [("deleted", "0", at(1)), ("untimed delete", "0", at(1))]
     assert tuples(read_table(spark, output, "staging_claims"), "id", "captured_at") == [row[::2] for row in in_staging]
     assert tuples(stream.dynamic(), "claim_id", "member_id", "captured_at") == in_staging
-    still_live = stream.conformed.read().where("NOT _deleted AND billed_amount = 10.5")
+    still_live = stream.conformed[CLAIMS].read().where("NOT _deleted AND billed_amount = 10.5")
     assert tuples(still_live, "claim_id", "member_id", "source_ts") == sorted(in_staging + ghosts)
     assert tuples(stream.report(), "total_claims", "total_billed") == [(6, Decimal(66))]
 
@@ -259,33 +293,21 @@ def test_member_changes_reach_claims_that_arrived_first(spark, output):
     assert tuples(enriched.joined.read(), "member_found", "member_state") == [(False, None)]
 
 
-def test_outage_raises_backlog_and_then_stale_alarms(spark, output):
-    """Changes from three successive hours reach the broker only in the fourth; those around them are on time."""
-    source_and_broker_minutes = [(0, 0), (61, 250), (121, 250), (181, 250), (301, 301)]
-    records = log(*(change("c", source, f"C{source}") for source, _ in source_and_broker_minutes))
-    records = [record | {"broker_ts": at(broker)} for record, (_, broker) in zip(records, source_and_broker_minutes)]
-    alarms = []
-    monitor = FreshnessMonitor(WarehouseStream(spark, output), replay=True, on_alarm=alarms.append)
-    apply_each(spark, monitor, [*records, records[1]])
-
-    hours = monitor.report().where("layer = 'conformed'")
-    assert tuples(hours, "hour_start", "backlog", "missed", "alarms") == [
-        (at(0), 0, 0, ""),
-        (at(60), 1, 0, ""),
-        (at(120), 2, 0, ""),
-        (at(180), 3, 0, "backlog_growing"),
-        (at(240), 0, 3, "stale"),
-        (at(300), 0, 0, ""),
-    ]
-    assert "3 of 5 changes took over 300000 ms to reach conformed" in alarms
-    assert f"The backlog of conformed grew for 3 hours in a row, last at {at(180)}" in alarms
-    assert monitor.watched.conformed.read().count() == 5
-
-
-def test_backlog_watch_needs_several_rises_in_a_row():
-    alarms = []
-    watch = BacklogWatch(alarms.append)
-    for behind in (5, 9, 2, 3, 4, 8, 1):
-        source = SimpleNamespace(metrics={"maxOffsetsBehindLatest": str(behind)})
-        watch.onQueryProgress(SimpleNamespace(progress=SimpleNamespace(id="ingest", sources=[source])))
-    assert alarms == ["Stream ingest is 8 records behind and losing ground"]
+def test_one_record_on_a_long_history_writes_only_the_rows_that_change(spark, output):
+    statuses = ("APPROVED", "DENIED")
+    history = log(*(change("u", 60 * n, claim_status=statuses[n % 2], paid_amount=5) for n in range(2000)))
+    late = log(change("u", 60 * 1000 + 1, claim_status="DENIED"), first_offset=2000)
+    for job in (ReversalAlerts(spark, f"{output}/reversals"), EditBursts(spark, f"{output}/bursts")):
+        apply_each(spark, job, history, late)
+    alerts, sessions = (StoredTable(spark, f"{output}/{name}") for name in ("reversals/alerts", "bursts/sessions"))
+    assert tuples(alerts.read_appended(2), "offset_no", "_present") == [(1001, False), (2000, True)]
+    assert tuples(sessions.read_appended(2), "session_start", "changes") == [(at(60 * 1000), 2)]
+
+
+def test_a_batch_of_claims_alone_does_not_read_the_joined_table(spark, output, monkeypatch):
+    enriched = EnrichedClaims(spark, output)
+    apply_each(spark, enriched, log(change("c", 1), change("c", 1, "C2")))
+    scanned = watch_scans(monkeypatch)
+    apply_each(spark, enriched, log(change("d", 2), first_offset=2), first_version=2)
+    assert "enriched_claims" not in dict(scanned)
+    assert tuples(enriched.joined.read(), "claim_id") == [("C2",)]
