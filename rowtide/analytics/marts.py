@@ -9,7 +9,6 @@ from rowtide.functions.measures import TOTAL, distinct_sketch, money_total, rati
 from rowtide.functions.times import completed_years, month_start
 from rowtide.model import AMOUNT
 from rowtide.operators.conformed import live
-from rowtide.operators.quantiles import percentile, ranked_values
 from rowtide.operators.sequence import in_sequence, total_before, total_of_others
 from rowtide.operators.skew import lookup
 from rowtide.sources.scratch import checkpointed
@@ -134,25 +133,18 @@ def member_estimates(conformed: DataFrame) -> DataFrame:
 
 
 def paid_quantiles(conformed: DataFrame, providers: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Quantiles of approved payments per claim type and network status, within 0.01% of the true rank.
+    """Quantiles of approved payments per claim type and network status, within about 0.02% of the true rank.
 
-    Spark's quantile sketch holds doubles, which are exact for cents below 2^53. Should a quantile lie beyond that,
-    the result is computed exactly instead.
+    The sketch holds whole cents as integers, so each quantile is an amount that was really paid, however large.
     """
     group = ["claim_type", "network_flag"]
     approved = live(conformed).where("claim_status = 'APPROVED' AND paid_amount IS NOT NULL")
     flagged = lookup(approved, {"provider_npi": providers.select("provider_npi", "network_flag")}, "claim_id")
     payments = flagged.selectExpr(*group, "bigint(paid_amount * 100) AS cents")
     fractions = ", ".join(f"{percent / 100}D" for percent in percents)
-    quantiles = checkpointed(
-        payments.groupBy(*group).agg(
-            F.expr("count(*) AS total_claims"), F.expr(f"percentile_approx(cents, array({fractions}), 10000) AS cents")
-        )
+    quantiles = payments.groupBy(*group).agg(
+        F.expr("count(*) AS total_claims"),
+        F.expr(f"kll_sketch_get_quantile_bigint(kll_sketch_agg_bigint(cents, 16384), array({fractions})) AS cents"),
     )
-    if not quantiles.where(f"exists(cents, value -> abs(value) >= {2**53})").isEmpty():
-        exact = ", ".join(percentile("cents", percent) for percent in percents)
-        quantiles = ranked_values(payments, group, "cents").groupBy(*group).agg(
-            F.expr("sum(frequency) AS total_claims"), F.expr(f"array({exact}) AS cents")
-        )
     amounts = [f"CAST(cents[{index}] * 0.01 AS {AMOUNT}) AS p{percent}" for index, percent in enumerate(percents)]
     return quantiles.selectExpr(*group, "total_claims", *amounts)

@@ -24,9 +24,6 @@ _CODES = ["claim_type", "plan_id", "procedure_code", "specialty", "network_flag"
 # Codes are hashed into this many features, so no dictionary has to be built and unseen codes need no special case.
 _HASHED_FEATURES = 1 << 14
 
-# The range of plausible payments, as a share of the billed amount.
-_MIN_SHARE, _MAX_SHARE = 0.05, 2
-
 
 def _with_provider(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """Claims with their provider's codes. A missing code is a category of its own."""
@@ -38,6 +35,20 @@ def _hashed(rows: DataFrame, columns: list[str]) -> DataFrame:
     return FeatureHasher(inputCols=columns, outputCol="features", numFeatures=_HASHED_FEATURES).transform(rows)
 
 
+def _with_chance(rows: DataFrame, training: DataFrame, features: list[str], name: str, prior: float) -> DataFrame:
+    """Add as `name` the chance that the 0/1 `label` is 1, by logistic regression on rows weighted by `count`.
+
+    If all labels agree there is nothing to fit, and the chance is their share after adding `prior` cases of each.
+    With neither labels nor a prior it is 1.
+    """
+    seen, positive = training.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(count * label), 0)").first()
+    if not 0 < positive < seen:
+        return rows.withColumn(name, F.lit((positive + prior) / (seen + 2 * prior) if seen + prior else 1.0))
+    learner = LogisticRegression(weightCol="count", regParam=2 / seen, standardization=False, maxIter=40, tol=1e-4)
+    predictions = learner.fit(_hashed(training, features)).transform(_hashed(rows, features))
+    return predictions.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+
+
 def denial_risk(claims: DataFrame, providers: DataFrame, cutoff: datetime) -> DataFrame:
     """The probability of denial for each claim created from `cutoff` on, by logistic regression.
 
@@ -57,39 +68,40 @@ def denial_risk(claims: DataFrame, providers: DataFrame, cutoff: datetime) -> Da
     decided = described.where(f"created_at < {literal(cutoff)} AND denied IS NOT NULL")
     training = checkpointed(decided.groupBy(*features, F.expr("double(denied) AS label")).count())
     scored = described.where(f"created_at >= {literal(cutoff)}")
-    seen, denials = training.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(count * label), 0)").first()
-    if not 0 < denials < seen:
-        return scored.select("claim_id", "denied", F.lit((denials + 1) / (seen + 2)).alias("denial_probability"))
-    learner = LogisticRegression(weightCol="count", regParam=2 / seen, standardization=False, maxIter=40, tol=1e-4)
-    predictions = learner.fit(_hashed(training, features)).transform(_hashed(scored, features))
-    probability = vector_to_array(F.col("probability"))[1]
-    return predictions.select("claim_id", "denied", probability.alias("denial_probability"))
+    risks = _with_chance(scored, training, features, "denial_probability", prior=1)
+    return risks.select("claim_id", "denied", "denial_probability")
+
+
+def _with_log_share(rows: DataFrame, paying: DataFrame) -> DataFrame:
+    """Fee schedule, network discount and the plan's cost sharing multiply, so their logarithms are fitted by ridge."""
+    seen, lowest, highest = paying.selectExpr("sum(count)", "min(log_share)", "max(log_share)").fillna(0).first()
+    if highest - lowest < 1e-9:
+        return rows.withColumn("log_share", F.lit(lowest))
+    learner = LinearRegression(
+        labelCol="log_share", weightCol="count", regParam=0.5 / seen, standardization=False, maxIter=40, tol=1e-4
+    )
+    predictions = learner.fit(_hashed(paying, _CODES)).transform(_hashed(rows, _CODES))
+    return predictions.select(*rows.columns, F.col("prediction").alias("log_share"))
 
 
 def expected_payments(claims: DataFrame, providers: DataFrame, cutoff: datetime) -> DataFrame:
-    """What each claim created from `cutoff` on will pay if approved: its billed amount times a learned share.
+    """What each claim created from `cutoff` on will pay if approved, learned from all earlier approved claims.
 
-    Fee schedule, network discount and the plan's cost sharing multiply, so the logarithm of the share is fitted by
-    ridge regression. Refunds are left out and extreme shares clamped, since keying errors would dominate the fit.
+    That is its billed amount, times the chance that it pays anything, times the share that such claims then pay. Claims
+    that look alike enter with their median share, so that a keying error does not dominate the fit.
     """
     described = _with_provider(claims.where("billed_amount > 0"), providers).selectExpr(
-        "*", "IF(claim_status = 'APPROVED', paid_amount, NULL) AS actual_paid"
+        "claim_id", "created_at", "billed_amount", *_CODES, "IF(claim_status = 'APPROVED', paid_amount, NULL) AS actual_paid"
     )
-    share = f"least(greatest(double(actual_paid) / double(billed_amount), {_MIN_SHARE}), {_MAX_SHARE})"
+    log_share = "percentile_approx(ln(double(actual_paid) / double(billed_amount)), 0.5, 100) AS log_share"
     training = checkpointed(
-        described.where(f"created_at < {literal(cutoff)} AND actual_paid > 0")
-        .groupBy(*_CODES)
-        .agg(F.expr(f"avg(ln({share})) AS label"), F.expr("count(*) AS count"))
+        described.where(f"created_at < {literal(cutoff)} AND actual_paid IS NOT NULL")
+        .groupBy(*_CODES, F.expr("double(actual_paid > 0) AS label"))
+        .agg(F.expr(log_share), F.expr("count(*) AS count"))
     )
-    scored = described.where(f"created_at >= {literal(cutoff)}")
-    seen, lowest, highest = training.selectExpr("sum(count)", "min(label)", "max(label)").fillna(0).first()
-    if highest - lowest < 1e-9:
-        predictions = scored.withColumn("prediction", F.lit(lowest))
-    else:
-        learner = LinearRegression(weightCol="count", regParam=0.5 / seen, standardization=False, maxIter=40, tol=1e-4)
-        predictions = learner.fit(_hashed(training, _CODES)).transform(_hashed(scored, _CODES))
-    predicted = f"double(billed_amount) * least(exp(prediction), {_MAX_SHARE})"
-    return predictions.selectExpr("claim_id", "billed_amount", "actual_paid", f"{predicted} AS predicted_paid")
+    scored = _with_chance(described.where(f"created_at >= {literal(cutoff)}"), training, _CODES, "chance", prior=0)
+    predicted = "double(billed_amount) * chance * exp(log_share) AS predicted_paid"
+    return _with_log_share(scored, training.where("label = 1")).selectExpr("claim_id", "billed_amount", "actual_paid", predicted)
 
 
 def peer_groups(conformed: DataFrame, groups: int = 5, min_claims: int = 5) -> DataFrame:

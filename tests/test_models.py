@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -60,6 +60,17 @@ def test_expected_payments_beat_a_flat_share_on_later_claims(claims, providers):
     assert dict(tuples(blind, *by_claim)) == pytest.approx(dict(tuples(predictions, *by_claim)))
 
 
+def test_a_plan_that_never_pays_is_predicted_to_pay_nearly_nothing(spark):
+    approved = {"claim_status": "APPROVED", "billed_amount": Decimal(100)}
+    rows = [
+        approved | {"claim_id": f"{plan}{n}", "plan_id": plan, "paid_amount": Decimal(paid), "created_at": created}
+        for plan, paid in (("none", 0), ("full", 70))
+        for n, created in enumerate([CUTOFF - timedelta(1)] * 400 + [CUTOFF])
+    ]
+    predictions = models.expected_payments(frame(spark, "claims", rows), frame(spark, "providers"), CUTOFF)
+    assert dict(tuples(predictions, "claim_id", "predicted_paid")) == pytest.approx({"none400": 0, "full400": 70}, abs=2)
+
+
 def test_forecast_beats_the_recent_mean(claims):
     first_day = date(2025, 1, 13)
     forecast = intake_forecast(claims, first_day, 28)
