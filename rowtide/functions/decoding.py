@@ -8,6 +8,7 @@ and valid base64.
 from collections.abc import Callable
 from typing import NamedTuple
 
+from rowtide.functions.payloads import as_written, scalar_text
 from rowtide.functions.sql import let, matches
 from rowtide.functions.times import from_epoch_days, from_epoch_micros
 from rowtide.model import AMOUNT, DATE, INTEGER, STRING, TIMESTAMP, VARIANT
@@ -18,6 +19,14 @@ _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d{1,4})?"
 _BASE64 = r"[A-Za-z0-9+/]+={0,2}"
 
 
+class RawField(NamedTuple):
+    """The `value` that the JSON parser produced for the field `name` of `payload`."""
+
+    value: str
+    payload: str
+    name: str
+
+
 class Decoding(NamedTuple):
     """How to read one type: what the JSON parser should produce, and the typed value for that raw one.
 
@@ -26,7 +35,7 @@ class Decoding(NamedTuple):
     """
 
     raw_type: str
-    decode: Callable[[str], str]
+    decode: Callable[[RawField], str]
 
 
 Form = Callable[[str], Decoding]
@@ -38,26 +47,26 @@ def plain(data_type: str) -> Decoding:
     Halves go away from zero. Other types, such as booleans, arrays and structs, follow Spark's variant casts.
     """
     if data_type == STRING:
-        return Decoding(STRING, lambda text: text)
+        return Decoding(STRING, lambda raw: scalar_text(*raw))
     if data_type == DATE:
-        return Decoding(STRING, lambda text: _shaped(text, _DAY, DATE))
+        return Decoding(STRING, lambda raw: _shaped(raw.value, _DAY, DATE))
     if data_type == TIMESTAMP:
-        return Decoding(STRING, lambda text: _shaped(text, _DAY + _TIME, TIMESTAMP))
+        return Decoding(STRING, lambda raw: _shaped(raw.value, _DAY + _TIME, TIMESTAMP))
     if data_type == INTEGER:
-        return Decoding(VARIANT, _integer)
+        return Decoding(VARIANT, lambda raw: _integer(raw.value))
     if data_type.startswith("decimal"):
-        return Decoding(VARIANT, lambda value: _decimal(value, data_type))
-    return Decoding(VARIANT, lambda value: f"try_cast({value} AS {data_type})")
+        return Decoding(VARIANT, lambda raw: _decimal(raw, data_type))
+    return Decoding(VARIANT, lambda raw: f"try_cast({raw.value} AS {data_type})")
 
 
 def wire(data_type: str) -> Decoding:
     """The capture connector's form: epoch days, epoch microseconds and base64 cents."""
     if data_type == DATE:
-        return Decoding(VARIANT, lambda value: let("_days", _integer(value), from_epoch_days("_days")))
+        return Decoding(VARIANT, lambda raw: let("_days", _integer(raw.value), from_epoch_days("_days")))
     if data_type == TIMESTAMP:
-        return Decoding(VARIANT, lambda value: let("_micros", _integer(value), from_epoch_micros("_micros")))
+        return Decoding(VARIANT, lambda raw: let("_micros", _integer(raw.value), from_epoch_micros("_micros")))
     if data_type == AMOUNT:
-        return Decoding(VARIANT, _base64_cents)
+        return Decoding(VARIANT, lambda raw: _base64_cents(raw.value))
     return plain(data_type)
 
 
@@ -69,9 +78,12 @@ def _integer(value: str) -> str:
     return f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS bigint), NULL)"
 
 
-def _decimal(value: str, data_type: str) -> str:
-    from_text = _shaped(f"string({value})", _NUMBER, data_type)
-    return f"IF(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), {from_text}, try_cast({value} AS {data_type}))"
+def _decimal(raw: RawField, data_type: str) -> str:
+    """A variant holds a number with an exponent or very many digits as a double, which may have lost its cents."""
+    kind = f"schema_of_variant({raw.value})"
+    text = f"IF({kind} = 'DOUBLE', {as_written(raw.payload, raw.name)}, string({raw.value}))"
+    from_text = let("_number", text, _shaped("_number", _NUMBER, data_type))
+    return f"IF({kind} IN ('STRING', 'BOOLEAN', 'DOUBLE'), {from_text}, try_cast({raw.value} AS {data_type}))"
 
 
 def _base64_cents(value: str) -> str:

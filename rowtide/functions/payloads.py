@@ -9,6 +9,7 @@ PARSE_ERROR = "_parse_error"
 
 _BLANKS = " \t\r\n"
 _ASCII_ESCAPE = r"\\u00[2-7]"
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*)'
 _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 _PLAIN_FORM = "'ignoreNullFields', 'false', 'timestampNTZFormat', " + literal("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
@@ -69,13 +70,26 @@ def all_fields(payload: str) -> str:
     return f"from_json({payload}, 'map<string, variant>', map({_STRICT}))"
 
 
-def unless_nested(text: str, payload: str, name: str) -> str:
-    """`text`, parsed from the field `name` of `payload`, unless that field is an array or an object.
+def as_written(payload: str, name: str) -> str:
+    """The field `name` as text, with a number's digits exactly as they stand in `payload`.
 
-    Their text cannot be told from a string that begins with a bracket, so in that rare case the payload is consulted.
+    The parsers take some numbers through a double, so all are put in quotes first. That is slow: use it for rare values.
+    """
+    quoted_numbers = f"""regexp_replace({payload}, {literal(_STRING_OR_NUMBER)}, '"$1$2"')"""
+    return f"from_json({quoted_numbers}, 'map<string, string>')[{literal(name)}]"
+
+
+def scalar_text(text: str, payload: str, name: str) -> str:
+    """`text`, parsed from the field `name` of `payload`; null for an array or an object, and a number as it is written.
+
+    Their parsed text cannot be told from a string that looks alike, so in those rare cases the payload is consulted.
     """
     is_string = f"schema_of_variant({all_fields(payload)}[{literal(name)}]) = 'STRING'"
-    return f"IF(startswith({text}, '[') OR startswith({text}, '{{'), IF({is_string}, {text}, NULL), {text})"
+    return f"""CASE
+        WHEN startswith({text}, '[') OR startswith({text}, '{{') THEN IF({is_string}, {text}, NULL)
+        WHEN {text} < ':' AND (contains({text}, '.') OR {text} IN ('0', '"Infinity"', '"-Infinity"'))
+            THEN {as_written(payload, name)}
+        ELSE {text} END"""
 
 
 def field_names(payload: str) -> str:

@@ -4,8 +4,8 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from rowtide.functions.decoding import Form, plain
-from rowtide.functions.payloads import PARSE_ERROR, parse_fields, unless_nested
+from rowtide.functions.decoding import Form, RawField, plain
+from rowtide.functions.payloads import PARSE_ERROR, parse_fields
 from rowtide.functions.sql import quoted
 from rowtide.model import STRING, Field
 
@@ -20,12 +20,12 @@ def with_parsed(
     A field that is absent, JSON null or unreadable is null. All the work sits in a one-row generator, because the
     optimizer would copy a plain projection into every filter on its result and parse each payload several times.
     """
-    decodings = {field.name: (field.type, form(field.type)) for field in fields}
-    values = []
-    for name, (data_type, decoding) in decodings.items():
-        value = decoding.decode(f"_raw.{quoted(name)}")
-        values.append(f"{unless_nested(value, payload, name) if data_type == STRING else value} AS {quoted(name)}")
-    raw_fields = parse_fields(payload, {name: decoding.raw_type for name, (_, decoding) in decodings.items()})
+    decodings = {field.name: form(field.type) for field in fields}
+    values = [
+        f"{decoding.decode(RawField(f'_raw.{quoted(name)}', payload, name))} AS {quoted(name)}"
+        for name, decoding in decodings.items()
+    ]
+    raw_fields = parse_fields(payload, {name: decoding.raw_type for name, decoding in decodings.items()})
     decoded = f"IF(_raw IS NOT NULL AND _raw.{PARSE_ERROR} IS NULL, struct({', '.join(values)}, _raw AS _raw), NULL)"
     return rows.selectExpr("*", f"explode(transform(array({raw_fields}), _raw -> {decoded})) AS {alias}")
 

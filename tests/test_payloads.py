@@ -16,7 +16,12 @@ from rowtide.operators.payloads import with_fields, with_parsed
 from tests.builders import configured, frame, tuples
 
 DECODINGS = {
-    (plain, STRING): {'"a "': "a ", '""': "", "17": "17", "true": "true", '"[1]"': "[1]", "[1]": None, '{"a":1}': None},
+    (plain, STRING): {
+        **{f'"{text}"': text for text in ("a ", "", "[1]", "250.00")},
+        **{text: text for text in ("17", "true", "250.00", "1.10", "12345678.9", "1e2", "-0", "1E999")},
+        **dict.fromkeys(["[1]", '{"a":1}']),
+        r'2.50, "other": {"v": 7.0, "note": "say \"1.0\""}': "2.50",
+    },
     (plain, INTEGER): {"-5": -5, '"5"': None, "5.0": None, "1e3": None, "9223372036854775808": None},
     (plain, DATE): {
         '"2024-02-29"': date(2024, 2, 29),
@@ -32,6 +37,7 @@ DECODINGS = {
         '"-0.005"': Decimal("-0.01"),
         "10.004999999999999999999": Decimal("10.00"),
         "1.5e2": Decimal("150.00"),
+        "1234567890123456.78e0": Decimal("1234567890123456.78"),
         "9999999999999999.99": Decimal("9999999999999999.99"),
         **dict.fromkeys(["9999999999999999.995", "1e400", '"136,50"', '" 1"', '"+1"', '""', "true", "[1]"]),
     },
