@@ -44,14 +44,30 @@ def list_array(items: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32, copy=False), items)
 
 
+def group_offsets(batch: pa.RecordBatch, key: Sequence[str]) -> np.ndarray:
+    """The offsets that delimit the runs of rows that are equal in the integer columns `key`."""
+    keys = np.column_stack([batch[name].to_numpy() for name in key])
+    return np.concatenate([[0], np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, [len(batch)]])
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """A partition that is sorted by `key`, cut anew so that no group straddles two batches. Groups must be small."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*unfinished, batch])
+        last_start = group_offsets(batch, key)[-2]
+        unfinished = [batch.slice(last_start)]
+        if last_start:
+            yield batch.slice(0, last_start)
+    yield from unfinished
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[Iterator[pa.RecordBatch]]:
-    """The batches of each group of a partition that is sorted by the integer columns `key`, without gathering them."""
+    """The batches of each group of a partition that is sorted by `key`, without gathering them."""
 
     def runs() -> Iterator[tuple[list[int], pa.RecordBatch]]:
         for batch in filter(len, batches):
-            keys = np.column_stack([batch[name].to_numpy() for name in key])
-            changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-            for start, end in pairwise([0, *changes.tolist(), len(batch)]):
-                yield keys[start].tolist(), batch.slice(start, end - start)
+            for start, end in pairwise(group_offsets(batch, key).tolist()):
+                yield [batch[name][start].as_py() for name in key], batch.slice(start, end - start)
 
     return (map(itemgetter(1), group) for _, group in groupby(runs(), itemgetter(0)))

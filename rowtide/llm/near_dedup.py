@@ -19,20 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.batches import sorted_groups
+from rowtide.llm.batches import whole_groups
 from rowtide.llm.bloom import filter_of
 from rowtide.llm.columns import unwrapped, valid_text, wrapped
-from rowtide.llm.sketches import Similarity, confirmed_links, plausible, shingles_of, sketch_texts, tile_candidates
+from rowtide.llm.sketches import TILE, Similarity, confirmed_links, plausible, shingles_of, sketch_texts, tile_candidates
 from rowtide.llm.workers import prepare_workers
 from rowtide.operators.graphs import connected_components
 from rowtide.operators.skew import lookup
 from rowtide.sources.scratch import working_tables, written
 
-# A block of an inverted list is cut for this many nodes. A long text counts as one node for each 500 shingles.
-BLOCK_NODES = 1024
-_SHINGLES_PER_NODE = 500
+# A block of an inverted list is cut for this many nodes. A long text counts as one node for each 1,000 shingles.
+BLOCK_NODES = 512
+_SHINGLES_PER_NODE = 1000
 
-_TILE = ["value", "left", "right"]
 _Table = Callable[[DataFrame], DataFrame]
 
 
@@ -76,17 +75,17 @@ def _posted(nodes: DataFrame, similarity: Similarity, table: _Table) -> DataFram
         nodes.join(common, "node")
         .withColumn("lists", F.expr(f"int({most_missing} + 1 - (size(sketch) - size(common)))"))
         .where("lists > 0")
-        .withColumn("posted", F.expr("slice(common.value, 1, lists)"))
+        .withColumn("posted", F.expr("sort_array(slice(common.value, 1, lists))"))
         .withColumn("typical", F.expr("aggregate(common.holders, 0D, (total, n) -> total + ln(n)) / size(sketch)"))
         .drop("set_key", "common", "lists")
     )
 
 
-def _texts_of(posted: DataFrame, docs: DataFrame) -> DataFrame:
-    """The `text` of each posted node. A Bloom filter keeps nearly all other texts out of the shuffle."""
+def _with_texts(posted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the `text` of each posted node. A Bloom filter keeps nearly all other texts out of the shuffle."""
     wanted, _ = filter_of(posted, "text_key").split(_texts(docs), "text_key")
     key = ["doc_id", "text_key"]
-    return wanted.dropDuplicates(key).join(posted, key).select("node", "text")
+    return wanted.dropDuplicates(key).join(posted, key)
 
 
 def _confirm_pivots(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,66 +99,77 @@ def _confirm_pivots(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -
         yield batch.select(["node", "label", "a", "b"]).filter(linked)
 
 
-def _pivot_links(posted: DataFrame, texts: DataFrame, similarity: Similarity, table: _Table) -> DataFrame:
+def _pivot_links(posted: DataFrame, similarity: Similarity, table: _Table) -> DataFrame:
     """The nodes that are linked to the pivot of most of their lists, which becomes their `label`, and both doc ids."""
     lists = posted.select("node", "typical", F.explode("posted").alias("value"))
     pivots = table(lists.groupBy("value").agg(F.expr("max(struct(typical, node)).node AS label")))
     chosen = lookup(lists, {"value": pivots}, "node", "inner").groupBy("node").agg(F.mode("label", True).alias("label"))
-    whole = table(posted.join(texts, "node").selectExpr("node", "doc_id AS a", "struct(n_shingles, sketch, text) AS own"))
+    whole = posted.selectExpr("node", "doc_id AS a", "struct(n_shingles, sketch, text) AS own")
     followers = table(chosen.where("node <> label")).join(whole, "node")
     pairs = lookup(followers, {"label": whole.toDF("label", "b", "other")}, "node", "inner")
     return pairs.mapInArrow(partial(_confirm_pivots, similarity), "node long, label long, a long, b long")
 
 
-def _tiles(labelled: DataFrame, block_nodes: int, table: _Table) -> DataFrame:
-    """Each node once for every tile that it is in.
+def _tiles(posted: DataFrame, followers: DataFrame, block_nodes: int, table: _Table) -> DataFrame:
+    """Each node once for every tile that it is in, with the columns that `tile_candidates` tells pairs apart by.
 
-    A list's nodes with its commonest label are settled: they need no comparing with each other. The open ones fill
-    the first blocks and the settled ones the rest, and a tile is an open block with itself or any later block.
+    A list's largest group of nodes that need no comparing, because they have one label or all meet in one earlier
+    list, is settled. The open nodes fill the first blocks and the settled ones the rest, and a tile is an open block
+    with itself or any later block.
     """
-    load = F.greatest(F.lit(1), F.col("n_shingles") / _SHINGLES_PER_NODE)
-    members = labelled.select("*", F.explode("posted").alias("value"))
-    by_label = members.groupBy("value", "label").agg((F.sum(load) / block_nodes).alias("load"))
-    lists = by_label.groupBy("value").agg(
-        F.expr("max(struct(load, label)) AS settled"), F.expr("sum(load) AS load"), F.expr("count(*) AS labels")
+    members = (
+        posted.join(followers.select("node", "label"), "node", "left")
+        .selectExpr("*", "posexplode(posted) AS (place, value)")
+        .selectExpr(
+            "value",
+            "node",
+            f"greatest(n_shingles, {_SHINGLES_PER_NODE}) AS load",
+            "coalesce(label, node) AS label",
+            "IF(place > 0, posted[0], -1) AS lowest",
+            "IF(place > 0, posted[place - 1], -1) AS previous",
+        )
+        # Labels are made negative, which no value is.
+        .withColumn("groups", F.expr("IF(lowest < 0, array(~label), array(~label, lowest))"))
     )
-    lists = lists.where("labels > 1").selectExpr(
-        "value",
-        "settled.label AS settled_label",
-        "ceil(load - settled.load) AS open_blocks",
-        "ceil(settled.load) AS settled_blocks",
+    groups = members.select("*", F.explode("groups").alias("group")).groupBy("value", "group").agg(F.sum("load").alias("load"))
+    capacity = block_nodes * _SHINGLES_PER_NODE
+    lists = groups.groupBy("value").agg(
+        F.expr("max_by(group, load) AS settled_group"),
+        F.expr(f"ceil(max(load) / {capacity}) AS settled_blocks"),
+        F.expr(f"ceil((sum(load) FILTER (WHERE group < 0) - max(load)) / {capacity}) AS open_blocks"),
     )
     block = "IF(settled, open_blocks + pmod(xxhash64(node), settled_blocks), pmod(xxhash64(node), open_blocks))"
     return (
-        lookup(members, {"value": table(lists)}, "node", "inner")
-        .withColumn("settled", F.expr("label = settled_label"))
+        lookup(members, {"value": table(lists.where("open_blocks > 0"))}, "node", "inner")
+        .withColumn("settled", F.expr("array_contains(groups, settled_group)"))
         .withColumn("block", F.expr(block))
         .withColumn("facing", F.expr("explode(sequence(0, open_blocks + IF(settled, 0, settled_blocks) - 1))"))
         .withColumns({"left": F.least("block", "facing"), "right": F.greatest("block", "facing")})
-        .select(*_TILE, "block", *labelled.columns)
+        .select(*TILE, "block", "node", "label", "lowest", "previous")
     )
 
 
-def _map_tiles(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: object) -> DataFrame:
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return filter(len, (function(pa.concat_batches(list(tile))) for tile in sorted_groups(batches, _TILE)))
+def _map_tiles(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    arranged = rows.repartition(*TILE).sortWithinPartitions(*TILE, "block")
+    return arranged.mapInArrow(lambda batches: map(function, whole_groups(batches, TILE)), schema)
 
-    return rows.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(apply, schema)
 
-
-def _tile_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity, table: _Table) -> DataFrame:
+def _tile_links(tiles: DataFrame, posted: DataFrame, similarity: Similarity, table: _Table) -> DataFrame:
     """Links between doc ids `a` and `b`. A tile is sent only the texts of the nodes that have a candidate in it."""
+    columns = tiles.columns
 
-    def contenders(tile: pa.RecordBatch) -> pa.RecordBatch:
-        return tile.take(np.union1d(*tile_candidates(tile, similarity)))
+    def contenders(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return rows.select(columns).take(np.union1d(*tile_candidates(rows, similarity)))
 
-    def links(tile: pa.RecordBatch) -> pa.RecordBatch:
-        confirmed = confirmed_links(tile["text"].to_pylist(), *tile_candidates(tile, similarity), similarity)
+    def links(rows: pa.RecordBatch) -> pa.RecordBatch:
+        confirmed = confirmed_links(rows["text"].to_pylist(), *tile_candidates(rows, similarity), similarity)
         ends = np.array(list(confirmed), np.int64).reshape(-1, 2).T
-        return pa.record_batch([tile["doc_id"].take(rows) for rows in ends], ["a", "b"])
+        return pa.record_batch([rows["doc_id"].take(end) for end in ends], ["a", "b"])
 
-    contending = table(_map_tiles(tiles, contenders, tiles.schema.toNullable()))
-    return _map_tiles(contending.join(texts, "node"), links, "a long, b long")
+    sketched = tiles.join(posted.select("node", "n_shingles", "sketch"), "node")
+    contending = table(_map_tiles(sketched, contenders, tiles.schema.toNullable().toDDL()))
+    whole = contending.join(posted.select("node", "n_shingles", "sketch", "doc_id", "text"), "node")
+    return _map_tiles(whole, links, "a long, b long")
 
 
 def mark_near_duplicates(
@@ -175,15 +185,13 @@ def mark_near_duplicates(
     with working_tables(docs.sparkSession) as table:
         sketched = table(_sketched(docs, similarity))
         nodes = table(_distinct_sets(sketched))
-        posted = table(_posted(nodes, similarity, table))
-        texts = table(_texts_of(posted, docs))
+        posted = table(_with_texts(table(_posted(nodes, similarity, table)), docs))
 
-        followers = table(_pivot_links(posted, texts, similarity, table))
-        labelled = posted.drop("text_key", "typical").join(followers.select("node", "label"), "node", "left")
-        tiles = _tiles(table(labelled.withColumn("label", F.coalesce("label", "node"))), block_nodes, table)
+        followers = table(_pivot_links(posted, similarity, table))
+        tiles = _tiles(posted, followers, block_nodes, table)
         same_set = lookup(sketched.selectExpr("set_key", "doc_id AS a"), {"set_key": nodes}, "a", "inner")
         links = same_set.selectExpr("a", "doc_id AS b").union(followers.select("a", "b"))
-        components = connected_components(links.union(_tile_links(tiles, texts, similarity, table)))
+        components = connected_components(links.union(_tile_links(tiles, posted, similarity, table)))
 
         marked = sketched.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         outcome = "coalesce(component, doc_id) AS component_id", "component IS NULL AS kept"

@@ -13,10 +13,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from rowtide.llm.batches import list_array, list_view, offsets_of
+from rowtide.llm.batches import group_offsets, list_array, list_view, offsets_of, ranges
 
 _ABSENT = np.iinfo(np.int64).max
-_PAIRS_AT_ONCE = 16_384
+_PAIRS_AT_ONCE = 4096
+_ROWS_AT_ONCE = 1024
+
+# A tile is the `left` and the `right` block of the inverted list of a `value`.
+TILE = ("value", "left", "right")
 
 
 class Similarity(NamedTuple):
@@ -87,41 +91,38 @@ def plausible(docs: pa.RecordBatch, first: np.ndarray, second: np.ndarray, simil
 
     shared, united = similarity.threshold.as_integer_ratio()
     passing = united * np.minimum(sizes[first], sizes[second]) >= shared * np.maximum(sizes[first], sizes[second])
-    for start in range(0, len(first), _PAIRS_AT_ONCE):
-        pairs = slice(start, start + _PAIRS_AT_ONCE)
+    for pairs in np.array_split(np.flatnonzero(passing), passing.sum() // _PAIRS_AT_ONCE + 1):
         merged = np.sort(np.hstack([sketches[first[pairs]], sketches[second[pairs]]]), axis=1)
         repeated = np.diff(merged, axis=1, prepend=-1) == 0
         sampled = (np.cumsum(~repeated, axis=1, dtype=np.int32) <= size) & (merged != _ABSENT)
         unshared = sampled.sum(axis=1) - 2 * (sampled & repeated).sum(axis=1)
-        passing[pairs] &= unshared <= similarity.most_unshared()
+        passing[pairs] = unshared <= similarity.most_unshared()
     return passing
 
 
-def _share_smaller_value(docs: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each left and right row, whether they also meet in the list of a value below that of their tile."""
-    values, offsets = list_view(docs["posted"])
-    smaller = values < docs["value"][0].as_py()
-    rows = np.repeat(np.arange(len(docs)), np.diff(offsets))[smaller]
-    _, column, holders = np.unique(values[smaller], return_inverse=True, return_counts=True)
-    common = holders > 1
-    incidence = np.zeros((len(docs), common.sum()), np.float32)
-    incidence[rows[common[column]], (common.cumsum() - 1)[column[common[column]]]] = 1
-    return incidence[left] @ incidence[right].T > 0
-
-
 def tile_candidates(docs: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """The plausible pairs between the blocks `left` and `right` of the list of `value`, as two arrays of row numbers.
+    """The plausible pairs of some whole tiles, whose rows are sorted by `block`, as two arrays of row numbers.
 
-    Rows with the same `label` are known to be connected. A pair that meets in several lists is left to the first.
+    Rows with the same `label` are known to be connected. Rows with the same `lowest` or `previous` value also meet in
+    that value's list, and are left to it; both are -1 where a row is in no earlier list.
     """
-    block, label = docs["block"].to_numpy(), docs["label"].to_numpy()
-    left_block, right_block = docs["left"][0].as_py(), docs["right"][0].as_py()
-    left, right = np.flatnonzero(block == left_block), np.flatnonzero(block == right_block)
-    apart = np.less if left_block == right_block else np.not_equal
-    first, second = np.nonzero(apart(label[left, None], label[right]) & ~_share_smaller_value(docs, left, right))
-    first, second = left[first], right[second]
-    passing = plausible(docs, first, second, similarity) if len(first) else []
-    return first[passing], second[passing]
+    block, left, right, label, *earlier = (
+        docs[name].to_numpy() for name in ("block", "left", "right", "label", "lowest", "previous")
+    )
+    tile_end, block_end = (
+        np.repeat(offsets[1:], np.diff(offsets)) for offsets in (group_offsets(docs, key) for key in (TILE, (*TILE, "block")))
+    )
+    partners_from = np.where(left == right, np.arange(len(docs)) + 1, block_end)
+    found = []
+    for rows in np.array_split(np.flatnonzero(block == left), len(docs) // _ROWS_AT_ONCE + 1):
+        partners = tile_end[rows] - partners_from[rows]
+        first, second = np.repeat(rows, partners), ranges(partners_from[rows], partners)
+        wanted = label[first] != label[second]
+        for value in earlier:
+            wanted &= (value[first] != value[second]) | (value[first] < 0)
+        pairs = np.stack([first[wanted], second[wanted]])
+        found.append(pairs[:, plausible(docs, *pairs, similarity)])
+    return tuple(np.hstack(found))
 
 
 def shingles_of(text: str, size: int) -> set[tuple[bytes, ...]]:

@@ -62,7 +62,7 @@ def test_sample_matches_the_stated_sql(spark, sample_dir):
     assert_same_rows(jobs.near_duplicate_groups(spark, sample_dir), stated(sql.NEAR_DUPLICATE_GROUPS, sample_dir))
 
 
-@pytest.mark.parametrize(("similarity", "block_nodes"), [(Similarity(), 1024), (Similarity(3, Fraction(85, 100)), 4)])
+@pytest.mark.parametrize(("similarity", "block_nodes"), [(Similarity(), 512), (Similarity(3, Fraction(85, 100)), 4)])
 def test_no_link_is_lost_however_the_lists_are_cut(spark, tiny_slices, similarity, block_nodes):
     texts = tangled_texts()
     assert tuples(mark_near_duplicates(documents(spark, texts), similarity, block_nodes)) == brute_force(texts, similarity)
