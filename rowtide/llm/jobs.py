@@ -59,7 +59,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in every document: counts of what the rules find, and the spans of rules and model together."""
     docs = read_corpus_table(spark, data_dir)
-    return _span_report(find_pii(docs, train_pii_tagger(docs)), "pii", F.expr("filter(pii, s -> s.by_rule)"), RULE_KINDS)
+    found = find_pii(docs, train_pii_tagger(docs))
+    return _span_report(found, "pii", F.expr("filter(pii, s -> s.by_rule)"), RULE_KINDS)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,8 @@ def stratified_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> D
     because adding a shard cuts the whole order anew.
     """
     size, checksum = F.octet_length(whole_text()).cast("long") + 1, F.crc32(whole_text().cast("binary"))
-    docs = read_corpus_table(spark, data_dir).select("doc_id", "source", size.alias("size"), checksum.alias("text_crc32"))
+    docs = read_corpus_table(spark, data_dir)
+    docs = docs.select("doc_id", "source", size.alias("size"), checksum.alias("text_crc32"))
     return assign_shards(docs, shards).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "source"
     )
@@ -95,7 +97,9 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def similar_embeddings(spark: SparkSession, data_dir: str, queries: str = "vec_id % 50 = 0", count: int = 5) -> DataFrame:
+def similar_embeddings(
+    spark: SparkSession, data_dir: str, queries: str = "mod(vec_id, 50) = 0", count: int = 5
+) -> DataFrame:
     """The nearest embeddings by cosine, among all others, for each row that meets the SQL condition `queries`."""
     return nearest_neighbours(read_corpus_table(spark, data_dir, "embeddings"), queries, count)
 

@@ -46,7 +46,8 @@ def _words_of(texts: pa.Array) -> _Words:
     """Words are lower-cased runs of letters and their marks. The slow steps see each blank-separated token once."""
     token_lists = pc.ascii_split_whitespace(texts)
     tokens = token_lists.flatten().dictionary_encode()
-    run_lists = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.utf8_lower(tokens.dictionary), r"[^\pL\pM]+", " "))
+    letters_only = pc.replace_substring_regex(pc.utf8_lower(tokens.dictionary), r"[^\pL\pM]+", " ")
+    run_lists = pc.ascii_split_whitespace(letters_only)
     lettered = pc.match_substring_regex(run_lists.flatten(), r"\pL")
     words = run_lists.flatten().filter(lettered).dictionary_encode()
     offsets = offsets_of(lettered.to_numpy(zero_copy_only=False))[run_lists.offsets.to_numpy()]

@@ -35,7 +35,8 @@ def compile_lexicon(entries: Mapping[bytes, Sequence[int]]) -> bytes:
             group = list(group)
             output = commonprefix([ids for _, ids in group])
             if symbol:
-                arcs.append((symbol[0], output, state_for([(word, ids[len(output) :]) for word, ids in group], depth + 1)))
+                remainders = [(word, ids[len(output) :]) for word, ids in group]
+                arcs.append((symbol[0], output, state_for(remainders, depth + 1)))
             else:
                 arcs.append((_END_OF_WORD, output, 0))
         return states.setdefault(tuple(sorted(arcs)), len(states))

@@ -22,15 +22,23 @@ from pyspark.sql import functions as F
 from rowtide.llm.batches import whole_groups
 from rowtide.llm.bloom import filter_of
 from rowtide.llm.columns import unwrapped, valid_text, wrapped
-from rowtide.llm.sketches import TILE, Similarity, confirmed_links, plausible, shingles_of, sketch_texts, tile_candidates
+from rowtide.llm.sketches import (
+    TILE,
+    Similarity,
+    confirmed_links,
+    plausible,
+    shingles_of,
+    sketch_texts,
+    tile_candidates,
+)
 from rowtide.llm.workers import prepare_workers
 from rowtide.operators.graphs import connected_components
 from rowtide.operators.skew import lookup
 from rowtide.sources.scratch import working_tables, written
 
-# A block of an inverted list is cut for this many nodes. A long text counts as one node for each 1,000 shingles.
+# A block of an inverted list is cut for this many nodes. A long text counts as one node for each 8 KiB.
 BLOCK_NODES = 512
-_SHINGLES_PER_NODE = 1000
+_BYTES_PER_NODE = 8192
 
 _Table = Callable[[DataFrame], DataFrame]
 
@@ -48,7 +56,8 @@ def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
             columns = [batch["doc_id"], batch["text_key"], *sketches.flatten()]
             yield pa.record_batch(columns, ["doc_id", "text_key", *sketches.type.names])
 
-    return _texts(docs).mapInArrow(sketch, "doc_id long, text_key long, n_shingles long, set_key binary, sketch array<long>")
+    schema = "doc_id long, text_key long, n_shingles long, set_key binary, sketch array<long>"
+    return _texts(docs).mapInArrow(sketch, schema)
 
 
 def _distinct_sets(sketched: DataFrame) -> DataFrame:
@@ -82,10 +91,11 @@ def _posted(nodes: DataFrame, similarity: Similarity, table: _Table) -> DataFram
 
 
 def _with_texts(posted: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the `text` of each posted node. A Bloom filter keeps nearly all other texts out of the shuffle."""
+    """Add each node's `text` and the `load` that it puts on a tile. A Bloom filter spares other texts the shuffle."""
     wanted, _ = filter_of(posted, "text_key").split(_texts(docs), "text_key")
     key = ["doc_id", "text_key"]
-    return wanted.dropDuplicates(key).join(posted, key)
+    load = F.greatest(F.octet_length("text"), F.lit(_BYTES_PER_NODE))
+    return wanted.dropDuplicates(key).join(posted, key).withColumn("load", load)
 
 
 def _confirm_pivots(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +133,7 @@ def _tiles(posted: DataFrame, followers: DataFrame, block_nodes: int, table: _Ta
         .selectExpr(
             "value",
             "node",
-            f"greatest(n_shingles, {_SHINGLES_PER_NODE}) AS load",
+            "load",
             "coalesce(label, node) AS label",
             "IF(place > 0, posted[0], -1) AS lowest",
             "IF(place > 0, posted[place - 1], -1) AS previous",
@@ -131,8 +141,9 @@ def _tiles(posted: DataFrame, followers: DataFrame, block_nodes: int, table: _Ta
         # Labels are made negative, which no value is.
         .withColumn("groups", F.expr("IF(lowest < 0, array(~label), array(~label, lowest))"))
     )
-    groups = members.select("*", F.explode("groups").alias("group")).groupBy("value", "group").agg(F.sum("load").alias("load"))
-    capacity = block_nodes * _SHINGLES_PER_NODE
+    memberships = members.withColumn("group", F.explode("groups"))
+    groups = memberships.groupBy("value", "group").agg(F.sum("load").alias("load"))
+    capacity = block_nodes * _BYTES_PER_NODE
     lists = groups.groupBy("value").agg(
         F.expr("max_by(group, load) AS settled_group"),
         F.expr(f"ceil(max(load) / {capacity}) AS settled_blocks"),
@@ -199,7 +210,7 @@ def mark_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that `mark_near_duplicates` keeps, with all their columns. Only rows that may have to go are shuffled."""
+    """The rows that `mark_near_duplicates` keeps, with all their columns. Only rows that may go are shuffled."""
     dropped = mark_near_duplicates(docs, similarity).where("NOT kept").select("doc_id")
     suspects, clear = filter_of(dropped, "doc_id").split(wrapped(docs, doc_id=F.col("doc_id").cast("long")), "doc_id")
     return unwrapped(clear).union(unwrapped(suspects.join(dropped, "doc_id", "left_anti")))

@@ -54,7 +54,7 @@ class SearchSettings(NamedTuple):
 
 
 class _Vectors(NamedTuple):
-    """The rows of a batch as a matrix. Each is scaled by a power of two, which changes no cosine and cannot overflow."""
+    """The rows of a batch as a matrix. Scaling each by a power of two changes no cosine and prevents overflow."""
 
     row: np.ndarray
     vec_id: np.ndarray
@@ -108,8 +108,9 @@ def _usable(vectors: DataFrame, is_query: str) -> DataFrame:
 
 def _sample(rows: DataFrame, size: int, dimensions: int) -> _Vectors:
     """A repeatable sample of at most `size` rows. Thinning first keeps each task from sending that many."""
-    spacing = max(rows.count() // (2 * size + 64), 1)
-    sample = rows.where(F.col("draw") % spacing == 0).orderBy("draw").limit(size)
+    total, least = rows.agg(F.count("*"), F.min("draw")).first()
+    spacing = max(total // (2 * size + 64), 1)
+    sample = rows.where(F.pmod("draw", spacing) == least % spacing).orderBy("draw").limit(size)
     return _Vectors.of(pa.concat_batches(sample.toArrow().to_batches()), dimensions)
 
 
@@ -124,11 +125,12 @@ def _positions(rows: DataFrame, curves: Curves, dimensions: int, table: Callable
 
     keyed = rows.mapInArrow(keys_of, "row long, keys array<long>").selectExpr("row", "posexplode(keys) AS (curve, key)")
     ordered = keyed.repartitionByRange("curve", "key", "row").sortWithinPartitions("curve", "key", "row")
-    placed = table(ordered.selectExpr("row", "curve", "spark_partition_id() AS part", "monotonically_increasing_id() AS place"))
+    numbering = "spark_partition_id() AS part", "monotonically_increasing_id() AS place"
+    placed = table(ordered.selectExpr("row", "curve", *numbering))
     parts = placed.groupBy("part").agg(F.count("*"), F.min("place")).orderBy("part").collect()
     starts = accumulate((size for _, size, _ in parts), initial=0)
-    shifts = pa.Table.from_pylist([{"part": part, "shift": start - first} for (part, _, first), start in zip(parts, starts)])
-    shifted = placed.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "part")
+    shifts = [{"part": part, "shift": start - first} for (part, _, first), start in zip(parts, starts)]
+    shifted = placed.join(F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist(shifts))), "part")
     return shifted.selectExpr("row", "curve", "place + shift AS position")
 
 
@@ -149,7 +151,9 @@ def _measured_window(rows: DataFrame, positions: DataFrame, probes: _Vectors, co
     return distances[math.ceil(target * len(distances)) - 1] if distances else 0
 
 
-def _search_pages(count: int, window: int, dimensions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_pages(
+    count: int, window: int, dimensions: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each page brings its own rows first and then its visiting queries, of which only a few are held at a time."""
     for page in sorted_groups(batches, ["page"]):
         residents: list[pa.RecordBatch] = []
@@ -173,7 +177,8 @@ def _paged(rows: DataFrame, positions: DataFrame, total: int, window: int, page_
         return f"curve * {total // page_rows + 1}L + least(greatest({position}, 0), {total - 1}) DIV {page_rows}"
 
     # Positions are gathered first, so that a vector goes through this join once and not once for each curve.
-    places = positions.groupBy("row").agg(F.expr(f"collect_list(struct(curve, position % {total} AS position)) AS places"))
+    place = f"struct(curve, position % {total} AS position)"
+    places = positions.groupBy("row").agg(F.expr(f"collect_list({place}) AS places"))
     entries = rows.join(places, "row").selectExpr("row", "vec_id", "embedding", "is_query", "inline(places)")
     visits = f"IF(is_query, sequence({page(f'position - {window}')}, {page(f'position + {window}')}), array())"
     paged = entries.selectExpr("*", f"posexplode(array({page('position')}) || {visits}) AS (copy, page)")

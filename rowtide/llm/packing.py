@@ -136,7 +136,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: `sequence_id`, its `ids`, and the `doc_ids` and `lengths` of its pieces for attention masks."""
+    """One row per sequence: `sequence_id`, its `ids`, and its pieces' `doc_ids` and `lengths` for attention masks."""
     in_order = F.expr("sort_array(collect_list(struct(offset, doc_id, length, ids))) AS pieces")
     return (
         placed.groupBy("sequence_id")

@@ -2,7 +2,8 @@
 
 The model reads every character of every text, in overlapping windows so that a text of any length takes bounded
 memory. Each window is decoded on its own, and the spans of all windows are then reconciled over the whole text. It
-adds what the rules miss: national phone numbers, mistyped cards, disguised e-mail, IPv6, social security numbers, IBANs.
+adds what the rules miss: national phone numbers, mistyped cards, disguised e-mail, IPv6 addresses, social security
+numbers and IBANs.
 """
 
 import re
@@ -35,7 +36,7 @@ SAMPLE_PASSAGES = 1000
 PASSAGE_LENGTH = 300
 EXAMPLES = 10_000
 
-# The model's spans must have this many digits or this outline, so that plain prose is never redacted.
+# The model's spans must be whole words with this many digits or this outline, so that plain prose is never redacted.
 _LEAST_DIGITS = {"card": 13, "phone": 10, "ssn": 9, "iban": 12}
 _OUTLINES = {
     "email": re.compile(r"(?i)\S+ ?(@|\Wat\W) ?\S+(\.|\Wdot\W)\w+"),
@@ -45,7 +46,9 @@ _OUTLINES = {
 _FINDING = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_rule": pa.bool_()}
 
 
-def train_pii_tagger(docs: DataFrame, passages: int = SAMPLE_PASSAGES, examples: int = EXAMPLES, seed: int = 0) -> Tagger:
+def train_pii_tagger(
+    docs: DataFrame, passages: int = SAMPLE_PASSAGES, examples: int = EXAMPLES, seed: int = 0
+) -> Tagger:
     """Train on `examples` labelled spans, planted in at most `passages` passages that are drawn from all of `docs`.
 
     With spans labelled by hand, call `tagger.train_tagger` instead.
@@ -53,19 +56,22 @@ def train_pii_tagger(docs: DataFrame, passages: int = SAMPLE_PASSAGES, examples:
     spacing = max(docs.count() // (2 * passages), 1)
     drawn = docs.select(F.xxhash64("doc_id", F.lit(seed)).alias("draw"), valid_text().alias("text"))
     start = F.pmod(F.shiftright("draw", 32), F.greatest(F.length("text") - PASSAGE_LENGTH, F.lit(0)) + 1) + 1
-    sample = drawn.where(F.col("draw") % spacing == 0).select("draw", F.substring("text", start.cast("int"), PASSAGE_LENGTH))
-    chosen = [passage for _, passage in sample.toDF("draw", "passage").orderBy("draw", "passage").take(passages)]
+    passage = F.substring("text", start.cast("int"), PASSAGE_LENGTH).alias("passage")
+    sample = drawn.where(F.col("draw") % spacing == 0).select("draw", passage)
+    chosen = [row["passage"] for row in sample.orderBy("draw", "passage").take(passages)]
     return train_tagger(planted_examples(chosen, examples, seed), KINDS, seed=seed)
 
 
 def _scored_windows(tagger: Tagger, texts: Sequence[str]) -> Iterator[tuple[int, int, np.ndarray]]:
     """The text number, start and tag scores of each window in which any span is possible."""
     symbols = [symbols_of(text) for text in texts]
-    windows = ((row, at) for row, text in enumerate(texts) for at in range(0, max(len(text) - OVERLAP, 1), WINDOW - OVERLAP))
+    stride = WINDOW - OVERLAP
+    windows = ((row, at) for row, text in enumerate(texts) for at in range(0, max(len(text) - OVERLAP, 1), stride))
     for group in batched(windows, _WINDOWS_AT_ONCE):
         content = b"".join(symbols[row][at : at + WINDOW].ljust(WINDOW, PADDING) for row, at in group)
         scores = tagger.tag_scores(np.frombuffer(content, np.uint8).reshape(-1, WINDOW).T)
-        yield from ((*group[column], scores[:, :, column].copy()) for column in np.flatnonzero(tagger.may_hold_spans(scores)))
+        for column in np.flatnonzero(tagger.may_hold_spans(scores)):
+            yield *group[column], scores[:, :, column].copy()
 
 
 def reconciled(proposals: dict[Span, float]) -> list[Span]:
@@ -85,7 +91,10 @@ def reconciled(proposals: dict[Span, float]) -> list[Span]:
     return chosen[::-1]
 
 
-def _is_plausible(kind: str, value: str) -> bool:
+def _is_plausible(span: Span, text: str) -> bool:
+    kind, value = span.kind, text[span.start : span.end]
+    if re.search("[0-9A-Za-z]", text[span.start - 1 : span.start] + text[span.end : span.end + 1]):
+        return False
     if kind in _OUTLINES:
         return bool(_OUTLINES[kind].fullmatch(value))
     return len(digits_of(value)) >= _LEAST_DIGITS.get(kind, 0)
@@ -102,8 +111,7 @@ def model_spans(tagger: Tagger, texts: Sequence[str]) -> list[list[Span]]:
             for kind, start, end in tagger.spans_of(paths[column]):
                 span = Span(kind, at + start, min(at + end, len(text)))
                 context = min(start if at else OVERLAP, WINDOW - end if at + WINDOW < len(text) else OVERLAP, OVERLAP)
-                beside = text[span.start - 1 : span.start] + text[span.end : span.end + 1]
-                if context and not re.search("[0-9A-Za-z]", beside) and _is_plausible(kind, text[span.start : span.end]):
+                if context and _is_plausible(span, text):
                     proposals[row][span] += context * (end - start)
     return [reconciled(spans) for spans in proposals]
 
@@ -113,7 +121,8 @@ def _findings(tagger: Tagger, texts: Sequence[str]) -> Iterator[list[tuple[str,
     order = {kind: place for place, kind in enumerate(dict.fromkeys([*KINDS, *tagger.kinds]))}
     for text, proposed in zip(texts, model_spans(tagger, texts)):
         certain = sorted(rule_spans(text), key=lambda span: span.start)
-        starts, reach = [span.start for span in certain], list(accumulate((span.end for span in certain), max, initial=0))
+        starts = [span.start for span in certain]
+        reach = list(accumulate((span.end for span in certain), max, initial=0))
         added = (span for span in proposed if reach[bisect_left(starts, span.start + 1)] < span.end)
         found = [*((*span, True) for span in certain), *((*span, False) for span in added)]
         yield sorted(found, key=lambda finding: (finding[1], order[finding[0]], finding[2]))

@@ -12,23 +12,30 @@ EXAMPLE_LENGTH = 80
 # How each kind is written. In these forms 9 stands for a digit, N for a number up to 255, H for up to four hex digits,
 # A for a capital and W for a word.
 FORMS = {
-    "email": ("W@W.com", "W.W@W.W.org", "W.99@W9.W.com", "W_W9@W-W.de", "W+W@W.co.uk", "W[at]W[dot]com", "W (at) W.net"),
+    "email": (
+        *("W@W.com", "W.W@W.W.org", "W.99@W9.W.com", "W_W9@W-W.de", "W+W@W.co.uk"),
+        *("W[at]W[dot]com", "W (at) W.net"),
+    ),
     "ip": ("N.N.N.N", "N.N.N.N", "N.N.N.N", "H:H:H:H:H:H:H:H", "H:H::H:H"),
     "card": ("9999999999999999", "9999999999999999", "9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999"),
-    "phone": ("+9 (999) 999-9999", "(999) 999-9999", "999-999-9999", "+99 99 9999 9999", "+99999999999", "+9-999-999-9999"),
+    "phone": (
+        *("+9 (999) 999-9999", "(999) 999-9999", "999-999-9999"),
+        *("+99 99 9999 9999", "+99999999999", "+9-999-999-9999"),
+    ),
     "ssn": ("999-99-9999",),
     "iban": ("AA99 9999 9999 9999 9999 99", "AA99999999999999999999", "AA99 AAAA 9999 9999 9999 99"),
 }
 
 # Numbers, dates, versions, addresses of pages and keys, which are not personal data, in the same notation.
 LOOK_ALIKES = (
-    *("9", "99", "N", "9999", "99999", "9999999", "N N", "9.9", "9.9.", "v9.99.9", "$N.99", "9,999,999", "99%", "(9999)"),
-    *("9999-99-99", "99/99/9999", "99.99.9999", "9999-9999", "N-N", "99:99", "99:99:99", "+99", "AA AA-AA 9.9.", "AA99"),
+    *("9", "99", "N", "9999", "99999", "9999999", "N N", "9.9", "9.9.", "v9.99.9", "$N.99", "9,999,999", "99%"),
+    *("(9999)", "9999-99-99", "99/99/9999", "99.99.9999", "9999-9999", "N-N", "99:99", "99:99:99"),
+    *("+99", "AA AA-AA 9.9.", "AA99"),
     *("W9", "@W", "W.com", "https://W.W.org/W/9999", "W_W", "W-W", "(W)", "[N]", 'W = "HHHHHHHHHHH"', "HHHHHHHH"),
 )
 
 # Prose to set values into when a corpus offers none.
-_PLAIN_PASSAGE = "Please write to us, or call the office, if any of these details have changed. We will reply within a week."
+_PLAIN_PASSAGE = "Please write to us, or call the office, if any of these details have changed. We will reply soon."
 _OPENERS = ("", "", "", "", "", "", "", "", "(", "<", '"', "W: ", "W=")
 _CLOSERS = ("", "", "", "", "", "", ".", ",", ")", ">", '"', ";")
 _SEPARATORS = "     \n"
@@ -36,7 +43,9 @@ _SEPARATORS = "     \n"
 
 def _filled(form: str, words: Sequence[str], draw: random.Random) -> str:
     def word() -> str:
-        return draw.choice(words) if draw.random() < 0.5 else "".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 8)))
+        if draw.random() < 0.5:
+            return draw.choice(words)
+        return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 8)))
 
     fillers = {
         "9": lambda: draw.choice(string.digits),

@@ -34,7 +34,7 @@ def ranked(rows: DataFrame, group: Sequence[str], fraction: str, ties: Sequence[
 
 
 def frequency_floors(counts: DataFrame, group: Sequence[str], limit: int) -> DataFrame:
-    """For each `group`, the `total` of its `count` column and the least count, `floor`, that at most `limit` rows reach.
+    """Per `group`, the `total` of the `count` column and the least count, `floor`, that at most `limit` rows reach.
 
     `floor` is null if more than `limit` rows tie for the greatest count. Only the histogram of the counts is sorted,
     and that has fewer than sqrt(2 * total) rows.

@@ -16,7 +16,10 @@ from rowtide.llm.workers import prepare_workers
 
 # The kinds of secret: a pattern, and the least length of its last group.
 RULES = {
-    "assign": (re.compile(rb"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""), 6),
+    "assign": (
+        re.compile(rb"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""),
+        6,
+    ),
     "access": (re.compile(rb"(AKIA[A-Z0-9]+)"), 20),
     "hex": (re.compile(rb"([0-9a-f]{24,})"), 24),
 }

@@ -18,7 +18,7 @@ def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: i
 
     The shards' row counts differ by at most one, so with fewer rows than shards some stay empty. The result depends
     on the rows and the seed, not on their partitioning. A null `stratum` is a stratum of its own. Equal texts, repeated
-    rows and rows with a null `doc_id` all get their own slots. Every column is shuffled twice, so pass only those needed.
+    rows and rows with a null `doc_id` all get their own slots. Every column is shuffled twice; pass only those needed.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

@@ -109,9 +109,8 @@ def tile_candidates(docs: pa.RecordBatch, similarity: Similarity) -> tuple[np.nd
     block, left, right, label, *earlier = (
         docs[name].to_numpy() for name in ("block", "left", "right", "label", "lowest", "previous")
     )
-    tile_end, block_end = (
-        np.repeat(offsets[1:], np.diff(offsets)) for offsets in (group_offsets(docs, key) for key in (TILE, (*TILE, "block")))
-    )
+    borders = group_offsets(docs, TILE), group_offsets(docs, (*TILE, "block"))
+    tile_end, block_end = (np.repeat(offsets[1:], np.diff(offsets)) for offsets in borders)
     partners_from = np.where(left == right, np.arange(len(docs)) + 1, block_end)
     found = []
     for rows in np.array_split(np.flatnonzero(block == left), len(docs) // _ROWS_AT_ONCE + 1):

@@ -1,4 +1,4 @@
-"""What the corpus jobs return, stated as DuckDB SQL where that is possible. It is written for clarity, not for scale."""
+"""What the corpus jobs return, as DuckDB SQL where that can state it. It is written for clarity, not for scale."""
 
 NEAR_DUPLICATE_GROUPS = r"""
 WITH RECURSIVE texts AS (

@@ -206,7 +206,12 @@ def encode_examples(examples: Sequence[Example], kinds: Sequence[str]) -> tuple[
 
 
 def train_tagger(
-    examples: Sequence[Example], kinds: Sequence[str], steps: int = 400, batch: int = 64, rate: float = 0.03, seed: int = 0
+    examples: Sequence[Example],
+    kinds: Sequence[str],
+    steps: int = 400,
+    batch: int = 64,
+    rate: float = 0.03,
+    seed: int = 0,
 ) -> Tagger:
     """Fit a tagger with Adam, clipped gradients and a falling rate. The spans of an example must not overlap."""
     tagger, random = untrained_tagger(kinds, seed=seed), np.random.default_rng(seed)

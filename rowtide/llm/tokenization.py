@@ -53,7 +53,7 @@ class Codec(NamedTuple):
 
 
 def load_codec(spark: SparkSession, tokenizer_path: str | None = None) -> Codec:
-    """The tokenizer in a JSON file on the submitting machine, as yet without a lexicon. See `ByteBpe` for the default."""
+    """The tokenizer in a JSON file on the submitting machine, without a lexicon. See `ByteBpe` for the default."""
     prepare_workers(spark)
     return Codec(spark.sparkContext.broadcast(ByteBpe(tokenizer_path)))
 

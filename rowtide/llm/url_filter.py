@@ -51,7 +51,7 @@ def judge_urls(
     prefix_bytes: int = 4,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Add to `pages`, which has `page_id` and `url`, the URL's `host` and `path`, the `rule` that decides and `verdict`.
+    """Add to `pages`, which has `page_id` and `url`, the URL's `host` and `path`, the deciding `rule` and `verdict`.
 
     `rules` has a `rule` such as `example.net/en/` and its `verdict`, allow or block; rows that lack a host or such a
     verdict are ignored. A rule fits its host and all subdomains, if the path starts with its own. The longest rule

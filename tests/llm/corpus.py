@@ -17,7 +17,7 @@ DOCUMENTS = "doc_id bigint, text string"
 # Names that operators use for their own working columns, and two that need quoting.
 CLASHING_NAMES = ("row", "salt", "part", "rank", "count", "draw", "content", "word", "node", "place", "a.b", "c`d")
 
-ODD_TEXTS = [None, "", " \t\n\v\f\r", "x", "\x00", "naïve 漢字 😀 é !", "ab " * 40_000, "z" * 50_000]
+ODD_TEXTS = [None, "", " \t\n\v\f\r", "x", "\x00", "naïve 漢字 😀 e\u0301\u00a0!", "ab " * 40_000, "z" * 50_000]
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

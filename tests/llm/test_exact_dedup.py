@@ -11,7 +11,7 @@ from tests.builders import frame, plan_text, tuples
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import DOCUMENTS, assert_clashing_columns_kept, documents, stated, with_clashing_columns
 
-TEXTS = [None, "", " \t\n\v\f\r", "ab", "a b", "a\nb", "A b", "a b", "😀 " * 100_000, "😀" * 100_000]
+TEXTS = [None, "", " \t\n\v\f\r", "ab", "a b", "a\nb", "A b", "a\u00a0b", "😀 " * 100_000, "😀" * 100_000]
 KEPT_FOR_EACH = [2, 2, 2, 4, 4, 4, 6, 7, 8, 8]
 
 
@@ -38,7 +38,8 @@ def test_repeated_rows_and_missing_ids(spark):
 
 
 def test_empty_table(spark):
-    assert mark_exact_duplicates(documents(spark, [])).isEmpty() and drop_exact_duplicates(documents(spark, [])).isEmpty()
+    nothing = documents(spark, [])
+    assert mark_exact_duplicates(nothing).isEmpty() and drop_exact_duplicates(nothing).isEmpty()
 
 
 def test_filter_misses_no_repeat_and_lets_most_unique_rows_pass(spark):

@@ -31,7 +31,7 @@ def features_of(word, level):
 
 
 COUNTS = {
-    level: [Counter(feature for word in words_of(text) for feature in features_of(word, level)) for text in TRAINING.values()]
+    level: [Counter(part for word in words_of(text) for part in features_of(word, level)) for text in TRAINING.values()]
     for level in (0, 4, 3, 2, 1)
 }
 
@@ -58,7 +58,7 @@ def model(spark):
 
 
 def test_scores_are_those_of_backing_off_word_by_word(spark, model):
-    texts = [*ODD_TEXTS, "talking", "ORDNUNG", "погодка", "qxü", "the-und", "the-und", "漢字", "12 + 3", "́"]
+    texts = [*ODD_TEXTS, "talking", "ORDNUNG", "погодка", "qxü", "the-und", "the-und", "漢字", "12 + 3", "\u0301"]
     found = identify_languages(with_clashing_columns(documents(spark, texts)), model)
     rows = tuples(found, "doc_id", "lang_pred", "score")
     assert rows == [(doc_id, *word_by_word(text)) for doc_id, text in enumerate(texts)]

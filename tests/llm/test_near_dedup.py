@@ -50,7 +50,7 @@ def edited(words, edits, draw):
 def tangled_texts():
     """Loose groups around the threshold, a long chain, and short texts that are mostly one common line."""
     draw = random.Random(1)
-    originals, chain, line = [random_words(draw, size) for size in (30, 120, 400)], random_words(draw, 300), random_words(draw, 20)
+    *originals, chain, line = (random_words(draw, size) for size in (30, 120, 400, 300, 20))
     texts = [edited(words, draw.randrange(len(words) // 25 + 2), draw) for words in originals for _ in range(30)]
     texts += [chain[start : start + 100] for start in range(0, 200, 7)]
     texts += [line + random_words(draw, draw.randrange(1, 5)) for _ in range(40)]
@@ -65,7 +65,8 @@ def test_sample_matches_the_stated_sql(spark, sample_dir):
 @pytest.mark.parametrize(("similarity", "block_nodes"), [(Similarity(), 512), (Similarity(3, Fraction(85, 100)), 4)])
 def test_no_link_is_lost_however_the_lists_are_cut(spark, tiny_slices, similarity, block_nodes):
     texts = tangled_texts()
-    assert tuples(mark_near_duplicates(documents(spark, texts), similarity, block_nodes)) == brute_force(texts, similarity)
+    marked = mark_near_duplicates(documents(spark, texts), similarity, block_nodes)
+    assert tuples(marked) == brute_force(texts, similarity)
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):

@@ -23,7 +23,7 @@ def recall(found, ids, vectors, count):
         cosines = dict(zip(np.delete(ids, query), np.delete(units @ units[query], query)))
         _, ranks, neighbours, scores = zip(*(row for row in rows if row[0] == ids[query]))
         assert ranks == tuple(range(1, count + 1)) and len(set(neighbours)) == count
-        assert sorted(scores, reverse=True) == pytest.approx([cosines[neighbour] for neighbour in neighbours], abs=1e-14)
+        assert sorted(scores, reverse=True) == pytest.approx([cosines[other] for other in neighbours], abs=1e-14)
         hits += [true in neighbours for true in sorted(cosines, key=cosines.get)[-count:]]
     return np.mean(hits)
 

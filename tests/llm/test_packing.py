@@ -79,11 +79,14 @@ def test_odd_and_repeated_documents_survive_the_round_trip(spark, codec, library
     rows = [*enumerate([*ODD_TEXTS, " a" * 99, " a" * 100]), (None, "twice"), (None, "twice")]
     placed = pack_pieces(cut_pieces(with_clashing_columns(frame(spark, DOCUMENTS, rows)), codec, 100, 2), 100)
     assert Counter(tuples(placed, "doc_id", "piece", "start", "length", "ids")) == Counter(
-        (doc_id, *piece) for doc_id, text in rows for piece in expected_pieces([*library_tokenizer.encode(text or "").ids, 2], 100)
+        (doc_id, *piece)
+        for doc_id, text in rows
+        for piece in expected_pieces([*library_tokenizer.encode(text or "").ids, 2], 100)
     )
     assert max(gapless_fills(placed)) == 100
     sequences = dict(tuples(assemble_sequences(placed), "sequence_id", "ids"))
-    assert all(sequences[n][4 * offset :].startswith(ids) for n, offset, ids in tuples(placed, "sequence_id", "offset", "ids"))
+    for sequence, offset, ids in tuples(placed, "sequence_id", "offset", "ids"):
+        assert sequences[sequence][4 * offset :].startswith(ids)
 
 
 def test_empty_table_and_oversized_pieces(spark, codec):

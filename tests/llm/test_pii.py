@@ -43,7 +43,7 @@ def tagger(spark, sample_dir):
 
 
 def test_rules_are_exactly_the_pattern_matches():
-    parts = ["a", "_", "@", ".", "b.c", "-", " ", "+", "(", "1", "25", "256", "007", ".1", "4111 1111 ", "11111111", "é", "٣"]
+    parts = [*"a_@.- +(1é٣", "b.c", "25", "256", "007", ".1", "4111 1111 ", "11111111"]
     draw = random.Random(1)
     for text in ("".join(draw.choices(parts, k=30)) for _ in range(5000)):
         assert rule_spans(text) == plain_spans(text)

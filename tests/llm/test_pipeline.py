@@ -41,7 +41,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, samples, library_toke
 
 
 def test_odd_texts_without_ids_or_labels_run_through(spark, tmp_path):
-    columns = {"doc_id": pa.nulls(len(ODD_TEXTS), pa.int64()), "text": ODD_TEXTS, "lang": pa.nulls(len(ODD_TEXTS), pa.string())}
+    nulls = pa.nulls(len(ODD_TEXTS))
+    columns = {"doc_id": nulls.cast(pa.int64()), "text": ODD_TEXTS, "lang": nulls.cast(pa.string())}
     pq.write_table(pa.table(columns), tmp_path / "documents.parquet")
     with_letters = sum(any(map(str.isalpha, text or "")) for text in ODD_TEXTS)
     assert corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0").count() == with_letters

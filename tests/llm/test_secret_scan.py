@@ -55,7 +55,10 @@ def test_secrets_in_plain_sight_are_exactly_the_pattern_matches():
 
 @pytest.mark.parametrize(
     "layers",
-    ["url", "unicode", "html", "base64", "url url base64", "base64 unicode base64", "base64 gzip", "url zlib base64 bzip2"],
+    [
+        *("url", "unicode", "html", "base64"),
+        *("url url base64", "base64 unicode base64", "base64 gzip", "url zlib base64 bzip2"),
+    ],
 )
 def test_nested_layers_map_back_to_the_encoded_stretch(layers):
     content = KEY.encode()
@@ -69,8 +72,8 @@ def test_nested_layers_map_back_to_the_encoded_stretch(layers):
 @pytest.mark.parametrize(
     "text",
     [
-        quote('token = "abc/def"', safe=""),
-        "pass​word=made-up",
+        quote('token = "abc/def', safe=""),
+        "pass\u200bword=made-up",
         "ｔｏｋｅｎ=made-up",
         r"secret\":\"made-up",
         "api%5Fkey=made-up",
@@ -93,14 +96,18 @@ def test_a_decompression_bomb_is_reported_instead_of_opened():
 
 
 def test_content_that_decodes_to_itself_ends_the_search(monkeypatch):
-    monkeypatch.setattr(unwrapping, "_decompressed", lambda layer, _: [Layer(layer.content, "quine", layer, lambda *span: span)])
+    def itself(layer, most_bytes):
+        yield Layer(layer.content, "quine", layer, lambda *span: span)
+
+    monkeypatch.setattr(unwrapping, "_decompressed", itself)
     assert [opened for _, opened in unwrap(b"again", 10**6)] == [True, True]
 
 
 def test_odd_and_repeated_rows(spark):
     rows = [*enumerate(ODD_TEXTS), *[(None, "ab " * 40_000 + KEY)] * 2]
     found = scan_secrets(with_clashing_columns(frame(spark, DOCUMENTS, rows)))
-    assert tuples(found, "doc_id", "secrets.start") == [(None, [120_000])] * 2 + [(n, []) for n in range(len(ODD_TEXTS))]
+    clean = [(doc_id, []) for doc_id in range(len(ODD_TEXTS))]
+    assert tuples(found, "doc_id", "secrets.start") == [(None, [120_000])] * 2 + clean
     assert_clashing_columns_kept(found)
     assert scan_secrets(frame(spark, DOCUMENTS)).isEmpty()
 

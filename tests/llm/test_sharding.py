@@ -32,7 +32,7 @@ def assert_even_and_gapless(places, shards):
 def test_order_is_that_of_sorting_by_fractional_rank(docs):
     placed = assign_shards(docs, 16)
     rows = tuples(placed, "shard", "slot", "source")
-    fractions = [(Fraction(2 * rank + 1, 2 * size), source or "") for source, size in SOURCES.items() for rank in range(size)]
+    fractions = [(Fraction(2 * rank + 1, 2 * n), source or "") for source, n in SOURCES.items() for rank in range(n)]
     assert [source or "" for _, _, source in rows] == [source for _, source in sorted(fractions)]
     assert_even_and_gapless([row[:2] for row in rows], 16)
     mixture = Counter((shard, source) for shard, _, source in rows)

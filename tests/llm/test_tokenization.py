@@ -22,8 +22,8 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 
-FRAGMENTS = ["'s", "'ll", "'", "'S", " ", "  ", "\n", " ", "　", "\x1c", "\x85", "a", "re", "é", "漢", "1", "²", "!"]
-FRAGMENTS += ["😀", "́", "<|endoftext|>", "<|end", "oftext|>", "ab" * 40]
+FRAGMENTS = ["'s", "'ll", "'", "'S", " ", "  ", "\n", "\u00a0", "\u3000", "\x1c", "\x85", "a", "re"]
+FRAGMENTS += ["é", "漢", "1", "²", "!", "😀", "\u0301", "<|endoftext|>", "<|end", "oftext|>", "ab" * 40]
 
 
 def lexicon_of(entries, folder):
@@ -65,7 +65,8 @@ def test_result_does_not_depend_on_the_lexicon(spark, codec, library_tokenizer,
 
 
 def test_ids_that_make_no_text_decode_as_in_the_library(spark, codec, library_tokenizer):
-    rows = spark.sql("SELECT * FROM VALUES (1, array(47249, 64, 99999, 50256)), (2, array(64, NULL, -1)), (3, NULL) AS t(n, ids)")
+    lists = [[47249, 64, 99999, 50256], [64, None, -1], None]
+    rows = spark.createDataFrame(enumerate(lists, 1), "n int, ids array<int>")
     broken = library_tokenizer.decode([47249, 64, 99999, 50256], skip_special_tokens=False)
     assert tuples(decode_ids(rows, codec), "n", "decoded") == [(1, broken), (2, "a"), (3, "")]
 

@@ -34,7 +34,8 @@ def test_sample_matches_the_stated_sql(spark, sample_dir):
 
 
 def test_odd_urls(spark):
-    judged = judge_urls(with_clashing_columns(frame(spark, PAGES, enumerate(OUTCOMES))), frame(spark, RULES, jobs.URL_RULES))
+    pages = with_clashing_columns(frame(spark, PAGES, enumerate(OUTCOMES)))
+    judged = judge_urls(pages, frame(spark, RULES, jobs.URL_RULES))
     assert [row[1:] for row in tuples(judged, "page_id", "host", "path", "rule", "verdict")] == list(OUTCOMES.values())
     assert_clashing_columns_kept(judged)
 
@@ -44,7 +45,8 @@ def test_colliding_prefixes_are_told_apart_by_the_full_digest(spark, tiny_slices
     draw = random.Random(1)
 
     def place():
-        return ".".join(draw.choices("abcde", k=draw.randint(1, 3))), "/" + "".join(draw.choices("xy/", k=draw.randint(1, 4)))
+        labels, path = draw.choices("abcde", k=draw.randint(1, 3)), draw.choices("xy/", k=draw.randint(1, 4))
+        return ".".join(labels), "/" + "".join(path)
 
     rules, places = [(*place(), draw.choice(["allow", "block"])) for _ in range(150)], [place() for _ in range(400)]
 
