@@ -90,9 +90,9 @@ def expected_payments(claims: DataFrame, providers: DataFrame, cutoff: datetime)
     That is its billed amount, times the chance that it pays anything, times the share that such claims then pay. Claims
     that look alike enter with their median share, so that a keying error does not dominate the fit.
     """
-    described = _with_provider(claims.where("billed_amount > 0"), providers).selectExpr(
-        "claim_id", "created_at", "billed_amount", *_CODES, "IF(claim_status = 'APPROVED', paid_amount, NULL) AS actual_paid"
-    )
+    actual_paid = "IF(claim_status = 'APPROVED', paid_amount, NULL) AS actual_paid"
+    billed = _with_provider(claims.where("billed_amount > 0"), providers)
+    described = billed.selectExpr("claim_id", "created_at", "billed_amount", *_CODES, actual_paid)
     log_share = "percentile_approx(ln(double(actual_paid) / double(billed_amount)), 0.5, 100) AS log_share"
     training = checkpointed(
         described.where(f"created_at < {literal(cutoff)} AND actual_paid IS NOT NULL")
@@ -101,7 +101,8 @@ def expected_payments(claims: DataFrame, providers: DataFrame, cutoff: datetime)
     )
     scored = _with_chance(described.where(f"created_at >= {literal(cutoff)}"), training, _CODES, "chance", prior=0)
     predicted = "double(billed_amount) * chance * exp(log_share) AS predicted_paid"
-    return _with_log_share(scored, training.where("label = 1")).selectExpr("claim_id", "billed_amount", "actual_paid", predicted)
+    shares = _with_log_share(scored, training.where("label = 1"))
+    return shares.selectExpr("claim_id", "billed_amount", "actual_paid", predicted)
 
 
 def peer_groups(conformed: DataFrame, groups: int = 5, min_claims: int = 5) -> DataFrame:

@@ -8,6 +8,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -27,9 +28,10 @@ _HELP = {
 _TABLES = {spec.name: spec for spec in FEED.tables}
 
 
-def jobs() -> dict[str, Job]:
-    """Every job in `rowtide.plans`, by name."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "rowtide.plans.")]
+def jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Job]:
+    """Every job in `modules`, by default in those of `rowtide.plans`, by name."""
+    in_plans = pkgutil.iter_modules(plans.__path__, "rowtide.plans.")
+    modules = modules or [importlib.import_module(found.name) for found in in_plans]
     return {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
 
 
@@ -76,11 +78,13 @@ def _add_option(parser: argparse.ArgumentParser, setting: inspect.Parameter) ->
         parser.add_argument(flag, type=from_text, default=default, help=_HELP.get(setting.name, f"default: {default}"))
 
 
-def parse(arguments: Sequence[str] | None = None) -> tuple[Job, argparse.Namespace, dict]:
+def parse(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()
+) -> tuple[Job, argparse.Namespace, dict]:
     """The job that `arguments` name, the parsed arguments, and the job's keyword arguments."""
     parser = argparse.ArgumentParser(prog="rowtide", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(jobs(modules).items()):
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder that holds the input tables, or several joined by commas")
@@ -99,9 +103,9 @@ def parse(arguments: Sequence[str] | None = None) -> tuple[Job, argparse.Namespa
     return given.job, given, {setting.name: value(setting) for setting in _settings(given.job)}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """Run one job, and show its result or write it as Parquet."""
-    job, given, settings = parse(arguments)
+    job, given, settings = parse(arguments, modules)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("rowtide").setLevel(logging.INFO)
     result = job(session_builder(f"rowtide {job.__name__}").getOrCreate(), given.data_dir, **settings)

@@ -73,7 +73,7 @@ def all_fields(payload: str) -> str:
 def as_written(payload: str, name: str) -> str:
     """The field `name` as text, with a number's digits exactly as they stand in `payload`.
 
-    The parsers take some numbers through a double, so all are put in quotes first. That is slow: use it for rare values.
+    The parsers take some numbers through a double, so all are put in quotes first. Being slow, it is for rare values.
     """
     quoted_numbers = f"""regexp_replace({payload}, {literal(_STRING_OR_NUMBER)}, '"$1$2"')"""
     return f"from_json({quoted_numbers}, 'map<string, string>')[{literal(name)}]"

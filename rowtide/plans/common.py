@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.model import CLAIMS, FEED, Feed
+from rowtide.model import CLAIMS, Feed
 from rowtide.plans.inputs import parquet_path
 from rowtide.sources.scratch import new_folder
 from rowtide.sources.store import StoredTable

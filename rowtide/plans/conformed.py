@@ -47,8 +47,9 @@ def conformed_claims_merge(
     merge, write = (
         (conformed.conformed_updates, table.overwrite) if table.exists() else (conformed.merge_conformed, table.replace)
     )
+    staged = read_table(spark, staging or data_dir, "staging_claims")
     with working_tables(spark) as stored:
-        source = stored(conformed.conformed_source(read_table(spark, staging or data_dir, "staging_claims"), table.spec))
+        source = stored(conformed.conformed_source(staged, table.spec))
         _, unreadable = concurrently(
             spark,
             lambda: write(merge(target, source, table.spec, run_time, rules)),

@@ -51,7 +51,9 @@ def _first_found(spark: SparkSession, data_dir: str, schema: str, *names: str, f
     return next((rows for rows in candidates if rows is not None), None)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None, feed: Feed = FEED) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: str | None = None, feed: Feed = FEED
+) -> DataFrame:
     """The input table `name`, with the given schema or the one in `SCHEMAS`.
 
     A maintained staging table also has its rows' offsets, and a maintained conformed table its promoted columns.
@@ -63,8 +65,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message log, from the first of `LOG_TABLES` that is found. Recovered records replace their broken originals."""
-    records, recovered = (_first_found(spark, data_dir, LOG_SCHEMA, *names) for names in (LOG_TABLES, [RECOVERED_TABLE]))
+    """The message log, from the first of `LOG_TABLES` found. Recovered records replace their broken originals."""
+    records = _first_found(spark, data_dir, LOG_SCHEMA, *LOG_TABLES)
+    recovered = _first_found(spark, data_dir, LOG_SCHEMA, RECOVERED_TABLE)
     if recovered is not None:
         intact = recovered.limit(0) if records is None else records.join(recovered, list(POSITION), "left_anti")
         records = recovered.unionByName(intact)
@@ -83,8 +86,10 @@ def read_staging(spark: SparkSession, data_dir: str, feed: Feed = FEED) -> dict[
     return {spec: read_table(spark, data_dir, f"staging_{spec.name}", STAGING_SCHEMA, feed) for spec in feed.tables}
 
 
-def starting_tables(spark: SparkSession, data_dir: str, output: str, layer: str, feed: Feed) -> dict[TableSpec, DataFrame]:
-    """The 'staging' or 'conformed' tables that a merge starts from: those in `output`, else in `data_dir`, else empty."""
+def starting_tables(
+    spark: SparkSession, data_dir: str, output: str, layer: str, feed: Feed
+) -> dict[TableSpec, DataFrame]:
+    """The 'staging' or 'conformed' tables to start from: those in `output`, else in `data_dir`, else empty ones."""
     tables = {}
     for spec in feed.tables:
         name, schema = f"{layer}_{spec.name}", STAGING_SCHEMA if layer == "staging" else conformed_schema(spec)

@@ -10,6 +10,7 @@ from rowtide.operators.conformed import dynamic_claims
 from rowtide.operators.rows import union_all
 from rowtide.plans.common import DRAIN, StreamOptions, save
 from rowtide.plans.inputs import read_log, read_sources, read_staging, read_table
+from rowtide.plans.warehouse import open_warehouse
 from rowtide.sources.scratch import new_folder
 from rowtide.sources.streams import KAFKA_SCHEME, count_records
 from rowtide.streaming.activity import ChangeRate, EditBursts
@@ -126,7 +127,8 @@ def stream_freshness_monitor(
     """
     source = stream.log_source(spark, data_dir)
     count_source = None if source.startswith(KAFKA_SCHEME) else partial(count_records, spark, source, stream.topics)
-    monitor = FreshnessMonitor(WarehouseStream(spark, output or new_folder(spark), feed), count_source)
+    watched = open_warehouse(spark, output, output, feed) if output else WarehouseStream(spark, new_folder(spark), feed)
+    monitor = FreshnessMonitor(watched, count_source)
     if count_source is None:
         spark.streams.addListener(BacklogWatch())
     with monitor.watching():

@@ -53,7 +53,8 @@ def _merge_log(
 ) -> DataFrame:
     """Merge the log into the tables in `output`, so that the next part of a log continues where the last one ended."""
     output = output_folder(spark, output)
-    staging, ledger = starting_tables(spark, data_dir, output, "staging", feed), DeliveryLedger.of_records(spark, output)
+    staging = starting_tables(spark, data_dir, output, "staging", feed)
+    ledger = DeliveryLedger.of_records(spark, output)
     merge = merge_by_arrival if rules.by_arrival else merge_by_source_time
     classified = classify(read_log(spark, data_dir), feed)
 

@@ -130,6 +130,23 @@ def daily_summary_backfill_as_written(spark: SparkSession, data_dir: str, feed:
     return summary.newest_first(summary.summarize(claims, rules=LEGACY))
 
 
+def open_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    feed: Feed = FEED,
+    rules: Rules = STANDARD,
+    view: str | None = None,
+    prefix: str = "",
+) -> WarehouseStream:
+    """The stream of `end_to_end_stream`, seeded and published, and ready to be started."""
+    folder = output or new_folder(spark)
+    layers = prefix if catalog.namespace_lies_in(spark, prefix + STAGING_LAYER, folder) else None
+    warehouse = WarehouseStream(spark, folder, feed, rules, _report_name(view, output), layers)
+    warehouse.seed(*(starting_tables(spark, data_dir, folder, layer, feed) for layer in ("staging", "conformed")))
+    return warehouse
+
+
 def end_to_end_stream(
     spark: SparkSession,
     data_dir: str,
@@ -144,10 +161,7 @@ def end_to_end_stream(
 
     If `warehouse_bootstrap` made catalog layers with this `prefix` for the same `output`, they follow every batch.
     """
-    folder = output or new_folder(spark)
-    layers = prefix if catalog.namespace_lies_in(spark, prefix + STAGING_LAYER, folder) else None
-    warehouse = WarehouseStream(spark, folder, feed, rules, _report_name(view, output), layers)
-    warehouse.seed(*(starting_tables(spark, data_dir, folder, layer, feed) for layer in ("staging", "conformed")))
+    warehouse = open_warehouse(spark, data_dir, output, feed, rules, view, prefix)
     stream.consume_log(warehouse, data_dir, feed)
     return warehouse.report()
 

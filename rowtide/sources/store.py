@@ -2,7 +2,7 @@
 
 Plain Parquet has no MERGE, and overwriting a folder destroys it before the new data exists. So every write goes to a
 hidden folder that is renamed, once complete, to `commit=<last>-<first>` for the table versions that it covers. A folder
-that starts at version 0 holds the whole table. Any other holds increments, so a micro-batch writes only what it changed.
+that starts at version 0 holds the whole table. Any other holds increments, so a batch writes only what it changed.
 
 A table has one writer at a time, and any number of readers.
 """

@@ -107,7 +107,8 @@ class EditBursts(StreamJob):
         (earliest,) = spans.selectExpr("string(min(earliest))").first()
         recent = F.col("session_end") >= F.lit(earliest).cast("timestamp_ntz")
         stored = self.sessions.read_keys(spans.select(row), version, recent)
-        return stored.join(spans, row).where("session_end >= earliest AND session_start <= latest").select(stored.columns)
+        near = stored.join(spans, row).where("session_end >= earliest AND session_start <= latest")
+        return near.select(stored.columns)
 
     def _merged(self, fragments: DataFrame) -> DataFrame:
         by_start = "PARTITION BY table_name, id ORDER BY session_start"

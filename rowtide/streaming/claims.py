@@ -13,7 +13,14 @@ from rowtide.concurrency import concurrently
 from rowtide.functions.times import utc_now
 from rowtide.model import CLAIMS, CONFORMED_LAYER, FEED, STAGING_LAYER, STANDARD, Feed, Rules, TableSpec, ddl, names
 from rowtide.operators import summary
-from rowtide.operators.conformed import DELETED_FLAG, DYNAMIC_COLUMNS, conformed_updates, live, merge_conformed, report_fields
+from rowtide.operators.conformed import (
+    DELETED_FLAG,
+    DYNAMIC_COLUMNS,
+    conformed_updates,
+    live,
+    merge_conformed,
+    report_fields,
+)
 from rowtide.operators.drift import with_promoted
 from rowtide.operators.payloads import with_fields
 from rowtide.operators.records import ARRIVAL_ORDER, changes_for, classify, condense, dead_letters, newest_changes
@@ -175,8 +182,8 @@ class WarehouseStream(StreamJob):
     def _for_conformed(self, staged: DataFrame, spec: TableSpec) -> DataFrame:
         """A row that staging removed physically is gone before the conformed merge can see it."""
         typed = with_fields(staged.where(NOT_REMOVED), "data", [spec.key_field, *spec.business])
-        columns = [spec.key, *names(spec.business), "cdc_op", "captured_at AS source_ts", *ARRIVAL_ORDER]
-        return typed.where(f"{spec.key} = id").selectExpr(*columns)
+        columns = [f"id AS {spec.key}", *names(spec.business), "cdc_op", "captured_at AS source_ts", *ARRIVAL_ORDER]
+        return typed.where(f"{spec.key} = id OR cdc_op = 'DELETE'").selectExpr(*columns)
 
     def _seed_conformed(self, spec: TableSpec, rows: DataFrame) -> None:
         table = self.conformed[spec] = ConformedTable(self.spark, self.conformed[spec].path, with_promoted(spec, rows))

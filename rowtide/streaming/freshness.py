@@ -82,6 +82,10 @@ class FreshnessMonitor(StreamJob):
         self._waiting_since: datetime | None = None
         self._reported_waits: dict[str, datetime] = {}
 
+    @property
+    def kind(self) -> str:
+        return self.watched.kind
+
     def apply(self, batch: DataFrame, version: int) -> None:
         picked_up_at = utc_now()
         self._waiting_since = self._waiting_since or picked_up_at

@@ -37,9 +37,17 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, version: int) -> None:
         """Bring every table to `version` with the rows of one micro-batch."""
 
+    @property
+    def kind(self) -> str:
+        """Streams of one kind maintain the same tables, and so can continue each other's output."""
+        return type(self).__name__
+
     def has_started(self) -> bool:
-        """Whether a stream has ever run on this output, whose tables are then its own."""
-        return is_stream_output(self.spark, self.output)
+        """Whether this stream has ever run on its output. Its tables would lack the batches that another kind took."""
+        pairings = Folder(self.spark, self.output).names(f"{_PAIRING}*")
+        if not all(pairing.startswith(f"{_PAIRING}{self.kind}-") for pairing in pairings):
+            raise ValueError(f"Another kind of stream maintains the tables in {self.output}")
+        return bool(pairings)
 
     def start(self, stream: DataFrame, progress: str | None = None, interval: str | None = None) -> StreamingQuery:
         """Run until stopped, applying whatever has arrived at every interval."""
@@ -62,8 +70,8 @@ class StreamJob(ABC):
         """
         output_folder, progress_folder = Folder(self.spark, self.output), Folder(self.spark, progress)
         expected, found = output_folder.names(f"{_PAIRING}*"), progress_folder.names(f"{_PAIRING}*")
-        if not expected and not progress_folder.names("offsets/*"):
-            expected = [f"{_PAIRING}{uuid.uuid4().hex}-{newest_version(self.spark, self.output) + 1}"]
+        if not self.has_started() and not progress_folder.names("offsets/*"):
+            expected = [f"{_PAIRING}{self.kind}-{uuid.uuid4().hex}-{newest_version(self.spark, self.output) + 1}"]
             progress_folder.touch(*expected)
             output_folder.touch(*expected)
         elif not set(expected) & set(found):

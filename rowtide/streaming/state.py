@@ -37,7 +37,8 @@ def aggregate_table(
     spark: SparkSession, path: str, schema: str, key: Sequence[str], aggregates: Mapping[str, str]
 ) -> KeyedTable:
     """A table whose other columns accumulate, each by its function in `aggregates`, such as sum or max."""
-    return KeyedTable(spark, path, schema, Fold(key, [f"{fold}({name}) AS {name}" for name, fold in aggregates.items()]))
+    totals = [f"{function}({name}) AS {name}" for name, function in aggregates.items()]
+    return KeyedTable(spark, path, schema, Fold(key, totals))
 
 
 def staging_table(
@@ -134,7 +135,7 @@ class UpsertTable:
         return self._table.read_keys(keys, version, where)
 
     def upsert(self, rows: DataFrame, replacing: DataFrame, version: int) -> None:
-        """Write those `rows` that `replacing` does not hold as they are, and remove its keys that are not among them."""
+        """Write those `rows` that differ from the stored ones in `replacing`, and remove the other keys of that."""
         new, old = (side.to(self._schema) for side in (rows, replacing))
         sides = new.selectExpr(*self._key, "struct(*) AS _new", "NULL AS _old").union(
             old.selectExpr(*self._key, "NULL", "struct(*)")
@@ -185,7 +186,8 @@ class DeliveryLedger:
         if not self._table.folders(before):
             return once
         blocks = self._with_bit(rows).select(self._key).distinct()
-        matched = self._with_bit(once).join(self._table.read_keys(blocks, before, self._recent(blocks)), self._key, "left")
+        known = self._table.read_keys(blocks, before, self._recent(blocks))
+        matched = self._with_bit(once).join(known, self._key, "left")
         return matched.where("_seen IS NULL OR _seen & _bit = 0").select(rows.columns)
 
     def record(self, rows: DataFrame, version: int | None = None) -> None:

@@ -36,7 +36,8 @@ def test_a_log_in_two_overlapping_parts_equals_the_log_in_one(spark, tmp_path, o
 
 def test_a_stream_continues_tables_that_batch_jobs_wrote_several_times(spark, tmp_path, output):
     for offset in range(3):
-        part = write_tables(tmp_path / str(offset), topic_records=log(change("c", 1, f"C{offset}"), first_offset=offset))
+        records = log(change("c", 1, f"C{offset}"), first_offset=offset)
+        part = write_tables(tmp_path / str(offset), topic_records=records)
         rows = (staging.staging_merge_soft if offset < 2 else staging.staging_ingest_stream)(spark, part, output)
     assert tuples(rows, "id", "offset_no") == [("C0", 0), ("C1", 1), ("C2", 2)]
 
@@ -55,8 +56,8 @@ def test_replay_and_backfill_keep_the_letters_of_earlier_runs(spark, tmp_path, o
 
 
 def test_a_consumer_sees_only_the_latest_snapshot(spark, tmp_path, output):
-    exports = [{"claim_id": "C1", "claim_status": "PENDING"}, {"claim_id": "C2"}], [{"claim_id": "C1", "claim_status": "APPROVED"}]
-    for number, claims in enumerate(exports):
+    first = [{"claim_id": "C1", "claim_status": "PENDING"}, {"claim_id": "C2"}]
+    for number, claims in enumerate([first, [{"claim_id": "C1", "claim_status": "APPROVED"}]]):
         capture.snapshot_publish(spark, write_tables(tmp_path / str(number), claims=claims), output)
     dynamic = conformed.stream_claims_dynamic(spark, output, stream=StreamOptions(source=f"{output}/snapshot_topics"))
     assert tuples(dynamic, "claim_id", "claim_status") == [("C1", "APPROVED")]
@@ -64,7 +65,8 @@ def test_a_consumer_sees_only_the_latest_snapshot(spark, tmp_path, output):
 
 def test_batch_jobs_read_the_archive_and_the_compacted_log(spark, awkward_dir, output):
     log_jobs.stream_change_archive(spark, awkward_dir, f"{output}/archived")
-    assert_same_rows(*(warehouse.daily_summary_backfill(spark, folder) for folder in (f"{output}/archived", awkward_dir)))
+    from_archive = warehouse.daily_summary_backfill(spark, f"{output}/archived")
+    assert_same_rows(from_archive, warehouse.daily_summary_backfill(spark, awkward_dir))
     log_jobs.change_log_compact(spark, f"{output}/archived", f"{output}/compacted")
     records = read_log(spark, f"{output}/compacted")
     assert records.count() == StoredTable(spark, f"{output}/compacted/compacted_log").read().count() > 0

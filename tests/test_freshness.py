@@ -71,7 +71,8 @@ def test_files_that_arrive_faster_than_they_are_read_raise_an_alarm(spark, tmp_p
         add_file(data_dir, "topic_records", records[2 * step : 2 * step + 2])
         monitor.apply(frame(spark, "topic_records", [records[step]]), step + 1)
     assert alarms == ["The backlog grew for 3 batches in a row, to 4 records"]
-    assert set(tuples(monitor.measurements.read().where("alarms <> ''"), "version", "alarms")) == {(4, "backlog_growing")}
+    alarming = monitor.measurements.read().where("alarms <> ''")
+    assert set(tuples(alarming, "version", "alarms")) == {(4, "backlog_growing")}
 
 
 def test_backlog_watch_needs_several_rises_in_a_row():

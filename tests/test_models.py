@@ -68,7 +68,8 @@ def test_a_plan_that_never_pays_is_predicted_to_pay_nearly_nothing(spark):
         for n, created in enumerate([CUTOFF - timedelta(1)] * 400 + [CUTOFF])
     ]
     predictions = models.expected_payments(frame(spark, "claims", rows), frame(spark, "providers"), CUTOFF)
-    assert dict(tuples(predictions, "claim_id", "predicted_paid")) == pytest.approx({"none400": 0, "full400": 70}, abs=2)
+    by_claim = dict(tuples(predictions, "claim_id", "predicted_paid"))
+    assert by_claim == pytest.approx({"none400": 0, "full400": 70}, abs=2)
 
 
 def test_forecast_beats_the_recent_mean(claims):

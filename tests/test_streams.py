@@ -161,6 +161,8 @@ def test_a_stream_output_accepts_no_other_progress_and_no_other_writer(spark, tm
         conformed.stream_claims_dynamic(spark, data_dir, stream=StreamOptions(progress=f"{output}/_progress"))
     with pytest.raises(ValueError, match="only writer"):
         conformed.claims_dynamic_refresh(spark, data_dir, output)
+    with pytest.raises(ValueError, match="Another kind of stream"):
+        conformed.stream_conformed_merge(spark, data_dir, output)
 
 
 # One claim per history. Its n-th change arrives in the n-th batch, and `member_id` tells which change is showing.

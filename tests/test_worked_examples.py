@@ -52,8 +52,9 @@ def test_versions_skip_touches_and_keep_those_of_zero_length(run):
 
 def test_claims_as_of_count_late_arrivals_but_not_the_moment_itself(run):
     staging = [staged("INSERT", 1, key, claim_status="staged") for key in ("tie", "boundary", "gone")]
-    changes = status("u", 1, "log", "tie"), status("u", 3, "log", "boundary"), change("d", 2, "gone"), status("c", 2, "log", "late")
-    claims = run(history.claims_as_of, at(3), staging_claims=[*staging, staged("INSERT", None)], topic_records=log(*changes))
+    on_time = status("u", 1, "log", "tie"), status("u", 3, "log", "boundary"), change("d", 2, "gone")
+    records = log(*on_time, status("c", 2, "log", "late"))
+    claims = run(history.claims_as_of, at(3), staging_claims=[*staging, staged("INSERT", None)], topic_records=records)
     assert tuples(claims, "claim_id", "claim_status", "arrived_later") == [
         ("boundary", "staged", False),
         ("late", "log", True),
@@ -91,7 +92,8 @@ def test_a_transition_waits_from_the_start_of_its_run(run):
 def test_turnaround_runs_from_the_first_insert_to_the_first_decision(run):
     records = log(
         status("c", 0, "APPROVED", "at once"),
-        *(status(*step, "slow") for step in [("u", 0, "APPROVED"), ("c", 1, None), ("u", 3, "DENIED"), ("u", 4, "APPROVED")]),
+        *(status(*step, "slow") for step in [("u", 0, "APPROVED"), ("c", 1, None)]),
+        *(status(*step, "slow") for step in [("u", 3, "DENIED"), ("u", 4, "APPROVED")]),
         *(status(*step, "withdrawn") for step in [("c", 0, "PENDING"), ("d", 1, "APPROVED")]),
         status("u", 0, "DENIED", "never inserted"),
     )
@@ -196,7 +198,10 @@ def test_a_young_month_is_expected_to_develop_like_older_ones(run):
 
 def test_equally_costly_members_rank_by_id_and_a_zero_total_has_no_shares(run):
     payments = [("A", "M2", 30), ("A", "M1", 40), ("A", "M1", -10), ("A", "M3", None), (None, "M1", 0)]
-    rows = [claim(str(n), paid, plan_id=plan, member_id=member, service_date=day(0)) for n, (plan, member, paid) in enumerate(payments)]
+    rows = [
+        claim(str(number), paid, plan_id=plan, member_id=member, service_date=day(0))
+        for number, (plan, member, paid) in enumerate(payments)
+    ]
     members = run(reporting.high_cost_members, conformed_claims=rows)
     assert tuples(members, "plan_id", "cost_rank", "member_id", "paid_share") == [
         (None, 1, "M1", None),
@@ -208,7 +213,8 @@ def test_equally_costly_members_rank_by_id_and_a_zero_total_has_no_shares(run):
 
 def test_offset_audit_tells_gaps_from_redeliveries(run):
     records = [record for offset in (3, 4, 4, 6, 10) for record in log(None, first_offset=offset)]
-    assert tuples(run(monitoring.partition_offset_audit, topic_records=[*records, records[0] | {"partition_no": 1}])) == [
+    records.append(records[0] | {"partition_no": 1})
+    assert tuples(run(monitoring.partition_offset_audit, topic_records=records)) == [
         (CLAIMS_TOPIC, 0, 5, 4, 1, 3, 11, 2, 4, 3),
         (CLAIMS_TOPIC, 1, 1, 1, 0, 3, 4, 0, 0, 0),
     ]
@@ -258,7 +264,7 @@ def test_control_totals_match_null_groups_and_count_a_missing_side_as_zero(run):
 
 
 def test_each_way_in_which_the_two_typed_tables_disagree(run):
-    stored = [*(claim(key) for key in ("agrees", "ghost", "delete_pending", "stale")), claim("stuck_deleted", _deleted=None)]
+    stored = [*map(claim, ("agrees", "ghost", "delete_pending", "stale")), claim("stuck_deleted", _deleted=None)]
     staging = [
         *(staged("UPDATE", 1, key) for key in ("agrees", "not_merged", "stuck_deleted")),
         staged(None, 1, "delete_pending"),
