@@ -3,18 +3,20 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
+from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from rowtide import plans
 from rowtide.functions.times import utc_now
-from rowtide.model import FEED, LEGACY, STANDARD, STRING, Feed, Field, Rules
+from rowtide.model import FEED, LEGACY, STANDARD, STRING, Feed, Field, Rules, TableSpec
 from rowtide.plans.common import StreamOptions
 from rowtide.session import session_builder
 
@@ -53,6 +55,16 @@ def _field(text: str) -> Field:
     return Field(name, data_type or STRING)
 
 
+def _feed(path: str) -> Feed:
+    """A JSON file with the fields of `Feed`. Its tables have those of `TableSpec`, with columns written NAME:TYPE."""
+
+    def table(key_field: str, business: list[str], **others) -> TableSpec:
+        return TableSpec(key_field=_field(key_field), business=tuple(map(_field, business)), **others)
+
+    declared = json.loads(Path(path).read_text())
+    return Feed(**declared | {"tables": tuple(table(**entry) for entry in declared["tables"])})
+
+
 def _add_option(parser: argparse.ArgumentParser, setting: inspect.Parameter) -> None:
     flag = "--" + setting.name.replace("_", "-")
     if setting.annotation is StreamOptions:
@@ -70,6 +82,8 @@ def _add_option(parser: argparse.ArgumentParser, setting: inspect.Parameter) ->
         parser.add_argument("--legacy", dest=setting.name, action="store_const", const=LEGACY, default=STANDARD)
     elif setting.annotation == Sequence[Field]:
         parser.add_argument(flag, nargs="+", type=_field, default=setting.default, metavar="NAME:TYPE")
+    elif setting.annotation == Sequence[Feed]:
+        parser.add_argument(flag, nargs="*", type=_feed, default=setting.default, metavar="FILE", help=_feed.__doc__)
     elif setting.annotation is bool:
         parser.add_argument(flag, action="store_true")
     else:

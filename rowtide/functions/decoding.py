@@ -11,7 +11,7 @@ from typing import NamedTuple
 from rowtide.functions.payloads import as_written, scalar_text
 from rowtide.functions.sql import let, matches
 from rowtide.functions.times import from_epoch_days, from_epoch_micros
-from rowtide.model import AMOUNT, DATE, INTEGER, STRING, TIMESTAMP, VARIANT
+from rowtide.model import AMOUNT, DATE, INTEGER, STRING, STRINGS, TIMESTAMP, VARIANT
 
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIME = r"T\d{2}:\d{2}:\d{2}\.\d{6}"
@@ -44,7 +44,7 @@ Form = Callable[[str], Decoding]
 def plain(data_type: str) -> Decoding:
     """The plain form: ISO dates and timestamps, and amounts as JSON numbers or strings that hold one.
 
-    Halves go away from zero. Other types, such as booleans, arrays and structs, follow Spark's variant casts.
+    Halves go away from zero. Other types, such as booleans and structs, follow Spark's variant casts.
     """
     if data_type == STRING:
         return Decoding(STRING, lambda raw: scalar_text(*raw))
@@ -54,6 +54,8 @@ def plain(data_type: str) -> Decoding:
         return Decoding(STRING, lambda raw: _shaped(raw.value, _DAY + _TIME, TIMESTAMP))
     if data_type == INTEGER:
         return Decoding(VARIANT, lambda raw: _integer(raw.value))
+    if data_type == STRINGS:
+        return Decoding(VARIANT, lambda raw: _strings(raw.value))
     if data_type.startswith("decimal"):
         return Decoding(VARIANT, lambda raw: _decimal(raw, data_type))
     return Decoding(VARIANT, lambda raw: f"try_cast({raw.value} AS {data_type})")
@@ -78,6 +80,13 @@ def _integer(value: str) -> str:
     return f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS bigint), NULL)"
 
 
+def _strings(value: str) -> str:
+    """A cast alone would also turn numbers into text, and let nulls through."""
+    is_textual = f"schema_of_variant({value}) IN ('ARRAY<STRING>', 'ARRAY<VOID>')"
+    items = f"IF({is_textual}, try_cast({value} AS {STRINGS}), NULL)"
+    return let("_items", items, "IF(forall(_items, _item -> _item IS NOT NULL), _items, NULL)")
+
+
 def _decimal(raw: RawField, data_type: str) -> str:
     """A variant holds a number with an exponent or very many digits as a double, which may have lost its cents."""
     kind = f"schema_of_variant({raw.value})"

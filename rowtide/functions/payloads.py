@@ -1,7 +1,7 @@
 """Reading, writing and editing payloads: source rows held as JSON objects in text."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from rowtide.functions.sql import is_in, let, literal, matches, quoted
 
@@ -114,6 +114,12 @@ def to_payload(values: Mapping[str, str]) -> str:
     return f"to_json(named_struct({pairs}), map({_PLAIN_FORM}))"
 
 
+def only_fields(payload: str, names: Iterable[str]) -> str:
+    """A JSON object of those named fields that `payload` has."""
+    kept = f"map_filter({all_fields(payload)}, (_name, _value) -> {is_in('_name', names)})"
+    return f"coalesce(to_json({kept}), '{{}}')"
+
+
 def set_fields(payload: str, values: Mapping[str, str]) -> str:
     """The JSON object `payload` with the named fields added or replaced, and every other field kept.
 

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 STRING = "string"
+STRINGS = "array<string>"
 DATE = "date"
 TIMESTAMP = "timestamp_ntz"
 AMOUNT = "decimal(18,2)"
@@ -23,7 +24,10 @@ OP_NAMES = {"c": "INSERT", "u": "UPDATE", "d": "DELETE", "r": "SNAPSHOT"}
 
 @dataclass(frozen=True)
 class Field:
-    """A typed column of a source table, with the constraints and the default that the source declares."""
+    """A typed column of a source table, with the constraints and the default that the source declares.
+
+    A `promoted` column is one that the source gained later. Payloads always hold it in plain form.
+    """
 
     name: str
     type: str = STRING
@@ -31,6 +35,7 @@ class Field:
     required: bool = False
     default: str | None = None
     defaults_to_now: bool = False
+    promoted: bool = False
 
     def __post_init__(self) -> None:
         if not (self.name.isascii() and self.name.isidentifier()):
@@ -136,13 +141,14 @@ class Feed:
     """The captured tables (the include list) and how their changes are published.
 
     Each table has the topic `<prefix>.<schema>.<table>` with `partitions` partitions, and every record is marked
-    with `tag`.
+    with `tag`. With `wire_form`, its payloads hold dates, timestamps and amounts as the capture connector encodes them.
     """
 
     tables: tuple[TableSpec, ...] = (CLAIMS, MEMBERS, PROVIDERS)
     prefix: str = "cdc"
     partitions: int = 4
     tag: str = "cdc-feed"
+    wire_form: bool = False
 
     def __post_init__(self) -> None:
         targets = [spec.name.upper() for spec in self.tables]
@@ -166,8 +172,9 @@ class Feed:
         return [spec.key_field for spec in self.tables]
 
     def only(self, *tables: TableSpec) -> Feed:
-        """The same feed narrowed to `tables`."""
-        return replace(self, tables=tables)
+        """The same feed narrowed to `tables`, each as this feed declares it if it has a table of that name."""
+        declared = {spec.name: spec for spec in self.tables}
+        return replace(self, tables=tuple(declared.get(spec.name, spec) for spec in tables))
 
 
 FEED = Feed()

@@ -87,18 +87,23 @@ def readability(staging: DataFrame, spec: TableSpec) -> DataFrame:
 def with_promoted(spec: TableSpec, conformed: DataFrame) -> TableSpec:
     """`spec` with the columns that were promoted in `conformed` among its business columns, so merges maintain them."""
     known = {spec.key, *names(spec.business), *_RESERVED}
-    promoted = [Field(name, data_type) for name, data_type in conformed.dtypes if name not in known]
+    promoted = [Field(name, data_type, promoted=True) for name, data_type in conformed.dtypes if name not in known]
     return replace(spec, business=(*spec.business, *promoted))
 
 
+def check_promotable(spec: TableSpec, fields: Sequence[Field]) -> None:
+    """Refuse `fields` that would take the name of a declared or an audit column."""
+    taken = {name.lower() for name in [spec.key, *names(spec.business), *_RESERVED]}
+    clashes = [name for name in names(fields) if name.lower() in taken]
+    if clashes:
+        raise ValueError(f"Cannot promote over existing columns: {clashes}")
+
+
 def promote(conformed: DataFrame, staging: DataFrame, spec: TableSpec, fields: Sequence[Field]) -> DataFrame:
     """Widen a conformed table by `fields`, read from each key's newest staging row. No history is replayed.
 
     Columns that were promoted before are refreshed, so promoting twice changes nothing.
     """
-    taken = {name.lower() for name in [spec.key, *names(spec.business), *_RESERVED]}
-    clashes = [name for name in names(fields) if name.lower() in taken]
-    if clashes:
-        raise ValueError(f"Cannot promote over existing columns: {clashes}")
+    check_promotable(spec, fields)
     promoted = newest_typed(staging, spec, fields).drop("cdc_op", "captured_at")
     return conformed.drop(*names(fields)).join(promoted, spec.key, "left")

@@ -4,14 +4,19 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from rowtide.functions.decoding import Form, RawField, plain
+from rowtide.functions.decoding import Form, RawField, plain, wire
 from rowtide.functions.payloads import PARSE_ERROR, parse_fields
 from rowtide.functions.sql import quoted
-from rowtide.model import Field
+from rowtide.model import Feed, Field
 
 PARSED = "parsed"
 
 
+def form_of(feed: Feed) -> Form:
+    """The form of the payloads on a feed's topics."""
+    return wire if feed.wire_form else plain
+
+
 def with_parsed(
     rows: DataFrame, payload: str, fields: Iterable[Field], form: Form = plain, alias: str = PARSED
 ) -> DataFrame:
@@ -20,7 +25,7 @@ def with_parsed(
     A field that is absent, JSON null or unreadable is null. All the work sits in a one-row generator, because the
     optimizer would copy a plain projection into every filter on its result and parse each payload several times.
     """
-    decodings = {field.name: form(field.type) for field in fields}
+    decodings = {field.name: (plain if field.promoted else form)(field.type) for field in fields}
     values = [
         f"{decoding.decode(RawField(f'_raw.{quoted(name)}', payload, name))} AS {quoted(name)}"
         for name, decoding in decodings.items()

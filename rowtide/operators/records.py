@@ -17,7 +17,7 @@ from rowtide.functions.routing import op_name, staging_name, topic_table
 from rowtide.functions.sql import choose, is_in, literal, struct
 from rowtide.functions.times import from_epoch_millis
 from rowtide.model import CLAIMS, DELETED_MARK, FEED, OP_CODE, SOURCE_MILLIS, Feed, Field, TableSpec, names
-from rowtide.operators.payloads import PARSED, typed, typed_columns, with_parsed
+from rowtide.operators.payloads import PARSED, form_of, typed, typed_columns, with_parsed
 from rowtide.operators.rows import latest_per_key
 
 POSITION = ("topic", "partition_no", "offset_no")
@@ -39,7 +39,8 @@ def _decoded(records: DataFrame, feed: Feed, fields: Sequence[Field]) -> DataFra
     routed = records.selectExpr(
         "*", f"{topic_table('topic', feed)} AS table_name", f"{utf8_text('msg_value')} AS payload"
     )
-    return with_parsed(routed, "payload", [*feed.keys, OP_CODE, DELETED_MARK, SOURCE_MILLIS, *fields]).selectExpr(
+    wanted = [*feed.keys, OP_CODE, DELETED_MARK, SOURCE_MILLIS, *fields]
+    return with_parsed(routed, "payload", wanted, form_of(feed)).selectExpr(
         "*",
         f"{row_key(feed)} AS id",
         f"{op_name(typed(OP_CODE), typed(DELETED_MARK))} AS cdc_op",

@@ -107,7 +107,7 @@ def stream_claims_dynamic(
 ) -> DataFrame:
     """Keep the dynamic claims table current from the log, every minute when following."""
     dynamic = DynamicClaims(spark, output or new_folder(spark), feed)
-    dynamic.seed(starting_tables(spark, data_dir, dynamic.output, "staging", feed.only(CLAIMS))[CLAIMS])
+    dynamic.seed(*starting_tables(spark, data_dir, dynamic.output, "staging", feed.only(CLAIMS)).values())
     stream.consume_log(dynamic, data_dir, feed)
     return dynamic.read()
 
@@ -117,7 +117,7 @@ def stream_conformed_merge(
 ) -> DataFrame:
     """Keep the conformed claims table current from the log, every five minutes when following. Returns live claims."""
     merge = ConformedMerge(spark, output or new_folder(spark), CLAIMS, feed)
-    merge.seed(starting_tables(spark, data_dir, merge.output, "conformed", feed.only(CLAIMS))[CLAIMS])
+    merge.seed(*starting_tables(spark, data_dir, merge.output, "conformed", feed.only(CLAIMS)).values())
     stream.consume_log(merge, data_dir, feed)
     return conformed.live(merge.conformed.read()).drop("ingested_at", "_deleted")
 

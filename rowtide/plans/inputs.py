@@ -5,6 +5,8 @@ plain Parquet named `<table>.parquet`, or one that another job maintains there,
 """
 
 import logging
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,19 +21,26 @@ log = logging.getLogger(__name__)
 
 # The tables that can stand for the message log, in order of preference within a folder.
 LOG_TABLES = ("topic_records", "archive", "topics", "compacted_log", "snapshot_topics")
-RECOVERED_TABLE = "recovered_records"
+
+# The tables whose records take the place of those at the same positions of the log, in order of precedence.
+ERASED_TABLE, RECOVERED_TABLE = CORRECTION_TABLES = ("members_log", "recovered_records")
+
+
+def has_parquet(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether there is a plain Parquet table `name`."""
+    return any(Folder(spark, table_path(folder, name)).exists() for folder in data_dir.split(","))
 
 
 def parquet_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where the plain Parquet table `name` lies, for reading it as a stream."""
     for folder in data_dir.split(","):
-        if Folder(spark, table_path(folder, name)).exists():
+        if has_parquet(spark, folder, name):
             return table_path(folder, name)
     raise FileNotFoundError(f"No table {name}.parquet in {data_dir}")
 
 
 def _in_folder(spark: SparkSession, folder: str, name: str, schema: str, feed: Feed) -> DataFrame | None:
-    if Folder(spark, table_path(folder, name)).exists():
+    if has_parquet(spark, folder, name):
         return spark.read.schema(schema).parquet(table_path(folder, name))
     path = f"{folder}/{name}"
     if not StoredTable(spark, path).exists():
@@ -64,13 +73,23 @@ def read_table(
     return rows
 
 
+def _overlaid(corrections: DataFrame, records: DataFrame) -> DataFrame:
+    return corrections.unionByName(records.join(corrections, list(POSITION), "left_anti"))
+
+
+def read_corrections(spark: SparkSession, data_dir: str, names: Sequence[str] = CORRECTION_TABLES) -> DataFrame | None:
+    """The records of the named tables in all folders, one for each position; None if there is no such table."""
+    folders = dict.fromkeys(data_dir.split(","))
+    candidates = (_in_folder(spark, folder, name, LOG_SCHEMA, FEED) for name in names for folder in folders)
+    tables = [rows for rows in candidates if rows is not None]
+    return reduce(_overlaid, tables) if tables else None
+
+
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message log, from the first of `LOG_TABLES` found. Recovered records replace their broken originals."""
-    records = _first_found(spark, data_dir, LOG_SCHEMA, *LOG_TABLES)
-    recovered = _first_found(spark, data_dir, LOG_SCHEMA, RECOVERED_TABLE)
-    if recovered is not None:
-        intact = recovered.limit(0) if records is None else records.join(recovered, list(POSITION), "left_anti")
-        records = recovered.unionByName(intact)
+    """The message log: the first of `LOG_TABLES` found, with erased and recovered records in place of the originals."""
+    records, corrections = _first_found(spark, data_dir, LOG_SCHEMA, *LOG_TABLES), read_corrections(spark, data_dir)
+    if corrections is not None:
+        return corrections if records is None else _overlaid(corrections, records)
     if records is None:
         raise FileNotFoundError(f"No table topic_records or other log in {data_dir}")
     return records

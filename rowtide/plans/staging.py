@@ -11,7 +11,7 @@ from rowtide.functions.routing import staging_name
 from rowtide.functions.sql import literal
 from rowtide.model import FEED, LEGACY, STANDARD, UPDATED_AT, Feed, Rules, TableSpec
 from rowtide.operators import drift
-from rowtide.operators.payloads import with_fields
+from rowtide.operators.payloads import form_of, with_fields
 from rowtide.operators.records import changes_for, classify, condense, dead_letters
 from rowtide.operators.rows import union_all
 from rowtide.operators.staging import merge_by_arrival, merge_by_source_time
@@ -22,13 +22,13 @@ from rowtide.streaming.ingest import StagingIngest
 from rowtide.streaming.state import DeliveryLedger, dead_letter_table
 
 
-def _overview(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
+def _overview(tables: Mapping[TableSpec, DataFrame], feed: Feed) -> DataFrame:
     """The rows of all staging tables, with the `updated_at` that the source gave them."""
     rows = union_all(
         staged.selectExpr(f"{staging_name(literal(spec.name))} AS table_name", "* EXCEPT (updated_at)")
         for spec, staged in tables.items()
     )
-    return with_fields(rows, "data", [UPDATED_AT]).selectExpr(
+    return with_fields(rows, "data", [UPDATED_AT], form_of(feed)).selectExpr(
         "table_name", "id", "cdc_op", "captured_at", "offset_no", "updated_at AS row_updated_at", "data"
     )
 
@@ -45,7 +45,7 @@ def staging_ingest_stream(
     ingest = StagingIngest(spark, output or new_folder(spark), feed, rules)
     ingest.seed(starting_tables(spark, data_dir, ingest.output, "staging", feed))
     stream.consume_log(ingest, data_dir, feed)
-    return _overview({spec: table.read() for spec, table in ingest.tables.items()})
+    return _overview({spec: table.read() for spec, table in ingest.tables.items()}, feed)
 
 
 def _merge_log(
@@ -69,7 +69,7 @@ def _merge_log(
         _, *tables = concurrently(spark, quarantine, *(partial(write, spec) for spec in staging))
         if rules.by_arrival:
             ledger.record(records)
-    return _overview(dict(zip(staging, tables))).drop("data")
+    return _overview(dict(zip(staging, tables)), feed).drop("data")
 
 
 def staging_merge_soft(

@@ -40,6 +40,17 @@ def _report_name(view: str | None, output: str | None) -> str:
     return view or (REPORT if output else f"TRIAL_{REPORT}")
 
 
+def create_layers(spark: SparkSession, output: str | None, prefix: str) -> tuple[str, str]:
+    """Create the three namespaces unless they exist. Returns their folder and prefix, both new without an `output`."""
+    if output is None:
+        output, prefix = new_folder(spark), f"{prefix}trial_{uuid.uuid4().hex[:8]}_"
+    for layer in (STAGING_LAYER, CONFORMED_LAYER, ANALYTICS_LAYER):
+        catalog.create_namespace(spark, prefix + layer, f"{Folder(spark, output).path}/{layer.lower()}")
+        if not catalog.namespace_lies_in(spark, prefix + layer, output):
+            raise ValueError(f"{prefix}{layer} belongs to another warehouse; choose a prefix for the one in {output}")
+    return output, prefix
+
+
 def _load_layers(spark: SparkSession, data_dir: str, output: str, prefix: str, feed: Feed) -> None:
     def load(name: str, table: KeyedTable, rows: DataFrame) -> None:
         table.seed(rows)
@@ -48,7 +59,7 @@ def _load_layers(spark: SparkSession, data_dir: str, output: str, prefix: str, f
         else:
             catalog.publish_live_table(spark, prefix + name, table.query())
 
-    claims = starting_tables(spark, data_dir, output, "conformed", feed.only(CLAIMS))[CLAIMS]
+    (claims,) = starting_tables(spark, data_dir, output, "conformed", feed.only(CLAIMS)).values()
     conformed = ConformedTable(spark, f"{output}/conformed_claims", with_promoted(CLAIMS, claims))
     staging = [
         partial(load, f"{STAGING_LAYER}.{spec.name}", staging_table(spark, f"{output}/staging_{spec.name}"), rows)
@@ -71,10 +82,7 @@ def warehouse_bootstrap(
     this job only registers them. Namespace names begin with `prefix`. A trial run without `output` gets a prefix of its
     own, so it never touches the real layers. Returns each object's row count.
     """
-    if output is None:
-        output, prefix = new_folder(spark), f"{prefix}trial_{uuid.uuid4().hex[:8]}_"
-    for layer in (STAGING_LAYER, CONFORMED_LAYER, ANALYTICS_LAYER):
-        catalog.create_namespace(spark, prefix + layer, f"{Folder(spark, output).path}/{layer.lower()}")
+    output, prefix = create_layers(spark, output, prefix)
     if is_stream_output(spark, output):
         WarehouseStream(spark, output, feed, layer_prefix=prefix).publish()
     else:

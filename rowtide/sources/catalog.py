@@ -9,7 +9,7 @@ from rowtide.functions.sql import literal, quoted
 from rowtide.sources.folders import Folder
 from rowtide.sources.store import StoredTable
 
-# Spark replaces a view by dropping and creating it, which fails if two jobs of one session do so at once.
+# Two jobs of one session must not both find that a view is missing.
 _REPLACING_VIEW = threading.Lock()
 
 
@@ -46,9 +46,9 @@ def publish_live_table(spark: SparkSession, name: str, query: str) -> None:
 
 
 def publish_view(spark: SparkSession, name: str, query: str) -> None:
-    """Create or replace the view `name`."""
+    """Create or redefine the view `name`. Replacing it would drop it first, and a reader might find it missing."""
     with _REPLACING_VIEW:
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
 
 
 def as_relation(table: StoredTable) -> str:

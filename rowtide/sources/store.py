@@ -1,8 +1,9 @@
 """Parquet output that survives failed and repeated writes.
 
 Plain Parquet has no MERGE, and overwriting a folder destroys it before the new data exists. So every write goes to a
-hidden folder that is renamed, once complete, to `commit=<last>-<first>` for the table versions that it covers. A folder
-that starts at version 0 holds the whole table. Any other holds increments, so a batch writes only what it changed.
+hidden folder that is renamed, once complete, to `commit=<last>-<first>-<revision>` for the table versions that it
+covers. A folder that starts at version 0 holds the whole table. Any other holds increments, so a batch writes only what
+it changed.
 
 A table has one writer at a time, and any number of readers.
 """
@@ -30,16 +31,17 @@ GRACE_SECONDS = 6 * 3600
 class _Commit(NamedTuple):
     last: int
     first: int
+    revision: int = 0
 
     @property
     def folder(self) -> str:
-        return f"commit={self.last:012d}-{self.first:012d}"
+        return f"commit={self.last:012d}-{self.first:012d}-{self.revision}"
 
 
 def _commits(folder: Folder, within: str = "") -> list[_Commit]:
     """Newest and then widest first."""
     found = (_Commit(*map(int, name.removeprefix("commit=").split("-"))) for name in folder.names(f"{within}commit=*"))
-    return sorted(found, key=lambda commit: (-commit.last, commit.first))
+    return sorted(found, key=lambda commit: (-commit.last, commit.first, -commit.revision))
 
 
 def newest_version(spark: SparkSession, output: str) -> int:
@@ -116,12 +118,17 @@ class StoredTable:
         """Make `rows` the whole table."""
         self._supersede(rows, 0, self.next_version())
 
+    def revise(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table without using up a version, so that a stopped stream can go on counting."""
+        version = max(self.next_version() - 1, 0)
+        self._supersede(rows, 0, version, sum(commit.last == version for commit in _commits(self._folder)))
+
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add `rows` to the table. Given a `version` that is already stored, do nothing."""
         following = self.next_version()
         version = following if version is None else version
         if version >= following:
-            self._write(rows if following else self._combined(rows), following, version)
+            self._write(rows if following else self.folded(rows), following, version)
         if self._compacts and version and version % COMPACT_EVERY == 0:
             self._compact(version)
 
@@ -133,8 +140,8 @@ class StoredTable:
         """The folders that the newest version does not use. A writer removes only those that it wrote itself."""
         return [f"{self.path}/{commit.folder}" for commit in sorted(set(_commits(self._folder)) - set(self._chain()))]
 
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        """What several appended rows amount to."""
+    def folded(self, rows: DataFrame) -> DataFrame:
+        """What several stored rows amount to."""
         return rows
 
     def _chain(self, version: int | None = None) -> list[_Commit]:
@@ -155,22 +162,22 @@ class StoredTable:
         rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
         return rows.drop("commit") if self._schema is None else rows.to(self._schema)
 
-    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+    def _write(self, rows: DataFrame, first: int, last: int, revision: int = 0) -> None:
         if self._schema is None:
             self._schema = rows.schema.toNullable()
         else:
             rows = rows.to(self._schema)
         if self._cluster_by and first == 0:
             rows = clustered(rows, self._cluster_by)
-        commit, unfinished = _Commit(last, first), f"_writing-{uuid.uuid4().hex}"
+        commit, unfinished = _Commit(last, first, revision), f"_writing-{uuid.uuid4().hex}"
         rows.write.partitionBy(*self._partition_by).parquet(f"{self.path}/{unfinished}")
         self._folder.rename(unfinished, commit.folder)
         self._newest_written = last
         self._written.add(commit)
 
-    def _supersede(self, rows: DataFrame, first: int, last: int) -> None:
+    def _supersede(self, rows: DataFrame, first: int, last: int, revision: int = 0) -> None:
         """Write a folder that takes the place of others, and remove this object's own whose grace period has ended."""
-        self._write(rows, first, last)
+        self._write(rows, first, last, revision)
         now = time.monotonic()
         for commit, since in list(self._superseded_at.items()):
             if now - since >= GRACE_SECONDS:
@@ -186,7 +193,7 @@ class StoredTable:
             span *= COMPACT_EVERY
         recent = [commit for commit in self._chain(version) if commit.first > version - span]
         if len(recent) > 1:
-            self._supersede(self._combined(self._scan(recent)), recent[0].first, version)
+            self._supersede(self.folded(self._scan(recent)), recent[0].first, version)
 
 
 class Fold(NamedTuple):
@@ -217,7 +224,7 @@ class KeyedTable(StoredTable):
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of `version`, by default the newest."""
         chain = self._chain(version)
-        return self._visible(self._combined(self._scan(chain)) if len(chain) > 1 else self._scan(chain))
+        return self._visible(self.folded(self._scan(chain)) if len(chain) > 1 else self._scan(chain))
 
     def read_unfolded(self, version: int | None = None) -> DataFrame:
         """All stored rows, outdated ones and markers included. This needs no shuffle."""
@@ -229,7 +236,7 @@ class KeyedTable(StoredTable):
         `where` goes into the scan. If it holds for a stored row, it must hold for all later rows of that key.
         """
         matching = self.read_unfolded(version).where(where).join(keys, keys.columns, "left_semi")
-        return self._visible(self._combined(matching))
+        return self._visible(self.folded(matching))
 
     def query(self) -> str:
         """`read` as SQL, for a view of the newest version."""
@@ -239,7 +246,7 @@ class KeyedTable(StoredTable):
         shown = ", ".join(quoted(name) for name in self._schema.names if name not in fold.hidden)
         return f"SELECT {shown} FROM (SELECT {', '.join(fold.columns)} FROM ({reduced})) WHERE {fold.keep}"
 
-    def _combined(self, rows: DataFrame) -> DataFrame:
+    def folded(self, rows: DataFrame) -> DataFrame:
         groups = rows.to(self._schema).groupBy(*self.fold.key)
         return groups.agg(*map(F.expr, self.fold.aggregates)).selectExpr(*self.fold.columns)
 

@@ -3,7 +3,7 @@
 Under the standard rules none of them reads a stored row to merge a batch, so a batch costs what it holds.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -11,7 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.concurrency import concurrently
 from rowtide.functions.times import utc_now
-from rowtide.model import CLAIMS, CONFORMED_LAYER, FEED, STAGING_LAYER, STANDARD, Feed, Rules, TableSpec, ddl, names
+from rowtide.model import (
+    CLAIMS,
+    CONFORMED_LAYER,
+    FEED,
+    STAGING_LAYER,
+    STANDARD,
+    Feed,
+    Field,
+    Rules,
+    TableSpec,
+    ddl,
+    names,
+)
 from rowtide.operators import summary
 from rowtide.operators.conformed import (
     DELETED_FLAG,
@@ -21,8 +33,8 @@ from rowtide.operators.conformed import (
     merge_conformed,
     report_fields,
 )
-from rowtide.operators.drift import with_promoted
-from rowtide.operators.payloads import with_fields
+from rowtide.operators.drift import check_promotable, with_promoted
+from rowtide.operators.payloads import form_of, with_fields
 from rowtide.operators.records import ARRIVAL_ORDER, changes_for, classify, condense, dead_letters, newest_changes
 from rowtide.operators.staging import current_rows
 from rowtide.sources.catalog import publish_live_table, publish_view
@@ -58,7 +70,7 @@ class DynamicClaims(StreamJob):
     def seed(self, staging: DataFrame) -> None:
         """Start from a staging table. Once the stream has started, this does nothing."""
         if not self.has_started():
-            self._winners.replace(with_fields(current_rows(staging), "data", self._fields))
+            self._winners.replace(with_fields(current_rows(staging), "data", self._fields, form_of(self.feed)))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         newest = newest_changes(batch, CLAIMS, self._fields, self.feed)
@@ -124,7 +136,8 @@ class WarehouseStream(StreamJob):
         report_name: str | None = None,
         layer_prefix: str | None = None,
     ):
-        if CLAIMS not in feed.tables:
+        (self._claims,) = feed.only(CLAIMS).tables
+        if self._claims not in feed.tables:
             raise ValueError("The warehouse stream needs a feed that includes claims")
         super().__init__(spark, output)
         self.rules = rules
@@ -134,6 +147,7 @@ class WarehouseStream(StreamJob):
         self.conformed = {spec: ConformedTable(spark, f"{output}/conformed_{spec.name}", spec) for spec in feed.tables}
         self.committed_at: dict[str, datetime] = {}
         self._winners = _dynamic_table(spark, output, rules)
+        self._form = form_of(feed)
 
     def seed(self, staging: Mapping[TableSpec, DataFrame], conformed: Mapping[TableSpec, DataFrame]) -> None:
         """Start from stored tables, merging into the conformed ones what they still lack from staging.
@@ -144,7 +158,7 @@ class WarehouseStream(StreamJob):
             self.staging.seed(staging)
             concurrently(
                 self.spark,
-                lambda: self._winners.replace(self._for_dynamic(self.staging.tables[CLAIMS].read())),
+                lambda: self._winners.replace(self._for_dynamic(self.staging.tables[self._claims].read())),
                 *(partial(self._seed_conformed, spec, rows) for spec, rows in conformed.items()),
             )
         self.publish()
@@ -163,6 +177,18 @@ class WarehouseStream(StreamJob):
         """The daily report over the dynamic table, newest service date first."""
         return summary.newest_first(summary.summarize(live(self.dynamic()), rules=self.rules))
 
+    def promote(self, spec: TableSpec, fields: Sequence[Field]) -> None:
+        """Add to a conformed table those payload `fields` that it lacks, filled from staging with no replay.
+
+        The stream must be stopped. It then resumes from its progress and keeps the new columns current.
+        """
+        check_promotable(spec, fields)
+        table = self.conformed[spec]
+        if added := [field for field in fields if field.name not in names(table.spec.business)]:
+            values = with_fields(self.staging.tables[spec].read().select("id", "data"), "data", added)
+            self.conformed[spec] = table.widened(values.selectExpr(f"id AS {spec.key}", *names(added)))
+            self.publish()
+
     def publish(self) -> None:
         """Point the catalog names at the newest version of their tables."""
         dynamic = f"SELECT {', '.join(_DYNAMIC_ROW)} FROM ({self._winners.query()}) WHERE {_SHOWN}"
@@ -177,11 +203,11 @@ class WarehouseStream(StreamJob):
                 publish_live_table(self.spark, self.layer_prefix + name, query)
 
     def _for_dynamic(self, staged: DataFrame) -> DataFrame:
-        return with_fields(staged, "data", report_fields(CLAIMS.key, *DYNAMIC_COLUMNS, rules=self.rules))
+        return with_fields(staged, "data", report_fields(CLAIMS.key, *DYNAMIC_COLUMNS, rules=self.rules), self._form)
 
     def _for_conformed(self, staged: DataFrame, spec: TableSpec) -> DataFrame:
         """A row that staging removed physically is gone before the conformed merge can see it."""
-        typed = with_fields(staged.where(NOT_REMOVED), "data", [spec.key_field, *spec.business])
+        typed = with_fields(staged.where(NOT_REMOVED), "data", [spec.key_field, *spec.business], self._form)
         columns = [f"id AS {spec.key}", *names(spec.business), "cdc_op", "captured_at AS source_ts", *ARRIVAL_ORDER]
         return typed.where(f"{spec.key} = id OR cdc_op = 'DELETE'").selectExpr(*columns)
 
@@ -195,7 +221,7 @@ class WarehouseStream(StreamJob):
             table.restart(merged, staged)
 
     def _update_dynamic(self, version: int) -> None:
-        self._winners.append(self._for_dynamic(self.staging.tables[CLAIMS].read_appended(version)), version)
+        self._winners.append(self._for_dynamic(self.staging.tables[self._claims].read_appended(version)), version)
         self.committed_at["dynamic"] = utc_now()
 
     def _update_conformed(self, version: int) -> None:

@@ -1,6 +1,7 @@
 """Streams that pass records on exactly once: envelopes to topics, and topics to an archive."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +59,24 @@ class CapturePublisher(StreamJob):
         if self._forward:
             self._forward(self.topics.read_appended(version))
 
+    @contextmanager
+    def running(self, envelopes: DataFrame, follow: bool) -> Iterator[None]:
+        """Publish what has arrived before the block, in which the topics are consumed, and with `follow` during it too.
+
+        A file stream learns the folder layout when it starts, so a follower first waits for something to be published.
+        """
+        self.drain(envelopes)
+        if not follow:
+            yield
+            return
+        query = self.start(envelopes)
+        try:
+            while self.topics.read().isEmpty() and not query.awaitTermination(1):
+                continue
+            yield
+        finally:
+            query.stop()
+
 
 class LogArchiver(StreamJob):
     """Appends every record, of any topic and kind, once to an archive with a folder per day of arrival and topic."""

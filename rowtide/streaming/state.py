@@ -104,7 +104,13 @@ class ConformedTable(KeyedTable):
         flags = "cdc_op <=> 'DELETE' AS _deleted", "true AS values_missing"
         positions = merged.selectExpr(self.spec.key, *SOURCE_ORDER, "cdc_op", *flags)
         unrecorded = positions.where("_deleted OR offset_no IS NOT NULL")
-        self.replace(self._combined(rows.unionByName(unrecorded, allowMissingColumns=True)))
+        self.replace(self.folded(rows.unionByName(unrecorded, allowMissingColumns=True)))
+
+    def widened(self, values: DataFrame) -> "ConformedTable":
+        """Rewrite the table with the further columns of `values`, which has one row for a key, and return it."""
+        wider = ConformedTable(self.spark, self.path, with_promoted(self.spec, values))
+        wider.revise(self.folded(self.read_unfolded()).join(values, self.spec.key, "left"))
+        return wider
 
     def add_changes(self, changes: DataFrame, now: datetime, version: int) -> None:
         """Merge typed changes, any number for a key, by their source order."""

@@ -1,8 +1,9 @@
 """The command line."""
 
+import json
 from datetime import datetime
 
-from rowtide import LEGACY, MEMBERS, Feed, Field, cli
+from rowtide import LEGACY, MEMBERS, Feed, Field, TableSpec, cli
 from rowtide.plans import conformed, staging
 from rowtide.plans.common import RUN_TIME, StreamOptions
 
@@ -30,6 +31,14 @@ def test_fields_to_promote():
     assert settings["fields"] == [Field("note"), Field("codes", "array<string>")]
 
 
+def test_feeds_are_declared_in_files(tmp_path):
+    table = {"name": "plans", "key_field": "plan_id", "business": ["starts:date"], "schema": "sales"}
+    (tmp_path / "west.json").write_text(json.dumps({"prefix": "west", "wire_form": True, "tables": [table]}))
+    settings = cli.parse(["multi_feed_stream", "tables", "--log-feeds", str(tmp_path / "west.json")])[2]
+    plans = TableSpec("plans", Field("plan_id"), (Field("starts", "date"),), "sales")
+    assert settings["log_feeds"] == [Feed((plans,), "west", wire_form=True)]
+
+
 def test_runs_a_job_and_writes_its_result(spark, sample_dir, output, monkeypatch):
     monkeypatch.setattr(cli, "session_builder", lambda name: type(spark).builder)
     cli.main(["high_cost_members", sample_dir, "--top", "2", "--result", output])

@@ -42,7 +42,7 @@ DECODINGS = {
         **dict.fromkeys(["9999999999999999.995", "1e400", '"136,50"', '" 1"', '"+1"', '""', "true", "[1]"]),
     },
     (plain, WHOLE_AMOUNT): {"10.50": 11, "10.495": 10, "-0.5": -1, "100000000000000000": 10**17},
-    (plain, "array<string>"): {'["x2"]': ["x2"], '"x2"': None},
+    (plain, "array<string>"): {'["x2"]': ["x2"], "[]": [], **dict.fromkeys(['"x2"', '["x2", 1]', '["x2", null]'])},
     (wire, DATE): {"19732": date(2024, 1, 10), "-1": date(1969, 12, 31), '"19732"': None, "99999999999": None},
     (wire, TIMESTAMP): {"1704844800123456": datetime(2024, 1, 10, 0, 0, 0, 123456), "9223372036854775807": None},
     (wire, AMOUNT): {

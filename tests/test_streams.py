@@ -31,6 +31,8 @@ from tests.comparison import assert_as_stated, assert_same_rows, side_by_side
 FAILING_TABLES = {
     "capture_publish_stream": "topics",
     "end_to_end_stream": "claims_dynamic",
+    "live_warehouse_stream": "conformed_members",
+    "multi_feed_stream": "cdc/conformed_claims",
     "staging_ingest_stream": "staging_members",
     "stream_change_archive": "deliveries",
     "stream_change_rate": "change_rate",
@@ -69,12 +71,12 @@ def resumed(request, spark, awkward_dir, tmp_path_factory):
     pending = {f"{root}/{name}/{table}" for name, table in FAILING_TABLES.items()}
     write = StoredTable._write
 
-    def write_or_fail_once(table, rows, first, last):
+    def write_or_fail_once(table, rows, first, last, revision=0):
         path = table.path.removeprefix("file:")
         if last == 2 and path in pending:
             pending.remove(path)
             raise OSError("storage went away")
-        write(table, rows, first, last)
+        write(table, rows, first, last, revision)
 
     def check(name):
         run = partial(jobs()[name], spark, data_dir, f"{root}/{name}", stream=StreamOptions(batch_size=1))
