@@ -4,7 +4,6 @@ The jobs report digests in place of texts and token ids, so that runs can be com
 """
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +52,7 @@ def _span_report(found: DataFrame, spans: str, by_rule: Column, kinds: Sequence[
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies: those reached by sharing 85% of their three-word shingles."""
-    return mark_near_duplicates(read_corpus_table(spark, data_dir), Similarity(3, Fraction(85, 100)))
+    return mark_near_duplicates(read_corpus_table(spark, data_dir), Similarity(shingle_words=3, threshold=0.85))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

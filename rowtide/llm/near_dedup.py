@@ -78,7 +78,7 @@ def _posted(nodes: DataFrame, similarity: Similarity, table: _Table) -> DataFram
     rarest_first = F.expr("sort_array(collect_list(struct(holders, value))) AS common")
     common = lookup(values, {"value": holders}, "node", "inner").groupBy("node").agg(rarest_first)
 
-    shared, united = similarity.threshold.as_integer_ratio()
+    shared, united = similarity.ratio()
     most_missing = f"least({similarity.most_unshared()}, n_shingles * {united - shared} DIV {shared})"
     return (
         nodes.join(common, "node")
@@ -99,13 +99,14 @@ def _with_texts(posted: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _confirm_pivots(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shared, united = similarity.ratio()
     for batch in batches:
         both, rows = pa.RecordBatch.from_struct_array(pa.concat_arrays([batch["own"], batch["other"]])), len(batch)
         linked = plausible(both, np.arange(rows), np.arange(rows) + rows, similarity)
         for row in np.flatnonzero(linked).tolist():
             own, other = (shingles_of(both["text"][at].as_py(), similarity.shingle_words) for at in (row, row + rows))
             common = len(own & other)
-            linked[row] = common >= similarity.threshold * (len(own) + len(other) - common)
+            linked[row] = united * common >= shared * (len(own) + len(other) - common)
         yield batch.select(["node", "label", "a", "b"]).filter(linked)
 
 

@@ -31,13 +31,17 @@ class Similarity(NamedTuple):
     """
 
     shingle_words: int = 5
-    threshold: Fraction = Fraction(4, 5)
+    threshold: float = 0.8
     sketch_size: int = 64
     miss_chance: float = 1e-7
 
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as so many shared shingles in a union of so many, so that links are decided in integers."""
+        return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
+
     def most_unshared(self) -> int:
         """How many of `sketch_size` values drawn from a linked pair may belong to just one of the two."""
-        size, share, tail = self.sketch_size, float(self.threshold), 0.0
+        size, share, tail = self.sketch_size, self.threshold, 0.0
         for unshared in range(size, 0, -1):
             tail += math.comb(size, unshared) * (1 - share) ** unshared * share ** (size - unshared)
             if tail > self.miss_chance:
@@ -89,7 +93,7 @@ def plausible(docs: pa.RecordBatch, first: np.ndarray, second: np.ndarray, simil
     sketches = np.full((len(docs), size), _ABSENT)
     sketches[np.arange(size) < np.diff(offsets)[:, None]] = values
 
-    shared, united = similarity.threshold.as_integer_ratio()
+    shared, united = similarity.ratio()
     passing = united * np.minimum(sizes[first], sizes[second]) >= shared * np.maximum(sizes[first], sizes[second])
     for pairs in np.array_split(np.flatnonzero(passing), passing.sum() // _PAIRS_AT_ONCE + 1):
         merged = np.sort(np.hstack([sketches[first[pairs]], sketches[second[pairs]]]), axis=1)
@@ -135,7 +139,7 @@ def confirmed_links(
 ) -> Iterator[tuple[int, int]]:
     """Enough of the candidate pairs that are truly linked to connect all that are. Pairs come sorted by `first`."""
     numbers = defaultdict(count().__next__)
-    shared, united = similarity.threshold.as_integer_ratio()
+    shared, united = similarity.ratio()
 
     @cache
     def shingles(row: int) -> np.ndarray:

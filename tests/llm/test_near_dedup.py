@@ -32,9 +32,9 @@ def shingle_set(text, size):
 
 def brute_force(texts, similarity):
     sets = [shingle_set(text, similarity.shingle_words) for text in texts]
-    component = list(range(len(texts)))
+    component, threshold = list(range(len(texts))), Fraction(str(similarity.threshold))
     for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and len(sets[a] & sets[b]) >= similarity.threshold * len(sets[a] | sets[b]):
+        if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
             least, greatest = sorted((component[a], component[b]))
             component = [least if label == greatest else label for label in component]
     return [(doc_id, len(sets[doc_id]), label, label == doc_id) for doc_id, label in enumerate(component)]
@@ -62,7 +62,7 @@ def test_sample_matches_the_stated_sql(spark, sample_dir):
     assert_same_rows(jobs.near_duplicate_groups(spark, sample_dir), stated(sql.NEAR_DUPLICATE_GROUPS, sample_dir))
 
 
-@pytest.mark.parametrize(("similarity", "block_nodes"), [(Similarity(), 512), (Similarity(3, Fraction(85, 100)), 4)])
+@pytest.mark.parametrize(("similarity", "block_nodes"), [(Similarity(), 512), (Similarity(3, 0.85), 4)])
 def test_no_link_is_lost_however_the_lists_are_cut(spark, tiny_slices, similarity, block_nodes):
     texts = tangled_texts()
     marked = mark_near_duplicates(documents(spark, texts), similarity, block_nodes)
