@@ -162,7 +162,8 @@ def _tiles(posted: DataFrame, followers: DataFrame, block_nodes: int, table: _Ta
 
 
 def _map_tiles(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    arranged = rows.repartition(*TILE).sortWithinPartitions(*TILE, "block")
+    # Tiles range from two rows to two full blocks. Ranges give tasks equal rows, where hashing would give equal tiles.
+    arranged = rows.repartitionByRange(*TILE).sortWithinPartitions(*TILE, "block")
     return arranged.mapInArrow(lambda batches: map(function, whole_groups(batches, TILE)), schema)
 
 
@@ -203,7 +204,7 @@ def mark_near_duplicates(
         tiles = _tiles(posted, followers, block_nodes, table)
         same_set = lookup(sketched.selectExpr("set_key", "doc_id AS a"), {"set_key": nodes}, "a", "inner")
         links = same_set.selectExpr("a", "doc_id AS b").union(followers.select("a", "b"))
-        components = connected_components(links.union(_tile_links(tiles, posted, similarity, table)))
+        components = connected_components(links.union(table(_tile_links(tiles, posted, similarity, table))))
 
         marked = sketched.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         outcome = "coalesce(component, doc_id) AS component_id", "component IS NULL AS kept"
