@@ -28,6 +28,8 @@ def ranked(rows: DataFrame, group: Sequence[str], fraction: str, ties: Sequence[
     whole_group = Window.partitionBy(*group)
     rows_before = F.sum("count").over(whole_group.orderBy("part")) - F.col("count")
     parts = rows.groupBy(part).count()
+    if group:
+        parts = parts.repartitionByRange(*group)
     parts = parts.select(*part, rows_before.alias("rows_before"), F.sum("count").over(whole_group).alias("group_rows"))
     within = F.row_number().over(Window.partitionBy(part).orderBy(fraction, *ties))
     return rows.join(parts, part).withColumn("rank", F.col("rows_before") + within - 1).drop("part", "rows_before")
