@@ -213,12 +213,12 @@ class WarehouseStream(StreamJob):
 
     def _seed_conformed(self, spec: TableSpec, rows: DataFrame) -> None:
         table = self.conformed[spec] = ConformedTable(self.spark, self.conformed[spec].path, with_promoted(spec, rows))
-        staged = self._for_conformed(self.staging.tables[spec].read(), table.spec)
-        merged = merge_conformed(rows, staged, table.spec, utc_now(), self.rules)
-        if self.rules.by_arrival:
-            table.replace(merged)
-        else:
-            table.restart(merged, staged)
+        with cached(self._for_conformed(self.staging.tables[spec].read(), table.spec)) as staged:
+            merged = merge_conformed(rows, staged, table.spec, utc_now(), self.rules)
+            if self.rules.by_arrival:
+                table.replace(merged)
+            else:
+                table.restart(merged, staged)
 
     def _update_dynamic(self, version: int) -> None:
         self._winners.append(self._for_dynamic(self.staging.tables[self._claims].read_appended(version)), version)

@@ -80,6 +80,8 @@ def resumed(request, spark, awkward_dir, tmp_path_factory):
 
     def check(name):
         run = partial(jobs()[name], spark, data_dir, f"{root}/{name}", stream=StreamOptions(batch_size=1))
+        if name == "live_warehouse_stream":
+            run = partial(run, prefix="resumed_")
         with pytest.raises(StreamingQueryException, match="storage went away"):
             run()
         assert_as_stated(name, run(), data_dir)
