@@ -29,7 +29,7 @@ KINDS = tuple(FORMS)
 # Any span shorter than the overlap lies wholly inside some window.
 WINDOW = 512
 OVERLAP = 64
-_WINDOWS_AT_ONCE = 384
+_WINDOWS_AT_ONCE = 1024
 
 # Bounds on training: the passages taken from the corpus, their length, and the labelled examples made from them.
 SAMPLE_PASSAGES = 1000

@@ -1,5 +1,8 @@
 """A character-level bidirectional LSTM with a CRF on top, in NumPy: training, and decoding many windows at once.
 
+The input gate is one minus the forget gate, which saves a quarter of the work at no cost in accuracy (Greff et al.,
+"LSTM: A Search Space Odyssey", 2017).
+
 Arrays are laid out as time, then direction if any, then feature, then example. Tag 0 is outside any span, and kind k
 has the tags 2k + 1 for the first character of a span and 2k + 2 for the others.
 """
@@ -34,7 +37,7 @@ class Example(NamedTuple):
 
 
 class Weights(NamedTuple):
-    """`gates` maps a direction's last output, the next embedding and a 1 to input, forget, output and candidate."""
+    """`gates` maps a direction's last output, the next embedding and a 1 to forget gate, output gate and candidate."""
 
     embedding: np.ndarray
     gates: np.ndarray
@@ -74,13 +77,13 @@ class Tagger(NamedTuple):
         for pair in _both_ways(symbols):
             inputs = np.concatenate([hidden, weights.embedding.take(pair, axis=0).swapaxes(1, 2), ones], axis=1)
             gates = weights.gates @ inputs
-            gates = np.tanh(gates, out=gates).reshape(2, 4, units, -1)
+            gates = np.tanh(gates, out=gates).reshape(2, 3, units, -1)
             # Moved to the range from 0 to 1, a tanh is a logistic function.
-            gates[:, :3] += 1
-            gates[:, :3] *= 0.5
-            cell_before, cell = cell, gates[:, 1] * cell + gates[:, 0] * gates[:, 3]
+            gates[:, :2] += 1
+            gates[:, :2] *= 0.5
+            cell_before, cell = cell, (cell - gates[:, 2]) * gates[:, 0] + gates[:, 2]
             squashed = np.tanh(cell)
-            hidden = gates[:, 2] * squashed
+            hidden = gates[:, 1] * squashed
             yield _Step(inputs, gates, cell_before, squashed, hidden)
 
     def _scores(self, symbols: np.ndarray, steps: Iterable[_Step]) -> np.ndarray:
@@ -158,16 +161,17 @@ class Tagger(NamedTuple):
         by_hidden = weights.output.swapaxes(1, 2) @ _both_ways(by_score)
 
         # Each gate's slope, times what it multiplies. The loop then only has to carry the two states back.
-        by_gate = np.concatenate([2 * gates[:, :, :3] * (1 - gates[:, :, :3]), 1 - gates[:, :, 3:] ** 2], axis=2)
-        by_gate *= np.stack([gates[:, :, 3], cell_before, squashed, gates[:, :, 0]], axis=2)
-        hidden_to_cell, by_input = gates[:, :, 2] * (1 - squashed**2), np.empty_like(inputs)
+        kept, shown, candidate = np.moveaxis(gates, 2, 0)
+        by_gate = np.stack([2 * kept * (1 - kept), 2 * shown * (1 - shown), 1 - candidate**2], axis=2)
+        by_gate *= np.stack([cell_before - candidate, squashed, 1 - kept], axis=2)
+        hidden_to_cell, by_input = shown * (1 - squashed**2), np.empty_like(inputs)
         later_hidden = later_cell = 0
         for time in range(times - 1, -1, -1):
             at_hidden = by_hidden[time] + later_hidden
             at_cell = at_hidden * hidden_to_cell[time] + later_cell
-            by_gate[time] *= np.stack([at_cell, at_cell, at_hidden, at_cell], axis=1)
+            by_gate[time] *= np.stack([at_cell, at_hidden, at_cell], axis=1)
             by_input[time] = weights.gates.swapaxes(1, 2) @ by_gate[time].reshape(2, -1, examples)
-            later_hidden, later_cell = by_input[time, :, :units], at_cell * gates[time, :, 1]
+            later_hidden, later_cell = by_input[time, :, :units], at_cell * kept[time]
 
         by_gate, read = by_gate.reshape(times, 2, -1, examples), _both_ways(symbols).ravel()
         by_feature = np.moveaxis(by_input[:, :, units:-1], 2, 0)
@@ -183,8 +187,8 @@ class Tagger(NamedTuple):
 def untrained_tagger(kinds: Sequence[str], units: int = 12, features: int = 7, seed: int = 0) -> Tagger:
     """Random weights with open forget gates, under which the rest of a span can only follow its own beginning."""
     normal, tags = np.random.default_rng(seed).normal, 2 * len(kinds) + 1
-    gates = normal(0, 0.15, (2, 4 * units, units + features + 1))
-    gates[:, units : 2 * units, -1] = 0.75
+    gates = normal(0, 0.15, (2, 3 * units, units + features + 1))
+    gates[:, :units, -1] = 0.75
     output_bias, transitions = 2 * np.eye(tags, 1), np.zeros((tags, tags))
     for inside in range(2, tags, 2):
         transitions[:, inside] = _FORBIDDEN
