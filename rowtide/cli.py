@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from rowtide import plans
 from rowtide.functions.times import utc_now
 from rowtide.model import FEED, LEGACY, STANDARD, STRING, Feed, Field, Rules, TableSpec
-from rowtide.plans import inputs
 from rowtide.plans.common import StreamOptions
 from rowtide.session import session_builder
 
@@ -40,7 +39,7 @@ def jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Job]:
 
 def _is_job(member: object) -> bool:
     """A job is a public function, other than a reader, that gives a DataFrame from `spark` and `data_dir` alone."""
-    if not inspect.isfunction(member) or member.__name__.startswith("_") or member.__module__ == inputs.__name__:
+    if not inspect.isfunction(member) or member.__name__.startswith(("_", "read_")):
         return False
     signature = inspect.signature(member)
     required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
