@@ -1,8 +1,11 @@
 """Training shards that each hold the corpus's mixture of sources, with built-in functions only.
 
-The rows of each source are shuffled by a seeded hash, and row r of n gets the fractional rank (r + 1/2) / n. Sorting
-all rows by it interleaves the sources in proportion to their sizes, so any stretch of that order has the mixture of
-the whole. Shards are equal stretches.
+The rows of each source are shuffled by a seeded hash, and row r of n gets the fractional rank (r + u) / n. Sorting all
+rows by it interleaves the sources in proportion to their sizes, so any stretch of that order has the mixture of the
+whole. Shards are equal stretches.
+
+The phase u is drawn from [0, 1) for each source. With one phase for all, sources of a few rows would have the same few
+fractions, and a long tail of them would meet in one task and one shard.
 """
 
 from pyspark.sql import DataFrame
@@ -24,7 +27,8 @@ def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: i
         raise ValueError("There must be at least one shard")
     rows = wrapped(docs, stratum=F.struct(stratum), draw=seeded_fraction(seed, "doc_id"))
     shuffled = ranked(rows.withColumn("content", F.expr("xxhash64(string(row))")), ["stratum"], "draw", ["content"])
-    spaced = written(shuffled.selectExpr("row", "stratum", "(rank + 0.5D) / group_rows AS fraction"))
+    fraction = (F.col("rank") + seeded_fraction(seed, "stratum")) / F.col("group_rows")
+    spaced = written(shuffled.select("row", "stratum", fraction.alias("fraction")))
     placed = (
         ranked(spaced, [], "fraction", ["stratum"])
         .withColumn("shard", F.expr(f"int(rank * {shards} DIV group_rows)"))

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rowtide.llm import jobs
+from rowtide.llm.ranking import seeded_fraction
 from rowtide.llm.sharding import assign_shards, write_shards
 from tests.builders import configured, frame, plan_text, tuples
 from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_kept, sample_rows, with_clashing_columns
@@ -32,7 +33,8 @@ def assert_even_and_gapless(places, shards):
 def test_order_is_that_of_sorting_by_fractional_rank(docs):
     placed = assign_shards(docs, 16)
     rows = tuples(placed, "shard", "slot", "source")
-    fractions = [(Fraction(2 * rank + 1, 2 * n), source or "") for source, n in SOURCES.items() for rank in range(n)]
+    phases = {source: Fraction(draw) for source, draw in docs.select("source", seeded_fraction(0, "source")).collect()}
+    fractions = [((rank + phases[source]) / n, source or "") for source, n in SOURCES.items() for rank in range(n)]
     assert [source or "" for _, _, source in rows] == [source for _, source in sorted(fractions)]
     assert_even_and_gapless([row[:2] for row in rows], 16)
     mixture = Counter((shard, source) for shard, _, source in rows)
@@ -40,6 +42,12 @@ def test_order_is_that_of_sorting_by_fractional_rank(docs):
     assert not re.search("Python|Arrow|Pandas", plan_text(placed))
 
 
+def test_a_long_tail_of_tiny_sources_is_spread_over_all_shards(spark):
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "IF(id < 4000, string(id), 'hot') AS source")
+    tail = Counter(tuples(assign_shards(docs, 8).where("source <> 'hot'"), "shard"))
+    assert len(tail) == 8 and all(400 < rows < 600 for rows in tail.values())
+
+
 def test_result_depends_on_the_seed_and_not_on_partitioning(spark, docs):
     placed = tuples(assign_shards(docs, 5))
     with configured(spark, {"spark.sql.shuffle.partitions": "3"}):
