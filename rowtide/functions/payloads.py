@@ -10,6 +10,7 @@ PARSE_ERROR = "_parse_error"
 _BLANKS = " \t\r\n"
 _ASCII_ESCAPE = r"\\u00[2-7]"
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*)'
+_MARKED_STRING_OR_NUMBER = r'("(?:[^"\\#]++|\\.|#(?!"))*+)#(")|"#([^"]++)"'
 _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 _PLAIN_FORM = "'ignoreNullFields', 'false', 'timestampNTZFormat', " + literal("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
@@ -114,10 +115,20 @@ def to_payload(values: Mapping[str, str]) -> str:
     return f"to_json(named_struct({pairs}), map({_PLAIN_FORM}))"
 
 
+def _filtered(payload: str, names: Iterable[str], keep: bool) -> str:
+    """`payload` written again with only the named fields, or without them, and every number's digits as they were.
+
+    Numbers pass the parser inside strings. A # before each number and after each real string tells the two apart.
+    """
+    marked = f"""regexp_replace({payload}, {literal(_STRING_OR_NUMBER)}, '"$1#$2"')"""
+    named = is_in("_name", (f"{name}#" for name in names))
+    kept = f"to_json(map_filter({all_fields(marked)}, (_name, _value) -> {named if keep else f'NOT {named}'}))"
+    return f"regexp_replace({kept}, {literal(_MARKED_STRING_OR_NUMBER)}, '$1$2$3')"
+
+
 def only_fields(payload: str, names: Iterable[str]) -> str:
     """A JSON object of those named fields that `payload` has."""
-    kept = f"map_filter({all_fields(payload)}, (_name, _value) -> {is_in('_name', names)})"
-    return f"coalesce(to_json({kept}), '{{}}')"
+    return f"coalesce({_filtered(payload, names, keep=True)}, '{{}}')"
 
 
 def set_fields(payload: str, values: Mapping[str, str]) -> str:
@@ -154,6 +165,5 @@ def _text_opening(payload: str, names: list[str]) -> str:
 
 def _rewritten_opening(payload: str, names: list[str]) -> str:
     """The same for any object. One that names a nested field twice cannot be parsed, and keeps all its text."""
-    others = f"to_json(map_filter({all_fields(payload)}, (_name, _value) -> NOT {is_in('_name', names)}))"
-    whole = f"coalesce({others}, btrim({payload}, {literal(_BLANKS)}))"
+    whole = f"coalesce({_filtered(payload, names, keep=False)}, btrim({payload}, {literal(_BLANKS)}))"
     return let("_whole", whole, f"IF(_whole = '{{}}', '{{', concat({_less_last_byte('_whole')}, ','))")

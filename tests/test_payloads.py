@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowtide.functions.decoding import plain, wire
-from rowtide.functions.payloads import set_fields
+from rowtide.functions.payloads import only_fields, set_fields
 from rowtide.model import AMOUNT, DATE, INTEGER, STRING, TIMESTAMP, WHOLE_AMOUNT, Field
 from rowtide.operators.payloads import with_fields, with_parsed
 from tests.builders import configured, frame, tuples
@@ -87,8 +87,8 @@ def test_only_one_whole_json_object_has_fields(spark):
     assert found == [(True, "1")] * len(objects) + [(False, None)] * len(others)
 
 
-NAMES = st.sampled_from(["__op", "__OP", "a", 'x"__op', "é", "}", "tag"])
-SCALARS = st.none() | st.booleans() | st.integers(-(2**62), 2**62) | st.text(alphabet='"\\{},: _opé😀', max_size=8)
+NAMES = st.sampled_from(["__op", "__OP", "a", 'x"__op', "é", "}", "tag", "__op#"])
+SCALARS = st.none() | st.booleans() | st.integers(-(2**62), 2**62) | st.text(alphabet='"\\{},: _opé😀#1', max_size=8)
 VALUES = st.recursive(SCALARS | st.just('"__op":"c",'), lambda inner: st.lists(inner) | st.dictionaries(NAMES, inner))
 LAYOUTS = [
     lambda fields: json.dumps(fields, separators=(",", ":"), ensure_ascii=False),
@@ -117,3 +117,10 @@ def test_set_fields_replaces_top_level_fields_and_keeps_the_rest(spark, second_n
 def test_set_fields_keeps_the_text_of_a_flat_object(spark):
     rows = frame(spark, "data string", [('{"paid":1.50,"__op":"c", "big":1e400}',)])
     assert tuples(rows, set_fields("data", {"__op": "'INSERT'"})) == [('{"paid":1.50, "big":1e400,"__op":"INSERT"}',)]
+
+
+def test_editing_a_nested_object_keeps_the_digits_of_its_numbers(spark):
+    nested = r'"more":{"list":[250.00,-0,1234567890123456.78e0,1e400],"texts":["#1","1#","#","","#\"2.0"]}'
+    rows = frame(spark, "data string", [(f'{{"id":1.10,"__op":"c",{nested}}}',)])
+    assert tuples(rows, set_fields("data", {"__op": "'INSERT'"})) == [(f'{{"id":1.10,{nested},"__op":"INSERT"}}',)]
+    assert tuples(rows, only_fields("data", ["id", "absent"])) == [('{"id":1.10}',)]
