@@ -40,6 +40,9 @@ _DECOMPRESSORS = {
     0xFD: ("xz", partial(lzma.LZMADecompressor, memlimit=128 << 20)),
 }
 
+# A decompressor copies the input that it leaves, so a text is fed in parts: every "x^" looks like a zlib header.
+_FEED_BYTES = 4096
+
 
 class Layer(NamedTuple):
     """Bytes that `encoding` hid in the `outer` layer, and a function from their spans to spans of that layer."""
@@ -111,17 +114,24 @@ def _base64_decoded(layer: Layer) -> Iterator[Layer]:
             yield Layer(base64.urlsafe_b64decode(run + b"=="), "base64", layer, partial(_base64_source, first))
 
 
-def _decompressed(layer: Layer, most_bytes: int) -> Iterator[Layer]:
-    """Each compressed stream, even a truncated one. All of its content is located at the whole stream."""
+def _decompressed(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer]:
+    """Each compressed stream, even a truncated one, up to the `allowance` of bytes that holds when it is reached.
+
+    All of its content is located at the whole stream.
+    """
     for match in _COMPRESSED.finditer(layer.content):
         encoding, new_decompressor = _DECOMPRESSORS[match[0][0]]
-        decompressor = new_decompressor()
+        decompressor, most_bytes = new_decompressor(), allowance()
+        content, fed = bytearray(), match.start()
         try:
-            content = decompressor.decompress(memoryview(layer.content)[match.start() :], most_bytes)
+            while fed < len(layer.content) and len(content) < most_bytes and not decompressor.eof:
+                part = layer.content[fed : fed + _FEED_BYTES]
+                content += decompressor.decompress(part, most_bytes - len(content))
+                fed += len(part)
         except (zlib.error, lzma.LZMAError, OSError):
             continue
-        stream = match.start(), len(layer.content) - len(decompressor.unused_data)
-        yield Layer(content, encoding, layer, lambda start, end, stream=stream: stream)
+        stream = match.start(), fed - len(decompressor.unused_data) if decompressor.eof else len(layer.content)
+        yield Layer(bytes(content), encoding, layer, lambda start, end, stream=stream: stream)
 
 
 def unwrap(text: bytes, budget: int) -> Iterator[tuple[Layer, bool]]:
@@ -129,18 +139,24 @@ def unwrap(text: bytes, budget: int) -> Iterator[tuple[Layer, bool]]:
 
     Content that turns up again for the same stretch of the text is skipped, which ends cycles. A layer stays closed if
     it would take the decoded bytes beyond `budget`, so a decompression bomb is reported instead of exhausting memory.
+    Each closed layer halves what is left, so that any number of bombs take no longer than two.
     """
+
+    def allowance() -> int:
+        return budget + 1
+
     worklist, seen = deque([Layer(text)]), set()
     while worklist:
         layer = worklist.popleft()
         yield layer, True
-        for decoded in (_unescaped(layer), _base64_decoded(layer), _decompressed(layer, budget + 1)):
+        for decoded in (_unescaped(layer), _base64_decoded(layer), _decompressed(layer, allowance)):
             for inner in (inner for inner in decoded if inner.content):
                 identity = hashlib.sha256(inner.content).digest(), inner.locate(0, len(inner.content))
                 if identity in seen:
                     continue
                 seen.add(identity)
                 if len(inner.content) > budget:
+                    budget //= 2
                     yield inner, False
                 else:
                     budget -= len(inner.content)

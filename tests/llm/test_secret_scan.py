@@ -95,6 +95,20 @@ def test_a_decompression_bomb_is_reported_instead_of_opened():
     assert [finding.kind for finding in find_secrets(bomb)] == ["access"]
 
 
+def test_many_bombs_are_all_reported_for_the_price_of_two():
+    bombs = b" ".join([base64.b64encode(bz2.compress(b" " * 10**6))] * 50)
+    closed = [len(layer.content) for layer, opened in unwrap(bombs, 10**5) if not opened]
+    assert len(closed) == 50 and sum(closed) <= 2 * 10**5
+
+
+def test_a_long_stream_is_opened_whole_after_many_false_starts():
+    filler = "".join(random.Random(0).choices("ghijklm ", k=80_000))
+    stream = base64.b64encode(zlib.compress(f"{filler} {KEY} ".encode())).decode()
+    formulas = "y = x^2 + 1; " * 20_000
+    found = [finding for finding in find_secrets(f"{formulas}{stream} and so on") if finding.kind == "access"]
+    assert found == [("access", len(formulas), len(formulas + stream.rstrip("=")), ["base64", "zlib"])]
+
+
 def test_content_that_decodes_to_itself_ends_the_search(monkeypatch):
     def itself(layer, most_bytes):
         yield Layer(layer.content, "quine", layer, lambda *span: span)
