@@ -3,6 +3,8 @@
 Every vector gets a key on each of several curves, and a range partitioning turns the keys into positions. A query's
 candidates are the rows within a window around its own position on any curve. The curves are cut into pages, queries
 travel to the pages that their windows touch, and the best candidates of all pages are merged by their exact cosine.
+Curves are searched a few at a time and each pass is stored, so only that many copies of the vectors are ever on disk,
+and a lost executor costs part of one pass.
 
 How wide a window must be depends on the data: narrow for clustered vectors, wide for those without structure. So it is
 measured: a bounded sample of queries is answered by brute force, and the window is the least that finds enough of
@@ -13,25 +15,25 @@ import logging
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.batches import list_array, list_view, sorted_groups
 from rowtide.llm.hilbert import Curves
-from rowtide.llm.workers import prepare_workers
-from rowtide.operators.rows import top_per_group
+from rowtide.llm.workers import prepare_workers, transient_shuffles
+from rowtide.operators.rows import top_per_group, union_all
 from rowtide.sources.scratch import working_tables, written
 
 logger = logging.getLogger(__name__)
 
 _MATCH = "query long, query_id long, row long, vec_id long, score double"
-_SCORES_AT_ONCE = 1 << 18
+_QUERIES_AT_ONCE = 128
+_ROWS_AT_ONCE = 2048
 _PAIRS_AT_ONCE = 4096
 
 # A matrix product may round equal cosines differently, so candidates this close to the cut are all scored again.
@@ -42,14 +44,18 @@ class SearchSettings(NamedTuple):
     """More `curves` cost shuffle and save comparisons. Without a `window`, in rows to either side, one is measured.
 
     `sample_rows` bounds the vectors that the curves are fitted on, and `sample_queries` those answered by brute force.
+    A page is as long as a window, so that a query visits few: at least `page_rows`, and at most `page_bytes` of
+    vectors. Neither these two nor `curves_per_pass` change the result.
     """
 
     curves: int = 32
+    curves_per_pass: int = 4
     window: int | None = None
     target_recall: float = 0.95
     sample_rows: int = 2048
     sample_queries: int = 256
     page_rows: int = 1024
+    page_bytes: int = 32 << 20
     seed: int = 0
 
 
@@ -73,21 +79,36 @@ class _Vectors(NamedTuple):
         return self.matrix / self.norm[:, None]
 
 
-def _best_matches(queries: _Vectors, rows: _Vectors, count: int, allowed: np.ndarray | bool = True) -> pa.RecordBatch:
-    """Each query's `count` nearest among the rows that are `allowed` for it, other than itself."""
-    allowed = allowed & (queries.row[:, None] != rows.row)
-    rough = np.where(allowed, queries.units() @ rows.units().T, -np.inf)
-    last = max(len(rows.row) - count, 0)
-    query, row = np.nonzero(allowed & (rough >= np.partition(rough, last, axis=1)[:, last, None] - _ROUNDING))
-
-    score = np.empty(len(query))
+def _cosines(queries: _Vectors, rows: _Vectors, query: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """The cosine of each pair, summed in an order that does not depend on where the pair is met."""
+    products = np.empty(len(query))
     for start in range(0, len(query), _PAIRS_AT_ONCE):
         pairs = slice(start, start + _PAIRS_AT_ONCE)
-        score[pairs] = (queries.matrix[query[pairs]] * rows.matrix[row[pairs]]).sum(axis=1)
-    score /= queries.norm[query] * rows.norm[row]
-    best = np.lexsort((rows.vec_id[row], -score, query))[np.arange(len(query)) - np.searchsorted(query, query) < count]
-    query, row = query[best], row[best]
-    columns = [queries.row[query], queries.vec_id[query], rows.row[row], rows.vec_id[row], score[best]]
+        products[pairs] = (queries.matrix[query[pairs]] * rows.matrix[row[pairs]]).sum(axis=1)
+    return products / (queries.norm[query] * rows.norm[row])
+
+
+def _best_matches(queries: _Vectors, rows: _Vectors, count: int, first: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    """Each query's `count` nearest, other than itself, among the rows from its `first` to before its `end`."""
+    units, floor = queries.units(), np.full(len(queries.row), -1.0)
+    query, row, score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    for start in range(first.min(), end.max(), _ROWS_AT_ONCE):
+        block = np.arange(start, min(start + _ROWS_AT_ONCE, end.max()))
+        rough = units @ (rows.matrix[block] / rows.norm[block, None]).T
+        rough[(block < first[:, None]) | (block >= end[:, None]) | (rows.row[block] == queries.row[:, None])] = -np.inf
+        # A query's floor is a score that `count` rows have reached, so that later blocks seldom need any sorting.
+        if (crowded := (rough >= floor[:, None]).sum(axis=1) > count).any():
+            floor[crowded] = np.partition(rough[crowded], -count, axis=1)[:, -count]
+        asking, column = np.nonzero(rough >= floor[:, None] - _ROUNDING)
+
+        query, row = np.append(query, asking), np.append(row, block[column])
+        score = np.append(score, _cosines(queries, rows, asking, block[column]))
+        order = np.lexsort((rows.row[row], rows.vec_id[row], -score, query))
+        rank = np.arange(len(order)) - np.searchsorted(query[order], query[order]) + 1
+        best, last = order[rank <= count], order[rank == count]
+        floor[query[last]] = score[last]
+        query, row, score = query[best], row[best], score[best]
+    columns = [queries.row[query], queries.vec_id[query], rows.row[row], rows.vec_id[row], score]
     return pa.record_batch(columns, ["query", "query_id", "row", "vec_id", "score"])
 
 
@@ -138,10 +159,9 @@ def _measured_window(rows: DataFrame, positions: DataFrame, probes: _Vectors, co
     """The least window that holds the `target` share of the true neighbours of the `probes`."""
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(_SCORES_AT_ONCE // len(probes.row), 1)
+        first = np.zeros(len(probes.row), np.int64)
         for batch in batches:
-            for start in range(0, len(batch), step):
-                yield _best_matches(probes, _Vectors.of(batch.slice(start, step), probes.matrix.shape[1]), count)
+            yield _best_matches(probes, _Vectors.of(batch, probes.matrix.shape[1]), count, first, first + len(batch))
 
     truth = top_per_group(rows.mapInArrow(brute_force, _MATCH), ["query"], "score DESC, vec_id, row", count, "rank")
     ends = truth.selectExpr("query", "rank", "explode(array(query, row)) AS row")
@@ -154,20 +174,17 @@ def _measured_window(rows: DataFrame, positions: DataFrame, probes: _Vectors, co
 def _search_pages(
     count: int, window: int, dimensions: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each page brings its own rows first and then its visiting queries, of which only a few are held at a time."""
+    """Each page brings its own rows and then its visiting queries, both by position. Few queries are held at once."""
     for page in sorted_groups(batches, ["page"]):
-        residents: list[pa.RecordBatch] = []
-        for batch in page:
-            residents.append(batch.filter(pc.invert(batch["visiting"])))
-            visitors = batch.filter(batch["visiting"])
-            if not len(visitors):
-                continue
-            held = pa.concat_batches(residents)
-            rows, step = _Vectors.of(held, dimensions), max(_SCORES_AT_ONCE // len(held), 1)
-            for start in range(0, len(visitors), step):
-                queries = visitors.slice(start, step)
-                within = np.abs(queries["position"].to_numpy()[:, None] - held["position"].to_numpy()) <= window
-                yield _best_matches(_Vectors.of(queries, dimensions), rows, count, within)
+        parts = sorted_groups(page, ["visiting"])
+        residents = pa.concat_batches(list(next(parts)))
+        rows, positions = _Vectors.of(residents, dimensions), residents["position"].to_numpy()
+        for visitors in next(parts, ()):
+            for start in range(0, len(visitors), _QUERIES_AT_ONCE):
+                queries = visitors.slice(start, _QUERIES_AT_ONCE)
+                centres = queries["position"].to_numpy()
+                first, end = np.searchsorted(positions, [centres - window, centres + window + 1])
+                yield _best_matches(_Vectors.of(queries, dimensions), rows, count, first, end)
 
 
 def _paged(rows: DataFrame, positions: DataFrame, total: int, window: int, page_rows: int) -> DataFrame:
@@ -182,7 +199,7 @@ def _paged(rows: DataFrame, positions: DataFrame, total: int, window: int, page_
     entries = rows.join(places, "row").selectExpr("row", "vec_id", "embedding", "is_query", "inline(places)")
     visits = f"IF(is_query, sequence({page(f'position - {window}')}, {page(f'position + {window}')}), array())"
     paged = entries.selectExpr("*", f"posexplode(array({page('position')}) || {visits}) AS (copy, page)")
-    return paged.selectExpr("page", "copy > 0 AS visiting", "position", "row", "vec_id", "embedding")
+    return paged.selectExpr("page", "int(copy > 0) AS visiting", "position", "row", "vec_id", "embedding")
 
 
 def nearest_neighbours(
@@ -197,7 +214,7 @@ def nearest_neighbours(
     """
     spark = vectors.sparkSession
     prepare_workers(spark)
-    with working_tables(spark) as table:
+    with transient_shuffles(spark), working_tables(spark) as table:
         rows = table(_usable(vectors, is_query))
         total, queries, dimensions = rows.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("embedding"))).first()
         if not queries:
@@ -211,8 +228,12 @@ def nearest_neighbours(
             window = _measured_window(rows, positions, probes, count, settings.target_recall)
             logger.info("A window of %d in %d rows reaches a recall of %s", window, total, settings.target_recall)
         window = max(window, count)
-
-        pages = _paged(rows, positions, total, window, settings.page_rows)
-        pages = pages.repartition("page").sortWithinPartitions("page", "visiting")
-        matches = pages.mapInArrow(partial(_search_pages, count, window, dimensions), _MATCH)
-        return written(_merged(matches, count).select("query_id", "rank", "vec_id", "score"))
+        page_rows = max(settings.page_rows, min(2 * window, settings.page_bytes // (8 * dimensions)))
+
+        passes = []
+        for searched in batched(range(settings.curves), settings.curves_per_pass):
+            pages = _paged(rows, positions.where(F.col("curve").isin(*searched)), total, window, page_rows)
+            pages = pages.repartition("page").sortWithinPartitions("page", "visiting", "position")
+            matches = pages.mapInArrow(partial(_search_pages, count, window, dimensions), _MATCH)
+            passes.append(table(_merged(matches, count).drop("rank")))
+        return written(_merged(union_all(passes), count).select("query_id", "rank", "vec_id", "score"))

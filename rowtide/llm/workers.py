@@ -5,6 +5,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
@@ -18,6 +19,8 @@ from rowtide.sources.scratch import new_folder
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -43,6 +46,17 @@ def prepare_workers(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+@contextmanager
+def transient_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside a `with` block, have Spark free each query's shuffle space when it ends, not at some later clean-up."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def distribute_file(spark: SparkSession, content: bytes, suffix: str) -> str:
     """Put a file on shared storage, from where each executor fetches it once. Returns its name for `SparkFiles`."""
     name = uuid.uuid4().hex + suffix

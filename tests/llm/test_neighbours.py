@@ -9,6 +9,7 @@ import pytest
 from rowtide.llm import jobs
 from rowtide.llm.hilbert import hilbert_index
 from rowtide.llm.neighbours import SearchSettings, nearest_neighbours
+from rowtide.llm.workers import SHUFFLE_CLEANUP_SETTING
 from tests.builders import tuples
 from tests.llm.corpus import sample_rows, with_clashing_columns
 
@@ -57,6 +58,28 @@ def test_clustered_vectors_need_only_a_narrow_window(spark):
     assert recall(found, np.arange(len(vectors)), vectors, 5) >= 0.9
 
 
+def test_passes_and_pages_change_neither_the_result_nor_the_session(spark):
+    rows = spark.createDataFrame(enumerate(np.random.default_rng(2).standard_normal((1000, 16)).tolist()), SCHEMA)
+    at_once = SearchSettings(curves=3, window=40)
+    piecemeal = at_once._replace(curves_per_pass=2, page_rows=7, page_bytes=0)
+    cleanup = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    first, second = (tuples(nearest_neighbours(rows, "vec_id < 200", 5, settings)) for settings in (at_once, piecemeal))
+    assert first == second and len(first) == 1000
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == cleanup
+
+
+def test_a_window_over_all_rows_is_exact_even_if_a_third_are_one_vector(spark):
+    vectors = np.random.default_rng(3).standard_normal((6000, 8))
+    vectors[::3] = vectors[0]
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA)
+    found = nearest_neighbours(rows, "vec_id < 200", 5, SearchSettings(curves=1, window=len(vectors)))
+    units, expected = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), []
+    for query in range(200):
+        nearest = np.argsort(-(units * units[query]).sum(axis=1), kind="stable")
+        expected += [(query, rank, other) for rank, other in enumerate(nearest[nearest != query][:5], 1)]
+    assert tuples(found, "query_id", "rank", "vec_id") == expected
+
+
 def test_odd_vectors_ties_and_repeated_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     usable = [(0, [1.0, 0.0]), (3, [1e300, 0.0]), (2, [1e-300]), (4, [-3.0, 4.0]), (4, [-3.0, 4.0]), (None, [1.0, 0.0])]
