@@ -13,7 +13,7 @@ their true neighbours.
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate, batched
 from typing import NamedTuple
@@ -187,16 +187,19 @@ def _search_pages(
                 yield _best_matches(_Vectors.of(queries, dimensions), rows, count, first, end)
 
 
-def _paged(rows: DataFrame, positions: DataFrame, total: int, window: int, page_rows: int) -> DataFrame:
-    """Each vector on its own page of each curve, and each query also `visiting` the pages that its window touches."""
+def _placed(rows: DataFrame, positions: DataFrame, total: int) -> DataFrame:
+    """Add `places`, a row's position within each curve. Gathering them first sends a vector through the join once."""
+    places = F.expr(f"transform(sort_array(collect_list(position)), position -> position % {total}) AS places")
+    return rows.drop("draw").join(positions.groupBy("row").agg(places), "row")
+
+
+def _paged(placed: DataFrame, curves: Sequence[int], total: int, window: int, page_rows: int) -> DataFrame:
+    """Each vector on its own page of the `curves`, and each query also `visiting` the pages that its window touches."""
 
     def page(position: str) -> str:
         return f"curve * {total // page_rows + 1}L + least(greatest({position}, 0), {total - 1}) DIV {page_rows}"
 
-    # Positions are gathered first, so that a vector goes through this join once and not once for each curve.
-    place = f"struct(curve, position % {total} AS position)"
-    places = positions.groupBy("row").agg(F.expr(f"collect_list({place}) AS places"))
-    entries = rows.join(places, "row").selectExpr("row", "vec_id", "embedding", "is_query", "inline(places)")
+    entries = placed.withColumn("curve", F.explode(F.lit(list(curves)))).selectExpr("*", "places[curve] AS position")
     visits = f"IF(is_query, sequence({page(f'position - {window}')}, {page(f'position + {window}')}), array())"
     paged = entries.selectExpr("*", f"posexplode(array({page('position')}) || {visits}) AS (copy, page)")
     return paged.selectExpr("page", "int(copy > 0) AS visiting", "position", "row", "vec_id", "embedding")
@@ -230,9 +233,9 @@ def nearest_neighbours(
         window = max(window, count)
         page_rows = max(settings.page_rows, min(2 * window, settings.page_bytes // (8 * dimensions)))
 
-        passes = []
+        placed, passes = table(_placed(rows, positions, total)), []
         for searched in batched(range(settings.curves), settings.curves_per_pass):
-            pages = _paged(rows, positions.where(F.col("curve").isin(*searched)), total, window, page_rows)
+            pages = _paged(placed, searched, total, window, page_rows)
             pages = pages.repartition("page").sortWithinPartitions("page", "visiting", "position")
             matches = pages.mapInArrow(partial(_search_pages, count, window, dimensions), _MATCH)
             passes.append(table(_merged(matches, count).drop("rank")))
