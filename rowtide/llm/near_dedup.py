@@ -43,6 +43,11 @@ _BYTES_PER_NODE = 8192
 _Table = Callable[[DataFrame], DataFrame]
 
 
+def _gathered(rows: DataFrame) -> DataFrame:
+    """The few rows that a wide step leaves, in partitions of a useful size, or each task would write a tiny file."""
+    return rows.hint("rebalance")
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     """`text_key` tells apart the rows that share a `doc_id`."""
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
@@ -72,30 +77,36 @@ def _posted(nodes: DataFrame, similarity: Similarity, table: _Table) -> DataFram
 
     If at most u values of either sketch are missing from the other, the two share one of their first u + 1 in any
     common order. In order of frequency, a node's first values are those that no other has, and these need no list.
+    Most nodes drop out here, so the sketches stay out of the join.
     """
     values = nodes.select("node", F.explode("sketch").alias("value"))
-    holders = table(values.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1"))
+    holders = table(_gathered(values.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")))
     rarest_first = F.expr("sort_array(collect_list(struct(holders, value))) AS common")
     common = lookup(values, {"value": holders}, "node", "inner").groupBy("node").agg(rarest_first)
 
     shared, united = similarity.ratio()
     most_missing = f"least({similarity.most_unshared()}, n_shingles * {united - shared} DIV {shared})"
     return (
-        nodes.join(common, "node")
-        .withColumn("lists", F.expr(f"int({most_missing} + 1 - (size(sketch) - size(common)))"))
+        nodes.selectExpr("node", "doc_id", "text_key", "n_shingles", "size(sketch) AS n_values")
+        .join(common, "node")
+        .withColumn("lists", F.expr(f"int({most_missing} + 1 - (n_values - size(common)))"))
         .where("lists > 0")
         .withColumn("posted", F.expr("sort_array(slice(common.value, 1, lists))"))
-        .withColumn("typical", F.expr("aggregate(common.holders, 0D, (total, n) -> total + ln(n)) / size(sketch)"))
-        .drop("set_key", "common", "lists")
+        .withColumn("typical", F.expr("aggregate(common.holders, 0D, (total, n) -> total + ln(n)) / n_values"))
+        .drop("n_values", "common", "lists")
     )
 
 
-def _with_texts(posted: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add each node's `text` and the `load` that it puts on a tile. A Bloom filter spares other texts the shuffle."""
-    wanted, _ = filter_of(posted, "text_key").split(_texts(docs), "text_key")
-    key = ["doc_id", "text_key"]
+def _with_texts(posted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add each posted node's `text`, `sketch` and the `load` that it puts on a tile.
+
+    A Bloom filter spares the other texts and sketches the shuffle.
+    """
+    key, wanted = ["doc_id", "text_key"], filter_of(posted, "text_key")
+    texts, _ = wanted.split(_texts(docs), "text_key")
+    sketches, _ = wanted.split(nodes.select(*key, "sketch"), "text_key")
     load = F.greatest(F.octet_length("text"), F.lit(_BYTES_PER_NODE))
-    return wanted.dropDuplicates(key).join(posted, key).withColumn("load", load)
+    return texts.dropDuplicates(key).join(posted, key).join(sketches, key).withColumn("load", load)
 
 
 def _confirm_pivots(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,13 +209,14 @@ def mark_near_duplicates(
     with working_tables(docs.sparkSession) as table:
         sketched = table(_sketched(docs, similarity))
         nodes = table(_distinct_sets(sketched))
-        posted = table(_with_texts(table(_posted(nodes, similarity, table)), docs))
+        posted = table(_with_texts(table(_posted(nodes, similarity, table)), nodes, docs))
 
-        followers = table(_pivot_links(posted, similarity, table))
+        followers = table(_gathered(_pivot_links(posted, similarity, table)))
         tiles = _tiles(posted, followers, block_nodes, table)
+        tile_links = table(_gathered(_tile_links(tiles, posted, similarity, table)))
         same_set = lookup(sketched.selectExpr("set_key", "doc_id AS a"), {"set_key": nodes}, "a", "inner")
         links = same_set.selectExpr("a", "doc_id AS b").union(followers.select("a", "b"))
-        components = connected_components(links.union(table(_tile_links(tiles, posted, similarity, table))))
+        components = connected_components(links.union(tile_links))
 
         marked = sketched.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         outcome = "coalesce(component, doc_id) AS component_id", "component IS NULL AS kept"

@@ -12,7 +12,9 @@ import pytest
 from rowtide.llm import jobs, near_dedup, sql
 from rowtide.llm.near_dedup import drop_near_duplicates, mark_near_duplicates
 from rowtide.llm.sketches import Similarity, plausible, sketch_texts
-from tests.builders import frame, tuples
+from rowtide.llm.workers import prepare_workers
+from rowtide.sources.scratch import working_tables
+from tests.builders import AS_IF_LARGE, configured, frame, plan_text, tuples
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -89,6 +91,19 @@ def test_a_large_group_of_close_copies_needs_no_tiles(spark, monkeypatch):
     assert tile_rows == [0]
 
 
+def test_choosing_the_nodes_to_post_shuffles_no_sketches(spark):
+    draw = random.Random(4)
+    original = random_words(draw, 200)
+    texts = [original, edited(original, 1, draw), *(random_words(draw, 200) for _ in range(20))]
+    prepare_workers(spark)
+    with configured(spark, AS_IF_LARGE), working_tables(spark) as table:
+        sketched = near_dedup._sketched(documents(spark, map(" ".join, texts)), Similarity())
+        posted = near_dedup._posted(table(near_dedup._distinct_sets(sketched)), Similarity(), table)
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_text(posted))
+        assert tuples(posted, "doc_id") == [(0,), (1,)]
+    assert shuffled and not any("sketch#" in columns for columns in shuffled)
+
+
 def test_dropping_keeps_columns_rows_without_ids_and_both_rows_of_a_kept_id(spark):
     rows = [(1, "a b"), (1, "a b"), (1, "c d"), (2, "C D"), (3, "A b"), (3, "A b"), (None, "a b"), (4, None), (5, "")]
     kept = drop_near_duplicates(with_clashing_columns(frame(spark, DOCUMENTS, rows)))
