@@ -12,38 +12,69 @@ from rowtide.model import FEED, METADATA_FIELDS, Feed, Field, TableSpec, names
 from rowtide.operators.payloads import PARSED, typed, unreadable_text, with_parsed
 from rowtide.operators.records import ARRIVAL_ORDER, decode_changes
 from rowtide.operators.staging import newest_typed
+from rowtide.sources.scratch import working_tables, written
 
 _STATES = ("absent", "json_null", "unreadable", "readable")
 _RESERVED = ("id", "data", "cdc_op", "captured_at", "source_ts", "ingested_at", "_deleted")
 
+# The most shapes of one id that are gathered into one row.
+_MOST_GATHERED = 32
+
+
+def _cohorts(changes: DataFrame) -> DataFrame:
+    """Each `cohort` of ids whose changes have the same set of shapes: its number of `ids`, once for each `shape_key`.
+
+    An id with too many shapes to gather is a cohort by itself, and its shapes stay in rows of their own.
+    """
+    crowded = f"count(*) OVER (PARTITION BY table_name, id) > {_MOST_GATHERED}"
+    return (
+        changes.select("table_name", "id", "shape_key")
+        .distinct()
+        .selectExpr("*", f"IF({crowded}, id, NULL) AS lone_id")
+        .groupBy("table_name", "id", "lone_id", F.expr("IF(lone_id IS NULL, NULL, shape_key)"))
+        .agg(F.expr("sort_array(collect_list(shape_key)) AS shape_keys"))
+        .groupBy("table_name", "lone_id", "shape_keys")
+        .agg(F.expr("count(*) AS ids"))
+        .withColumn("cohort", F.expr("coalesce('id ' || lone_id, sha2(to_json(shape_keys), 256))"))
+        .selectExpr("table_name", "cohort", "ids", "explode(shape_keys) AS shape_key")
+    )
+
+
+def _per_field(rows: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Each of `rows` once for every `field_name` and `json_type` of its shape, apart from the metadata fields."""
+    return (
+        rows.join(shapes, "shape_key")
+        .selectExpr(*rows.columns, "explode(from_json(shape, 'map<string, string>')) AS (field_name, json_type)")
+        .where(f"NOT {is_in('field_name', names(METADATA_FIELDS))}")
+    )
+
 
 def field_inventory(records: DataFrame, feed: Feed = FEED) -> DataFrame:
     """Every top-level field and JSON type in each table's changes: how often, for how many ids, and when.
 
-    An id's changes share few shapes, so they are counted per shape first. The shapes of one id then meet in one task
-    and are split into fields there, and no shuffle carries a row per id and field.
+    A change's shape is its field names with their types, and a digest stands for it in the large shuffles. Changes
+    are counted per shape and ids per set of shapes. Only those counts are split into fields, so a task's memory does
+    not grow with its ids times their fields.
     """
     shape = f"to_json(transform_values({all_fields('payload')}, (name, value) -> {json_type('value')}))"
-    changes = decode_changes(records, feed).selectExpr(
+    shaped = decode_changes(records, feed).selectExpr(
         "table_name", "id", *ARRIVAL_ORDER, "source_ts", f"{shape} AS shape"
     )
-    shapes = changes.distinct().groupBy("table_name", "id", "shape").agg(
-        F.expr("count(*) AS changes"), F.expr("min(source_ts) AS first_seen"), F.expr("max(source_ts) AS last_seen")
-    )
-    total, first, last = map(
-        F.expr, ["sum(changes) AS changes", "min(first_seen) AS first_seen", "max(last_seen) AS last_seen"]
-    )
+    entry = ["table_name", "field_name", "json_type"]
+    per_shape = "count(*) AS changes", "min(source_ts) AS first_seen", "max(source_ts) AS last_seen"
+    per_entry = "sum(changes) AS changes", "min(first_seen) AS first_seen", "max(last_seen) AS last_seen"
     declared = choose("table_name", {spec.name: is_in("field_name", names(spec.fields)) for spec in feed.tables})
-    return (
-        shapes.repartition("table_name", "id")
-        .selectExpr("* EXCEPT (shape)", "explode(from_json(shape, 'map<string, string>')) AS (field_name, json_type)")
-        .where(f"NOT {is_in('field_name', names(METADATA_FIELDS))}")
-        .groupBy("table_name", "id", "field_name", "json_type")
-        .agg(total, first, last)
-        .groupBy("table_name", "field_name", "json_type")
-        .agg(total, F.expr("count(*) AS ids"), first, last)
-        .selectExpr("*", f"{declared} AS declared")
-    )
+
+    with working_tables(records.sparkSession) as table:
+        changes = table(shaped.withColumn("shape_key", F.unhex(F.sha2("shape", 256))))
+        shapes = table(changes.select("shape_key", "shape").distinct())
+        counted = changes.drop("shape").distinct().groupBy("table_name", "shape_key").agg(*map(F.expr, per_shape))
+        seen = _per_field(counted, shapes).groupBy(entry).agg(*map(F.expr, per_entry))
+        holders = _per_field(_cohorts(changes), shapes).select(*entry, "cohort", "ids").distinct()
+        inventory = seen.join(holders.groupBy(entry).agg(F.expr("sum(ids) AS ids")), entry)
+        return written(
+            inventory.selectExpr(*entry, "changes", "ids", "first_seen", "last_seen", f"{declared} AS declared")
+        )
 
 
 def _state(field: Field) -> str:
