@@ -1,8 +1,10 @@
 """The inventory of fields in the log. All changes are made up."""
 
 from collections import Counter
+from contextlib import nullcontext
 
 from rowtide.operators import drift
+from rowtide.sources.scratch import written
 from tests.builders import AS_IF_LARGE, at, change, configured, frame, log, tuples
 
 
@@ -14,7 +16,9 @@ def rows_exploded(plan) -> int:
 
 
 def test_ids_with_the_same_shapes_are_split_into_fields_together(spark, monkeypatch):
+    # The result stays a plan, whose metrics can be read, so its working tables must outlast the call.
     monkeypatch.setattr(drift, "written", lambda rows: rows, raising=False)
+    monkeypatch.setattr(drift, "working_tables", lambda session: nullcontext(written), raising=False)
     fields = {f"field_{number}": number for number in range(20)}
     records = log(*(change("c", number, f"C{number}", **fields) for number in range(500)))
     with configured(spark, AS_IF_LARGE):
