@@ -1,4 +1,4 @@
-"""What Python tasks need from a session: this library's code, batches of bounded size, and model files."""
+"""What Python tasks need from a session: this library's code, batches of bounded size, memory, and model files."""
 
 import io
 import uuid
@@ -19,6 +19,10 @@ from rowtide.sources.scratch import new_folder
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 
+# A vectored read of a file passes a whole column chunk through a buffer outside the heap, which its pooled thread then
+# keeps. Chunks of text are large, so scan after scan those buffers take the memory that Python workers need.
+VECTORED_READS_SETTING = "parquet.hadoop.vectored.io.enabled"
+
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -33,9 +37,14 @@ def _modules(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Let executors import rowtide without having it installed, and bound Arrow batches unless the session does."""
+    """Let executors import rowtide without having it installed, and bound the memory that they use outside the heap.
+
+    For the rest of the session, Arrow batches are small and Parquet reads are not vectored, unless it sets otherwise.
+    """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    if spark.conf.get(VECTORED_READS_SETTING, None) is None:
+        spark.conf.set(VECTORED_READS_SETTING, spark.conf.get(f"spark.hadoop.{VECTORED_READS_SETTING}", "false"))
     if spark.sparkContext not in _supplied:
         archive = io.BytesIO()
         with zipfile.ZipFile(archive, "w") as package:
